@@ -1,0 +1,53 @@
+"""From the text in a flat record to surrogate keys. Matches are exact, and a miss keeps its row."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from shiftledger.functions.dates import date_key, real_date
+from shiftledger.functions.records import HAS_ALL_MEASURES, MACHINE_IS_STORABLE
+from shiftledger.operators.frames import extend
+from shiftledger.operators.joins import lookup
+
+IS_LOADABLE = "outcome = 'loaded'"
+
+_LOAD_OUTCOME = f"""
+    CASE WHEN full_date IS NULL THEN 'bad_date'
+         WHEN NOT {MACHINE_IS_STORABLE} THEN 'bad_machine'
+         WHEN shift_sk IS NULL THEN 'bad_shift'
+         WHEN reason_sk IS NULL THEN 'bad_reason'
+         WHEN NOT {HAS_ALL_MEASURES} THEN 'null_measure'
+         ELSE 'loaded' END"""
+
+
+def resolve_labels(records: DataFrame, shifts: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Add ``shift_sk``, ``reason_sk``, ``full_date`` and ``date_key``, null where unresolved."""
+    shift_keys = shifts.selectExpr("shift_name", "shift_sk")
+    reason_keys = reasons.selectExpr("reason_name AS downtime_reason", "reason_sk")
+    keyed = lookup(lookup(records, shift_keys, ["shift_name"]), reason_keys, ["downtime_reason"])
+    return extend(keyed, full_date=real_date(), date_key=date_key())
+
+
+def fk_lookup(
+    records: DataFrame, machines: DataFrame, shifts: DataFrame, reasons: DataFrame
+) -> DataFrame:
+    """Add all four foreign keys, null where unresolved."""
+    keyed = lookup(records, machines.selectExpr("machine_id", "machine_sk"), ["machine_id"])
+    return resolve_labels(keyed, shifts, reasons)
+
+
+def with_outcome(records: DataFrame, shifts: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Resolve the labels and add ``outcome``: 'loaded', or the first cause that forbids it.
+
+    Repeated keys and implausible numbers are no such cause. The warehouse stores them, and the
+    profile reports them.
+    """
+    return extend(resolve_labels(records, shifts, reasons), outcome=_LOAD_OUTCOME)
+
+
+def split_loadable(
+    records: DataFrame, shifts: DataFrame, reasons: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The records that can be loaded, and the others unchanged with their ``outcome``."""
+    judged = with_outcome(records, shifts, reasons).select(*records.columns, "outcome")
+    return judged.where(IS_LOADABLE).drop("outcome"), judged.where(f"NOT {IS_LOADABLE}")
