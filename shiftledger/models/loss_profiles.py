@@ -50,11 +50,11 @@ def cluster_summary(assignments: DataFrame) -> DataFrame:
 
 def _fit(points: DataFrame, clusters: int, seed: int, total_variation: float) -> KMeansModel:
     """Start again from other centres while a cluster is empty or half the variation is left."""
+    # The block solver fails on fewer distinct points than clusters.
+    kmeans = KMeans(k=clusters, maxIter=100, solver="row", predictionCol="cluster_no")
     attempts = []
     for restart in range(_RESTARTS):
-        model = KMeans(
-            k=clusters, seed=seed + restart, maxIter=100, predictionCol="cluster_no"
-        ).fit(points)
+        model = kmeans.setSeed(seed + restart).fit(points)
         empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
         left = model.summary.trainingCost
         attempts.append((empty, left, restart, model))

@@ -211,8 +211,11 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_star(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
-    """Replace a warehouse by the folder's star, dimensions first, and report the rows loaded."""
-    entries = Warehouse(target or Namespace.scratch(spark)).load_star(read_star(spark, data_dir))
+    """Load the star of the loadable records, dimensions first, and report the rows loaded."""
+    labels = read_labels(spark, data_dir)
+    loadable, _ = keys.split_loadable(read_table(spark, data_dir, RECORDS), *labels)
+    star = build.build_star(loadable, *labels, gate=False)
+    entries = Warehouse(target or Namespace.scratch(spark)).load_star(star)
     return project(entries, "load_order", "table_name", "rows_loaded")
 
 

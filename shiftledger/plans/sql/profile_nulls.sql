@@ -2,7 +2,7 @@ WITH counts AS (
     SELECT coalesce(sum((COLUMNS(*) IS NULL)::INT), 0)
     FROM (SELECT COLUMNS(lambda name: name NOT IN ('record_id', 'received_at')
                                       AND name NOT LIKE 'stated%'),
-                 nullif(COLUMNS('^stated_.*'), 'NaN'::DOUBLE) AS '\0'
+                 nullif(isnan(COLUMNS('^stated_.*')), true) AS '\0'
           FROM production_records))
 SELECT 'nulls' AS check_name, coalesce(name, '*') AS column_name, sum(missing)::BIGINT AS n,
        NULL::DATE AS date_value, n = 0 AS passed

@@ -10,16 +10,7 @@ from shiftledger.functions.text import as_rows, literal, quoted
 from shiftledger.operators.frames import aggregate, constant_table, extend, few_rows, union
 from shiftledger.rules import NO_DOWNTIME
 from shiftledger.schema import CORE_FIELDS, RECORD_TEXT_LIMITS
-from shiftledger.warehouse.keys import resolve_labels
-
-# For each foreign key, its source field and what is null when that field does not resolve.
-# A full load derives the machine dimension from the records, so any machine id resolves.
-_KEY_SOURCES = {
-    "date_key": ("prod_date", "date_key"),
-    "machine_sk": ("machine_id", "machine_id"),
-    "shift_sk": ("shift_name", "shift_sk"),
-    "reason_sk": ("downtime_reason", "reason_sk"),
-}
+from shiftledger.warehouse.keys import KEY_SOURCES, resolve_labels
 
 # For each rule, the records it applies to and what must hold. Sums are widened against overflow.
 _IDENTITIES = {
@@ -52,7 +43,7 @@ def fk_null_gate(
     """For each foreign key, the records that would leave it null."""
     attempts = as_rows(
         {"foreign_key": literal(key), "value": source, "failed": f"{result} IS NULL"}
-        for key, (source, result) in _KEY_SOURCES.items()
+        for key, (source, result) in KEY_SOURCES.items()
     )
     failures = aggregate(
         resolve_labels(records, shifts, reasons).selectExpr(order, attempts).where("failed"),
@@ -63,7 +54,7 @@ def fk_null_gate(
     every_key = constant_table(
         records.sparkSession,
         {"foreign_key": "STRING", "records": "BIGINT"},
-        [(key, 0) for key in _KEY_SOURCES],
+        [(key, 0) for key in KEY_SOURCES],
     )
     return aggregate(
         union([failures, every_key]),

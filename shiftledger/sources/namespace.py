@@ -14,6 +14,7 @@ from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.frames import project
 from shiftledger.operators.staging import scratch_path
 from shiftledger.schema import Table
+from shiftledger.sources.tables import path_exists
 
 _PENDING_REWRITE = "shiftledger.pending_rewrite"
 
@@ -96,7 +97,7 @@ class Namespace:
             pairs = (f"{literal(key)} = {literal(value)}" for key, value in properties.items())
             clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
         self.spark.sql("\n".join(clauses))
-        if table.partitions and self._has_folder(table.name):
+        if table.partitions and path_exists(self.spark, self.path(table.name)):
             self.spark.catalog.recoverPartitions(name)
 
     def declare_view(self, name: str, query: str) -> None:
@@ -150,10 +151,6 @@ class Namespace:
                 f"UNSET TBLPROPERTIES ('{_PENDING_REWRITE}')"
             )
 
-    def _has_folder(self, name: str) -> bool:
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder)
-
 
 def _stored_layout(table: Table, rows: DataFrame) -> DataFrame:
     """The table's columns in their declared order, since an insert binds them by position."""

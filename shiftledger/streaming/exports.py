@@ -8,7 +8,7 @@ from shiftledger.schema import CORE_FIELDS
 from shiftledger.sources.exports import parse_deliveries
 from shiftledger.sources.namespace import Namespace
 from shiftledger.streaming.runner import StreamJob
-from shiftledger.streaming.tables import Journal
+from shiftledger.streaming.tables import AppendTable
 
 _DELIVERY = {"file_name": "STRING", "file_id": "BIGINT"}
 _STAGED = {**_DELIVERY, "row_no": "BIGINT", **CORE_FIELDS}
@@ -19,8 +19,8 @@ def csv_ingest(deliveries: DataFrame, namespace: Namespace) -> StreamJob:
 
     Deliveries are noted apart from their records, so an empty one replaces earlier ones too.
     """
-    records = Journal(namespace, "delivered_records", _STAGED)
-    delivered = Journal(namespace, "deliveries", _DELIVERY)
+    records = AppendTable(namespace, "delivered_records", _STAGED)
+    delivered = AppendTable(namespace, "deliveries", _DELIVERY)
     namespace.declare_view(
         "ingested_records",
         f"""SELECT {', '.join(_STAGED)} FROM {records.name}

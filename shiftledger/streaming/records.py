@@ -16,7 +16,7 @@ from shiftledger.rules import BREAKDOWN
 from shiftledger.schema import BUSINESS_KEY, CORE_FIELDS, FACT, MEASURES, RECORDS
 from shiftledger.sources.namespace import Namespace
 from shiftledger.streaming.runner import StreamJob
-from shiftledger.streaming.tables import Journal, KeyedTable
+from shiftledger.streaming.tables import AppendTable, Journal, KeyedTable
 from shiftledger.warehouse.keys import fk_lookup
 
 SLOT = {"machine_id": "STRING", "full_date": "DATE", "shift_name": "STRING"}
@@ -43,8 +43,8 @@ def fact_append(
     ``record_outcomes`` shows both together.
     """
     fact_columns = {"record_id": "BIGINT", **_FOREIGN_KEYS, **dict.fromkeys(MEASURES, "INT")}
-    facts = Journal(namespace, "appended_facts", fact_columns)
-    quarantine = Journal(
+    facts = AppendTable(namespace, "appended_facts", fact_columns)
+    quarantine = AppendTable(
         namespace, "append_quarantine", {**RECORDS.columns, **_FOREIGN_KEYS, "outcome": "STRING"}
     )
     keys = ", ".join(_FOREIGN_KEYS)
@@ -187,7 +187,7 @@ def repeat_breakdown_alerts(
     )
     namespace.declare_view(
         "breakdown_alerts",
-        f"""SELECT * EXCEPT (last_date) FROM {namespace.qualified('breakdown_windows')}
+        f"""SELECT * EXCEPT (last_date) FROM {windows.name}
             WHERE last_date = alert_date AND breakdowns >= {min_breakdowns}""",
     )
 

@@ -87,7 +87,7 @@ def stop_sessions(signals: DataFrame, namespace: Namespace, gap_minutes: int = 2
     namespace.declare_view(
         "stop_episodes",
         f"""SELECT * EXCEPT (cause), cause.stop_reason AS stop_reason
-            FROM {namespace.qualified('stop_spans')}""",
+            FROM {spans.name}""",
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -98,7 +98,7 @@ def stop_sessions(signals: DataFrame, namespace: Namespace, gap_minutes: int = 2
         (reach,) = stops.selectExpr(
             f"date(min(event_time) - INTERVAL {gap_minutes} MINUTES)"
         ).first()
-        recent = spans.current(batch, f"batch_id < {batch_id} AND day >= {literal(reach)}")
+        recent = spans.current(batch, f"batch_id < {batch_id} AND {Journal.days_from(reach)}")
         before = materialize(
             recent.join(stops.select("machine_id").distinct(), "machine_id", "left_semi")
         )
@@ -138,7 +138,7 @@ def record_signal_match(signals: DataFrame, records: DataFrame, namespace: Names
         f"""SELECT *, CASE WHEN record_id IS NULL THEN 'no_record'
                            WHEN reported_good_units = signal_good_units THEN 'equal'
                            ELSE 'different' END AS status
-            FROM {namespace.qualified('shift_good_units')}
+            FROM {sides.name}
             WHERE signal_good_units IS NOT NULL""",
     )
 

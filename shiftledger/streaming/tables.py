@@ -1,67 +1,87 @@
 """Tables that micro-batches write to exactly once.
 
 Each micro-batch owns one ``batch_id`` partition and reads only earlier ones. When Spark replays a
-batch after a stop, the batch sees the same past and replaces its own output.
+batch after a stop, the batch sees the same past and replaces its own output. What a batch needs
+of the past is stored aside first, since Spark does not overwrite any part of a table that it reads.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.text import all_of, one_of
-from shiftledger.operators.frames import extend, few_values, project, union
+from shiftledger.functions.text import all_of, literal, one_of
+from shiftledger.operators.frames import extend, few_rows, project, union
 from shiftledger.operators.joins import broadcast_if_small
 from shiftledger.operators.staging import materialize
 from shiftledger.schema import Partition, Table
 from shiftledger.sources.namespace import Namespace
 
+_BATCH = Partition("batch_id", "BIGINT", "batch_id")
+_WEEK = Partition("week", "DATE", "trunc(day, 'WEEK')")
 
-class Journal:
-    """An append-only table. ``day`` is the expression for the date under which a row is filed."""
+
+class AppendTable:
+    """A table to which each micro-batch adds its rows."""
 
     def __init__(
-        self, namespace: Namespace, name: str, columns: Mapping[str, str], day: str | None = None
+        self, namespace: Namespace, name: str, columns: Mapping[str, str], *levels: Partition
     ):
-        levels = [Partition("batch_id", "BIGINT", "batch_id")]
-        if day:
-            levels.append(Partition("day", "DATE", day))
-        namespace.declare(Table(name, columns, partitions=tuple(levels)))
+        self._table = Table(name, columns, partitions=(_BATCH, *levels))
         self.name = namespace.qualified(name)
-        self._columns = list(columns)
-        self._day = day
+        namespace.declare(self._table)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch, in place of any that an earlier try of it left."""
-        partition = f"batch_id = {batch_id}"
-        rows = project(rows, *self._columns)
-        if self._day:
-            partition += ", day"
-            rows = extend(rows, day=self._day).hint("rebalance", "day")
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT * FROM {{rows}}",
-            rows=rows,
-        )
+        self._insert(project(rows, *self._table.columns), f"batch_id = {batch_id}")
+
+    def stored(self, batch: DataFrame, condition: str) -> DataFrame:
+        """Some stored rows, read through a micro-batch's own session so that its writes show."""
+        return batch.sparkSession.table(self.name).where(condition)
+
+    def _insert(self, rows: DataFrame, partition: str) -> None:
+        statement = f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(statement, rows=rows)
+
+
+class Journal(AppendTable):
+    """An append table that is read back by day. ``day`` is the expression for a row's date.
+
+    Folders are by week, so that a few late rows do not each get their own, and files are sorted by
+    day, so that a reader skips the other days of the week.
+    """
+
+    def __init__(self, namespace: Namespace, name: str, columns: Mapping[str, str], day: str):
+        super().__init__(namespace, name, {**columns, "day": "DATE"}, _WEEK)
+        self._columns = list(columns)
+        self._filing = {"day": day, "week": f"trunc({day}, 'WEEK')"}
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        filed = project(rows, *self._columns, **self._filing).sortWithinPartitions("week", "day")
+        self._insert(filed, f"batch_id = {batch_id}, week")
 
     def append_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one copy of each row that no earlier micro-batch brought, and return those rows."""
         unseen = project(rows, *self._columns).distinct()
         if batch_id:
-            unseen = materialize(unseen)
-            earlier = self.stored(rows, f"batch_id < {batch_id} AND {self.days_of(unseen)}")
-            unseen = _matching(unseen, earlier, self._columns, "left_anti")
+            arrived = materialize(unseen)
+            earlier = self.stored(rows, f"batch_id < {batch_id} AND {self.days_of(arrived)}")
+            repeats = materialize(_matching(earlier, arrived, self._columns, "left_semi"))
+            unseen = _matching(arrived, repeats, self._columns, "left_anti")
         self.append(unseen, batch_id)
         return project(self.stored(rows, f"batch_id = {batch_id}"), *self._columns)
 
     def days_of(self, rows: DataFrame) -> str:
-        """A partition filter for the days under which these rows are filed."""
-        return one_of("day", few_values(rows, self._day))
+        """A filter for the days under which these rows are filed."""
+        filed = few_rows(project(rows, **self._filing).distinct())
+        return all_of(one_of(level, {row[level] for row in filed}) for level in self._filing)
 
-    def stored(self, batch: DataFrame, partitions: str) -> DataFrame:
-        """Some partitions, read through a micro-batch's own session so that its writes show."""
-        return batch.sparkSession.table(self.name).where(partitions)
+    @staticmethod
+    def days_from(first_day: object) -> str:
+        """A filter for a day and all later ones."""
+        return f"day >= {literal(first_day)} AND week >= trunc({literal(first_day)}, 'WEEK')"
 
 
 class KeyedTable:
@@ -77,18 +97,19 @@ class KeyedTable:
         namespace: Namespace,
         name: str,
         columns: Mapping[str, str],
-        key: Sequence[str],
+        key: Iterable[str],
         day: str,
     ):
         self.changes = Journal(namespace, f"{name}_changes", {**columns, "deleted": "BOOLEAN"}, day)
+        self.name = namespace.qualified(name)
         self._columns = list(columns)
         self._key = list(key)
-        newest_first = f"PARTITION BY day, {', '.join(key)} ORDER BY batch_id DESC"
-        self._version = f"row_number() OVER ({newest_first})"
+        newest_first = f"PARTITION BY {', '.join(self._key)} ORDER BY batch_id DESC"
+        self._age = f"row_number() OVER ({newest_first})"
         namespace.declare_view(
             name,
             f"""SELECT {', '.join(columns)}
-                FROM (SELECT *, {self._version} AS age FROM {self.changes.name})
+                FROM (SELECT *, {self._age} AS age FROM {self.changes.name})
                 WHERE age = 1 AND NOT deleted""",
         )
 
@@ -110,25 +131,21 @@ class KeyedTable:
         merged = combine(rows)
         if batch_id:
             fresh = materialize(merged)
-            versions = self.changes.stored(
-                rows, f"batch_id < {batch_id} AND {self.changes.days_of(fresh)}"
-            )
-            merged = combine(
-                union([self._latest(_matching(versions, fresh, self._key, "left_semi")), fresh])
-            )
+            past = f"batch_id < {batch_id} AND {self.changes.days_of(fresh)}"
+            versions = _matching(self.changes.stored(rows, past), fresh, self._key, "left_semi")
+            merged = combine(union([materialize(self._latest(versions)), fresh]))
         self.upsert(merged, batch_id)
 
-    def current(self, batch: DataFrame, partitions: str) -> DataFrame:
-        """The rows that are current according to some partitions of the changes."""
-        return self._latest(self.changes.stored(batch, partitions))
+    def current(self, batch: DataFrame, condition: str) -> DataFrame:
+        """The rows that are current according to the changes of some batches and days."""
+        return self._latest(self.changes.stored(batch, condition))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return project(
-            extend(versions, age=self._version).where("age = 1 AND NOT deleted"), *self._columns
-        )
+        aged = extend(versions, age=self._age)
+        return project(aged.where("age = 1 AND NOT deleted"), *self._columns)
 
 
-def _matching(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+def _matching(rows: DataFrame, others: DataFrame, columns: list[str], how: str) -> DataFrame:
     """A semi or anti join in which nulls match each other."""
     renamed = project(others, **{f"other_{column}": column for column in columns})
     equal = all_of(f"{column} <=> other_{column}" for column in columns)

@@ -12,20 +12,19 @@ from collections.abc import Callable
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.frames import aggregate, extend, few_rows, project, union
 from shiftledger.operators.joins import lookup
 from shiftledger.operators.ordering import running_totals
-from shiftledger.quality.gates import fk_null_gate
 from shiftledger.quality.profiling import profile_report
 from shiftledger.quality.validation import row_counts
 from shiftledger.schema import CORE_FIELDS, DIMENSIONS, FACT, Table
 from shiftledger.sources.exports import read_exports
 from shiftledger.sources.namespace import Namespace
 from shiftledger.warehouse.build import fact_row_key, split_into_star
-from shiftledger.warehouse.keys import IS_LOADABLE, split_loadable, with_outcome
+from shiftledger.warehouse.keys import IS_LOADABLE, KEY_SOURCES, split_loadable, with_outcome
 from shiftledger.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,11 +33,10 @@ QUARANTINE = "quarantined_records"
 
 
 class LoadAborted(RuntimeError):
-    """The input has records that cannot be loaded. No table was changed."""
+    """The input has records that cannot be loaded. No star table was changed."""
 
-    def __init__(self, blocking_records: int, unresolved: list[Row]):
-        per_key = ", ".join(f"{row.foreign_key} {row.unresolved}" for row in sorted(unresolved))
-        super().__init__(f"{blocking_records} records cannot be loaded; unresolved: {per_key}")
+    def __init__(self, blocking_records: int, unresolved: dict[str, int]):
+        super().__init__(f"{blocking_records} records cannot be loaded; unresolved: {unresolved}")
         self.blocking_records = blocking_records
         self.unresolved = unresolved
 
@@ -51,17 +49,7 @@ def reload_strict(
     before_write: Callable[[Table], None] | None = None,
 ) -> DataFrame:
     """Load every record, or raise ``LoadAborted`` before any write. Returns the load's log."""
-    tally = project(
-        with_outcome(records, shifts, reasons),
-        records="count(*)",
-        blocking=f"count_if(NOT {IS_LOADABLE})",
-    )
-    (total, blocking), unresolved = concurrently(
-        warehouse.spark, tally.first, lambda: few_rows(fk_null_gate(records, shifts, reasons))
-    )
-    log.info("unresolved records: %s", {row.foreign_key: row.unresolved for row in unresolved})
-    if blocking:
-        raise LoadAborted(blocking, unresolved)
+    total = _require_loadable(records, shifts, reasons)
     return _replace(warehouse, fact_row_key(records), shifts, reasons, total, before_write)
 
 
@@ -97,12 +85,13 @@ def stage_exports(namespace: Namespace, location: str) -> DataFrame:
 
 
 def reload_from_csv(
-    warehouse: Warehouse, location: str, shifts: DataFrame, reasons: DataFrame
+    warehouse: Warehouse, location: str, shifts: DataFrame, reasons: DataFrame, strict: bool = False
 ) -> DataFrame:
     """Extract, profile, transform, load and validate CSV exports. Returns the load's log.
 
     A file with any record that cannot be loaded is rejected whole, since its sender will mend
-    and deliver it again. The table ``file_verdicts`` names such files and their causes.
+    and deliver it again. The table ``file_verdicts`` names such files and their causes. With
+    ``strict``, any such file raises ``LoadAborted`` instead.
     """
     namespace = warehouse.namespace
     staged = stage_exports(namespace, location)
@@ -123,6 +112,8 @@ def reload_from_csv(
         "count_if(NOT accepted)", "coalesce(sum(IF(accepted, records, 0)), 0)"
     ).first()
     log.info("%d files are rejected; see %s", rejected_files, namespace.qualified("file_verdicts"))
+    if strict and rejected_files:
+        _require_loadable(staged, shifts, reasons)
 
     # Rows are already numbered within their files, so only the files have to be put in order.
     ends = running_totals(verdicts.where("accepted"), ["file_id"], last_sk="records")
@@ -133,6 +124,20 @@ def reload_from_csv(
     return _replace(warehouse, numbered, shifts, reasons, accepted_records)
 
 
+def _require_loadable(records: DataFrame, shifts: DataFrame, reasons: DataFrame) -> int:
+    """Count the records and what blocks them in one pass; raise if anything does."""
+    unresolved = {key: f"count_if({result} IS NULL)" for key, (_, result) in KEY_SOURCES.items()}
+    judged = with_outcome(records, shifts, reasons)
+    total, blocking, *counts = project(
+        judged, "count(*)", f"count_if(NOT {IS_LOADABLE})", **unresolved
+    ).first()
+    per_key = dict(zip(unresolved, counts))
+    log.info("unresolved records among %d: %s", total, per_key)
+    if blocking:
+        raise LoadAborted(blocking, per_key)
+    return total
+
+
 def _profile_if_possible(namespace: Namespace, staged: DataFrame) -> None:
     try:
         namespace.publish("profile_report", profile_report(staged.selectExpr(*CORE_FIELDS)))

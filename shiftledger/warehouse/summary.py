@@ -36,8 +36,7 @@ def write_summary(namespace: Namespace, star: Star) -> None:
     """Store the summary of all facts whose machine, date and shift are known."""
     namespace.declare(SUMMARY)
     namespace.finish_rewrite(SUMMARY)
-    totals = measure_totals(star, _GRAIN, matching=[SHIFT])
-    namespace.truncate_reload(SUMMARY, totals.hint("rebalance", "year_num", "month_num"))
+    namespace.truncate_reload(SUMMARY, measure_totals(star, _GRAIN, matching=[SHIFT]))
 
 
 def refresh_summary(namespace: Namespace, star: Star, records: DataFrame) -> DataFrame:

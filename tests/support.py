@@ -2,19 +2,53 @@
 
 from __future__ import annotations
 
+import contextlib
+import datetime
 import math
 import os
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.plans.cross_checks import expand
-from shiftledger.schema import EXPORTS, RECORDS, SELECTIONS, SIGNALS, STAR_TABLES
+from shiftledger.schema import EXPORTS, RECORDS, SELECTIONS, SIGNALS, STAR_TABLES, Table
 
 INPUT_TABLES = (*STAR_TABLES, RECORDS, EXPORTS, SIGNALS, SELECTIONS)
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_ARROW_TYPES = {
+    "INT": pa.int32(),
+    "BIGINT": pa.int64(),
+    "DOUBLE": pa.float64(),
+    "BOOLEAN": pa.bool_(),
+    "DATE": pa.date32(),
+    "TIMESTAMP_NTZ": pa.timestamp("us"),
+    "ARRAY<STRING>": pa.list_(pa.string()),
+    SIGNALS.columns["sensors"]: pa.struct(
+        {"temperature_c": pa.float64(), "vibration_mm_s": pa.float64()}
+    ),
+}
+
+_SOUND_RECORD = {
+    "received_at": datetime.datetime(2024, 1, 1, 14, 5),
+    "prod_date": "2024-01-01",
+    "machine_id": "M1",
+    "machine_name": "Lathe",
+    "machine_type": "CNC Lathe",
+    "theoretical_max_output": 400,
+    "shift_name": "Morning",
+    "planned_time_min": 480,
+    "run_time_min": 420,
+    "downtime_min": 60,
+    "downtime_reason": "Tool Change",
+    "actual_output_units": 320,
+    "good_units": 300,
+    "defective_units": 20,
+}
 
 
 def given_tables(size: str) -> str:
@@ -22,6 +56,58 @@ def given_tables(size: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
+def records(*differences: dict, first_id: int = 1) -> list[dict]:
+    """Shift records in input order, each sound apart from the fields that are given."""
+    return [
+        {"record_id": record_id, **_SOUND_RECORD, **fields}
+        for record_id, fields in enumerate(differences, start=first_id)
+    ]
+
+
+def arrow_table(table: Table, rows: list[dict]) -> pa.Table:
+    """Rows in a table's layout; a column that a row leaves out is null."""
+    types = {name: _ARROW_TYPES.get(kind, pa.string()) for name, kind in table.columns.items()}
+    return pa.Table.from_pylist(rows, pa.schema(types))
+
+
+def frame(spark: SparkSession, table: Table, rows: list[dict]) -> DataFrame:
+    """Rows as a DataFrame in a table's layout."""
+    return spark.createDataFrame(arrow_table(table, rows), table.read_schema)
+
+
+def write_tables(folder: Path, tables: Mapping[Table, list[dict]], part: int = 0) -> str:
+    """Add one file to each table in a data folder, and return the folder."""
+    for table, rows in tables.items():
+        files = folder / f"{table.name}.parquet"
+        files.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(table, rows), files / f"part-{part}.parquet")
+    return str(folder)
+
+
+def data_files(table_path: str) -> set[Path]:
+    """The Parquet files of a stored table. Every write gives its files new names."""
+    return set(Path(table_path.removeprefix("file:")).rglob("*.parquet"))
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings that are at their defaults, for a while."""
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+
+
+def values(rows: DataFrame, *expressions: str) -> list[tuple]:
+    """Some columns, or all, as tuples in a fixed order, with floats at four decimals."""
+    fetched = rows.selectExpr(*expressions or "*").collect()
+    tidy = [tuple(round(v, 4) if isinstance(v, float) else v for v in row) for row in fetched]
+    return sorted(tidy, key=lambda row: [(value is None, value) for value in row])
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column types and rows that DuckDB gives over the tables in a folder."""
     with duckdb.connect() as connection:
