@@ -2,53 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shiftledger.analytics.totals import BY_MACHINE_AND_DATE, daily_totals, over_days
-from shiftledger.functions.measures import comparable, oee_pct
-from shiftledger.functions.text import literal
-from shiftledger.operators.frames import aggregate, extend, project
+from shiftledger.analytics.totals import by_day, daily_totals
+from shiftledger.functions.columns import is_true
+from shiftledger.functions.measures import is_above, is_below, oee_pct
 from shiftledger.rules import RED_BELOW
 from shiftledger.star import Star
 
 
 def red_streaks(star: Star, min_days: int = 3) -> DataFrame:
     """Runs of production days in the red band. Days without facts neither count nor end a run."""
-    days = extend(daily_totals(star), is_red=f"({comparable('oee_pct')} < {RED_BELOW}) IS TRUE")
-    marked = extend(
-        days,
-        streak=f"count_if(NOT is_red) OVER ({BY_MACHINE_AND_DATE} ROWS UNBOUNDED PRECEDING)",
-        is_latest=f"lead(full_date) OVER ({BY_MACHINE_AND_DATE}) IS NULL",
+    days = daily_totals(star).withColumn("is_red", is_true(is_below(F.col("oee_pct"), RED_BELOW)))
+    marked = days.withColumns(
+        {
+            "streak": F.count_if(~F.col("is_red")).over(by_day()),
+            "is_latest": F.lead("day_no").over(by_day()).isNull(),
+        }
     )
-    streaks = aggregate(
-        marked.where("is_red"),
-        ["machine_sk", "machine_id", "streak"],
-        first_date="min(full_date)",
-        last_date="max(full_date)",
-        red_days="count(*)",
-        oee_pct=oee_pct(of="sum({})"),
-        ongoing="bool_or(is_latest)",
+    return (
+        marked.where("is_red")
+        .groupBy("machine_sk", "machine_id", "streak")
+        .agg(
+            F.min("full_date").alias("first_date"),
+            F.max("full_date").alias("last_date"),
+            F.count("*").alias("red_days"),
+            oee_pct().alias("oee_pct"),
+            F.bool_or("is_latest").alias("ongoing"),
+        )
+        .where(F.col("red_days") >= min_days)
+        .drop("machine_sk", "streak")
     )
-    return streaks.where(f"red_days >= {min_days}").drop("machine_sk", "streak")
 
 
 def oee_drop_anomalies(
     star: Star, lookback_days: int = 30, min_baseline_days: int = 10, z_limit: float = -3.0
 ) -> DataFrame:
     """Days on which a machine's OEE lies unusually far below that of its preceding days."""
-    baseline = over_days(-lookback_days, -1)
-    days = project(
-        daily_totals(star).where("oee_pct IS NOT NULL"),
+    baseline = by_day().rangeBetween(-lookback_days, -1)
+    days = daily_totals(star).where(F.isnotnull("oee_pct"))
+    compared = days.select(
         "machine_id",
         "full_date",
         "oee_pct",
-        baseline_days=f"int(count(*) {baseline})",
-        baseline_mean=f"avg(oee_pct) {baseline}",
-        baseline_sd=f"stddev_samp(oee_pct) {baseline}",
+        F.count("*").over(baseline).cast("int").alias("baseline_days"),
+        F.avg("oee_pct").over(baseline).alias("baseline_mean"),
+        F.stddev_samp("oee_pct").over(baseline).alias("baseline_sd"),
     )
-    return extend(days, z_score="try_divide(oee_pct - baseline_mean, baseline_sd)").where(
-        f"baseline_days >= {min_baseline_days} "
-        f"AND {comparable('z_score')} <= {literal(z_limit)} AND {comparable('baseline_sd')} > 0"
+    z_score = F.try_divide(F.col("oee_pct") - F.col("baseline_mean"), "baseline_sd")
+    return compared.withColumn("z_score", z_score).where(
+        (F.col("baseline_days") >= min_baseline_days)
+        & ~is_above(F.col("z_score"), z_limit)
+        & is_above(F.col("baseline_sd"), 0)
     )
 
 
@@ -60,33 +66,32 @@ def oee_drift_alarms(
     This is Page's CUSUM test. The sum starts again after each alarm, which no window frame can
     express, so each machine's days are folded in order. They are at most one per calendar day.
     """
-    series = aggregate(
-        daily_totals(star).where("oee_pct IS NOT NULL"),
-        ["machine_sk", "machine_id"],
-        days="sort_array(collect_list(struct(full_date, oee_pct)))",
-    )
-    early_sum = f"reduce(slice(days, 1, {baseline_days}), 0D, (total, day) -> total + day.oee_pct)"
-    watched = project(
-        series.where(f"size(days) > {baseline_days}"),
-        "machine_id",
-        baseline_pct=f"{early_sum} / {baseline_days}",
-        later_days=f"slice(days, {baseline_days + 1}, size(days))",
-    )
-    score = f"greatest(0D, state.score + baseline_pct - {literal(allowance)} - day.oee_pct)"
-    alarm = f"struct(day.full_date AS alarm_date, {score} AS score)"
-    no_alarms = "CAST(array() AS ARRAY<STRUCT<alarm_date DATE, score DOUBLE>>)"
-    alarms = f"""
-        reduce(
-            later_days,
-            struct(0D AS score, {no_alarms} AS alarms),
-            (state, day) -> IF(
-                {comparable(score)} > {literal(limit)},
-                struct(0D AS score, array_append(state.alarms, {alarm}) AS alarms),
-                struct({score} AS score, state.alarms AS alarms)),
-            state -> state.alarms)"""
-    raised = watched.selectExpr(
-        "machine_id", "baseline_pct", f"posexplode({alarms}) AS (earlier, alarm)"
+
+    def state(score: Column, alarms: Column) -> Column:
+        return F.struct(score.alias("score"), alarms.alias("alarms"))
+
+    def advance(before: Column, day: Column) -> Column:
+        shortfall = F.col("baseline_pct") - allowance - day["oee_pct"]
+        score = F.greatest(F.lit(0.0), before["score"] + shortfall)
+        alarm = F.struct(day["full_date"].alias("alarm_date"), score.alias("score"))
+        raised = state(F.lit(0.0), F.array_append(before["alarms"], alarm))
+        return F.when(is_above(score, limit), raised).otherwise(state(score, before["alarms"]))
+
+    series = (
+        daily_totals(star)
+        .where(F.isnotnull("oee_pct"))
+        .repartition("machine_sk")
+        .groupBy("machine_sk", "machine_id")
+        .agg(F.sort_array(F.collect_list(F.struct("full_date", "oee_pct"))).alias("days"))
+        .where(F.size("days") > baseline_days)
     )
-    return raised.selectExpr(
-        "machine_id", "alarm.alarm_date", "earlier + 1 AS alarm_no", "baseline_pct", "alarm.score"
+    first_values = F.slice("days.oee_pct", 1, baseline_days)
+    baseline = F.reduce(first_values, F.lit(0.0), lambda total, oee: total + oee) / baseline_days
+    later_days = F.slice("days", baseline_days + 1, F.size("days"))
+    no_alarms = F.array().cast("ARRAY<STRUCT<alarm_date: DATE, score: DOUBLE>>")
+    alarms = F.reduce(later_days, state(F.lit(0.0), no_alarms), advance)["alarms"]
+    raised = series.withColumn("baseline_pct", baseline).select(
+        "machine_id", "baseline_pct", F.posexplode(alarms).alias("earlier_alarms", "alarm")
     )
+    alarm_no = (F.col("earlier_alarms") + 1).alias("alarm_no")
+    return raised.select("machine_id", "alarm.alarm_date", alarm_no, "baseline_pct", "alarm.score")

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftledger.analytics.totals import measure_totals
+from shiftledger.functions.columns import is_true
 from shiftledger.functions.measures import (
-    IDEAL_OUTPUT,
+    OEE_INPUTS,
     comparable,
     downtime_hours,
+    ideal_output,
     oee_band,
     oee_pct,
-    summed_where,
+    sum_where,
     unplanned_downtime_pct,
 )
-from shiftledger.functions.records import IS_IMPLAUSIBLE
-from shiftledger.functions.text import literal
+from shiftledger.functions.records import is_implausible
 from shiftledger.operators.dedup import first_per_key
-from shiftledger.operators.frames import aggregate, extend, project
-from shiftledger.operators.joins import lookup
+from shiftledger.operators.joins import with_group_values
 from shiftledger.operators.staging import materialize
 from shiftledger.rules import RED_BELOW, WORLD_CLASS_OEE
 from shiftledger.schema import BUSINESS_KEY, REASON
@@ -28,52 +29,61 @@ from shiftledger.star import Star
 def machine_vs_plant(
     star: Star, world_class: float = WORLD_CLASS_OEE, critical: float = RED_BELOW
 ) -> DataFrame:
-    """Each machine's OEE against that of all facts pooled, with a performance class."""
-    totals = measure_totals(star, ["machine_id", "machine_name"])
-    plant_oee = totals.selectExpr(oee_pct(of="sum({})")).scalar()
-    machines = project(totals, "machine_id", "machine_name", oee_pct=oee_pct())
-    own, plant = comparable("oee_pct"), comparable("plant_oee_pct")
-    return extend(
-        machines.withColumn("plant_oee_pct", plant_oee),
-        difference_points="oee_pct - plant_oee_pct",
-        performance_class=f"""CASE WHEN {own} >= {literal(world_class)} THEN 'World Class'
-                                   WHEN {own} >= {plant} THEN 'Above Plant Average'
-                                   WHEN {own} >= {literal(critical)} THEN 'Below Plant Average'
-                                   WHEN oee_pct IS NOT NULL THEN 'Critical Underperformer' END""",
+    """Each machine's OEE against that of all facts pooled, with a performance class.
+
+    The plant's OEE is summed from the machines' totals, so the facts are read only once.
+    """
+    totals = measure_totals(star, ["machine_id"])
+    machines = totals.select(
+        "machine_id",
+        "machine_name",
+        oee_pct(F.col).alias("oee_pct"),
+        totals.select(oee_pct()).scalar().alias("plant_oee_pct"),
+    )
+    own = comparable("oee_pct")
+    performance_class = (
+        F.when(own >= world_class, "World Class")
+        .when(own >= comparable("plant_oee_pct"), "Above Plant Average")
+        .when(own >= critical, "Below Plant Average")
+        .when(own < critical, "Critical Underperformer")
+    )
+    return machines.select(
+        "*",
+        (F.col("oee_pct") - F.col("plant_oee_pct")).alias("difference_points"),
+        performance_class.alias("performance_class"),
     )
 
 
 def peer_comparison(star: Star) -> DataFrame:
     """Each machine against the best values among the machines of its type.
 
-    A type holds a large share of all machines, so its extremes are aggregated and joined back
-    instead of being taken in a window.
+    The best OEE, the least positive downtime and the least unplanned share may each come from a
+    different machine.
     """
-    grain = ["machine_id", "machine_type"]
-    machines = materialize(
-        project(
-            measure_totals(star, grain, matching=[REASON]),
-            *grain,
-            oee_pct=oee_pct(),
-            downtime_hours=downtime_hours(),
-            unplanned_pct=unplanned_downtime_pct(),
-        )
+    machines = measure_totals(star, ["machine_id"], matching=[REASON]).select(
+        "machine_id",
+        "machine_type",
+        oee_pct(F.col).alias("oee_pct"),
+        downtime_hours(F.col).alias("downtime_hours"),
+        unplanned_downtime_pct(F.col).alias("unplanned_pct"),
     )
-    best = aggregate(
-        machines,
+    hours = F.col("downtime_hours")
+    with_best = with_group_values(
+        materialize(machines),
         ["machine_type"],
-        best_oee_pct="max(oee_pct)",
-        least_hours="min(IF(downtime_hours > 0, downtime_hours, NULL))",
-        least_unplanned_pct="min(unplanned_pct)",
+        best_oee_pct=F.max("oee_pct"),
+        least_hours=F.min(F.when(hours > 0, hours)),
+        least_unplanned_pct=F.min("unplanned_pct"),
     )
-    return lookup(machines, materialize(best), ["machine_type"]).selectExpr(
-        *grain,
+    return with_best.select(
+        "machine_id",
+        "machine_type",
         "oee_pct",
         "best_oee_pct",
         "downtime_hours",
-        "downtime_hours / least_hours AS downtime_multiple",
+        (hours / F.col("least_hours")).alias("downtime_multiple"),
         "unplanned_pct",
-        "unplanned_pct - least_unplanned_pct AS unplanned_gap_points",
+        (F.col("unplanned_pct") - F.col("least_unplanned_pct")).alias("unplanned_gap_points"),
     )
 
 
@@ -82,24 +92,22 @@ def machine_scorecard(records: DataFrame) -> DataFrame:
 
     Surplus copies of a shift and implausible records are counted but kept out of the measures.
     """
-    judged = project(
-        records.where("machine_id IS NOT NULL"),
-        "record_id",
-        *BUSINESS_KEY,
-        "planned_time_min",
-        "run_time_min",
-        "downtime_min",
-        "good_units",
-        ideal_output=IDEAL_OUTPUT,
-        is_sound=f"(theoretical_max_output > 0 AND NOT {IS_IMPLAUSIBLE}) IS TRUE",
+    is_sound = is_true((F.col("theoretical_max_output") > 0) & ~is_implausible())
+    judged = (
+        records.where(F.isnotnull("machine_id"))
+        .withColumns({"ideal_output": ideal_output(), "is_sound": is_sound})
+        .select("record_id", *BUSINESS_KEY, *OEE_INPUTS, "downtime_min", "is_sound")
     )
-    scorecard = aggregate(
-        first_per_key(judged, BUSINESS_KEY, "record_id", copies="count(*)"),
-        ["machine_id"],
-        duplicate_records="sum(copies - 1)",
-        rejected_records="count_if(NOT is_sound)",
-        sound_records="count_if(is_sound)",
-        downtime_hours=downtime_hours(of=summed_where("is_sound")),
-        oee_pct=oee_pct(of=summed_where("is_sound")),
+    sound_total = sum_where(F.col("is_sound"))
+    return (
+        first_per_key(judged, BUSINESS_KEY, "record_id", surplus=F.count("*") - 1)
+        .groupBy("machine_id")
+        .agg(
+            F.sum("surplus").alias("duplicate_records"),
+            F.count_if(~F.col("is_sound")).alias("rejected_records"),
+            F.count_if("is_sound").alias("sound_records"),
+            downtime_hours(sound_total).alias("downtime_hours"),
+            oee_pct(sound_total).alias("oee_pct"),
+        )
+        .withColumn("band", oee_band())
     )
-    return extend(scorecard, band=oee_band())

@@ -1,22 +1,22 @@
 """The four dashboard pages.
 
-A page sums the facts once, at the finest grain that any of its visuals needs, and publishes each
-visual's dataset as the table ``<page>_<visual>``. It returns those tables stacked in one long
-layout, with one row per mark on the page.
+A page sums the facts at the finest grain that its visuals need, and publishes each visual's
+dataset as the table ``<page>_<visual>``. It returns those tables stacked in one long layout, with
+one row per mark on the page.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftledger.analytics import visuals
 from shiftledger.analytics.totals import measure_totals
-from shiftledger.functions.measures import IS_STOP
-from shiftledger.functions.text import as_rows, literal
+from shiftledger.functions.columns import as_rows
+from shiftledger.functions.measures import OEE_INPUTS, is_stop
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.frames import few_rows, union
 from shiftledger.operators.staging import materialize
@@ -26,17 +26,7 @@ from shiftledger.star import Star
 
 Dataset = Callable[[DataFrame], DataFrame]
 
-_NO_NUMBER = "CAST(NULL AS DOUBLE)"
-_NO_TEXT = "CAST(NULL AS STRING)"
-
-
-@dataclass(frozen=True)
-class Visual:
-    """A dataset, and for each mark that one of its rows draws, the page columns that it fills."""
-
-    name: str
-    dataset: Dataset
-    marks: Sequence[Mapping[str, str]] = ()
+_ONLY_SERIES = "all"
 
 
 def page_totals(star: Star, by: Sequence[str] = ()) -> DataFrame:
@@ -46,162 +36,136 @@ def page_totals(star: Star, by: Sequence[str] = ()) -> DataFrame:
 
 def stop_reasons(star: Star) -> list[str]:
     """The names of the reasons for which a machine can be down, in key order."""
-    return [row.reason_name for row in sorted(few_rows(star.reasons.where(IS_STOP)))]
+    reasons = few_rows(star.reasons.where(is_stop()).select("reason_sk", "reason_name"))
+    return [name for _, name in sorted(reasons)]
 
 
 def plant_overview(star: Star, namespace: Namespace) -> DataFrame:
     """KPI cards, the machine ranking, downtime shares and the monthly trend."""
-    cards = {name: f"{name}_pct" for name in ("oee", "availability", "performance", "quality")}
-    cards["gap"] = "gap_points"
-    page = [
-        Visual(
-            "kpi",
-            visuals.plant_kpis,
-            [dict(label=literal(name), value=column) for name, column in cards.items()],
-        ),
-        Visual(
-            "machine",
-            visuals.machine_ranking,
-            [dict(label="machine_id", value="oee_pct", place="place", band="band")],
-        ),
-        Visual(
-            "reason_share",
-            visuals.downtime_reason_share,
-            [dict(label="reason_name", value="share_pct")],
-        ),
-        Visual(
-            "trend",
-            visuals.monthly_oee_trend,
-            [dict(label="year_month", value="oee_pct", target_pct="target_pct")],
-        ),
-    ]
-    blank = dict(
-        label=_NO_TEXT,
-        value=_NO_NUMBER,
-        place="CAST(NULL AS BIGINT)",
-        band=_NO_TEXT,
-        target_pct=_NO_NUMBER,
+    grain = ["machine_id", "reason_name", "month_start"]
+    page = _publish(
+        namespace,
+        "plant_overview",
+        page_totals(star, grain).select(*grain, *OEE_INPUTS, "actual_output", "downtime_min"),
+        kpi=visuals.plant_kpis,
+        machine=visuals.machine_ranking,
+        reason_share=visuals.downtime_reason_share,
+        trend=visuals.monthly_oee_trend,
     )
-    totals = page_totals(star, ["machine_id", "reason_name", "year_month"])
-    return _publish_page(namespace, "plant_overview", totals, page, blank)
+    cards = page["kpi"].toDF("oee", "availability", "performance", "quality", "gap")
+    marks = [
+        _marks("kpi", cards.unpivot([], None, "label", "value")),
+        _marks("machine", page["machine"], label="machine_id", value="oee_pct"),
+        _marks("reason_share", page["reason_share"], label="reason_name", value="share_pct"),
+        _marks("trend", page["trend"], label="year_month", value="oee_pct"),
+    ]
+    return union(marks).select("visual", "label", "value", "place", "band", "target_pct")
 
 
 def machine_deep_dive(star: Star, namespace: Namespace) -> DataFrame:
-    """For every machine: its OEE factors, shifts, downtime reasons and monthly trend."""
-    page = [
-        Visual(
-            "component", visuals.machine_components, [dict(label="component", value="value_pct")]
-        ),
-        Visual("shift", visuals.machine_shift_oee, [dict(label="shift_name", value="oee_pct")]),
-        Visual(
-            "reason",
-            visuals.machine_downtime_reasons,
-            [dict(label="reason_name", value="downtime_hours")],
-        ),
-        Visual(
-            "trend",
-            visuals.machine_monthly_trend,
-            [dict(label="year_month", value="oee_pct", target_pct="target_pct")],
+    """For every machine: its OEE factors, shifts, downtime reasons and monthly trend.
+
+    Totals by machine, shift, reason and month would be nearly as many as the facts, so the trend
+    has a pass of its own.
+    """
+    grain = ["machine_id", "shift_name", "reason_name"]
+    publish = functools.partial(_publish, namespace, "machine_deep_dive")
+    page, monthly = concurrently(
+        namespace.spark,
+        lambda: publish(
+            page_totals(star, grain).select(*grain, *OEE_INPUTS, "actual_output", "downtime_min"),
+            component=visuals.machine_components,
+            shift=visuals.machine_shift_oee,
+            reason=visuals.machine_downtime_reasons,
+        ),
+        lambda: publish(
+            page_totals(star, ["machine_id", "month_start"]), trend=visuals.machine_monthly_trend
         ),
+    )
+    marks = [
+        _marks("component", page["component"], label="component", value="value_pct"),
+        _marks("shift", page["shift"], label="shift_name", value="oee_pct"),
+        _marks("reason", page["reason"], label="reason_name", value="downtime_hours"),
+        _marks("trend", monthly["trend"], label="year_month", value="oee_pct"),
     ]
-    blank = dict(machine_id="machine_id", label=_NO_TEXT, value=_NO_NUMBER, target_pct=_NO_NUMBER)
-    totals = page_totals(star, ["machine_id", "shift_name", "reason_name", "year_month"])
-    marks = _publish_page(namespace, "machine_deep_dive", totals, page, blank)
-    return marks.select("machine_id", "visual", "label", "value", "target_pct")
+    return union(marks).select("machine_id", "visual", "label", "value", "target_pct")
 
 
 def shift_and_time(star: Star, namespace: Namespace) -> DataFrame:
     """The best and worst shift, OEE by type and weekday, defect rates and the trend per shift."""
-    cards = [
-        dict(label="'best_shift'", series="best_shift", value="best_oee_pct"),
-        dict(label="'worst_shift'", series="worst_shift", value="worst_oee_pct"),
-        dict(label="'shift_gap'", value="gap_points"),
-    ]
-    page = [
-        Visual("kpi", visuals.shift_gap_kpis, cards),
-        Visual(
-            "type_oee", visuals.oee_by_machine_type, [dict(label="machine_type", value="oee_pct")]
-        ),
-        Visual(
-            "type_defect_rate",
-            visuals.defect_rate_by_type,
-            [dict(label="machine_type", value="defect_rate_pct")],
-        ),
-        Visual(
-            "weekday_oee",
-            visuals.oee_by_weekday,
-            [dict(label="weekday_name", value="oee_pct", place="weekday_num")],
-        ),
-        Visual(
-            "shift_trend",
-            visuals.monthly_oee_by_shift,
-            [dict(label="year_month", series="shift_name", value="oee_pct")],
-        ),
-    ]
-    blank = dict(label=_NO_TEXT, series="'all'", value=_NO_NUMBER, place="CAST(NULL AS INT)")
-    totals = page_totals(
-        star,
-        ["machine_type", "shift_sk", "shift_name", "weekday_num", "weekday_name", "year_month"],
+    grain = ["machine_type", "shift_sk", "shift_name", "weekday_num", "weekday_name", "month_start"]
+    page = _publish(
+        namespace,
+        "shift_and_time",
+        page_totals(star, grain).select(*grain, *OEE_INPUTS, "actual_output", "defective_units"),
+        kpi=visuals.shift_gap_kpis,
+        type_oee=visuals.oee_by_machine_type,
+        type_defect_rate=visuals.defect_rate_by_type,
+        weekday_oee=visuals.oee_by_weekday,
+        shift_trend=visuals.monthly_oee_by_shift,
+    )
+    cards = as_rows(
+        {"label": F.lit(label), "series": series, "value": F.col(value)}
+        for label, series, value in [
+            ("best_shift", F.col("best_shift"), "best_oee_pct"),
+            ("worst_shift", F.col("worst_shift"), "worst_oee_pct"),
+            ("shift_gap", F.lit(_ONLY_SERIES), "gap_points"),
+        ]
     )
-    return _publish_page(namespace, "shift_and_time", totals, page, blank)
+    defects, weekdays, trend = page["type_defect_rate"], page["weekday_oee"], page["shift_trend"]
+    marks = [
+        _marks("kpi", page["kpi"].select(cards)),
+        _marks("type_oee", page["type_oee"], label="machine_type", value="oee_pct"),
+        _marks("type_defect_rate", defects, label="machine_type", value="defect_rate_pct"),
+        _marks("weekday_oee", weekdays, label="weekday_name", value="oee_pct", place="weekday_num"),
+        _marks("shift_trend", trend, label="year_month", series="shift_name", value="oee_pct"),
+    ]
+    stacked = union(marks).fillna(_ONLY_SERIES, ["series"])
+    return stacked.select("visual", "label", "series", "value", "place")
 
 
 def downtime_analysis(star: Star, namespace: Namespace) -> DataFrame:
     """Total and unplanned downtime, by reason, by month with its peak, and by machine."""
+    grain = ["machine_id", "reason_name", "month_start"]
     reasons = stop_reasons(star)
-    page = [
-        Visual(
-            "kpi", visuals.downtime_kpis, [dict(label="'plant'", unplanned_pct="unplanned_pct")]
-        ),
-        Visual(
-            "machine",
-            visuals.machine_downtime_table,
-            [dict(label="machine_id", unplanned_pct="unplanned_pct")],
-        ),
-        Visual(
-            "month", visuals.monthly_downtime_peak, [dict(label="year_month", is_peak="is_peak")]
-        ),
-        Visual("reason", visuals.downtime_by_reason, [dict(label="reason_name", place="place")]),
-        Visual(
-            "machine_reason",
-            functools.partial(visuals.machine_reason_hours, reasons=reasons),
-            [dict(label="machine_id", series="reason_name")],
-        ),
-        Visual(
-            "machine_reason_matrix",
-            functools.partial(visuals.machine_reason_matrix, reasons=reasons),
-        ),
-    ]
-    blank = dict(
-        label=_NO_TEXT,
-        series="'all'",
-        downtime_hours="downtime_hours",
-        unplanned_pct=_NO_NUMBER,
-        is_peak="CAST(NULL AS BOOLEAN)",
-        place="CAST(NULL AS INT)",
+    page = _publish(
+        namespace,
+        "downtime",
+        page_totals(star, grain).select(*grain, "downtime_min", "breakdown_min"),
+        kpi=visuals.downtime_kpis,
+        machine=visuals.machine_downtime_table,
+        month=visuals.monthly_downtime_peak,
+        reason=visuals.downtime_by_reason,
+        machine_reason=functools.partial(visuals.machine_reason_hours, reasons=reasons),
+        machine_reason_matrix=functools.partial(visuals.machine_reason_matrix, reasons=reasons),
     )
-    totals = page_totals(star, ["machine_id", "reason_name", "year_month"])
-    return _publish_page(namespace, "downtime", totals, page, blank)
-
-
-def _publish_page(
-    namespace: Namespace,
-    name: str,
-    totals: DataFrame,
-    page: Sequence[Visual],
-    blank: Mapping[str, str],
-) -> DataFrame:
-    """Publish every visual, and stack their marks. ``blank`` fills what a mark leaves out."""
-    shared = materialize(totals)
-
-    def publish(visual: Visual) -> DataFrame:
-        return namespace.publish(f"{name}_{visual.name}", visual.dataset(shared))
-
-    tables = concurrently(namespace.spark, *(functools.partial(publish, visual) for visual in page))
-    return union(
-        table.selectExpr(
-            as_rows({"visual": literal(visual.name), **blank, **mark} for mark in visual.marks)
-        )
-        for visual, table in zip(page, tables)
-        if visual.marks
+    marks = [
+        _marks("kpi", page["kpi"].withColumn("label", F.lit("plant"))),
+        _marks("machine", page["machine"], label="machine_id"),
+        _marks("month", page["month"], label="year_month"),
+        _marks("reason", page["reason"], label="reason_name"),
+        _marks("machine_reason", page["machine_reason"], label="machine_id", series="reason_name"),
+    ]
+    stacked = union(marks).fillna(_ONLY_SERIES, ["series"])
+    return stacked.select(
+        "visual", "label", "series", "downtime_hours", "unplanned_pct", "is_peak", "place"
     )
+
+
+def _publish(
+    namespace: Namespace, page: str, totals: DataFrame, **datasets: Dataset
+) -> dict[str, DataFrame]:
+    """Publish visuals side by side, from totals that are computed only once."""
+    shared = materialize(totals) if len(datasets) > 1 else totals
+
+    def publish(visual: str) -> DataFrame:
+        return namespace.publish(f"{page}_{visual}", datasets[visual](shared))
+
+    writes = (functools.partial(publish, visual) for visual in datasets)
+    return dict(zip(datasets, concurrently(namespace.spark, *writes)))
+
+
+def _marks(visual: str, dataset: DataFrame, **sources: str) -> DataFrame:
+    """A dataset in its page's layout. ``sources`` names the column behind each page column."""
+    renamed = dataset.withColumnsRenamed({source: column for column, source in sources.items()})
+    return renamed.withColumn("visual", F.lit(visual))

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.analytics.totals import measure_totals
+from shiftledger.analytics.totals import measure_totals, roll_up
 from shiftledger.functions.measures import (
-    IS_STOP,
     breakdown_severity,
     downtime_hours,
+    is_stop,
+    minutes_where,
     percent,
     unplanned_downtime_pct,
 )
-from shiftledger.functions.text import literal
-from shiftledger.operators.frames import aggregate, project
 from shiftledger.operators.ordering import running_totals
 from shiftledger.rules import CRITICAL_UNPLANNED_PCT, HIGH_UNPLANNED_PCT
 from shiftledger.schema import REASON
@@ -35,61 +34,58 @@ def unplanned_by_machine(
     star: Star, critical: float = CRITICAL_UNPLANNED_PCT, high: float = HIGH_UNPLANNED_PCT
 ) -> DataFrame:
     """Each machine's downtime by category, flagged by the share that breakdowns have in it."""
-    grain = ["machine_id", "machine_name"]
     by_category = {
-        column: f"IF(reason_category = {literal(category)}, downtime_min, 0)"
+        column: minutes_where(F.col("reason_category") == category)
         for category, column in CATEGORY_COLUMNS.items()
     }
-    return project(
-        measure_totals(star, grain, matching=[REASON], **by_category),
-        *grain,
+    machines = measure_totals(star, ["machine_id"], matching=[REASON], **by_category).select(
+        "machine_id",
+        "machine_name",
         "downtime_min",
         *by_category,
-        unplanned_pct=unplanned_downtime_pct(),
-        severity=breakdown_severity("unplanned_pct", critical, high),
+        unplanned_downtime_pct(F.col).alias("unplanned_pct"),
     )
+    return machines.withColumn("severity", breakdown_severity("unplanned_pct", critical, high))
 
 
 def downtime_concentration(star: Star, k: int = 2) -> DataFrame:
     """All machines by downtime with their cumulative share of it, marking the ``k`` worst."""
     ranked = running_totals(
-        _machine_downtime(star), _most_downtime_first(), place="1", cumulative_min="downtime_min"
+        _machine_downtime(star),
+        _most_downtime_first(),
+        place=F.lit(1),
+        cumulative_min=F.col("downtime_min"),
     )
-    return _with_shares(ranked, all_machines=ranked).selectExpr("*", f"place <= {k} AS in_top_k")
+    return _with_shares(ranked, all_machines=ranked).withColumn("in_top_k", F.col("place") <= k)
 
 
 def top_downtime_share(star: Star, k: int = 2) -> DataFrame:
     """Only the ``k`` machines with the most downtime, found without sorting the others."""
     machines = _machine_downtime(star)
-    so_far = "OVER (ORDER BY downtime_min DESC, machine_id)"
-    top = project(
-        machines.orderBy(*_most_downtime_first()).limit(k),
-        "*",
-        place=f"count(*) {so_far}",
-        cumulative_min=f"sum(downtime_min) {so_far}",
+    so_far = Window.orderBy(*_most_downtime_first())
+    top = machines.orderBy(*_most_downtime_first()).limit(k)
+    ranked = top.withColumns(
+        {"place": F.count("*").over(so_far), "cumulative_min": F.sum("downtime_min").over(so_far)}
     )
-    return _with_shares(top, all_machines=machines)
+    return _with_shares(ranked, all_machines=machines)
 
 
 def controllable_downtime(star: Star) -> DataFrame:
     """Downtime by reason category and by whether the plant can fix its cause."""
-    per_reason = aggregate(star.facts, ["reason_sk"], facts="count(*)", minutes="sum(downtime_min)")
-    grain = ["controllable", "reason_category"]
-    categories = aggregate(
-        per_reason.join(star.reasons.where(IS_STOP), "reason_sk"),
-        grain,
-        facts="sum(facts)",
-        downtime_min="sum(minutes)",
+    per_reason = star.facts.groupBy("reason_sk").agg(
+        F.count("*").alias("facts"), F.sum("downtime_min").alias("downtime_min")
     )
+    grain = ["controllable", "reason_category"]
+    categories = roll_up(per_reason.join(star.reasons.where(is_stop()), "reason_sk"), grain)
     # These windows hold one row per reason category.
-    total = "sum(downtime_min) OVER ()"
-    return project(
-        categories,
+    plant_total = F.sum("downtime_min").over(Window.partitionBy())
+    flag_total = F.sum("downtime_min").over(Window.partitionBy("controllable"))
+    return categories.select(
         *grain,
         "facts",
-        downtime_hours=downtime_hours(),
-        share_pct=percent("downtime_min", total),
-        flag_share_pct=percent("sum(downtime_min) OVER (PARTITION BY controllable)", total),
+        downtime_hours(F.col).alias("downtime_hours"),
+        percent("downtime_min", plant_total).alias("share_pct"),
+        percent(flag_total, plant_total).alias("flag_share_pct"),
     )
 
 
@@ -97,16 +93,16 @@ def _machine_downtime(star: Star) -> DataFrame:
     return measure_totals(star, ["machine_id"]).select("machine_id", "downtime_min")
 
 
-def _most_downtime_first() -> list:
-    return [F.desc("downtime_min"), "machine_id"]
+def _most_downtime_first() -> list[Column]:
+    return [F.desc("downtime_min"), F.asc("machine_id")]
 
 
 def _with_shares(ranked: DataFrame, all_machines: DataFrame) -> DataFrame:
-    return project(
-        ranked.withColumn("plant_min", all_machines.selectExpr("sum(downtime_min)").scalar()),
+    plant_total = all_machines.select(F.sum("downtime_min")).scalar()
+    return ranked.withColumn("plant_min", plant_total).select(
         "machine_id",
         "place",
-        downtime_hours=downtime_hours(),
-        share_pct=percent("downtime_min", "plant_min"),
-        cumulative_share_pct=percent("cumulative_min", "plant_min"),
+        downtime_hours(F.col).alias("downtime_hours"),
+        percent("downtime_min", "plant_min").alias("share_pct"),
+        percent("cumulative_min", "plant_min").alias("cumulative_share_pct"),
     )

@@ -2,36 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.analytics.totals import ADDITIVE_COLUMNS, measure_totals, roll_up
 from shiftledger.functions import measures
-from shiftledger.functions.text import named
-from shiftledger.operators.frames import project, union
+from shiftledger.functions.columns import named, or_zero
+from shiftledger.functions.dates import year_month
+from shiftledger.operators.frames import union
 from shiftledger.operators.joins import lookup
 from shiftledger.operators.staging import materialize
 from shiftledger.schema import DIMENSIONS, FACT, MEASURES, REASON
 from shiftledger.star import Star
 
-_EVERY_RATIO = {
-    **measures.oee_components(),
-    "defect_rate_pct": measures.defect_rate_pct(),
-    "unplanned_pct": measures.unplanned_downtime_pct(),
-    "oee_pct": measures.oee_pct(),
-    "gap_points": measures.world_class_gap(),
-}
+SUBTOTAL = "(all)"
 
 
 def machine_measures(star: Star) -> DataFrame:
     """Every measure for every machine, over facts with a known reason."""
-    return project(
-        measure_totals(star, ["machine_id"], matching=[REASON]),
-        "machine_id",
-        **_EVERY_RATIO,
-        downtime_hours=measures.downtime_hours(),
-        band=measures.oee_band(),
-    )
+    totals = measure_totals(star, ["machine_id"], matching=[REASON])
+    hours = measures.downtime_hours(F.col).alias("downtime_hours")
+    rated = totals.select("machine_id", *_every_ratio(), hours)
+    return rated.withColumn("band", measures.oee_band())
 
 
 def measure_cube(star: Star) -> DataFrame:
@@ -40,56 +32,63 @@ def measure_cube(star: Star) -> DataFrame:
     The facts are summed to the finest grain first, so only those totals are copied eight times.
     """
     axes = ["machine_type", "shift_name", "year_month"]
-    sums = named({column: f"sum({column})" for column in ADDITIVE_COLUMNS})
-    cube = measure_totals(star, axes, matching=DIMENSIONS).cube(*axes).agg(*map(F.expr, sums))
-    labels = (f"coalesce({axis}, '(all)') AS {axis}" for axis in axes)
-    return project(cube, *labels, "facts", *MEASURES, **_EVERY_RATIO)
+    cube = (
+        measure_totals(star, ["machine_type", "shift_name", "month_start"], matching=DIMENSIONS)
+        .withColumn("year_month", year_month("month_start"))
+        .cube(*axes)
+        .sum(*ADDITIVE_COLUMNS)
+        .toDF(*axes, *ADDITIVE_COLUMNS)
+    )
+    return cube.fillna(SUBTOTAL, axes).select(*axes, "facts", *MEASURES, *_every_ratio())
 
 
 def oee_pooled_vs_mean(star: Star) -> DataFrame:
     """The two readings of a machine's average OEE: pooled, and the plain mean over its shifts.
 
-    The OEE of a single fact reduces to good units over the machine's maximum, so the mean too can
-    be had from sums that are taken before the machine is joined.
+    A single fact's OEE is zero without good units, undefined on a zero divisor, and otherwise
+    reduces to good units over the machine's maximum. So the mean too can be had from sums that
+    are taken before the machine is joined.
     """
-    ran = "planned_time_min <> 0 AND run_time_min <> 0"
+    good, rating = F.col("good_units"), F.col("theoretical_max_output")
+    produced = (good != 0) & (F.col("planned_time_min") != 0) & (F.col("run_time_min") != 0)
     totals = measure_totals(
         star,
         ["machine_id"],
-        zero_facts="int(good_units = 0)",
-        rated_facts=f"int(good_units <> 0 AND {ran})",
-        rated_good=f"IF({ran}, good_units, 0)",
+        idle_facts=(good == 0).cast("int"),
+        productive_facts=produced.cast("int"),
+        productive_good=F.when(produced, good).otherwise(0),
     )
-    oee_sum = f"coalesce({measures.percent('rated_good', 'capacity_units / facts')}, 0)"
-    return project(
-        totals,
+    averaged = F.col("idle_facts") + F.when(rating != 0, F.col("productive_facts")).otherwise(0)
+    oee_sum = or_zero(measures.percent("productive_good", rating))
+    return totals.select(
         "machine_id",
         "facts",
-        facts_averaged="zero_facts + IF(capacity_units = 0, 0, rated_facts)",
-        pooled_oee_pct=measures.oee_pct(),
-        mean_oee_pct=f"try_divide({oee_sum}, facts_averaged)",
+        averaged.alias("facts_averaged"),
+        measures.oee_pct(F.col).alias("pooled_oee_pct"),
+        F.try_divide(oee_sum, averaged).alias("mean_oee_pct"),
     )
 
 
 def oee_loss_waterfall(star: Star) -> DataFrame:
-    """Capacity split into three losses and good units, per machine type and month."""
+    """The capacity of planned shifts as three losses and good units, per machine type and month."""
     grain = ["machine_type", "year_num", "month_num"]
-    planned = star.replacing(FACT, star.facts.where("planned_time_min > 0"))
-    losses = {
-        "availability": "capacity_units - ideal_output",
-        "performance": "ideal_output - actual_output",
-        "quality": "actual_output - good_units",
-    }
-    sizes = {name: measures.comparable(f"{name}_loss") for name in losses}
-    choices = " ".join(f"WHEN {size} THEN '{name}'" for name, size in sizes.items())
-    return project(
-        measure_totals(planned, grain),
+    planned = star.replacing(FACT, star.facts.where(F.col("planned_time_min") > 0))
+    losses = measure_totals(planned, grain).select(
         *grain,
         "capacity_units",
-        *(f"{loss} AS {name}_loss" for name, loss in losses.items()),
+        (F.col("capacity_units") - F.col("ideal_output")).alias("availability_loss"),
+        (F.col("ideal_output") - F.col("actual_output")).alias("performance_loss"),
+        (F.col("actual_output") - F.col("good_units")).alias("quality_loss"),
         "good_units",
-        largest_loss=f"CASE greatest({', '.join(sizes.values())}) {choices} END",
     )
+    availability = measures.comparable("availability_loss")
+    performance = measures.comparable("performance_loss")
+    largest = (
+        F.when(availability >= F.greatest(performance, "quality_loss"), "availability")
+        .when(performance >= F.col("quality_loss"), "performance")
+        .otherwise("quality")
+    )
+    return losses.withColumn("largest_loss", largest)
 
 
 def selection_kpis(star: Star, selections: DataFrame) -> DataFrame:
@@ -97,21 +96,36 @@ def selection_kpis(star: Star, selections: DataFrame) -> DataFrame:
 
     Selections are answered from per-machine totals, and the plant's totals are computed only once.
     """
-    totals = measure_totals(star, ["machine_id"]).drop("machine_id", "capacity_units")
-    listed = project(star.machines, "machine_sk", "machine_id", machines="1L")
+    totals = measure_totals(star, ["machine_id"]).select(
+        "machine_sk", "facts", *MEASURES, "ideal_output"
+    )
+    listed = star.machines.select("machine_sk", "machine_id", F.lit(1).alias("machines"))
     per_machine = materialize(listed.join(totals, "machine_sk", "left"))
 
-    picks = project(selections, "selection_id", machine_id="explode(array_distinct(machine_ids))")
-    filtered = roll_up(lookup(picks, per_machine, ["machine_id"]), ["selection_id"], "machines")
-    plant = roll_up(per_machine, [], "machines").selectExpr("struct(*)").scalar()
-    unfiltered = selections.where("machine_ids IS NULL OR size(machine_ids) = 0")
-    whole_plant = unfiltered.withColumn("plant", plant).select("selection_id", "plant.*")
-    return project(
-        union([filtered, whole_plant]),
+    chosen = F.explode(F.array_distinct("machine_ids")).alias("machine_id")
+    picks = lookup(selections.select("selection_id", chosen), per_machine, ["machine_id"])
+    plant = roll_up(per_machine, [], "machines").select(F.struct("*")).scalar()
+    whole_plant = (
+        selections.where(or_zero(F.array_size("machine_ids")) == 0)
+        .withColumn("plant", plant)
+        .select("selection_id", "plant.*")
+    )
+    return union([roll_up(picks, ["selection_id"], "machines"), whole_plant]).select(
         "selection_id",
-        machines="coalesce(machines, 0)",
-        facts="coalesce(facts, 0)",
-        **measures.oee_components(),
-        downtime_hours=measures.downtime_hours(),
-        oee_pct=measures.oee_pct(),
+        or_zero("machines").alias("machines"),
+        or_zero("facts").alias("facts"),
+        *named(measures.oee_components(F.col)),
+        measures.downtime_hours(F.col).alias("downtime_hours"),
+        measures.oee_pct(F.col).alias("oee_pct"),
     )
+
+
+def _every_ratio() -> list[Column]:
+    oee = measures.oee_pct(F.col)
+    return [
+        *named(measures.oee_components(F.col)),
+        measures.defect_rate_pct(F.col).alias("defect_rate_pct"),
+        measures.unplanned_downtime_pct(F.col).alias("unplanned_pct"),
+        oee.alias("oee_pct"),
+        measures.world_class_gap(oee).alias("gap_points"),
+    ]

@@ -2,104 +2,106 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from shiftledger.analytics.totals import BY_MACHINE_AND_DATE, measure_totals, over_days
-from shiftledger.functions.measures import IS_BREAKDOWN, IS_MAINTENANCE, defect_rate_pct, percent
-from shiftledger.operators.frames import aggregate, extend, project
+from shiftledger.analytics.totals import by_day, daily_totals
+from shiftledger.functions.columns import or_zero
+from shiftledger.functions.measures import (
+    defect_rate_pct,
+    is_breakdown,
+    is_maintenance,
+    percent,
+    sum_over,
+)
 from shiftledger.operators.joins import broadcast_if_small
 from shiftledger.schema import REASON
 from shiftledger.star import Star, star_join
 
-OVER_EARLIER_DAYS = f"OVER ({BY_MACHINE_AND_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-
 
 def machine_days(star: Star) -> DataFrame:
     """Each machine's daily totals, with whether it ``broke_down`` or ``was_serviced`` that day."""
-    days = measure_totals(
+    days = daily_totals(
         star,
-        ["machine_id", "machine_type", "full_date"],
         matching=[REASON],
-        breakdown_facts=f"int({IS_BREAKDOWN})",
-        service_facts=f"int({IS_MAINTENANCE})",
+        breakdown_facts=is_breakdown().cast("int"),
+        service_facts=is_maintenance().cast("int"),
+    )
+    return days.withColumns(
+        {"broke_down": F.col("breakdown_facts") > 0, "was_serviced": F.col("service_facts") > 0}
     )
-    return extend(days, broke_down="breakdown_facts > 0", was_serviced="service_facts > 0")
 
 
-def days_since(event: str) -> str:
+def earlier_days() -> WindowSpec:
+    """A window over all of a machine's days before the current one."""
+    return by_day().rowsBetween(Window.unboundedPreceding, -1)
+
+
+def days_since(event: str) -> Column:
     """Calendar days since the machine's last earlier day with an event; null without one."""
-    return f"datediff(full_date, max(IF({event}, full_date, NULL)) {OVER_EARLIER_DAYS})"
+    today = F.col("day_no")
+    return today - F.max(F.when(F.col(event), today)).over(earlier_days())
 
 
 def breakdown_reliability(star: Star) -> DataFrame:
     """Each machine's time between breakdowns, repair time and share of reactive maintenance.
 
-    The median is exact. It is taken from a count per repair length, not from the repairs.
+    Only stops with positive minutes count. The median is exact, but it is taken from a count per
+    repair length, so a machine with any number of repairs needs little memory.
     """
-    facts = extend(
-        star_join(star, [REASON]),
-        repair_min=f"IF({IS_BREAKDOWN} AND downtime_min > 0, downtime_min, NULL)",
-        service_min=f"IF({IS_MAINTENANCE} AND downtime_min > 0, downtime_min, 0)",
-    )
-    by_length = aggregate(
-        facts,
-        ["machine_sk", "repair_min"],
-        facts="count(*)",
-        run_min="sum(run_time_min)",
-        services="count_if(service_min > 0)",
-        service_min="sum(service_min)",
+    minutes = F.col("downtime_min")
+    facts = star_join(star, [REASON]).withColumns(
+        {
+            "repair_min": F.when(is_breakdown() & (minutes > 0), minutes),
+            "service_min": F.when(is_maintenance() & (minutes > 0), minutes),
+        }
     )
-    machines = aggregate(
-        by_length,
-        ["machine_sk"],
-        breakdowns="sum(IF(repair_min IS NULL, 0, facts))",
-        services="sum(services)",
-        run_hours="sum(run_min) / 60",
-        repair_total="coalesce(sum(repair_min * facts), 0)",
-        service_total="sum(service_min)",
-        median_repair_min="percentile(repair_min, 0.5, facts)",
+    by_length = facts.groupBy("machine_sk", "repair_min").agg(
+        F.count("*").alias("facts"),
+        F.count("repair_min").alias("breakdowns"),
+        F.count("service_min").alias("services"),
+        F.sum("run_time_min").alias("run_min"),
+        F.sum("service_min").alias("service_min"),
     )
-    return machines.join(broadcast_if_small(star.machines), "machine_sk").selectExpr(
-        "machine_id",
-        "breakdowns",
-        "services",
-        "try_divide(run_hours, breakdowns) AS mtbf_hours",
-        "try_divide(repair_total, breakdowns) AS mttr_min",
-        "median_repair_min",
-        f"{percent('repair_total', 'repair_total + service_total')} AS reactive_pct",
+    breakdowns = F.sum("breakdowns")
+    repair_total = or_zero(F.sum(F.col("repair_min") * F.col("facts")))
+    machines = by_length.groupBy("machine_sk").agg(
+        breakdowns.alias("breakdowns"),
+        F.sum("services").alias("services"),
+        F.try_divide(F.sum("run_min") / 60, breakdowns).alias("mtbf_hours"),
+        F.try_divide(repair_total, breakdowns).alias("mttr_min"),
+        F.percentile("repair_min", 0.5, F.col("facts")).alias("median_repair_min"),
+        percent(repair_total, repair_total + or_zero(F.sum("service_min"))).alias("reactive_pct"),
     )
+    ids = broadcast_if_small(star.machines.select("machine_sk", "machine_id"))
+    return ids.join(machines, "machine_sk").drop("machine_sk")
 
 
 def maintenance_effect(star: Star, days: int = 7) -> DataFrame:
     """Breakdown minutes and defect rate in the days before and after each planned maintenance."""
-    sides = {
-        "before": f"sum({{}}) {over_days(-days, -1)}",
-        "after": f"sum({{}}) {over_days(1, days)}",
-    }
-    sums = {
-        f"{column}_{side}": f"coalesce({of.format(column)}, 0)"
-        for column in ("facts", "breakdown_min")
-        for side, of in sides.items()
-    }
-    rates = {f"defect_pct_{side}": defect_rate_pct(of) for side, of in sides.items()}
-    compared = project(
-        machine_days(star),
+    before = sum_over(by_day().rangeBetween(-days, -1))
+    after = sum_over(by_day().rangeBetween(1, days))
+    compared = machine_days(star).select(
         "machine_id",
-        "full_date AS service_date",
+        F.col("full_date").alias("service_date"),
+        or_zero(before("facts")).alias("facts_before"),
+        or_zero(after("facts")).alias("facts_after"),
+        or_zero(before("breakdown_min")).alias("breakdown_min_before"),
+        or_zero(after("breakdown_min")).alias("breakdown_min_after"),
+        defect_rate_pct(before).alias("defect_pct_before"),
+        defect_rate_pct(after).alias("defect_pct_after"),
         "was_serviced",
-        **sums,
-        **rates,
     )
     return compared.where("was_serviced").drop("was_serviced")
 
 
 def breakdown_rate_since_maintenance(star: Star) -> DataFrame:
     """The share of machine-days with a breakdown, by type and days since the last maintenance."""
-    aged = extend(machine_days(star), days_since_service=days_since("was_serviced"))
-    return aggregate(
-        aged.where("days_since_service IS NOT NULL"),
-        ["machine_type", "days_since_service"],
-        machine_days="count(*)",
-        breakdown_days="count_if(broke_down)",
-        breakdown_pct=percent("count_if(broke_down)", "count(*)"),
+    return (
+        machine_days(star)
+        .withColumn("days_since_service", days_since("was_serviced"))
+        .where(F.isnotnull("days_since_service"))
+        .groupBy("machine_type", "days_since_service")
+        .agg(F.count("*").alias("machine_days"), F.count_if("broke_down").alias("breakdown_days"))
+        .withColumn("breakdown_pct", percent("breakdown_days", "machine_days"))
     )

@@ -9,86 +9,70 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from shiftledger.functions.clock import floor_div
 from shiftledger.functions.measures import percent
-from shiftledger.functions.text import literal
-from shiftledger.operators.frames import aggregate, extend, few_rows, project, shuffle_partitions
+from shiftledger.operators.frames import constant_table, few_rows, shuffle_partitions
 from shiftledger.operators.joins import broadcast_if_small, lookup
 from shiftledger.rules import NIGHT
+from shiftledger.schema import SHIFT
 from shiftledger.star import Star
 
 _SATURDAY, _SUNDAY = 5, 6
-_FIRST_MONDAY = "DATE '1970-01-05'"
+_FIRST_MONDAY = datetime.date(1970, 1, 5)
 _WORD_BITS = 64
-_SHIFT_LIST = """ARRAY<STRUCT<
-    shift_sk BIGINT, shift_name STRING, opens STRING, closes STRING, places ARRAY<INT>>>"""
 
 
 class Rota:
-    """The weekly pattern of scheduled slots for the shifts in a shift dimension."""
+    """The weekly pattern of scheduled slots for the shifts in a shift dimension.
+
+    ``pattern`` has a row for each ``weekday`` and shift, with its ``place`` among the scheduled
+    slots of the week, or null if it is unscheduled.
+    """
 
     def __init__(self, shifts: DataFrame):
-        self._shifts = sorted(
-            few_rows(shifts), key=lambda row: (row.shift_start_time, row.shift_sk)
+        daily = sorted(
+            few_rows(shifts.select(*SHIFT.columns)),
+            key=lambda shift: (shift.shift_start_time, shift.shift_sk),
         )
+        slots = [(weekday, shift) for weekday in range(7) for shift in daily]
         self._week = [
-            (weekday, shift.shift_name)
-            for weekday in range(_SUNDAY)
-            for shift in self._shifts
-            if (weekday, shift.shift_name) != (_SATURDAY, NIGHT)
+            (weekday, shift)
+            for weekday, shift in slots
+            if weekday != _SUNDAY and (weekday, shift.shift_name) != (_SATURDAY, NIGHT)
         ]
-
-    def slots_on(self, dates: DataFrame) -> DataFrame:
-        """Each ``full_date`` with each shift, its times and ``slot_no``, null if unscheduled."""
         places = {slot: place for place, slot in enumerate(self._week)}
-        entries = []
-        for shift in self._shifts:
-            by_weekday = [places.get((weekday, shift.shift_name)) for weekday in range(7)]
-            fields = (
-                shift.shift_sk,
-                shift.shift_name,
-                shift.shift_start_time,
-                shift.shift_end_time,
-                by_weekday,
-            )
-            entries.append(f"struct({', '.join(map(literal, fields))})")
-        end_date = "date_add(full_date, int(closes <= opens))"
-        return project(
-            dates.selectExpr("*", f"inline(CAST(array({', '.join(entries)}) AS {_SHIFT_LIST}))"),
-            *dates.columns,
-            "shift_sk",
-            "shift_name",
-            shift_start="CAST(concat(full_date, ' ', opens) AS TIMESTAMP_NTZ)",
-            shift_end=f"CAST(concat({end_date}, ' ', closes) AS TIMESTAMP_NTZ)",
-            slot_no=f"{self._slots_before_week('full_date')} + places[weekday(full_date)]",
+        self.pattern = constant_table(
+            shifts.sparkSession,
+            f"weekday INT, {SHIFT.read_schema}, place INT",
+            [(weekday, *shift, places.get((weekday, shift))) for weekday, shift in slots],
         )
 
-    def slots_between(self, first_date: str, last_date: str) -> str:
+    def slots_before_week(self, date: Column) -> Column:
+        """The number of the first slot in a date's week. Adding a ``place`` gives any other."""
+        return F.floor(F.datediff(date, F.lit(_FIRST_MONDAY)) / 7) * len(self._week)
+
+    def slots_between(self, first_date: Column, last_date: Column) -> Column:
         """The number of scheduled slots from one date to another, both included."""
-        day_after = f"date_add({last_date}, 1)"
-        return f"({self._slots_before(day_after)} - {self._slots_before(first_date)})"
+        return self._slots_before(F.date_add(last_date, 1)) - self._slots_before(first_date)
 
-    def date_of(self, slot_no: str) -> str:
+    def date_of(self, slot_no: Column) -> Column:
         """The date of a numbered slot."""
-        weekday = self._in_week([weekday for weekday, _ in self._week], "INT", slot_no)
-        week = floor_div(slot_no, len(self._week))
-        return f"date_add({_FIRST_MONDAY}, int({week} * 7 + {weekday}))"
+        weekday = self._by_place([weekday for weekday, _ in self._week], slot_no)
+        days = F.floor(slot_no / len(self._week)) * 7 + weekday
+        return F.date_add(F.lit(_FIRST_MONDAY), days.cast("int"))
 
-    def shift_of(self, slot_no: str) -> str:
+    def shift_of(self, slot_no: Column) -> Column:
         """The shift name of a numbered slot."""
-        return self._in_week([name for _, name in self._week], "STRING", slot_no)
+        return self._by_place([shift.shift_name for _, shift in self._week], slot_no).cast("string")
 
-    def _in_week(self, values: list, sql_type: str, slot_no: str) -> str:
-        return f"CAST({literal(values)} AS ARRAY<{sql_type}>)[int(pmod({slot_no}, {len(values)}))]"
+    def _by_place(self, values: list, slot_no: Column) -> Column:
+        return F.get(F.lit(values), F.pmod(slot_no, len(self._week)).cast("int"))
 
-    def _slots_before_week(self, date: str) -> str:
-        return f"{floor_div(f'datediff({date}, {_FIRST_MONDAY})', 7)} * {len(self._week)}"
-
-    def _slots_before(self, date: str) -> str:
+    def _slots_before(self, date: Column) -> Column:
         earlier_in_week = [sum(day < weekday for day, _ in self._week) for weekday in range(7)]
-        return f"({self._slots_before_week(date)} + {literal(earlier_in_week)}[weekday({date})])"
+        return self.slots_before_week(date) + F.get(F.lit(earlier_in_week), F.weekday(date))
 
 
 def production_schedule(
@@ -97,123 +81,162 @@ def production_schedule(
     """Every scheduled shift of every machine in a period, with its start and end."""
     if last_day < first_day:
         raise ValueError(f"the period ends on {last_day}, before its first day {first_day}")
-    days = machines.sparkSession.sql(
-        f"SELECT explode(sequence({literal(first_day)}, {literal(last_day)})) AS full_date"
+
+    def clock_time(date: Column, time: Column) -> Column:
+        return F.concat_ws(" ", date, time).cast("timestamp_ntz")
+
+    day, opens, closes = F.col("full_date"), F.col("shift_start_time"), F.col("shift_end_time")
+    slot = F.struct(
+        "full_date",
+        "shift_name",
+        clock_time(day, opens).alias("shift_start"),
+        clock_time(F.date_add(day, (closes <= opens).cast("int")), closes).alias("shift_end"),
     )
-    scheduled = Rota(shifts).slots_on(days).where("slot_no IS NOT NULL")
-    period = scheduled.selectExpr(
-        "collect_list(struct(full_date, shift_name, shift_start, shift_end))"
+    # One list of at most three slots per day serves all machines.
+    period = (
+        machines.sparkSession.tvf.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+        .toDF("full_date")
+        .withColumn("weekday", F.weekday(day))
+        .join(Rota(shifts).pattern.where(F.isnotnull("place")), "weekday")
+        .select(F.collect_list(slot))
     )
     # Each machine becomes hundreds of rows, so the machines are spread out first.
     spread = machines.select("machine_id").repartition(shuffle_partitions(machines), "machine_id")
-    return spread.withColumn("slots", period.scalar()).selectExpr("machine_id", "inline(slots)")
+    return spread.withColumn("slots", period.scalar()).select("machine_id", F.inline("slots"))
 
 
 def schedule_coverage(star: Star) -> DataFrame:
-    """Missing, unscheduled and doubled shifts for each machine and month of its service."""
+    """Missing, unscheduled and doubled shifts for each machine and month of its service.
+
+    A machine is in service from its first fact to its last, so a silent month between them counts.
+    """
     rota = Rota(star.shifts)
-    # One bit per day of the month counts distinct slots without shuffling one row for each.
-    day_bit = "shiftleft(1L, day(full_date))"
-    per_shift = aggregate(
-        _slotted_facts(star, rota, month_start="trunc(full_date, 'MONTH')", day_bit=day_bit),
-        ["machine_sk", "month_start", "shift_sk"],
-        facts="count(*)",
-        scheduled_days="bit_or(IF(slot_no IS NULL, 0, day_bit))",
-        other_days="bit_or(IF(slot_no IS NULL, day_bit, 0))",
-        first_date="min(full_date)",
-        last_date="max(full_date)",
-    )
-    reported = aggregate(
-        per_shift.repartition("machine_sk"),
-        ["machine_sk", "month_start"],
-        counts="""struct(sum(facts) AS facts, sum(bit_count(scheduled_days)) AS scheduled,
-                         sum(bit_count(other_days)) AS other)""",
-        first_date="min(first_date)",
-        last_date="max(last_date)",
+    by_month = Window.partitionBy("machine_sk").orderBy("reported_month")
+    whole_service = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before_next_report = F.date_sub(F.lead("reported_month").over(by_month), 1)
+    in_service = _reported_months(star, rota).withColumns(
+        {
+            "service_start": F.min("first_date").over(whole_service),
+            "service_end": F.max("last_date").over(whole_service),
+            "silent_until": F.coalesce(before_next_report, "reported_month"),
+        }
     )
-    by_month = "OVER (PARTITION BY machine_sk ORDER BY month_start)"
-    in_service = extend(
-        reported,
-        service_start=f"min(first_date) {by_month}",
-        service_end="max(last_date) OVER (PARTITION BY machine_sk)",
-        silent_until=f"coalesce(lead(month_start) {by_month} - 1, month_start)",
+    with_silent_ones = F.sequence("reported_month", "silent_until", F.expr("INTERVAL 1 MONTH"))
+    months = _with_machine_id(in_service, star).withColumn("month", F.explode(with_silent_ones))
+    scheduled = rota.slots_between(
+        F.greatest("month", "service_start"), F.least(F.last_day("month"), "service_end")
     )
-    months = extend(
-        in_service, month="explode(sequence(month_start, silent_until, INTERVAL 1 MONTH))"
-    )
-    counted = project(
-        _with_machine_id(months, star),
-        "machine_id",
-        "month",
-        counts="IF(month = month_start, counts, struct(0L AS facts, 0L AS scheduled, 0L AS other))",
-        slots=rota.slots_between(
-            "greatest(month, service_start)", "least(last_day(month), service_end)"
-        ),
-    )
-    return project(
-        counted,
+
+    def reported(count: str) -> Column:
+        return F.when(F.col("month") == F.col("reported_month"), F.col(count)).otherwise(0)
+
+    return months.withColumn("scheduled_slots", scheduled).select(
         "machine_id",
-        year_num="year(month)",
-        month_num="month(month)",
-        scheduled_slots="slots",
-        missing_slots="slots - counts.scheduled",
-        unscheduled_slots="counts.other",
-        surplus_facts="counts.facts - counts.scheduled - counts.other",
-        coverage_pct=percent("counts.scheduled", "slots"),
+        F.year("month").alias("year_num"),
+        F.month("month").alias("month_num"),
+        "scheduled_slots",
+        (F.col("scheduled_slots") - reported("covered_slots")).alias("missing_slots"),
+        reported("unscheduled_slots").alias("unscheduled_slots"),
+        reported("surplus_facts").alias("surplus_facts"),
+        percent(reported("covered_slots"), "scheduled_slots").alias("coverage_pct"),
     )
 
 
 def schedule_gaps(star: Star) -> DataFrame:
     """Each run of scheduled shifts without a fact that lies between two shifts with one."""
     rota = Rota(star.shifts)
-    # Reported slots are packed into bitmaps, and only the ends of their runs are sorted.
-    words = aggregate(
-        _slotted_facts(
-            star,
-            rota,
-            word_start=f"slot_no - pmod(slot_no, {_WORD_BITS})",
-            slot_bit=f"shiftleft(1L, int(pmod(slot_no, {_WORD_BITS})))",
-        ).where("word_start IS NOT NULL"),
-        ["machine_sk", "word_start"],
-        bits="bit_or(slot_bit)",
-    )
-    edges = extend(
-        words, starts="bits & ~shiftleft(bits, 1)", ends="bits & ~shiftrightunsigned(bits, 1)"
-    )
-    runs = edges.selectExpr(
+    in_order = Window.partitionBy("machine_sk").orderBy("run_start")
+    first, last = F.col("first_slot"), F.col("last_slot")
+    gaps = _reported_runs(star, rota).select(
         "machine_sk",
-        "word_start",
-        f"inline(arrays_zip({_set_bits('starts')}, {_set_bits('ends')})) AS (first_bit, last_bit)",
+        (F.lag("run_end").over(in_order) + 1).alias("first_slot"),
+        (F.col("run_start") - 1).alias("last_slot"),
     )
-    in_order = "OVER (PARTITION BY machine_sk ORDER BY word_start, first_bit)"
-    gaps = project(
-        runs,
-        "machine_sk",
-        first_slot=f"lag(word_start + last_bit) {in_order} + 1",
-        last_slot="word_start + first_bit - 1",
-    ).where("first_slot <= last_slot")
-    return project(
-        _with_machine_id(gaps, star),
+    return _with_machine_id(gaps.where(first <= last), star).select(
         "machine_id",
-        first_date=rota.date_of("first_slot"),
-        first_shift=rota.shift_of("first_slot"),
-        last_date=rota.date_of("last_slot"),
-        last_shift=rota.shift_of("last_slot"),
-        missing_slots="last_slot - first_slot + 1",
+        rota.date_of(first).alias("first_date"),
+        rota.shift_of(first).alias("first_shift"),
+        rota.date_of(last).alias("last_date"),
+        rota.shift_of(last).alias("last_shift"),
+        (last - first + 1).alias("missing_slots"),
     )
 
 
-def _slotted_facts(star: Star, rota: Rota, **slot_attributes: str) -> DataFrame:
-    """The facts of known dates and shifts, with attributes that are computed once per slot."""
-    slots = rota.slots_on(star.dates.select("date_key", "full_date"))
-    return lookup(star.facts, extend(slots, **slot_attributes), ["date_key", "shift_sk"], "inner")
+def _slotted_facts(star: Star, rota: Rota, **date_attributes: Column) -> DataFrame:
+    """The facts of known dates and shifts with their ``slot_no``, which is null if unscheduled."""
+    dates = star.dates.withColumns(
+        {
+            "weekday": F.weekday("full_date"),
+            "week_opens": rota.slots_before_week(F.col("full_date")),
+            **date_attributes,
+        }
+    )
+    dated = lookup(star.facts, dates, ["date_key"], "inner")
+    placed = lookup(dated, rota.pattern, ["weekday", "shift_sk"], "inner")
+    return placed.withColumn("slot_no", F.col("week_opens") + F.col("place"))
 
 
-def _with_machine_id(rows: DataFrame, star: Star) -> DataFrame:
-    return rows.join(
-        broadcast_if_small(star.machines.select("machine_sk", "machine_id")), "machine_sk"
+def _reported_months(star: Star, rota: Rota) -> DataFrame:
+    """For each machine and month with facts, how many slots they fill and how many are surplus."""
+    # One bit per day of the month counts distinct slots without shuffling one row for each.
+    facts = _slotted_facts(
+        star, rota, reported_month=F.trunc("full_date", "month"), day_bit=_bit(F.day("full_date"))
     )
+    is_scheduled = F.isnotnull("slot_no")
+    per_shift = facts.groupBy("machine_sk", "reported_month", "shift_sk").agg(
+        F.count("*").alias("facts"),
+        F.bit_or("day_bit").alias("all_days"),
+        F.bit_or(F.when(is_scheduled, F.col("day_bit")).otherwise(0)).alias("scheduled_days"),
+        F.min("full_date").alias("first_date"),
+        F.max("full_date").alias("last_date"),
+    )
+    filled, covered = F.sum(F.bit_count("all_days")), F.sum(F.bit_count("scheduled_days"))
+    # One shuffle by machine serves both this sum and the caller's windows.
+    return (
+        per_shift.repartition("machine_sk")
+        .groupBy("machine_sk", "reported_month")
+        .agg(
+            covered.alias("covered_slots"),
+            (filled - covered).alias("unscheduled_slots"),
+            (F.sum("facts") - filled).alias("surplus_facts"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+    )
+
+
+def _reported_runs(star: Star, rota: Rota) -> DataFrame:
+    """Each machine's scheduled slots with facts, as runs from ``run_start`` to ``run_end``.
+
+    The slots are packed into 64-bit words before the shuffle. A run ends with its word, so two
+    runs may touch.
+    """
+    position = F.pmod("slot_no", _WORD_BITS)
+    words = (
+        _slotted_facts(star, rota)
+        .where(F.isnotnull("place"))
+        .groupBy("machine_sk", (F.col("slot_no") - position).alias("word_start"))
+        .agg(F.bit_or(_bit(position)).alias("bits"))
+    )
+    bits = F.col("bits")
+    starts = _set_positions(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))))
+    ends = _set_positions(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))))
+    return words.select("*", F.inline(F.arrays_zip(starts, ends)).alias("start", "end")).select(
+        "machine_sk",
+        (F.col("word_start") + F.col("start")).alias("run_start"),
+        (F.col("word_start") + F.col("end")).alias("run_end"),
+    )
+
+
+def _with_machine_id(rows: DataFrame, star: Star) -> DataFrame:
+    ids = star.machines.select("machine_sk", "machine_id")
+    return rows.join(broadcast_if_small(ids), "machine_sk")
+
+
+def _bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
 
 
-def _set_bits(word: str) -> str:
-    return f"filter(sequence(0, {_WORD_BITS - 1}), position -> getbit({word}, position) = 1)"
+def _set_positions(word: Column) -> Column:
+    positions = F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))
+    return F.filter(positions, lambda position: F.getbit(word, position) == 1)

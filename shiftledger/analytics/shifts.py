@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from shiftledger.analytics.totals import measure_totals
-from shiftledger.functions.measures import comparable, oee_pct, summed_where
-from shiftledger.functions.text import as_rows, literal
-from shiftledger.operators.frames import aggregate, constant_table, extend, project, union
+from shiftledger.functions.columns import as_rows
+from shiftledger.functions.measures import Total, comparable, oee_pct, sum_where
+from shiftledger.operators.frames import constant_table, union
 from shiftledger.rules import AFTERNOON, MORNING, NIGHT
 from shiftledger.star import Star
 
@@ -17,72 +20,82 @@ FACTORS = {"shift": "shift_name", "weekday": "weekday_name"}
 def shift_rank(star: Star) -> DataFrame:
     """The shifts of each machine name by OEE, best first. Ties share a rank and leave a gap."""
     grain = ["machine_name", "shift_name"]
-    best_first = f"PARTITION BY machine_name ORDER BY {comparable('oee_pct')} DESC NULLS LAST"
-    rated = project(measure_totals(star, grain), *grain, oee_pct=oee_pct())
-    return extend(rated, shift_rank=f"rank() OVER ({best_first})")
+    best_first = Window.partitionBy("machine_name").orderBy(comparable("oee_pct").desc_nulls_last())
+    rated = measure_totals(star, grain).select(*grain, oee_pct(F.col).alias("oee_pct"))
+    return rated.withColumn("shift_rank", F.rank().over(best_first))
 
 
 def shift_gap_by_machine(star: Star) -> DataFrame:
     """Each machine's OEE on the three shifts side by side, with morning minus night."""
-    side_by_side = aggregate(
-        measure_totals(star, ["machine_id", "shift_name"]),
-        ["machine_sk", "machine_id"],
-        morning_oee_pct=_oee_on(MORNING),
-        afternoon_oee_pct=_oee_on(AFTERNOON),
-        night_oee_pct=_oee_on(NIGHT),
+    return (
+        measure_totals(star, ["machine_id", "shift_name"])
+        .groupBy("machine_sk", "machine_id")
+        .agg(
+            oee_pct(_on_shift(MORNING)).alias("morning_oee_pct"),
+            oee_pct(_on_shift(AFTERNOON)).alias("afternoon_oee_pct"),
+            oee_pct(_on_shift(NIGHT)).alias("night_oee_pct"),
+        )
+        .withColumn("gap_points", F.col("morning_oee_pct") - F.col("night_oee_pct"))
+        .drop("machine_sk")
     )
-    return extend(side_by_side.drop("machine_sk"), gap_points="morning_oee_pct - night_oee_pct")
 
 
 def shift_gap_by_month(star: Star) -> DataFrame:
     """The plant's morning-minus-night OEE in each month, beside that of all months pooled."""
-    # The window over everything holds one row per calendar month and shift.
-    totals = extend(
-        measure_totals(star, ["year_num", "month_num", "shift_name"]),
-        overall_gap=f"{_oee_on(MORNING, 'OVER ()')} - {_oee_on(NIGHT, 'OVER ()')}",
-    )
-    return aggregate(
-        totals,
-        ["year_num", "month_num"],
-        morning_oee_pct=_oee_on(MORNING),
-        night_oee_pct=_oee_on(NIGHT),
-        gap_points=f"{_oee_on(MORNING)} - {_oee_on(NIGHT)}",
-        overall_gap_points="max(overall_gap)",
+
+    def in_all_months(shift: str) -> Column:
+        # This window holds one row per calendar month.
+        return oee_pct(lambda column: F.sum(_on_shift(shift)(column)).over(Window.partitionBy()))
+
+    morning, night = oee_pct(_on_shift(MORNING)), oee_pct(_on_shift(NIGHT))
+    return (
+        measure_totals(star, ["year_num", "month_num", "shift_name"])
+        .groupBy("year_num", "month_num")
+        .agg(
+            morning.alias("morning_oee_pct"),
+            night.alias("night_oee_pct"),
+            (morning - night).alias("gap_points"),
+            (in_all_months(MORNING) - in_all_months(NIGHT)).alias("overall_gap_points"),
+        )
     )
 
 
-def factor_spread(star: Star, factors: dict[str, str] = FACTORS) -> DataFrame:
+def factor_spread(star: Star, factors: Mapping[str, str] = FACTORS) -> DataFrame:
     """For each factor, a text attribute, the OEE between its best and its worst level."""
-    levels = as_rows({"factor": literal(name), "level": column} for name, column in factors.items())
-    totals = measure_totals(star, list(factors.values())).selectExpr("*", levels)
-    rated = aggregate(totals, ["factor", "level"], oee=oee_pct(of="sum({})"))
-    every_factor = constant_table(rated.sparkSession, {"factor": "STRING"}, zip(factors))
-    extremes = aggregate(
-        union([rated, every_factor]),
-        ["factor"],
-        level_count="int(count(oee))",
-        **best_and_worst("oee", tie_break="level", label="level"),
+    levels = as_rows(
+        {"factor": F.lit(name), "level": F.col(column)} for name, column in factors.items()
     )
-    return project(
-        extremes,
-        "factor",
-        "level_count",
-        best_level="best.label",
-        best_oee_pct="best.value",
-        worst_level="worst.label",
-        worst_oee_pct="worst.value",
-        spread_points="best.value - worst.value",
+    rated = (
+        measure_totals(star, list(factors.values()))
+        .select("*", levels)
+        .groupBy("factor", "level")
+        .agg(oee_pct().alias("oee_pct"))
     )
+    every_factor = constant_table(rated.sparkSession, "factor STRING", zip(factors))
+    best, worst = best_and_worst("level", tie_break="level")
+    return (
+        union([rated, every_factor])
+        .groupBy("factor")
+        .agg(
+            F.count("oee_pct").cast("int").alias("level_count"),
+            best["level"].alias("best_level"),
+            best["oee_pct"].alias("best_oee_pct"),
+            worst["level"].alias("worst_level"),
+            worst["oee_pct"].alias("worst_oee_pct"),
+            (best["oee_pct"] - worst["oee_pct"]).alias("spread_points"),
+        )
+    )
+
+
+def best_and_worst(label: str, tie_break: str) -> tuple[Column, Column]:
+    """Aggregates for the label and ``oee_pct`` of the rows with the highest and the lowest OEE."""
 
+    def first_by(rank: Column) -> Column:
+        order = F.when(F.isnotnull("oee_pct"), F.struct(rank, tie_break))
+        return F.min_by(F.struct(label, "oee_pct"), order)
 
-def best_and_worst(value: str, tie_break: str, label: str) -> dict[str, str]:
-    """Aggregates for the ``label`` and ``value`` of the highest and lowest non-null value."""
-    return {
-        end: f"min_by(struct({label} AS label, {value} AS value), "
-        f"struct({sign}{comparable(value)}, {tie_break})) FILTER (WHERE {value} IS NOT NULL)"
-        for end, sign in (("best", "-"), ("worst", ""))
-    }
+    return first_by(-comparable("oee_pct")), first_by(comparable("oee_pct"))
 
 
-def _oee_on(shift: str, window: str = "") -> str:
-    return oee_pct(of=f"{summed_where(f'shift_name = {literal(shift)}')} {window}")
+def _on_shift(shift: str) -> Total:
+    return sum_where(F.col("shift_name") == shift)

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from shiftledger.functions import clock
-from shiftledger.functions.text import as_rows
-from shiftledger.operators.frames import aggregate, extend, project
+from shiftledger.functions.columns import all_present, or_zero
 
-IS_PLACED = "machine_id IS NOT NULL AND event_time IS NOT NULL"
-IS_RUNNING = "run_state <=> 'RUNNING'"
-IS_STOPPED = "run_state <=> 'STOPPED'"
+RUNNING = "RUNNING"
+STOPPED = "STOPPED"
 
 _COUNTS = ("signals", "good_units", "defective_units")
-_COUNT_SUMS = {column: f"sum({column})" for column in _COUNTS}
+
+
+def placed_signals(signals: DataFrame) -> DataFrame:
+    """The signals that say which machine sent them and when. No job can use the others."""
+    return signals.where(all_present(["machine_id", "event_time"]))
+
+
+def in_state(state: str) -> Column:
+    """Whether a signal reports exactly this state; false if it reports none."""
+    return F.col("run_state").eqNullSafe(state)
 
 
 def signals_to_shift_records(
@@ -25,83 +33,86 @@ def signals_to_shift_records(
     They are reduced to one row per instant and ordered within blocks of time; only one summary
     row per block is needed to carry a state over to the next block.
     """
-    max_hold, block_length = max_hold_minutes * clock.MINUTE, block_minutes * clock.MINUTE
-    if max_hold > clock.SHIFT_LENGTH or clock.HOUR % block_length:
+    if max_hold_minutes > clock.SHIFT_MINUTES or 60 % block_minutes:
         raise ValueError("a state may hold for one shift at most, and blocks must divide an hour")
-    blocks = _blocks(_instants(signals), block_length, max_hold)
+    max_hold, no_time = clock.minutes(max_hold_minutes), clock.minutes(0)
+    blocks = _blocks(_instants(signals), block_minutes, max_hold)
 
-    next_block = "lead(first_at) OVER (PARTITION BY machine_id ORDER BY block)"
-    tails = extend(
-        blocks, tail=_held("last_at", next_block, max_hold), shift=clock.shift_number("last_at")
+    # A block's last state holds until the next block begins, which may lie in the next shift.
+    next_block = F.lead("first_time").over(Window.partitionBy("machine_id").orderBy("first_time"))
+    held_until = F.col("last_time") + _held(F.col("last_time"), next_block, max_hold)
+    spills_over = F.col("held_until") > F.col("shift.end")
+    parts = F.when(spills_over, F.lit([False, True])).otherwise(F.lit([False]))
+    pieces = (
+        blocks.withColumn("held_until", held_until)
+        .withColumn("shift", clock.shift_window("last_time"))
+        .withColumn("is_spill", F.explode(parts))
     )
-    split = extend(tails, spill=f"greatest(last_at + tail - {clock.shift_end('shift')}, 0)")
-    in_own_shift = {
-        "shift": "shift",
-        "running": "running + IF(ends_running, tail - spill, 0)",
-        "stopped": "stopped + IF(ends_stopped, tail - spill, 0)",
-        "counts": "true",
-        **{column: column for column in _COUNTS},
-    }
-    in_next_shift = {
-        "shift": "shift + 1",
-        "running": "IF(ends_running, spill, 0)",
-        "stopped": "IF(ends_stopped, spill, 0)",
-        "counts": "spill > 0",
-        **dict.fromkeys(_COUNTS, "0L"),
-    }
-    pieces = split.selectExpr("machine_id", as_rows([in_own_shift, in_next_shift])).where("counts")
-    return aggregate(
-        pieces,
-        [
-            "machine_id",
-            f"{clock.shift_date('shift')} AS full_date",
-            f"{clock.shift_name('shift')} AS shift_name",
-        ],
-        run_seconds=f"sum(running) / {clock.SECOND}",
-        down_seconds=f"sum(stopped) / {clock.SECOND}",
-        **_COUNT_SUMS,
+
+    def either(in_own_shift: Column, in_next_shift: Column) -> Column:
+        return F.when(F.col("is_spill"), in_next_shift).otherwise(in_own_shift)
+
+    def seconds(between_signals: str, ends_so: str) -> Column:
+        cut = F.least("held_until", "shift.end")
+        tail = either(cut - F.col("last_time"), F.col("held_until") - cut)
+        in_tail = F.when(F.col(ends_so), tail).otherwise(no_time)
+        return clock.in_seconds(F.sum(either(F.col(between_signals), no_time) + in_tail))
+
+    shift_start = either(F.col("shift.start"), F.col("shift.end"))
+    return pieces.groupBy("machine_id", *clock.shift_slot(shift_start)).agg(
+        seconds("running", "ends_running").alias("run_seconds"),
+        seconds("stopped", "ends_stopped").alias("down_seconds"),
+        *(F.sum(either(F.col(count), F.lit(0))).alias(count) for count in _COUNTS),
     )
 
 
 def _instants(signals: DataFrame) -> DataFrame:
     """One row per machine and time. Of simultaneous signals, the last one's state holds."""
-    once = project(
-        signals.where(IS_PLACED),
+    once = placed_signals(signals).select(
         "signal_id",
         "machine_id",
+        "event_time",
         "good_units",
         "defective_units",
-        at=clock.to_micros("event_time"),
-        is_running=IS_RUNNING,
-        is_stopped=IS_STOPPED,
-    ).distinct()
-    return aggregate(
-        once,
-        ["machine_id", "at"],
-        is_running="max_by(is_running, signal_id)",
-        is_stopped="max_by(is_stopped, signal_id)",
-        signals="count(*)",
-        good_units="sum(coalesce(good_units, 0))",
-        defective_units="sum(coalesce(defective_units, 0))",
+        in_state(RUNNING).alias("is_running"),
+        in_state(STOPPED).alias("is_stopped"),
+    )
+    return (
+        once.distinct()
+        .groupBy("machine_id", "event_time")
+        .agg(
+            F.max_by("is_running", "signal_id").alias("is_running"),
+            F.max_by("is_stopped", "signal_id").alias("is_stopped"),
+            F.count("*").alias("signals"),
+            F.sum(or_zero("good_units")).alias("good_units"),
+            F.sum(or_zero("defective_units")).alias("defective_units"),
+        )
     )
 
 
-def _blocks(instants: DataFrame, block_length: int, max_hold: int) -> DataFrame:
+def _blocks(instants: DataFrame, block_minutes: int, max_hold: Column) -> DataFrame:
     """Per machine and block: the time held between its signals, and the state in which it ends."""
-    placed = extend(instants, block=clock.floor_div("at", block_length))
-    next_signal = "lead(at) OVER (PARTITION BY machine_id, block ORDER BY at)"
-    return aggregate(
-        extend(placed, held=_held("at", next_signal, max_hold)),
-        ["machine_id", "block"],
-        first_at="min(at)",
-        last_at="max(at)",
-        ends_running="max_by(is_running, at)",
-        ends_stopped="max_by(is_stopped, at)",
-        running="sum(IF(is_running, held, 0))",
-        stopped="sum(IF(is_stopped, held, 0))",
-        **_COUNT_SUMS,
+
+    def time_held(state: str) -> Column:
+        return F.sum(F.when(F.col(state), F.col("held")).otherwise(clock.minutes(0)))
+
+    in_block = Window.partitionBy("machine_id", "block").orderBy("event_time")
+    held = _held(F.col("event_time"), F.lead("event_time").over(in_block), max_hold)
+    return (
+        instants.withColumn("block", F.window("event_time", f"{block_minutes} minutes")["start"])
+        .withColumn("held", held)
+        .groupBy("machine_id", "block")
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.max_by("is_running", "event_time").alias("ends_running"),
+            F.max_by("is_stopped", "event_time").alias("ends_stopped"),
+            time_held("is_running").alias("running"),
+            time_held("is_stopped").alias("stopped"),
+            *(F.sum(count).alias(count) for count in _COUNTS),
+        )
     )
 
 
-def _held(start: str, end: str, max_hold: int) -> str:
-    return f"least(coalesce({end} - {start}, 0), {max_hold}L)"
+def _held(start: Column, next_signal: Column, max_hold: Column) -> Column:
+    return F.least(F.coalesce(next_signal, start) - start, max_hold)

@@ -8,85 +8,92 @@ bounded by the calendar.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from shiftledger.functions.dates import year_month
-from shiftledger.functions.measures import IS_BREAKDOWN, RUN_SHARE, oee_pct
-from shiftledger.operators.frames import aggregate, extend, project
-from shiftledger.operators.joins import broadcast_if_small, fits_broadcast
+from shiftledger.functions.measures import is_breakdown, minutes_where, oee_pct, run_share
+from shiftledger.operators.joins import broadcast_if_small, fits_broadcast, lookup
 from shiftledger.schema import DATE, MACHINE, MEASURES, REASON, SHIFT, Table
 from shiftledger.star import Star, star_join
 
 ADDITIVE_COLUMNS = ("facts", *MEASURES, "breakdown_min", "capacity_units", "ideal_output")
 
-# Periods that can be grouped by as if the date dimension stored them.
-PERIODS = {"year_month": year_month(), "week_start": "trunc(full_date, 'WEEK')"}
+# Periods that can be grouped by as if the date dimension stored their first day.
+PERIODS = {"month_start": "month", "week_start": "week"}
 
-BY_MACHINE_AND_DATE = "PARTITION BY machine_sk ORDER BY full_date"
+# Grouping by a number is much cheaper than by text, so these names are added after summing.
+_NAMED_LATER = {"shift_name": SHIFT, "reason_name": REASON}
 
 
 def measure_totals(
-    star: Star, by: Sequence[str] = (), matching: Iterable[Table] = (), **terms: str
+    star: Star, by: Sequence[str] = (), matching: Collection[Table] = (), **terms: Column
 ) -> DataFrame:
     """Sum the facts of known machines by dimension attributes; an empty ``by`` is the plant.
 
     A fact also has to match the dimensions that ``by`` draws on and those in ``matching``. The
-    result has the ``ADDITIVE_COLUMNS``, of which ``breakdown_min`` needs the reason dimension, and
-    the sum of each named term.
+    result has the ``ADDITIVE_COLUMNS`` and the sum of each named term. Terms may use the attributes
+    of the dimensions in ``matching``, as ``breakdown_min`` does with the reason. Totals by
+    ``machine_id`` carry the machine's other attributes as well.
     """
-    wanted = {*matching, *(table for table in (SHIFT, REASON, DATE) if table.columns.keys() & by)}
-    periods = {name: PERIODS[name] for name in by if name in PERIODS}
-    if periods:
-        star = star.replacing(DATE, extend(star.dates, **periods))
-        wanted.add(DATE)
-    facts = star_join(star, [table for table in (SHIFT, REASON, DATE) if table in wanted])
-    return sum_facts(facts, star.machines, by, **terms)
-
-
-def sum_facts(facts: DataFrame, machines: DataFrame, by: Sequence[str], **terms: str) -> DataFrame:
-    """``measure_totals`` for facts that the caller has labelled, by any of their columns.
-
-    Totals by ``machine_id`` also carry ``machine_sk``, the cheaper key to partition them by.
-    """
-    terms = {"facts": "1L", **{measure: measure for measure in MEASURES}, **terms}
-    if "reason_name" in facts.columns:
-        terms["breakdown_min"] = f"IF({IS_BREAKDOWN}, downtime_min, 0)"
-    grain = ["machine_sk", *(column for column in by if column not in MACHINE.columns)]
-    rows = project(facts, *grain, **terms, run_share=RUN_SHARE)
-
-    # Above machine level, a broadcast dimension lets each task sum straight to the final grain.
-    per_machine = "machine_id" in by
-    if per_machine or not fits_broadcast(machines):
-        rows = roll_up(rows, grain, *terms, "run_share")
-    rated = project(
-        rows.join(broadcast_if_small(machines), "machine_sk"),
-        "machine_sk",
-        *by,
-        *terms,
-        capacity_units="theoretical_max_output * facts",
-        ideal_output="theoretical_max_output * run_share",
-    )
-    return rated if per_machine else roll_up(rated, by, *terms)
+    named_later = [_NAMED_LATER[column] for column in by if column in _NAMED_LATER]
+    grain = [column for column in by if column not in _NAMED_LATER]
+    grain += [table.primary_key for table in named_later if table.primary_key not in grain]
+    totals = _sum_facts(_labelled_facts(star, grain, matching), star.machines, grain, terms)
+    for table in named_later:
+        names = star[table].select(table.primary_key, *table.natural_key)
+        totals = lookup(totals, names, [table.primary_key], "inner")
+    return totals
 
 
 def roll_up(totals: DataFrame, by: Sequence[str], *also: str) -> DataFrame:
     """Add totals up to a coarser grain. ``also`` names additive columns beyond the usual ones."""
     summed = [column for column in totals.columns if column in (*ADDITIVE_COLUMNS, *also)]
-    return aggregate(totals, by, **{column: f"sum({column})" for column in summed})
+    return totals.groupBy(*by).sum(*summed).toDF(*by, *summed)
 
 
-def daily_totals(star: Star, matching: Iterable[Table] = (), **terms: str) -> DataFrame:
+def daily_totals(star: Star, matching: Collection[Table] = (), **terms: Column) -> DataFrame:
     """The totals and ``oee_pct`` of each machine on each date with facts."""
-    return extend(
-        measure_totals(star, ["machine_id", "full_date"], matching, **terms), oee_pct=oee_pct()
-    )
+    days = measure_totals(star, ["machine_id", "full_date"], matching, **terms)
+    return days.withColumns({"day_no": F.unix_date("full_date"), "oee_pct": oee_pct(F.col)})
+
+
+def by_day() -> WindowSpec:
+    """A window over one machine's ``daily_totals``. Its ``rangeBetween`` counts calendar days."""
+    return Window.partitionBy("machine_sk").orderBy("day_no")
 
 
-def over_days(first: int, last: int) -> str:
-    """A window over a machine's daily totals, from ``first`` to ``last`` calendar days away."""
-    start, end = (
-        f"{abs(days)} {'FOLLOWING' if days > 0 else 'PRECEDING'}" for days in (first, last)
+def _labelled_facts(star: Star, grain: Sequence[str], matching: Collection[Table]) -> DataFrame:
+    """The facts with the attributes of those small dimensions that are needed."""
+    attributes = set(grain) - set(star.facts.columns)
+    periods = {name: F.trunc("full_date", PERIODS[name]) for name in grain if name in PERIODS}
+    if periods:
+        star = star.replacing(DATE, star.dates.withColumns(periods))
+        attributes.add("full_date")
+    needed = [
+        table
+        for table in (SHIFT, REASON, DATE)
+        if table in matching or attributes.intersection(table.columns)
+    ]
+    return star_join(star, needed)
+
+
+def _sum_facts(
+    facts: DataFrame, machines: DataFrame, grain: Sequence[str], terms: Mapping[str, Column]
+) -> DataFrame:
+    terms = {"facts": F.lit(1), **terms}
+    if "reason_name" in facts.columns:
+        terms["breakdown_min"] = minutes_where(is_breakdown())
+    rows = facts.withColumns({**terms, "run_share": run_share()})
+
+    # Above machine level, a broadcast dimension lets each task sum straight to the final grain.
+    per_machine = "machine_id" in grain
+    if per_machine or not fits_broadcast(machines):
+        keys = ["machine_sk", *(column for column in grain if column not in MACHINE.columns)]
+        rows = roll_up(rows, keys, *terms, "run_share")
+    rating = F.col("theoretical_max_output")
+    rated = rows.join(broadcast_if_small(machines), "machine_sk").withColumns(
+        {"capacity_units": rating * F.col("facts"), "ideal_output": rating * F.col("run_share")}
     )
-    return f"OVER ({BY_MACHINE_AND_DATE} RANGE BETWEEN {start} AND {end})"
+    return rated if per_machine else roll_up(rated, grain, *terms)

@@ -1,185 +1,193 @@
 """The dataset behind each dashboard visual.
 
 Each function takes totals from ``measure_totals`` at its own grain or any finer one and rolls them
-up, so the visuals of a page can share one pass over the facts.
+up, so the visuals of a page can share one pass over the facts. The windows without a partition
+here hold one row per reason or per month.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.analytics.shifts import best_and_worst
 from shiftledger.functions import measures
-from shiftledger.functions.text import as_rows, literal, one_of
-from shiftledger.operators.frames import aggregate, extend, project
+from shiftledger.functions.columns import named
+from shiftledger.functions.dates import year_month
 from shiftledger.operators.joins import lookup
 from shiftledger.operators.ordering import number_rows
 from shiftledger.rules import WORLD_CLASS_OEE
 
-_SUMMED = "sum({})"
-_OEE = measures.oee_pct(_SUMMED)
-_HOURS = measures.downtime_hours(_SUMMED)
-_UNPLANNED = measures.unplanned_downtime_pct(_SUMMED)
-_TARGET = literal(WORLD_CLASS_OEE)
-
 
 def plant_kpis(totals: DataFrame) -> DataFrame:
     """The plant's OEE, its three factors and its gap to world class; no row without facts."""
-    cards = _whole_plant(totals, oee_pct=_OEE, **measures.oee_components(_SUMMED))
-    return extend(cards, gap_points=measures.world_class_gap())
+    cards = _whole_plant(totals, _oee(), *named(measures.oee_components()))
+    return cards.withColumn("gap_points", measures.world_class_gap(F.col("oee_pct")))
 
 
 def machine_ranking(totals: DataFrame) -> DataFrame:
     """All machines by OEE, best first, with their traffic light."""
-    machines = aggregate(totals, ["machine_id"], oee_pct=_OEE)
-    best_first = [F.expr(measures.comparable("oee_pct")).desc_nulls_last(), "machine_id"]
-    return extend(number_rows(machines, best_first, "place"), band=measures.oee_band())
+    machines = totals.groupBy("machine_id").agg(_oee())
+    best_first = [measures.comparable("oee_pct").desc_nulls_last(), "machine_id"]
+    return number_rows(machines, best_first, "place").withColumn("band", measures.oee_band())
 
 
 def downtime_reason_share(totals: DataFrame) -> DataFrame:
     """Each reason's share of the downtime that has a reason."""
-    reasons = aggregate(
-        totals.where(measures.IS_STOP), ["reason_name"], minutes="sum(downtime_min)"
-    )
-    return project(
-        reasons, "reason_name", share_pct=measures.percent("minutes", "sum(minutes) OVER ()")
-    )
+    minutes = F.sum("downtime_min")
+    share = measures.percent(minutes, F.sum(minutes).over(Window.partitionBy()))
+    return totals.where(measures.is_stop()).groupBy("reason_name").agg(share.alias("share_pct"))
 
 
 def monthly_oee_trend(totals: DataFrame) -> DataFrame:
     """The plant's OEE by month beside the target."""
-    return aggregate(totals, ["year_month"], oee_pct=_OEE, target_pct=_TARGET)
+    return _with_month_label(totals.groupBy("month_start").agg(_oee(), _target()))
 
 
 def machine_slice(dataset: DataFrame, machines: Iterable[str] | DataFrame | None) -> DataFrame:
     """Restrict any dataset to the chosen ``machine_id`` values. None or an empty list keeps all."""
     if isinstance(machines, DataFrame):
-        return lookup(
-            dataset, machines.select("machine_id").distinct(), ["machine_id"], "left_semi"
-        )
+        ids = machines.select("machine_id").distinct()
+        return lookup(dataset, ids, ["machine_id"], "left_semi")
     chosen = list(machines or ())
-    return dataset.where(one_of("machine_id", chosen)) if chosen else dataset
+    return dataset.where(F.col("machine_id").isin(chosen)) if chosen else dataset
 
 
 def machine_components(totals: DataFrame) -> DataFrame:
     """Each machine's availability, performance and quality, one to a row."""
-    components = measures.oee_components(_SUMMED)
-    bars = as_rows(
-        {"component": literal(column.removesuffix("_pct")), "value_pct": column}
-        for column in components
+    components = totals.groupBy("machine_id").agg(
+        measures.availability_pct().alias("availability"),
+        measures.performance_pct().alias("performance"),
+        measures.quality_pct().alias("quality"),
     )
-    return aggregate(totals, ["machine_id"], **components).selectExpr("machine_id", bars)
+    return components.unpivot("machine_id", None, "component", "value_pct")
 
 
 def machine_shift_oee(totals: DataFrame) -> DataFrame:
     """Each machine's OEE by shift."""
-    return aggregate(totals, ["machine_id", "shift_name"], oee_pct=_OEE)
+    return totals.groupBy("machine_id", "shift_name").agg(_oee())
 
 
 def machine_downtime_reasons(totals: DataFrame) -> DataFrame:
     """Each machine's downtime hours for the reasons that it had."""
-    return aggregate(
-        totals.where(measures.IS_STOP), ["machine_id", "reason_name"], downtime_hours=_HOURS
-    )
+    return totals.where(measures.is_stop()).groupBy("machine_id", "reason_name").agg(_hours())
 
 
 def machine_monthly_trend(totals: DataFrame) -> DataFrame:
     """Each machine's OEE by month beside the target."""
-    return aggregate(totals, ["machine_id", "year_month"], oee_pct=_OEE, target_pct=_TARGET)
+    return _with_month_label(totals.groupBy("machine_id", "month_start").agg(_oee(), _target()))
 
 
 def shift_gap_kpis(totals: DataFrame) -> DataFrame:
     """The best shift, the worst shift and the points between them; no row without any OEE."""
-    shifts = aggregate(totals, ["shift_sk", "shift_name"], oee_pct=_OEE)
-    extremes = aggregate(shifts, [], **best_and_worst("oee_pct", "shift_sk", "shift_name"))
-    return project(
-        extremes.where("best IS NOT NULL"),
-        best_shift="best.label",
-        best_oee_pct="best.value",
-        worst_shift="worst.label",
-        worst_oee_pct="worst.value",
-        gap_points="best.value - worst.value",
+    shifts = totals.groupBy("shift_sk", "shift_name").agg(_oee())
+    best, worst = best_and_worst("shift_name", tie_break="shift_sk")
+    cards = shifts.agg(
+        best["shift_name"].alias("best_shift"),
+        best["oee_pct"].alias("best_oee_pct"),
+        worst["shift_name"].alias("worst_shift"),
+        worst["oee_pct"].alias("worst_oee_pct"),
+        (best["oee_pct"] - worst["oee_pct"]).alias("gap_points"),
     )
+    return cards.where(F.isnotnull("gap_points"))
 
 
 def oee_by_machine_type(totals: DataFrame) -> DataFrame:
     """OEE per machine type."""
-    return aggregate(totals, ["machine_type"], oee_pct=_OEE)
+    return totals.groupBy("machine_type").agg(_oee())
 
 
 def oee_by_weekday(totals: DataFrame) -> DataFrame:
     """OEE per weekday, numbered from Monday."""
-    return aggregate(totals, ["weekday_num", "weekday_name"], oee_pct=_OEE)
+    return totals.groupBy("weekday_num", "weekday_name").agg(_oee())
 
 
 def defect_rate_by_type(totals: DataFrame) -> DataFrame:
     """The defect rate per machine type."""
-    return aggregate(totals, ["machine_type"], defect_rate_pct=measures.defect_rate_pct(_SUMMED))
+    return totals.groupBy("machine_type").agg(measures.defect_rate_pct().alias("defect_rate_pct"))
 
 
 def monthly_oee_by_shift(totals: DataFrame) -> DataFrame:
     """One monthly OEE series per shift."""
-    return aggregate(totals, ["year_month", "shift_name"], oee_pct=_OEE)
+    return _with_month_label(totals.groupBy("month_start", "shift_name").agg(_oee()))
 
 
 def downtime_kpis(totals: DataFrame) -> DataFrame:
     """The plant's downtime hours and their unplanned share; no row without facts."""
-    return _whole_plant(totals, downtime_hours=_HOURS, unplanned_pct=_UNPLANNED)
+    return _whole_plant(totals, _hours(), _unplanned())
 
 
 def downtime_by_reason(totals: DataFrame) -> DataFrame:
     """Downtime hours per reason, placed from the largest down."""
-    reasons = aggregate(totals.where(measures.IS_STOP), ["reason_name"], downtime_hours=_HOURS)
-    return extend(reasons, place="row_number() OVER (ORDER BY downtime_hours DESC, reason_name)")
+    reasons = totals.where(measures.is_stop()).groupBy("reason_name").agg(_hours())
+    largest_first = Window.orderBy(F.desc("downtime_hours"), "reason_name")
+    return reasons.withColumn("place", F.row_number().over(largest_first))
 
 
 def monthly_downtime_peak(totals: DataFrame) -> DataFrame:
     """Downtime hours per month, flagging the month or months with the most."""
-    months = aggregate(totals, ["year_month"], downtime_hours=_HOURS)
-    return extend(months, is_peak="downtime_hours = max(downtime_hours) OVER ()")
+    months = _with_month_label(totals.groupBy("month_start").agg(_hours()))
+    peak = F.max("downtime_hours").over(Window.partitionBy())
+    return months.withColumn("is_peak", F.col("downtime_hours") == peak)
 
 
 def machine_downtime_table(totals: DataFrame) -> DataFrame:
     """Each machine's downtime hours and unplanned share, with the severity to highlight."""
-    machines = aggregate(totals, ["machine_id"], downtime_hours=_HOURS, unplanned_pct=_UNPLANNED)
-    return extend(machines, severity=measures.breakdown_severity())
+    machines = totals.groupBy("machine_id").agg(_hours(), _unplanned())
+    return machines.withColumn("severity", measures.breakdown_severity())
 
 
 def machine_reason_matrix(totals: DataFrame, reasons: Sequence[str]) -> DataFrame:
     """Each machine's downtime hours with one column per reason, 0 where it has none."""
-    columns = {name: f"hours[{index}]" for index, name in enumerate(_hours_columns(reasons))}
-    return project(_hours_by_reason(totals, reasons), "machine_id", **columns)
+    columns = (F.get("hours", index).alias(name) for index, name in enumerate(_headings(reasons)))
+    return _hours_by_reason(totals, reasons).select("machine_id", *columns)
 
 
 def machine_reason_hours(totals: DataFrame, reasons: Sequence[str]) -> DataFrame:
     """The cells of ``machine_reason_matrix``, one to a row."""
-    cells = f"explode(map_from_arrays(CAST({literal(list(reasons))} AS ARRAY<STRING>), hours))"
-    return _hours_by_reason(totals, reasons).selectExpr(
-        "machine_id", f"{cells} AS (reason_name, downtime_hours)"
+    cells = F.arrays_zip(F.lit(list(reasons)).cast("array<string>"), "hours")
+    return _hours_by_reason(totals, reasons).select(
+        "machine_id", F.inline(cells).alias("reason_name", "downtime_hours")
     )
 
 
-def _whole_plant(totals: DataFrame, **cards: str) -> DataFrame:
-    return aggregate(
-        totals, [], **cards, has_facts="count(*) > 0"
-    ).where("has_facts").drop("has_facts")
+def _oee() -> Column:
+    return measures.oee_pct().alias("oee_pct")
+
+
+def _hours() -> Column:
+    return measures.downtime_hours().alias("downtime_hours")
+
+
+def _unplanned() -> Column:
+    return measures.unplanned_downtime_pct().alias("unplanned_pct")
+
+
+def _target() -> Column:
+    return F.lit(WORLD_CLASS_OEE).alias("target_pct")
+
+
+def _with_month_label(months: DataFrame) -> DataFrame:
+    labelled = months.withColumn("month_start", year_month("month_start"))
+    return labelled.withColumnRenamed("month_start", "year_month")
+
+
+def _whole_plant(totals: DataFrame, *cards: Column) -> DataFrame:
+    has_facts = (F.count("*") > 0).alias("has_facts")
+    return totals.agg(*cards, has_facts).where("has_facts").drop("has_facts")
 
 
 def _hours_by_reason(totals: DataFrame, reasons: Sequence[str]) -> DataFrame:
-    hours = ", ".join(
-        f"sum(IF(reason_name = {literal(name)}, downtime_min, 0)) / 60" for name in reasons
-    )
-    return aggregate(totals, ["machine_id"], hours=f"CAST(array({hours}) AS ARRAY<DOUBLE>)")
+    hours = [F.sum(measures.minutes_where(F.col("reason_name") == name)) / 60 for name in reasons]
+    return totals.groupBy("machine_id").agg(F.array(hours).cast("array<double>").alias("hours"))
 
 
-def _hours_columns(reasons: Sequence[str]) -> list[str]:
+def _headings(reasons: Sequence[str]) -> list[str]:
     """A plain column name for each reason; names that would clash are told apart by position."""
-    words = [
-        "".join(c if c.isascii() and c.isalnum() else "_" for c in name.lower()) for name in reasons
-    ]
+    words = [re.sub("[^a-z0-9]", "_", name.lower()) for name in reasons]
     return [
         f"{word}_hours" if words.count(word) == 1 else f"{word}_hours_{position}"
         for position, word in enumerate(words, start=1)

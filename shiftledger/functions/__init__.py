@@ -1,5 +1 @@
-"""Column-level rules, each stated once as Spark SQL text.
-
-The text fits ``selectExpr``, ``where``, ``functions.expr`` and ``spark.sql`` alike, so jobs and
-ad-hoc SQL share one definition of every measure.
-"""
+"""Column-level rules: the measures, dates, the plant clock, and the fields of a record."""

@@ -1,62 +1,41 @@
 """Plant clock time and the shifts it falls in.
 
-Times are handled as whole microseconds on the plant's clock. Spark's own truncation and
-difference functions pass through the session time zone, and would move times that fall in a
-daylight-saving gap.
+Times are cut into periods with ``window``. Spark's truncation functions pass through the session
+time zone, and would move a clock time that falls in a daylight-saving gap.
 """
 
 from __future__ import annotations
 
-from shiftledger.functions.text import literal
-from shiftledger.rules import SHIFTS
-
-SECOND = 1_000_000
-MINUTE = 60 * SECOND
-HOUR = 60 * MINUTE
-
-_SHIFT_NAMES = [name for _, name, _, _ in SHIFTS]
-_FIRST_SHIFT_START = 6 * HOUR
-SHIFT_LENGTH = 24 * HOUR // len(SHIFTS)
-
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_TICK = "INTERVAL '0.000001' SECOND"
-
+import datetime
 
-def to_micros(timestamp: str) -> str:
-    """Microseconds from 1970 to a timestamp without time zone."""
-    return f"(({timestamp} - {_EPOCH}) DIV {_TICK})"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from shiftledger.functions.columns import ColumnOrName
+from shiftledger.rules import SHIFTS
 
-def from_micros(micros: str) -> str:
-    """The inverse of ``to_micros``."""
-    return f"({_EPOCH} + {_TICK} * ({micros}))"
-
-
-def floor_div(number: str, divisor: int) -> str:
-    """Integer division towards minus infinity."""
-    return f"((({number}) - pmod({number}, {divisor}L)) DIV {divisor}L)"
-
+SHIFT_MINUTES = 24 * 60 // len(SHIFTS)
 
-def floor_time(timestamp: str, length: int) -> str:
-    """The start of the period of ``length`` microseconds in which the timestamp lies."""
-    return from_micros(f"{floor_div(to_micros(timestamp), length)} * {length}L")
+_START_HOURS = {name: datetime.time.fromisoformat(start).hour for _, name, start, _ in SHIFTS}
 
 
-def shift_number(micros: str) -> str:
-    """A running number for the shift in which a time lies; the next shift has the next number."""
-    return floor_div(f"{micros} - {_FIRST_SHIFT_START}L", SHIFT_LENGTH)
+def minutes(count: int) -> Column:
+    """A duration that can be added to a time or compared with the difference of two."""
+    return F.lit(datetime.timedelta(minutes=count))
 
 
-def shift_end(number: str) -> str:
-    """The first microsecond after a numbered shift."""
-    return f"((({number}) + 1) * {SHIFT_LENGTH}L + {_FIRST_SHIFT_START}L)"
+def in_seconds(duration: Column) -> Column:
+    """A duration as seconds, with their fraction."""
+    return duration.cast("decimal(20, 6)").cast("double")
 
 
-def shift_date(number: str) -> str:
-    """The date on which a numbered shift starts; a night belongs to that date."""
-    return f"date_from_unix_date(CAST({floor_div(number, len(SHIFTS))} AS INT))"
+def shift_window(time: ColumnOrName) -> Column:
+    """The ``start`` and the exclusive ``end`` of the shift in which a time lies."""
+    first_start = min(_START_HOURS.values())
+    return F.window(time, f"{SHIFT_MINUTES} minutes", startTime=f"{first_start} hours")
 
 
-def shift_name(number: str) -> str:
-    """The name of a numbered shift."""
-    return f"{literal(_SHIFT_NAMES)}[CAST(pmod({number}, {len(SHIFTS)}) AS INT)]"
+def shift_slot(start: ColumnOrName) -> list[Column]:
+    """``full_date`` and ``shift_name`` of the shift with this start. A night takes its first day."""
+    names = F.map_from_arrays(F.lit(list(_START_HOURS.values())), F.lit(list(_START_HOURS)))
+    return [F.to_date(start).alias("full_date"), names[F.hour(start)].alias("shift_name")]

@@ -6,7 +6,8 @@ columns freely, so lines are split here and each file's own header says which fi
 
 from __future__ import annotations
 
-from shiftledger.functions.text import literal, one_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The header under which an export carries each core field.
 HEADERS = {
@@ -53,38 +54,28 @@ _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _WHOLE_NUMBER = r"\A-?[0-9]+(\.0)?\z"
 
 
-def split_fields(line: str) -> str:
-    """The fields of a line, still in their quotes. Lines without quotes skip the regex."""
-    return (
-        f"CASE WHEN contains({line}, '\"') "
-        f"THEN regexp_extract_all(concat({line}, ','), {literal(_FIELD)}, 1) "
-        f"ELSE split({line}, ',') END"
+def split_fields(line: Column) -> Column:
+    """The fields of a line, without their quotes. Lines that have no quotes skip the regex."""
+    in_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), F.transform(in_quotes, _unquote)).otherwise(
+        F.split(line, ",")
     )
 
 
-def unquote(field: str) -> str:
-    """A field without its enclosing quotes, and with doubled quotes made single."""
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return (
-        f"CASE WHEN startswith({field}, '\"') AND endswith({field}, '\"') "
-        f"THEN replace({inner}, '\"\"', '\"') ELSE {field} END"
-    )
-
-
-def header_names(line: str) -> str:
-    """The column names in a header line."""
-    return f"transform({split_fields(line)}, name -> {unquote('name')})"
-
-
-def header_positions(names: str) -> str:
+def header_positions(names: Column) -> Column:
     """For each core field, its position among the names counted from 0, or -1 if it is absent."""
-    wanted = literal(list(HEADERS.values()))
-    return f"transform({wanted}, wanted -> CAST(array_position({names}, wanted) - 1 AS INT))"
+    wanted = F.lit(list(HEADERS.values()))
+    return F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
 
 
-def typed_value(text: str, sql_type: str) -> str:
-    """An unquoted field as text or as a 32-bit integer; null if it is missing or no such number."""
+def typed_value(field: Column, sql_type: str) -> Column:
+    """A field as text or as a 32-bit integer; null if it is missing or no such number."""
     if sql_type == "INT":
-        digits = f"substring_index({text}, '.', 1)"
-        return f"CASE WHEN {text} RLIKE {literal(_WHOLE_NUMBER)} THEN try_cast({digits} AS INT) END"
-    return f"CASE WHEN NOT {one_of(text, NULL_MARKERS)} THEN {text} END"
+        return F.when(field.rlike(_WHOLE_NUMBER), F.substring_index(field, ".", 1).try_cast("int"))
+    return F.when(~field.isin(*NULL_MARKERS), field)
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

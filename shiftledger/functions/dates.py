@@ -2,52 +2,57 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def real_date(text: str = "prod_date") -> str:
+_WRITTEN_IN_FULL = r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z"
+
+
+def real_date(column: str = "prod_date") -> Column:
     """The date written exactly as yyyy-MM-dd; null for other spellings and impossible days.
 
     A bare cast would also accept padding, short fields and a trailing time of day.
     """
-    written_in_full = rf"{text} RLIKE r'\A(?!0000)\d\d\d\d-\d\d-\d\d\z'"
-    return f"CASE WHEN {written_in_full} THEN try_cast({text} AS DATE) END"
+    text = F.col(column)
+    return F.when(text.rlike(_WRITTEN_IN_FULL), text.try_cast("date"))
 
 
-def date_key(date: str = "full_date") -> str:
-    """The date as the number yyyyMMdd."""
-    return f"(year({date}) * 10000L + month({date}) * 100 + day({date}))"
+def month_key(date: str = "full_date") -> Column:
+    """The date's month as the number yyyyMM."""
+    return F.year(date).cast("bigint") * 100 + F.month(date)
 
 
-def month_key(date: str = "full_date") -> str:
-    """The date's month as the number yyyyMM."""
-    return f"(year({date}) * 100L + month({date}))"
+def date_key(date: str = "full_date") -> Column:
+    """The date as the number yyyyMMdd."""
+    return month_key(date) * 100 + F.day(date)
 
 
-def year_month(date: str = "full_date") -> str:
+def year_month(date: str = "full_date") -> Column:
     """The date's month as the label yyyy-MM."""
-    return f"left(CAST({date} AS STRING), 7)"
+    return F.date_format(date, "yyyy-MM")
 
 
-def month_name(date: str = "full_date") -> str:
+def month_name(date: str = "full_date") -> Column:
     """The full English name of the date's month."""
-    return f"date_format({date}, 'MMMM')"
+    return F.date_format(date, "MMMM")
 
 
-def weekday_name(date: str = "full_date") -> str:
+def weekday_name(date: str = "full_date") -> Column:
     """The full English name of the date's weekday."""
-    return f"date_format({date}, 'EEEE')"
+    return F.date_format(date, "EEEE")
 
 
-def calendar_attributes(date: str = "full_date") -> dict[str, str]:
+def calendar_attributes(date: str = "full_date") -> list[Column]:
     """The columns of the date dimension. The week is the ISO week, the year the calendar year."""
-    return {
-        "date_key": date_key(date),
-        "full_date": date,
-        "day_num": f"day({date})",
-        "month_num": f"month({date})",
-        "month_name": month_name(date),
-        "quarter_num": f"quarter({date})",
-        "year_num": f"year({date})",
-        "week_num": f"weekofyear({date})",
-        "weekday_num": f"weekday({date}) + 1",
-        "weekday_name": weekday_name(date),
-    }
+    return [
+        date_key(date).alias("date_key"),
+        F.col(date).alias("full_date"),
+        F.day(date).alias("day_num"),
+        F.month(date).alias("month_num"),
+        month_name(date).alias("month_name"),
+        F.quarter(date).alias("quarter_num"),
+        F.year(date).alias("year_num"),
+        F.weekofyear(date).alias("week_num"),
+        (F.weekday(date) + 1).alias("weekday_num"),
+        weekday_name(date).alias("weekday_name"),
+    ]

@@ -1,13 +1,18 @@
 """The effectiveness measures (Nakajima, *Introduction to TPM*, 1988).
 
-Ratios do not add up, so each is a ratio of sums, taken at the grain that is asked for. By default
-a measure reads columns that are already summed. ``of`` is a template for any other way to get a
-sum, such as ``"sum({})"`` inside an aggregation or ``"sum({}) OVER (...)"`` in a window.
+Ratios do not add up, so each is a ratio of sums, taken at the grain that is asked for. By default a
+measure is an aggregate, to be used in ``agg``. ``total`` gives it any other way to get the sum of a
+column: ``F.col`` for rows that are already summed, ``sum_over`` a window, or ``sum_where``.
 """
 
 from __future__ import annotations
 
-from shiftledger.functions.text import literal
+from collections.abc import Callable
+
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
+
+from shiftledger.functions.columns import ColumnOrName
 from shiftledger.rules import (
     BREAKDOWN,
     CRITICAL_UNPLANNED_PCT,
@@ -19,87 +24,133 @@ from shiftledger.rules import (
     WORLD_CLASS_OEE,
 )
 
-IS_BREAKDOWN = f"reason_name = {literal(BREAKDOWN)}"
-IS_MAINTENANCE = f"reason_name = {literal(MAINTENANCE)}"
-IS_STOP = f"reason_name <> {literal(NO_DOWNTIME)}"
+Total = Callable[[str], Column]
+
+OEE_INPUTS = ("planned_time_min", "run_time_min", "good_units", "ideal_output")
+
+_COMPARED_DECIMALS = 4
+_HALF_A_STEP = 0.5 * 10**-_COMPARED_DECIMALS
+
+
+def sum_over(window: WindowSpec) -> Total:
+    """Pool a measure over a window frame."""
+    return lambda column: F.sum(column).over(window)
+
+
+def sum_where(condition: Column) -> Total:
+    """Pool a measure over those rows of a group that meet a condition."""
+    return lambda column: F.sum(F.when(condition, F.col(column)))
+
+
+def is_breakdown() -> Column:
+    """True where ``reason_name`` is an unplanned breakdown."""
+    return F.col("reason_name") == BREAKDOWN
+
 
-# The part of one shift's plan that was run, and the units that the machine could have made in it.
-RUN_SHARE = "CASE WHEN planned_time_min = 0 THEN 0D ELSE run_time_min / planned_time_min END"
-IDEAL_OUTPUT = f"theoretical_max_output * {RUN_SHARE}"
+def is_maintenance() -> Column:
+    """True where ``reason_name`` is planned maintenance."""
+    return F.col("reason_name") == MAINTENANCE
 
 
-def summed_where(condition: str) -> str:
-    """An ``of`` template that sums only the rows that meet a condition."""
-    return f"sum(CASE WHEN {condition} THEN {{}} END)"
+def is_stop() -> Column:
+    """True where ``reason_name`` is a cause of downtime, not the marker for having none."""
+    return F.col("reason_name") != NO_DOWNTIME
 
 
-def percent(part: str, whole: str) -> str:
+def minutes_where(condition: Column) -> Column:
+    """A row's downtime if it meets a condition, and otherwise zero."""
+    return F.when(condition, F.col("downtime_min")).otherwise(0)
+
+
+def run_share() -> Column:
+    """The part of one shift's plan that was run; zero if nothing was planned."""
+    planned = F.col("planned_time_min")
+    return F.when(planned == 0, 0.0).otherwise(F.col("run_time_min") / planned)
+
+
+def ideal_output() -> Column:
+    """The units that a machine could have made in the run time of one shift."""
+    return F.col("theoretical_max_output") * run_share()
+
+
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """100 × part / whole; null on a zero divisor."""
-    return f"try_divide(100D * ({part}), {whole})"
+    return F.try_divide(100.0 * (F.col(part) if isinstance(part, str) else part), whole)
 
 
-def comparable(value: str) -> str:
+def comparable(value: ColumnOrName) -> Column:
     """The value at four decimals, so that floating-point noise never decides a rank or a label."""
-    return f"round({value}, 4)"
+    return F.round(value, _COMPARED_DECIMALS)
+
+
+def is_above(value: Column, limit: float) -> Column:
+    """``comparable(value) > limit``, without the cost of rounding each value in decimal."""
+    return value >= limit + _HALF_A_STEP
+
+
+def is_below(value: Column, limit: float) -> Column:
+    """``comparable(value) < limit``, without the cost of rounding each value in decimal."""
+    return value < limit - _HALF_A_STEP
 
 
-def availability_pct(of: str = "{}") -> str:
+def availability_pct(total: Total = F.sum) -> Column:
     """Run time as a share of planned time."""
-    return percent(of.format("run_time_min"), of.format("planned_time_min"))
+    return percent(total("run_time_min"), total("planned_time_min"))
 
 
-def performance_pct(of: str = "{}") -> str:
+def performance_pct(total: Total = F.sum) -> Column:
     """Output as a share of what the run time allowed. It is not capped at 100."""
-    return percent(of.format("actual_output"), of.format("ideal_output"))
+    return percent(total("actual_output"), total("ideal_output"))
 
 
-def quality_pct(of: str = "{}") -> str:
+def quality_pct(total: Total = F.sum) -> Column:
     """Good units as a share of output."""
-    return percent(of.format("good_units"), of.format("actual_output"))
+    return percent(total("good_units"), total("actual_output"))
 
 
-def oee_pct(of: str = "{}") -> str:
+def oee_pct(total: Total = F.sum) -> Column:
     """Availability × performance × quality. Without good units it is 0, even with no run time."""
-    good = of.format("good_units")
-    good_share = f"try_divide({good}, {of.format('ideal_output')})"
-    return f"CASE WHEN {good} = 0 THEN 0D ELSE {availability_pct(of)} * {good_share} END"
+    good = total("good_units")
+    good_share = F.try_divide(good, total("ideal_output"))
+    return F.when(good == 0, 0.0).otherwise(availability_pct(total) * good_share)
 
 
-def defect_rate_pct(of: str = "{}") -> str:
+def defect_rate_pct(total: Total = F.sum) -> Column:
     """Defective units as a share of output."""
-    return percent(of.format("defective_units"), of.format("actual_output"))
+    return percent(total("defective_units"), total("actual_output"))
 
 
-def downtime_hours(of: str = "{}") -> str:
+def downtime_hours(total: Total = F.sum) -> Column:
     """Downtime in hours."""
-    return f"({of.format('downtime_min')} / 60)"
+    return total("downtime_min") / 60
 
 
-def unplanned_downtime_pct(of: str = "{}") -> str:
+def unplanned_downtime_pct(total: Total = F.sum) -> Column:
     """Breakdown minutes as a share of all downtime."""
-    return percent(of.format("breakdown_min"), of.format("downtime_min"))
+    return percent(total("breakdown_min"), total("downtime_min"))
 
 
-def oee_components(of: str = "{}") -> dict[str, str]:
+def oee_components(total: Total = F.sum) -> dict[str, Column]:
     """The three factors of OEE under their usual column names."""
     return {
-        "availability_pct": availability_pct(of),
-        "performance_pct": performance_pct(of),
-        "quality_pct": quality_pct(of),
+        "availability_pct": availability_pct(total),
+        "performance_pct": performance_pct(total),
+        "quality_pct": quality_pct(total),
     }
 
 
-def world_class_gap(oee: str = "oee_pct", target: float = WORLD_CLASS_OEE) -> str:
+def world_class_gap(oee: Column, target: float = WORLD_CLASS_OEE) -> Column:
     """The percentage points by which OEE falls short of the target."""
-    return f"({literal(target)} - {oee})"
+    return target - oee
 
 
-def oee_band(oee: str = "oee_pct") -> str:
+def oee_band(oee: str = "oee_pct") -> Column:
     """The traffic light of an OEE value; null without one."""
+    value = F.col(oee)
     return (
-        f"CASE WHEN {comparable(oee)} < {RED_BELOW} THEN 'Red' "
-        f"WHEN {comparable(oee)} > {GREEN_ABOVE} THEN 'Green' "
-        f"WHEN {oee} IS NOT NULL THEN 'Yellow' END"
+        F.when(is_below(value, RED_BELOW), "Red")
+        .when(is_above(value, GREEN_ABOVE), "Green")
+        .when(value.isNotNull(), "Yellow")
     )
 
 
@@ -107,12 +158,13 @@ def breakdown_severity(
     share: str = "unplanned_pct",
     critical: float = CRITICAL_UNPLANNED_PCT,
     high: float = HIGH_UNPLANNED_PCT,
-) -> str:
+) -> Column:
     """How urgently a machine's share of breakdowns needs attention; null without a share."""
     if high > critical:
         raise ValueError(f"the high cut-off {high} lies above the critical one {critical}")
+    value = F.col(share)
     return (
-        f"CASE WHEN {share} >= {literal(critical)} THEN 'CRITICAL' "
-        f"WHEN {share} >= {literal(high)} THEN 'HIGH' "
-        f"WHEN {share} IS NOT NULL THEN 'MODERATE' END"
+        F.when(value >= critical, "CRITICAL")
+        .when(value >= high, "HIGH")
+        .when(value < high, "MODERATE")
     )

@@ -4,25 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from shiftledger.functions.text import all_of, all_present, any_of, literal, quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from shiftledger.functions.columns import all_of, all_present, any_of
 from shiftledger.rules import PLAUSIBLE_RANGES
 from shiftledger.schema import MACHINE, MACHINE_ATTRIBUTES, MEASURES
 
 
-def within_limits(limits: Mapping[str, int]) -> str:
+def within_limits(limits: Mapping[str, int]) -> Column:
     """True where no text column is longer than its limit, counted in code points."""
-    return all_of(f"length({column}) <= {limit}" for column, limit in limits.items())
+    return all_of(F.length(column) <= limit for column, limit in limits.items())
+
+
+def machine_is_described() -> Column:
+    """True where a record has its machine's id, name, type and rating."""
+    return all_present(["machine_id", *MACHINE_ATTRIBUTES])
+
 
+def machine_is_storable() -> Column:
+    """True where a record's machine would make a valid row of the machine dimension."""
+    return machine_is_described() & within_limits(MACHINE.text_limits)
 
-def out_of_range(column: str, bounds: tuple[float, float]) -> str:
-    """True outside the inclusive bounds; null for a null value."""
-    low, high = map(literal, bounds)
-    return f"{quoted(column)} NOT BETWEEN {low} AND {high}"
 
+def has_all_measures() -> Column:
+    """True where none of the six measures is missing."""
+    return all_present(MEASURES.values())
 
-MACHINE_IS_DESCRIBED = all_present(["machine_id", *MACHINE_ATTRIBUTES])
-MACHINE_IS_STORABLE = all_of([MACHINE_IS_DESCRIBED, within_limits(MACHINE.text_limits)])
-HAS_ALL_MEASURES = all_present(MEASURES.values())
 
-# Null where no measure is out of range but one of them is missing.
-IS_IMPLAUSIBLE = any_of(out_of_range(column, bounds) for column, bounds in PLAUSIBLE_RANGES.items())
+def is_implausible() -> Column:
+    """True where a measure is out of range; null where none is, but one of them is missing."""
+    return any_of(~F.col(column).between(*bounds) for column, bounds in PLAUSIBLE_RANGES.items())

@@ -1,66 +1,13 @@
-"""Safe ways to put Python names and values into Spark SQL text."""
+"""Quoting for the names and paths that go into catalog statements."""
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Iterable, Mapping
-
 
 def quoted(name: str) -> str:
     """A column or table name as an identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: object) -> str:
-    """A Python value as a literal. Lists become arrays."""
-    if value is None:
-        return "NULL"
-    if isinstance(value, (bool, int)):
-        return str(value)
-    if isinstance(value, float):
-        return f"CAST('{value}' AS DOUBLE)"
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-    if isinstance(value, datetime.datetime):
-        return f"TIMESTAMP_NTZ '{value.isoformat(' ')}'"
-    if isinstance(value, datetime.date):
-        return f"DATE '{value.isoformat()}'"
-    if isinstance(value, list):
-        return f"array({', '.join(map(literal, value))})"
-    raise TypeError(f"no SQL literal for a {type(value).__name__}")
-
-
-def one_of(expression: str, values: Iterable[object]) -> str:
-    """True where the expression equals one of the values. None among them matches null."""
-    values = list(values)
-    listed = ", ".join(literal(value) for value in values if value is not None)
-    tests = [f"{expression} IN ({listed})"] if listed else []
-    if None in values:
-        tests.append(f"{expression} IS NULL")
-    return any_of(tests)
-
-
-def all_of(conditions: Iterable[str]) -> str:
-    """The conjunction of the conditions; true if there are none."""
-    return "(" + (" AND ".join(conditions) or "true") + ")"
-
-
-def any_of(conditions: Iterable[str]) -> str:
-    """The disjunction of the conditions; false if there are none."""
-    return "(" + (" OR ".join(conditions) or "false") + ")"
-
-
-def all_present(columns: Iterable[str]) -> str:
-    """True where none of the columns is null."""
-    return all_of(f"{column} IS NOT NULL" for column in columns)
-
-
-def named(expressions: Mapping[str, str]) -> list[str]:
-    """``expression AS name`` for each entry."""
-    return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
-
-
-def as_rows(rows: Iterable[Mapping[str, str]]) -> str:
-    """A generator that turns each input row into one output row per mapping of expressions."""
-    structs = (f"struct({', '.join(named(row))})" for row in rows)
-    return f"inline(array({', '.join(structs)}))"
+def string_literal(text: str) -> str:
+    """Text as a SQL literal. ``$`` is escaped because Spark would expand ``${...}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from shiftledger.functions.measures import IS_BREAKDOWN
-from shiftledger.operators.frames import aggregate, extend
+from shiftledger.functions.measures import is_breakdown
 from shiftledger.operators.joins import broadcast_if_small
 from shiftledger.schema import DATE, REASON, SHIFT
 from shiftledger.star import Star, star_join
@@ -28,20 +28,20 @@ def machine_lives(star: Star) -> DataFrame:
     The time before a machine's first breakdown has no known start and is left out.
     """
     slot = ["full_date", "shift_start_time", "shift_sk"]
-    slots = aggregate(
-        star_join(star, [SHIFT, REASON, DATE]),
-        ["machine_sk", *slot],
-        run_min="sum(run_time_min)",
-        failed=f"bool_or({IS_BREAKDOWN})",
+    slots = (
+        star_join(star, [SHIFT, REASON, DATE])
+        .groupBy("machine_sk", *slot)
+        .agg(F.sum("run_time_min").alias("run_min"), F.bool_or(is_breakdown()).alias("failed"))
     )
-    so_far = f"OVER (PARTITION BY machine_sk ORDER BY {', '.join(slot)} ROWS UNBOUNDED PRECEDING)"
-    lives = aggregate(
-        extend(slots, life_no=f"count_if(failed) {so_far} - int(failed)").where("life_no > 0"),
-        ["machine_sk", "life_no"],
-        run_min="sum(run_min)",
-        failed="bool_or(failed)",
+    in_order = Window.partitionBy("machine_sk").orderBy(*slot)
+    earlier_failures = F.count_if("failed").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        slots.withColumn("life_no", earlier_failures)
+        .groupBy("machine_sk", "life_no")
+        .agg(F.sum("run_min").alias("run_min"), F.bool_or("failed").alias("failed"))
+        .where((F.col("life_no") > 0) & (F.col("run_min") > 0))
+        .join(broadcast_if_small(star.machines), "machine_sk")
     )
-    return lives.where("run_min > 0").join(broadcast_if_small(star.machines), "machine_sk")
 
 
 def breakdown_life_fit(star: Star) -> DataFrame:
@@ -50,11 +50,10 @@ def breakdown_life_fit(star: Star) -> DataFrame:
     The likelihood depends only on how many lives have each length. Spark counts them, and a type's
     fit sees one row per distinct number of minutes, however many machines the type has.
     """
-    lengths = aggregate(
-        machine_lives(star),
-        ["machine_type", "run_min"],
-        lives="count(*)",
-        failed="count_if(failed)",
+    lengths = (
+        machine_lives(star)
+        .groupBy("machine_type", "run_min")
+        .agg(F.count("*").alias("lives"), F.count_if("failed").alias("failed"))
     )
 
     # A local function is sent by value, so executors need not have this package installed.

@@ -4,65 +4,65 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from shiftledger.analytics.maintenance import OVER_EARLIER_DAYS, days_since, machine_days
-from shiftledger.functions.text import literal
-from shiftledger.operators.frames import aggregate, constant_table, extend, project, union
+from shiftledger.analytics.maintenance import days_since, earlier_days, machine_days
+from shiftledger.functions.columns import named, or_zero
+from shiftledger.operators.frames import constant_table, union
 from shiftledger.operators.staging import materialize
 from shiftledger.sources.namespace import Namespace
 from shiftledger.star import Star
 
+_OUTCOME = ("machine_id", "full_date", "broke_down")
 _RISK_BINS = 10_000
 
-# Each feature is known on the morning of the day. Rates start from one event in five days, so a
-# machine without history has an ordinary value.
-_FEATURES = (
-    "ln((past_breakdowns + 1) / (past_days - past_breakdowns + 4))",
-    "ln((past_services + 1) / (past_days - past_services + 4))",
-    "ln((past_facts + 3) / (past_days + 1))",
-    "ln(coalesce(since_breakdown, 1))",
-    "ln(coalesce(since_service, 1))",
-    "ln(coalesce(least(since_breakdown, since_service), 1))",
-    "1 / coalesce(least(since_breakdown, since_service), 1)",
-    "double(weekday(full_date) = 5)",
-    "double(weekday(full_date) = 6)",
-)
-
 
 def risk_features(star: Star) -> DataFrame:
-    """Each machine-day with its outcome and with ``inputs`` taken from strictly earlier days."""
-    history = extend(
-        machine_days(star),
-        past_days=f"count(*) {OVER_EARLIER_DAYS}",
-        past_facts=f"coalesce(sum(facts) {OVER_EARLIER_DAYS}, 0)",
-        past_breakdowns=f"count_if(broke_down) {OVER_EARLIER_DAYS}",
-        past_services=f"count_if(was_serviced) {OVER_EARLIER_DAYS}",
-        since_breakdown=days_since("broke_down"),
-        since_service=days_since("was_serviced"),
-    )
-    return project(
-        history, "machine_id", "full_date", "broke_down", inputs=f"array({', '.join(_FEATURES)})"
+    """Each machine-day with its outcome, and with features that are known on its morning."""
+    history = machine_days(star).withColumns(
+        {
+            "past_days": F.count("*").over(earlier_days()),
+            "past_facts": or_zero(F.sum("facts").over(earlier_days())),
+            "past_breakdowns": F.count_if("broke_down").over(earlier_days()),
+            "past_services": F.count_if("was_serviced").over(earlier_days()),
+            "since_breakdown": days_since("broke_down"),
+            "since_service": days_since("was_serviced"),
+        }
     )
+    days = F.col("past_days")
+
+    def log_odds(events: Column) -> Column:
+        # Starting from one event in five days gives a machine without history an ordinary value.
+        return F.log((events + 1) / (days - events + 4))
+
+    age = F.coalesce(F.least("since_breakdown", "since_service"), F.lit(1))
+    features = {
+        "breakdown_odds": log_odds(F.col("past_breakdowns")),
+        "service_odds": log_odds(F.col("past_services")),
+        "workload": F.log((F.col("past_facts") + 3) / (days + 1)),
+        "breakdown_age": or_zero(F.log("since_breakdown")),
+        "service_age": or_zero(F.log("since_service")),
+        "repair_age": F.log(age),
+        "freshness": 1 / age,
+        "on_saturday": (F.weekday("full_date") == 5).cast("double"),
+        "on_sunday": (F.weekday("full_date") == 6).cast("double"),
+    }
+    return history.select(*_OUTCOME, *named(features))
 
 
 def fit_risk_model(features: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression. A prior of one day per outcome keeps it defined on any history."""
-    prior = constant_table(
-        features.sparkSession,
-        {"broke_down": "BOOLEAN", "inputs": "ARRAY<DOUBLE>"},
-        [(outcome, [0] * len(_FEATURES)) for outcome in (False, True)],
-    )
-    examples = project(union([features, prior]), "inputs", label="double(broke_down)")
-    return LogisticRegression(regParam=1e-3, tol=1e-4).fit(_as_vectors(examples))
+    prior = constant_table(features.sparkSession, "broke_down BOOLEAN", [(False,), (True,)])
+    examples = _as_vectors(union([features, prior]).fillna(0.0))
+    labelled = examples.withColumn("label", F.col("broke_down").cast("double"))
+    return LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled)
 
 
 def score_risk(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
-    """Replace each row's ``inputs`` by the model's ``risk``."""
-    kept = [column for column in features.columns if column != "inputs"]
-    return model.transform(_as_vectors(features)).select(
-        *kept, vector_to_array("probability")[1].alias("risk")
-    )
+    """Replace each machine-day's features by the model's ``risk``."""
+    risk = vector_to_array(F.col("probability"))[1]
+    return model.transform(_as_vectors(features)).select(*_OUTCOME, risk.alias("risk"))
 
 
 def risk_quality(scores: DataFrame, training: DataFrame) -> DataFrame:
@@ -70,22 +70,25 @@ def risk_quality(scores: DataFrame, training: DataFrame) -> DataFrame:
 
     The area is computed from a fixed number of risk bins, so the scores are never sorted.
     """
-    rate = training.selectExpr("avg(int(broke_down))").scalar()
-    bins = aggregate(
-        scores.withColumn("training_rate", rate),
-        [f"floor(risk * {_RISK_BINS}) AS bin"],
-        broken="double(count_if(broke_down))",
-        sound="double(count_if(NOT broke_down))",
-        error="sum(pow(risk - int(broke_down), 2))",
-        baseline_error="sum(pow(training_rate - int(broke_down), 2))",
+    outcome = F.col("broke_down").cast("double")
+    bins = (
+        scores.withColumn("training_rate", training.select(F.avg(outcome)).scalar())
+        .groupBy(F.floor(F.col("risk") * _RISK_BINS).alias("bin"))
+        .agg(
+            F.count("*").alias("days"),
+            F.sum(outcome).alias("broken"),
+            F.sum(1 - outcome).alias("sound"),
+            F.sum((F.col("risk") - outcome) ** 2).alias("error"),
+            F.sum((F.col("training_rate") - outcome) ** 2).alias("baseline_error"),
+        )
     )
-    return project(
-        extend(bins, outranked="sum(sound) OVER (ORDER BY bin) - sound / 2"),
-        machine_days="bigint(sum(broken + sound))",
-        roc_auc="try_divide(sum(broken * outranked), sum(broken) * sum(sound))",
-        baseline_roc_auc="0.5D",
-        mean_squared_error="sum(error) / sum(broken + sound)",
-        baseline_mean_squared_error="sum(baseline_error) / sum(broken + sound)",
+    outranked = F.sum("sound").over(Window.orderBy("bin")) - F.col("sound") / 2
+    return bins.withColumn("right_pairs", F.col("broken") * outranked).select(
+        F.sum("days").alias("machine_days"),
+        F.try_divide(F.sum("right_pairs"), F.sum("broken") * F.sum("sound")).alias("roc_auc"),
+        F.lit(0.5).alias("baseline_roc_auc"),
+        (F.sum("error") / F.sum("days")).alias("mean_squared_error"),
+        (F.sum("baseline_error") / F.sum("days")).alias("baseline_mean_squared_error"),
     )
 
 
@@ -95,17 +98,18 @@ def backtest_risk_model(star: Star, namespace: Namespace, test_days: int = 60) -
     The scores and their quality are published as ``breakdown_risk`` and ``breakdown_risk_quality``.
     """
     features = materialize(risk_features(star))
-    (last_date,) = features.selectExpr("max(full_date)").first()
-    in_test = f"full_date > date_sub({literal(last_date)}, {test_days})"
-    training = features.where(f"NOT {in_test}")
+    (last_date,) = features.select(F.max("full_date")).first()
+    in_test = F.col("full_date") > F.date_sub(F.lit(last_date), test_days)
+    training = features.where(~in_test)
 
-    path = namespace.path("_models/breakdown_risk")
-    fit_risk_model(training).write().overwrite().save(path)
+    path = namespace.new_model_path("breakdown_risk")
+    fit_risk_model(training).save(path)
     scores = score_risk(LogisticRegressionModel.load(path), features.where(in_test))
     scores = namespace.publish("breakdown_risk", scores)
     namespace.publish("breakdown_risk_quality", risk_quality(scores, training))
     return scores
 
 
-def _as_vectors(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector("inputs"))
+def _as_vectors(features: DataFrame) -> DataFrame:
+    inputs = F.array(*(column for column in features.columns if column not in _OUTCOME))
+    return features.select(*_OUTCOME, array_to_vector(inputs).alias("features"))

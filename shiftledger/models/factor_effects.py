@@ -8,34 +8,31 @@ from its own totals. Nothing iterates, and nothing that is fetched grows with th
 
 from __future__ import annotations
 
+import datetime
+
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from shiftledger.analytics.totals import measure_totals
-from shiftledger.functions.text import literal
-from shiftledger.operators.frames import aggregate, constant_table, extend, few_rows, project, union
+from shiftledger.analytics.totals import measure_totals, roll_up
+from shiftledger.functions.measures import percent
+from shiftledger.operators.frames import constant_table, few_rows, union
 from shiftledger.operators.staging import materialize
 from shiftledger.schema import FACT, MACHINE
 from shiftledger.star import Star
 
-_FACTORS = {"shift": "shift_name", "weekday": "weekday_name", "month": "year_month"}
-_EFFECTS = {
-    "factor": "STRING",
-    "level_name": "STRING",
-    "facts": "BIGINT",
-    "raw_oee_pct": "DOUBLE",
-    "adjusted_oee_pct": "DOUBLE",
-}
-_SUMS = {"facts": "sum(facts)", "oee_sum": "sum(oee_sum)"}
+_FACTORS = {"shift": "shift_name", "weekday": "weekday_name", "month": "month_start"}
+_EFFECTS = """
+    factor STRING, level_name STRING, facts BIGINT, raw_oee_pct DOUBLE, adjusted_oee_pct DOUBLE"""
 _UNIDENTIFIED = 1e-11
 
-Level = tuple[str, str]
+Level = tuple[str, str | datetime.date]
 
 
 def oee_factor_effects(star: Star) -> DataFrame:
     """Each level's plain mean OEE, and its mean with the other factors held at their average."""
     cells = materialize(_cells(star))
-    calendar = few_rows(aggregate(cells, list(_FACTORS.values()), **_SUMS))
+    calendar = few_rows(roll_up(cells, list(_FACTORS.values()), "oee_sum"))
     if not calendar:
         return constant_table(cells.sparkSession, _EFFECTS, [])
     levels = sorted(
@@ -52,34 +49,45 @@ def oee_factor_effects(star: Star) -> DataFrame:
     )
 
     calendar_rows = [
-        (*level, int(count), float(total / count), float(overall + effect))
-        for level, count, total, effect in zip(levels, facts, oee_sums, effects)
+        (factor, _label(level), int(count), total / count, overall + effect)
+        for (factor, level), count, total, effect in zip(levels, facts, oee_sums, effects)
     ]
-    worked = f"zip_with(mix, {literal(effects.tolist())}, (count, effect) -> count * effect)"
-    machine_rows = project(
-        machines,
-        "'machine' AS factor",
-        "machine_id AS level_name",
+    worked = F.zip_with("mix", F.lit(effects.tolist()), lambda count, effect: count * effect)
+    own_sum = F.reduce(worked, "oee_sum", lambda rest, part: rest - part)
+    machine_rows = machines.select(
+        F.lit("machine").alias("factor"),
+        F.col("machine_id").alias("level_name"),
         "facts",
-        raw_oee_pct="oee_sum / facts",
-        adjusted_oee_pct=f"reduce({worked}, oee_sum, (rest, part) -> rest - part) / facts",
+        (F.col("oee_sum") / F.col("facts")).alias("raw_oee_pct"),
+        (own_sum / F.col("facts")).alias("adjusted_oee_pct"),
     )
     return union([machine_rows, constant_table(cells.sparkSession, _EFFECTS, calendar_rows)])
 
 
+def _label(level: str | datetime.date) -> str:
+    return f"{level.year:04}-{level.month:02}" if isinstance(level, datetime.date) else level
+
+
 def _cells(star: Star) -> DataFrame:
     """The number of facts and the sum of their OEE for each combination of the four factors."""
-    star = star.replacing(FACT, star.facts.where("planned_time_min > 0"))
-    star = star.replacing(MACHINE, star.machines.where("theoretical_max_output > 0"))
+    star = star.replacing(FACT, star.facts.where(F.col("planned_time_min") > 0))
+    star = star.replacing(MACHINE, star.machines.where(F.col("theoretical_max_output") > 0))
     grain = ["machine_id", *_FACTORS.values()]
-    totals = measure_totals(star, [*grain, "theoretical_max_output"])
-    return project(totals, *grain, "facts", oee_sum="100D * good_units / theoretical_max_output")
+    oee_sum = percent("good_units", "theoretical_max_output")
+    return measure_totals(star, grain).select(*grain, "facts", oee_sum.alias("oee_sum"))
 
 
 def _machine_mixes(cells: DataFrame, levels: list[Level]) -> DataFrame:
     """Each machine's totals, and in ``mix`` its number of facts at each calendar level."""
-    counts = (f"sum(IF({_FACTORS[factor]} = {literal(name)}, facts, 0))" for factor, name in levels)
-    return aggregate(cells, ["machine_id"], **_SUMS, mix=f"array({', '.join(counts)})")
+
+    def facts_at(factor: str, level: str | datetime.date) -> Column:
+        return F.sum(F.when(F.col(_FACTORS[factor]) == level, F.col("facts")).otherwise(0))
+
+    return cells.groupBy("machine_id").agg(
+        F.sum("facts").alias("facts"),
+        F.sum("oee_sum").alias("oee_sum"),
+        F.array(*(facts_at(*level) for level in levels)).alias("mix"),
+    )
 
 
 def _cross_products(calendar: list[Row], levels: list[Level]) -> tuple[np.ndarray, np.ndarray]:
@@ -94,15 +102,16 @@ def _cross_products(calendar: list[Row], levels: list[Level]) -> tuple[np.ndarra
 
 def _explained_by_machines(machines: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The part of ``_cross_products`` for which the machines' own means account."""
-    shares = extend(
-        machines.selectExpr("*", "posexplode(mix) AS (level, worked)"), share="worked / facts"
-    )
-    shared = ", ".join(f"sum(share * mix[{other}])" for other in range(size))
-    rows = sorted(
-        few_rows(
-            aggregate(shares, ["level"], shared=f"array({shared})", oee="sum(share * oee_sum)")
+    share = F.col("worked") / F.col("facts")
+    per_level = (
+        machines.select("*", F.posexplode("mix").alias("level", "worked"))
+        .groupBy("level")
+        .agg(
+            F.array(*(F.sum(share * F.get("mix", other)) for other in range(size))).alias("shared"),
+            F.sum(share * F.col("oee_sum")).alias("oee"),
         )
     )
+    rows = sorted(few_rows(per_level))
     return np.array([row.shared for row in rows]), np.array([row.oee for row in rows])
 
 

@@ -4,27 +4,26 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from shiftledger.analytics.totals import measure_totals
 from shiftledger.functions.measures import oee_pct
-from shiftledger.functions.text import literal
-from shiftledger.operators.frames import aggregate, extend, few_rows, project
+from shiftledger.operators.frames import few_rows
 from shiftledger.operators.staging import materialize
 from shiftledger.sources.namespace import Namespace
 from shiftledger.star import Star
 
 HALF_LIFE_WEEKS = 4
-_OLDEST_HALVINGS = 500
 
-# A week belongs to the month of its Thursday. Months are counted from 0 here.
-_SEASON = "month(date_add(week_start, 3)) - 1"
+# Weights stop shrinking here, so that those of a long-retired machine do not all become zero.
+_MOST_HALVINGS = 500
 
 
 def weekly_oee(star: Star) -> DataFrame:
     """Each machine's OEE in each week with facts; weeks start on Monday."""
     grain = ["machine_id", "week_start"]
-    return project(measure_totals(star, grain), *grain, "facts", oee_pct=oee_pct())
+    return measure_totals(star, grain).select(*grain, "facts", oee_pct(F.col).alias("oee_pct"))
 
 
 def forecast_weeks(weekly: DataFrame, last_week: datetime.date | None, weeks: int) -> DataFrame:
@@ -33,25 +32,24 @@ def forecast_weeks(weekly: DataFrame, last_week: datetime.date | None, weeks: in
     The level is a mean of seasonally adjusted weeks, weighted by their facts and their recency.
     """
     history = _known_weeks(weekly, last_week)
-    effect = f"{literal(_seasonal_effects(history))}[{_SEASON}]"
-    halvings = f"datediff({literal(last_week)}, week_start) / {7 * HALF_LIFE_WEEKS}"
-    weighted = extend(history, weight=f"facts * pow(0.5, least({halvings}, {_OLDEST_HALVINGS}))")
-    levels = aggregate(
-        weighted, ["machine_id"], level=f"sum(weight * (oee_pct - {effect})) / sum(weight)"
-    )
-    return project(
-        extend(levels, weeks_ahead=f"explode(sequence(1, {weeks}))"),
-        "machine_id",
-        "weeks_ahead",
-        week_start=f"date_add({literal(last_week)}, 7 * weeks_ahead)",
-        forecast_oee_pct=f"level + {effect}",
+    seasonal_effect = F.element_at(F.lit(_seasonal_effects(history)), _month_of_week())
+    halvings = F.datediff(F.lit(last_week), "week_start") / (7 * HALF_LIFE_WEEKS)
+    weight = F.col("facts") * 0.5 ** F.least(halvings, F.lit(_MOST_HALVINGS))
+    level = F.sum(weight * (F.col("oee_pct") - seasonal_effect)) / F.sum(weight)
+    return (
+        history.groupBy("machine_id")
+        .agg(level.alias("level"))
+        .withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+        .withColumn("week_start", F.date_add(F.lit(last_week), 7 * F.col("weeks_ahead")))
+        .withColumn("forecast_oee_pct", F.col("level") + seasonal_effect)
+        .drop("level")
     )
 
 
 def oee_outlook(star: Star, weeks: int = 4) -> DataFrame:
     """Each machine's expected OEE in the weeks after the latest facts."""
     weekly = materialize(weekly_oee(star))
-    (last_week,) = weekly.selectExpr("max(week_start)").first()
+    (last_week,) = weekly.select(F.max("week_start")).first()
     return forecast_weeks(weekly, last_week, weeks)
 
 
@@ -62,34 +60,41 @@ def backtest_forecast(star: Star, namespace: Namespace, weeks: int = 4) -> DataF
     forecasting the plant's mean.
     """
     weekly = materialize(weekly_oee(star))
-    (last_known,) = weekly.selectExpr(f"date_sub(max(week_start), {7 * weeks})").first()
-    actual = project(
-        weekly.where(f"oee_pct IS NOT NULL AND week_start > {literal(last_known)}"),
-        "machine_id",
-        "week_start",
-        actual_oee_pct="oee_pct",
-    )
+    (last_known,) = weekly.select(F.date_sub(F.max("week_start"), 7 * weeks)).first()
+    held_out = weekly.where(F.isnotnull("oee_pct") & (F.col("week_start") > F.lit(last_known)))
+    actual = held_out.select("machine_id", "week_start", F.col("oee_pct").alias("actual_oee_pct"))
     tested = actual.join(forecast_weeks(weekly, last_known, weeks), ["machine_id", "week_start"])
     tested = namespace.publish("oee_forecast", tested)
 
-    plant_mean = _known_weeks(weekly, last_known).selectExpr("avg(oee_pct)").scalar()
-    errors = aggregate(
-        tested.withColumn("plant_mean", plant_mean),
-        ["weeks_ahead"],
-        machines="count(*)",
-        mean_absolute_error="avg(abs(forecast_oee_pct - actual_oee_pct))",
-        baseline_mean_absolute_error="avg(abs(plant_mean - actual_oee_pct))",
+    def mean_error(forecast: str) -> Column:
+        return F.avg(F.abs(F.col(forecast) - F.col("actual_oee_pct")))
+
+    plant_mean = _known_weeks(weekly, last_known).select(F.avg("oee_pct")).scalar()
+    errors = (
+        tested.withColumn("plant_mean", plant_mean)
+        .groupBy("weeks_ahead")
+        .agg(
+            F.count("*").alias("machines"),
+            mean_error("forecast_oee_pct").alias("mean_absolute_error"),
+            mean_error("plant_mean").alias("baseline_mean_absolute_error"),
+        )
     )
     namespace.publish("oee_forecast_errors", errors)
     return tested.drop("weeks_ahead")
 
 
 def _known_weeks(weekly: DataFrame, last_week: datetime.date | None) -> DataFrame:
-    return weekly.where(f"oee_pct IS NOT NULL AND week_start <= {literal(last_week)}")
+    return weekly.where(F.isnotnull("oee_pct") & (F.col("week_start") <= F.lit(last_week)))
+
+
+def _month_of_week() -> Column:
+    """A week belongs to the month of its Thursday."""
+    return F.month(F.date_add("week_start", 3))
 
 
 def _seasonal_effects(history: DataFrame) -> list[float]:
     """For each of the twelve months, how far machines then lie from their own mean."""
-    deviations = extend(history, deviation="oee_pct - avg(oee_pct) OVER (PARTITION BY machine_id)")
-    effects = dict(few_rows(aggregate(deviations, [_SEASON], effect="avg(deviation)")))
-    return [effects.get(month, 0.0) for month in range(12)]
+    own_mean = F.avg("oee_pct").over(Window.partitionBy("machine_id"))
+    deviations = history.withColumn("deviation", F.col("oee_pct") - own_mean)
+    effects = dict(few_rows(deviations.groupBy(_month_of_week()).avg("deviation")))
+    return [effects.get(month, 0.0) for month in range(1, 13)]

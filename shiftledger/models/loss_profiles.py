@@ -5,47 +5,51 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftledger.analytics.totals import measure_totals
+from shiftledger.functions.columns import named
 from shiftledger.functions.measures import oee_components, unplanned_downtime_pct
-from shiftledger.functions.text import all_present, literal
-from shiftledger.operators.frames import aggregate, extend, project
 from shiftledger.operators.staging import materialize
 from shiftledger.schema import REASON
 from shiftledger.star import Star
 
-_PROFILE = {**oee_components(), "unplanned_pct": unplanned_downtime_pct()}
+PROFILE = ("availability_pct", "performance_pct", "quality_pct", "unplanned_pct")
+
 _NO_SPREAD = 1e-9
 _RESTARTS = 8
 
 
+def loss_profiles(star: Star) -> DataFrame:
+    """The three OEE factors and the unplanned share of each machine that has all four."""
+    totals = measure_totals(star, ["machine_id"], matching=[REASON])
+    unplanned = unplanned_downtime_pct(F.col).alias("unplanned_pct")
+    return totals.select("machine_id", *named(oee_components(F.col)), unplanned).dropna()
+
+
 def machine_profile_clusters(star: Star, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Each machine's loss profile and its k-means cluster, found on standardised features."""
-    rated = project(
-        measure_totals(star, ["machine_id"], matching=[REASON]), "machine_id", **_PROFILE
-    )
-    profiles = materialize(rated.where(all_present(_PROFILE)))
-    machines, *moments = profiles.selectExpr(
-        "count(*)", *(f"struct(avg({feature}), stddev_pop({feature}))" for feature in _PROFILE)
+    profiles = materialize(loss_profiles(star))
+    machines, *moments = profiles.select(
+        F.count("*"), *(F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in PROFILE)
     ).first()
     standardised = [
-        f"({feature} - {literal(mean)}) / {literal(spread)}"
-        for feature, (mean, spread) in zip(_PROFILE, moments)
+        (F.col(feature) - mean) / spread
+        for feature, (mean, spread) in zip(PROFILE, moments)
         if machines and spread > _NO_SPREAD
     ]
     if not standardised:
-        return extend(profiles, cluster_no="0")
+        return profiles.withColumn("cluster_no", F.lit(0))
 
-    points = extend(profiles, point=f"array({', '.join(standardised)})")
-    points = points.withColumn("features", array_to_vector("point"))
+    points = profiles.withColumn("features", array_to_vector(F.array(standardised)))
     model = _fit(points, clusters, seed, total_variation=machines * len(standardised))
     return model.transform(points).select(*profiles.columns, "cluster_no")
 
 
 def cluster_summary(assignments: DataFrame) -> DataFrame:
     """Each cluster's size and mean profile."""
-    means = {feature: f"avg({feature})" for feature in _PROFILE}
-    return aggregate(assignments, ["cluster_no"], machines="count(*)", **means)
+    means = (F.avg(feature).alias(feature) for feature in PROFILE)
+    return assignments.groupBy("cluster_no").agg(F.count("*").alias("machines"), *means)
 
 
 def _fit(points: DataFrame, clusters: int, seed: int, total_variation: float) -> KMeansModel:

@@ -10,27 +10,17 @@ from __future__ import annotations
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shiftledger.functions.measures import percent
-from shiftledger.functions.text import literal
-from shiftledger.operators.frames import aggregate, constant_table, few_rows, project, union
+from shiftledger.operators.frames import constant_table, few_rows, union
 from shiftledger.sources.namespace import Namespace
 
 HOLDOUT_EVERY = 5
-_HASH_SPACE = 2**13
 
-_MINUTES = "coalesce(downtime_min, bigint(planned_time_min) - run_time_min)"
-_CLASSES = {
-    "minutes": f"IF({_MINUTES} <= 0, -1, floor(3 * log2({_MINUTES})))",
-    "minutes_coarse": f"IF({_MINUTES} <= 0, -1, floor(log2({_MINUTES})))",
-    "defects": f"floor({percent('defective_units', 'actual_output_units')} / 3)",
-    "shift": "shift_name",
-}
-_WORDS = r"regexp_extract_all(lower(coalesce(remarks, '')), r'[\p{L}\p{N}]+', 0)"
-_CLUES = "concat(array_distinct({}), array({}))".format(
-    _WORDS, ", ".join(f"concat_ws('=', '#{name}', {value})" for name, value in _CLASSES.items())
-)
+_HASH_SPACE = 2**13
+_WORD = r"[\p{L}\p{N}]+"
 
 
 def impute_reasons(records: DataFrame, reasons: DataFrame, namespace: Namespace) -> DataFrame:
@@ -39,30 +29,34 @@ def impute_reasons(records: DataFrame, reasons: DataFrame, namespace: Namespace)
     The model is saved and its saved copy does the scoring. The predictions are published as
     ``reason_predictions`` and the held-out accuracy per reason as ``reason_prediction_accuracy``.
     """
-    names = [row.reason_name for row in sorted(few_rows(reasons))]
+    names = [name for _, name in sorted(few_rows(reasons.select("reason_sk", "reason_name")))]
     if not names:
         raise ValueError("there are no downtime reasons to choose from")
-    examples = project(
-        records,
+    reason = F.col("downtime_reason")
+    known_reason = F.when(reason.isin(names), reason)
+    row_kind = (
+        F.when(known_reason.isNull(), "unlabelled")
+        .when(F.col("record_id") % HOLDOUT_EVERY == 0, "holdout")
+        .otherwise("training")
+    )
+    examples = records.select(
         "record_id",
-        clues=_CLUES,
-        label=f"nullif(array_position({literal(names)}, downtime_reason), 0) - 1",
-        known_reason="IF(label IS NULL, NULL, downtime_reason)",
-        row_kind=f"""CASE WHEN label IS NULL THEN 'unlabelled'
-                          WHEN record_id % {HOLDOUT_EVERY} = 0 THEN 'holdout'
-                          ELSE 'training' END""",
+        row_kind.alias("row_kind"),
+        known_reason.alias("known_reason"),
+        (F.array_position(F.lit(names), reason) - 1).alias("label"),
+        _clues().alias("clues"),
     )
-    path = namespace.path("_models/downtime_reason")
-    _fit(examples.where("row_kind = 'training'"), len(names)).write().overwrite().save(path)
+    in_training = F.col("row_kind") == "training"
+    path = namespace.new_model_path("downtime_reason")
+    _fit(examples.where(in_training), len(names)).save(path)
 
-    scored = NaiveBayesModel.load(path).transform(_hashed(examples.where("row_kind <> 'training'")))
-    predictions = project(
-        scored.withColumn("chances", vector_to_array("probability")),
+    scored = NaiveBayesModel.load(path).transform(_hashed(examples.where(~in_training)))
+    predictions = scored.select(
         "record_id",
         "row_kind",
         "known_reason",
-        predicted_reason=f"{literal(names)}[int(prediction)]",
-        confidence="array_max(chances)",
+        F.get(F.lit(names), F.col("prediction").cast("int")).alias("predicted_reason"),
+        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
     predictions = namespace.publish("reason_predictions", predictions)
     namespace.publish("reason_prediction_accuracy", holdout_accuracy(predictions))
@@ -71,27 +65,43 @@ def impute_reasons(records: DataFrame, reasons: DataFrame, namespace: Namespace)
 
 def holdout_accuracy(predictions: DataFrame) -> DataFrame:
     """For each known reason, the share of its held-out records that were predicted correctly."""
-    return aggregate(
-        predictions.where("row_kind = 'holdout'"),
-        ["known_reason"],
-        records="count(*)",
-        accuracy_pct=percent("count_if(predicted_reason = known_reason)", "count(*)"),
+    right = F.count_if(F.col("predicted_reason") == F.col("known_reason"))
+    return (
+        predictions.where(F.col("row_kind") == "holdout")
+        .groupBy("known_reason")
+        .agg(F.count("*").alias("records"), percent(right, F.count("*")).alias("accuracy_pct"))
     )
 
 
+def _clues() -> Column:
+    lost_time = F.col("planned_time_min").cast("bigint") - F.col("run_time_min")
+    minutes = F.coalesce("downtime_min", lost_time)
+
+    def length_class(per_doubling: int) -> Column:
+        return F.when(minutes <= 0, -1).otherwise(F.floor(per_doubling * F.log2(minutes)))
+
+    classes = {
+        "#minutes": length_class(3),
+        "#minutes_coarse": length_class(1),
+        "#defects": F.floor(percent("defective_units", "actual_output_units") / 3),
+        "#shift": F.col("shift_name"),
+    }
+    words = F.regexp_extract_all(F.lower(F.coalesce("remarks", F.lit(""))), F.lit(_WORD), 0)
+    tags = (F.concat_ws("=", F.lit(name), value) for name, value in classes.items())
+    return F.concat(F.array_distinct(words), F.array(*tags))
+
+
 def _fit(training: DataFrame, classes: int) -> NaiveBayesModel:
     # The model numbers the classes that it sees, so each gets one example without clues.
     every_class = constant_table(
         training.sparkSession,
-        {"label": "BIGINT", "clues": "ARRAY<STRING>"},
+        "label BIGINT, clues ARRAY<STRING>",
         [(label, []) for label in range(classes)],
     )
-    return NaiveBayes(smoothing=0.1).fit(
-        _hashed(union([training.select("label", "clues"), every_class]))
-    )
+    examples = union([training.select("label", "clues"), every_class])
+    return NaiveBayes(smoothing=0.1).fit(_hashed(examples))
 
 
 def _hashed(examples: DataFrame) -> DataFrame:
-    return HashingTF(
-        inputCol="clues", outputCol="features", numFeatures=_HASH_SPACE
-    ).transform(examples)
+    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASH_SPACE)
+    return hashing.transform(examples)

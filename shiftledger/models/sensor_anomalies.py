@@ -6,12 +6,12 @@ machine with too few hours of its own is held against all machines of its type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shiftledger.analytics.signals import IS_PLACED, IS_RUNNING
+from shiftledger.analytics.signals import RUNNING, in_state, placed_signals
 from shiftledger.functions import clock
-from shiftledger.functions.text import literal
-from shiftledger.operators.frames import aggregate, extend, project
+from shiftledger.functions.columns import is_true, or_zero
 from shiftledger.operators.joins import broadcast_if_small, lookup
 from shiftledger.operators.staging import materialize
 from shiftledger.sources.namespace import Namespace
@@ -21,7 +21,10 @@ WARNING_SCORE = 4.0
 
 # The readings, each with the least spread assumed for it: about the resolution of its sensor.
 _LEAST_SPREAD = {"temperature_c": 0.5, "vibration_mm_s": 0.1, "units_per_signal": 1.0}
+# What a working sensor can report.
+_POSSIBLE = {"temperature_c": (-273, 10_000), "vibration_mm_s": (0, 10_000)}
 _NORMAL_QUARTILE_RANGE = 1.349
+_QUARTILE_ACCURACY = 1_000
 
 
 def running_hours(signals: DataFrame, machines: DataFrame) -> DataFrame:
@@ -30,57 +33,63 @@ def running_hours(signals: DataFrame, machines: DataFrame) -> DataFrame:
     Impossible values, such as NaN and the fault code -999, are left out. The pace is the highest
     count of a signal, because signals that follow each other closely carry partial counts.
     """
-    readings = project(
-        signals.where(f"{IS_PLACED} AND {IS_RUNNING}"),
+
+    def if_possible(sensor: str) -> Column:
+        value = F.col("sensors")[sensor]
+        return F.when(value.between(*_POSSIBLE[sensor]), value).alias(sensor)
+
+    running = placed_signals(signals).where(in_state(RUNNING))
+    readings = running.select(
         "signal_id",
         "machine_id",
-        hour_start=clock.floor_time("event_time", clock.HOUR),
-        temperature="IF(sensors.temperature_c BETWEEN -273 AND 1e4, sensors.temperature_c, NULL)",
-        vibration="IF(sensors.vibration_mm_s BETWEEN 0 AND 1e4, sensors.vibration_mm_s, NULL)",
-        units="double(good_units) + coalesce(defective_units, 0)",
-    )
-    hours = aggregate(
-        readings.distinct(),
-        ["machine_id", "hour_start"],
-        signals="count(*)",
-        temperature_c="avg(temperature)",
-        vibration_mm_s="avg(vibration)",
-        units_per_signal="max(units)",
+        F.window("event_time", "1 hour")["start"].alias("hour_start"),
+        (F.col("good_units").cast("double") + or_zero("defective_units")).alias("units"),
+        *map(if_possible, _POSSIBLE),
     )
     types = broadcast_if_small(machines.select("machine_id", "machine_type"))
-    return hours.join(types, "machine_id", "left").fillna("(unknown)", ["machine_type"])
+    return (
+        readings.distinct()
+        .groupBy("machine_id", "hour_start")
+        .agg(
+            F.count("*").alias("signals"),
+            *(F.avg(sensor).alias(sensor) for sensor in _POSSIBLE),
+            F.max("units").alias("units_per_signal"),
+        )
+        .join(types, "machine_id", "left")
+        .fillna("(unknown)", ["machine_type"])
+    )
 
 
 def learn_baselines(hours: DataFrame, per: str) -> DataFrame:
     """For each value of ``per`` and each reading, the quartiles; null with too few hours."""
-    return aggregate(
-        hours,
-        [per],
-        **{
-            f"{reading}_per_{per}": f"IF(count({reading}) >= {MIN_TRAINING_HOURS}, "
-            f"percentile_approx({reading}, array(0.25, 0.5, 0.75), 1000), NULL)"
-            for reading in _LEAST_SPREAD
-        },
-    )
+
+    def quartiles(reading: str) -> Column:
+        found = F.percentile_approx(reading, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
+        return F.when(F.count(reading) >= MIN_TRAINING_HOURS, found).alias(f"{reading}_per_{per}")
+
+    return hours.groupBy(per).agg(*map(quartiles, _LEAST_SPREAD))
 
 
 def score_hours(hours: DataFrame, per_machine: DataFrame, per_type: DataFrame) -> DataFrame:
     """Add each reading's robust z-score, the largest as ``anomaly_score``, and the warning flag."""
+
+    def z_score(reading: str) -> Column:
+        quartiles = F.coalesce(f"{reading}_per_machine_id", f"{reading}_per_machine_type")
+        spread = (quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE
+        departure = F.col(reading) - quartiles[1]
+        return (departure / F.greatest(spread, F.lit(_LEAST_SPREAD[reading]))).alias(f"{reading}_z")
+
+    sizes = {reading: F.abs(f"{reading}_z") for reading in _LEAST_SPREAD}
+    score = F.greatest(*sizes.values())
+    main_departure = F.coalesce(*(F.when(size == score, name) for name, size in sizes.items()))
     with_own = hours.join(broadcast_if_small(per_machine), "machine_id", "left")
-    departures = {}
-    for reading, least_spread in _LEAST_SPREAD.items():
-        quartiles = f"coalesce({reading}_per_machine_id, {reading}_per_machine_type)"
-        spread = f"({quartiles}[2] - {quartiles}[0]) / {_NORMAL_QUARTILE_RANGE}"
-        departures[
-            f"{reading}_z"
-        ] = f"({reading} - {quartiles}[1]) / greatest({spread}, {least_spread})"
-    sizes = {reading: f"abs({reading}_z)" for reading in _LEAST_SPREAD}
-    causes = " ".join(f"WHEN {size} THEN '{reading}'" for reading, size in sizes.items())
-    return extend(
-        project(lookup(with_own, per_type, ["machine_type"]), *hours.columns, **departures),
-        anomaly_score=f"greatest({', '.join(sizes.values())})",
-        main_departure=f"CASE anomaly_score {causes} END",
-        is_warning=f"(anomaly_score >= {WARNING_SCORE}) IS TRUE",
+    compared = lookup(with_own, per_type, ["machine_type"])
+    return compared.select(*hours.columns, *map(z_score, _LEAST_SPREAD)).withColumns(
+        {
+            "anomaly_score": score,
+            "main_departure": main_departure,
+            "is_warning": is_true(score >= WARNING_SCORE),
+        }
     )
 
 
@@ -89,9 +98,8 @@ def detect_signal_anomalies(
 ) -> DataFrame:
     """Learn from all but the latest hours, store the baselines, and score every hour with them."""
     hours = materialize(running_hours(signals, machines))
-    (latest,) = hours.selectExpr("max(hour_start)").first()
-    last_learned = f"CAST({literal(latest)} AS TIMESTAMP_NTZ) - INTERVAL {unseen_hours} HOURS"
-    hours = extend(hours, in_training=f"hour_start <= {last_learned}")
+    last_learned = hours.select(F.max("hour_start") - clock.minutes(60 * unseen_hours)).scalar()
+    hours = hours.withColumn("in_training", F.col("hour_start") <= last_learned)
     baselines = namespace.publish_all(
         {
             f"signal_baselines_per_{per}": learn_baselines(hours.where("in_training"), per)

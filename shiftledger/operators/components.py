@@ -7,44 +7,37 @@ steps grows with the logarithm of the longest chain, and the number of edges nev
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftledger.functions.text import as_rows
-from shiftledger.operators.frames import aggregate, project
-from shiftledger.operators.joins import lookup
+from shiftledger.operators.joins import lookup, with_group_values
 from shiftledger.operators.staging import materialize
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(node, root)`` for every linked node other than a root, the least node of a component."""
-    links = project(edges, node=f"greatest({left}, {right})", root=f"least({left}, {right})")
-    links = materialize(links.where("node <> root").distinct())
+    links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
+    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
     return links
 
 
-def _least_roots(links: DataFrame) -> DataFrame:
-    return aggregate(links, ["node"], least_root="min(root)")
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link from its root on to that root's least neighbour."""
-    onward = project(_least_roots(links), "least_root", root="node")
-    moved = project(lookup(links, onward, ["root"]), "node", root="coalesce(least_root, root)")
-    return moved.distinct()
+    onward = links.groupBy("node").agg(F.min("root")).toDF("root", "least_root")
+    followed = lookup(links, onward, ["root"])
+    return followed.select("node", F.coalesce("least_root", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node one link, to its least root, and link its other roots there as well."""
-    with_least = lookup(links, _least_roots(links), ["node"], "inner")
-    moved = project(with_least, node="IF(root = least_root, node, root)", root="least_root")
-    return moved.distinct()
+    with_least = with_group_values(links, ["node"], least_root=F.min("root"))
+    moved = F.when(F.col("root") == F.col("least_root"), F.col("node")).otherwise(F.col("root"))
+    return with_least.select(moved.alias("node"), F.col("least_root").alias("root")).distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that links to a root has no other link, in either direction."""
-    ends = links.selectExpr(
-        as_rows([{"member": "node", "outgoing": "true"}, {"member": "root", "outgoing": "false"}])
-    )
-    degrees = aggregate(ends, ["member"], unsettled="bool_or(outgoing) AND count(*) > 1")
-    return degrees.where("unsettled").isEmpty()
+    ends = links.unpivot([], ["node", "root"], "role", "member")
+    unsettled = F.bool_or(F.col("role") == "node") & (F.count("*") > 1)
+    return ends.groupBy("member").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

@@ -6,38 +6,39 @@ with any number of copies sends one row per task. Null keys match each other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shiftledger.functions.columns import named
 from shiftledger.functions.text import quoted
-from shiftledger.operators.frames import aggregate
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, **aggregates: str) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: str, **aggregates: Column
+) -> DataFrame:
     """Each key's row with the lowest ``order``, and any named aggregates over all its rows."""
-    return _one_per_key(rows, keys, "min_by", order, aggregates)
+    return _one_per_key(rows, keys, lambda row: F.min_by(row, order), aggregates)
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: str, **aggregates: str
+    rows: DataFrame, keys: Sequence[str], order: str, **aggregates: Column
 ) -> DataFrame:
     """Each key's row with the highest ``order``, and any named aggregates over all its rows."""
-    return _one_per_key(rows, keys, "max_by", order, aggregates)
+    return _one_per_key(rows, keys, lambda row: F.max_by(row, order), aggregates)
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], pick: str, order: str, aggregates: dict[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    pick: Callable[[Column], Column],
+    aggregates: Mapping[str, Column],
 ) -> DataFrame:
-    columns = [column for column in rows.columns if column not in aggregates]
-    payload = ", ".join(quoted(column) for column in columns if column not in keys)
-    chosen = aggregate(
-        rows,
-        [quoted(key) for key in keys],
-        _row=f"{pick}(struct({payload}), {order})",
-        **aggregates,
-    )
-    return chosen.selectExpr(
-        *(quoted(column) if column in keys else f"_row.{quoted(column)}" for column in columns),
-        *aggregates,
+    columns = [quoted(column) for column in rows.columns if column not in aggregates]
+    key_columns = [quoted(key) for key in keys]
+    others = F.struct(*(column for column in columns if column not in key_columns))
+    chosen = rows.groupBy(*key_columns).agg(pick(others).alias("_row"), *named(aggregates))
+    return chosen.select(
+        *(column if column in key_columns else f"_row.{column}" for column in columns), *aggregates
     )

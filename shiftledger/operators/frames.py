@@ -1,33 +1,19 @@
-"""Short forms for everyday DataFrame steps whose expressions are SQL text."""
+"""Stacking DataFrames, and moving a few rows between Spark and Python."""
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shiftledger.functions.text import literal, named, quoted
+from shiftledger.functions.columns import ColumnOrName
 
 SMALL_RESULT_ROWS = 100_000
 
 
-def aggregate(rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """Group by columns or aliased expressions, and compute the named aggregates."""
-    return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, named(aggregates)))
-
-
-def project(rows: DataFrame, /, *columns: str, **expressions: str) -> DataFrame:
-    """Select columns, followed by named expressions."""
-    return rows.selectExpr(*columns, *named(expressions))
-
-
-def extend(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add named expressions to the existing columns. Each may use those before it."""
-    return project(rows, "*", **expressions)
-
-
 def union(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
     return functools.reduce(
@@ -35,33 +21,24 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
     )
 
 
-def constant_table(
-    spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence[object]]
-) -> DataFrame:
-    """A few constant rows as an inline table, which needs no Python worker to be read."""
-    values = [f"({', '.join(map(literal, row))})" for row in rows]
-    casts = ", ".join(
-        f"CAST(col{position} AS {sql_type}) AS {quoted(name)}"
-        for position, (name, sql_type) in enumerate(columns.items(), start=1)
-    )
-    if not values:
-        return spark.sql(
-            f"SELECT {casts} FROM VALUES ({', '.join(['NULL'] * len(columns))}) LIMIT 0"
-        )
-    return spark.sql(f"SELECT {casts} FROM VALUES {', '.join(values)}")
+def constant_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few constant rows. Sent as Arrow, they have a known size and need no Python worker."""
+    fields = StructType.fromDDL(schema)
+    columns = list(zip(*rows)) or [()] * len(fields)
+    return spark.createDataFrame(pa.table(list(map(pa.array, columns)), fields.names), fields)
 
 
 def few_rows(rows: DataFrame, at_most: int = SMALL_RESULT_ROWS) -> list[Row]:
     """Fetch all rows of a result that is small by design, and fail if it turns out not to be."""
-    fetched = rows.limit(at_most + 1).collect()
+    fetched = rows.take(at_most + 1)
     if len(fetched) > at_most:
         raise ValueError(f"expected at most {at_most} rows of ({', '.join(rows.columns)})")
     return fetched
 
 
-def few_values(rows: DataFrame, expression: str) -> list:
+def few_values(rows: DataFrame, column: ColumnOrName) -> list:
     """Fetch the distinct values of something that has few of them, such as days or months."""
-    return [value for (value,) in few_rows(rows.selectExpr(expression).distinct())]
+    return [value for (value,) in few_rows(rows.select(column).distinct())]
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

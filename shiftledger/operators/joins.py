@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shiftledger.functions.text import one_of, quoted
-from shiftledger.operators.frames import extend, project, shuffle_partitions
+from shiftledger.functions.columns import named
+from shiftledger.operators.frames import shuffle_partitions
+from shiftledger.operators.staging import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.shiftledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 HOT_KEY_SHARE = 0.001
+HOT_KEY_SAMPLE = 0.02
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for the table is within the broadcast limit.
 
-    The estimate comes from file sizes, so the check runs no job.
+    The estimate comes from file sizes, so the check runs no job. It takes no credit for filters
+    or for grouping, so it errs on the side of a shuffle.
     """
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= int(limit)
@@ -25,7 +29,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark the table for broadcast if it fits; otherwise leave the join to a shuffle."""
-    return table.hint("broadcast") if fits_broadcast(table) else table
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -37,22 +41,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(table):
-        return rows.join(table.hint("broadcast"), list(keys), how)
+        return rows.join(F.broadcast(table), list(keys), how)
 
-    is_hot = _hot_key_test(rows, keys)
-    salts = shuffle_partitions(rows)
+    salts = F.when(_is_hot_key(rows, keys), shuffle_partitions(rows)).otherwise(1)
     # The input partition is the salt: it parts even identical rows, and a retried task repeats it.
-    salted_rows = extend(rows, _salt=f"IF({is_hot}, spark_partition_id() % {salts}, 0)")
-    salted_table = extend(table, _salt=f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
-    """A condition that holds for every key with more than ``HOT_KEY_SHARE`` of the rows.
+def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's group, as a window would, but with no group in one task.
 
-    One pass with a fixed number of counters finds them. It may name a few cold keys too, which
-    costs some copies and changes no result.
+    The rows are read twice, so they should be stored. Rows with a null key get nulls.
     """
-    digest = f"xxhash64({', '.join(f'CAST({quoted(key)} AS STRING)' for key in keys)})"
-    (frequent,) = project(rows, digest=digest).freqItems(["digest"], HOT_KEY_SHARE).first()
-    return one_of(digest, frequent)
+    groups = rows.groupBy(*keys).agg(*named(aggregates))
+    if not fits_broadcast(groups):
+        # Storing the groups shows their true size, which is often small enough after all.
+        groups = materialize(groups)
+    return lookup(rows, groups, keys)
+
+
+def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """True for the keys that hold more than about ``HOT_KEY_SHARE`` of the rows.
+
+    A fixed number of counters finds them in a sample. A wrong guess either way only moves work
+    between tasks; it changes no result.
+    """
+    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).select(digest.alias("digest"))
+    (frequent,) = sample.freqItems(["digest"], HOT_KEY_SHARE).first()
+    return digest.isin(frequent)

@@ -1,7 +1,7 @@
 """Row numbers and running totals in a global order, without a single-partition window.
 
-The rows are sorted into ranges and stored, so a lost executor cannot change which range a row is
-in. One summary row per range then gives the offset at which each range starts.
+The rows are cut into ordered ranges, and one summary row per range gives the offset at which that
+range starts.
 """
 
 from __future__ import annotations
@@ -9,46 +9,68 @@ from __future__ import annotations
 import itertools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from shiftledger.functions.text import literal
-from shiftledger.operators.frames import aggregate, extend
+from shiftledger.functions.columns import ColumnOrName, named, or_zero
+from shiftledger.operators.joins import broadcast_if_small
 from shiftledger.operators.staging import materialize
 
-Order = Sequence[str | Column]
+Order = Sequence[ColumnOrName]
+
+ID_BLOCK_BITS = 20
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Add a column that counts the rows from ``start`` without gaps. ``order`` must be total."""
     ranged = _sorted_ranges(rows, order)
-    summary = aggregate(ranged, ["_range"], size="count(*)", first="min(_position)").collect()
-    offsets = _offsets({row["_range"]: row["size"] for row in summary}, start)
-    for row in summary:
-        offsets[row["_range"]] -= row["first"]
-    numbered = extend(ranged, **{name: f"_position + {literal(offsets)}[_range]"})
+    summary = ranged.groupBy("_range").agg(F.count("*"), F.min("_position")).collect()
+    offsets = _offsets({number: size for number, size, _ in summary}, start)
+    for number, _, first_position in summary:
+        offsets[number] -= first_position
+    numbered = ranged.withColumn(name, F.col("_position") + F.get(F.lit(offsets), "_range"))
     return numbered.drop("_range", "_position")
 
 
-def running_totals(rows: DataFrame, order: Order, **terms: str) -> DataFrame:
+def running_totals(rows: DataFrame, order: Order, **terms: Column) -> DataFrame:
     """Add the sum of each whole-number term over this row and all rows before it."""
     ranged = _sorted_ranges(rows, order)
-    sums = {name: f"sum(coalesce({term}, 0))" for name, term in terms.items()}
-    summary = aggregate(ranged, ["_range"], **sums).collect()
-    so_far = "OVER (PARTITION BY _range ORDER BY _position ROWS UNBOUNDED PRECEDING)"
+    sums = {name: F.sum(or_zero(term)) for name, term in terms.items()}
+    summary = ranged.groupBy("_range").agg(*named(sums)).collect()
+    in_range = Window.partitionBy("_range").orderBy("_position")
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {}
     for name, total in sums.items():
         offsets = _offsets({row["_range"]: row[name] for row in summary}, 0)
-        totals[name] = f"{total} {so_far} + {literal(offsets)}[_range]"
-    return extend(ranged, **totals).drop("_range", "_position")
+        totals[name] = total.over(so_far) + F.get(F.lit(offsets), "_range")
+    return ranged.withColumns(totals).drop("_range", "_position")
 
 
-def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    in_order = rows.orderBy(*order)
-    return materialize(
-        extend(in_order, _range="spark_partition_id()", _position="monotonically_increasing_id()")
+def number_by_id(
+    rows: DataFrame, id_column: str, name: str, block_bits: int = ID_BLOCK_BITS
+) -> DataFrame:
+    """Add a column that counts the rows from 1 in the order of a unique id, which may have gaps.
+
+    Unlike ``number_rows`` this stores no copy of the rows. Its ranges are fixed blocks of
+    ``2 ** block_bits`` ids, which bounds their size however the ids are spread.
+    """
+    placed = rows.withColumn("_block", F.shiftright(id_column, block_bits))
+    ends = running_totals(placed.groupBy("_block").count(), ["_block"], end=F.col("count"))
+    starts = ends.select("_block", (F.col("end") - F.col("count")).alias("_earlier"))
+    in_block = F.row_number().over(Window.partitionBy("_block").orderBy(id_column))
+    return (
+        placed.join(broadcast_if_small(starts), "_block")
+        .withColumn(name, F.col("_earlier") + in_block)
+        .drop("_block", "_earlier")
     )
 
 
+def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """The sorted rows, stored so that a lost executor cannot change which range a row is in."""
+    places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return materialize(rows.orderBy(*order).withColumns(places))
+
+
 def _offsets(totals: Mapping[int, int], start: int) -> list[int]:
     """For each range number, ``start`` plus the totals of the ranges before it."""
     in_order = (totals.get(number, 0) for number in range(max(totals, default=0)))

@@ -5,16 +5,19 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftledger import star as star_schema
 from shiftledger.analytics.totals import measure_totals
 from shiftledger.functions.records import within_limits
-from shiftledger.operators.frames import aggregate, constant_table, few_rows, project
+from shiftledger.operators.frames import constant_table, few_rows
+from shiftledger.operators.joins import lookup
 from shiftledger.quality.validation import row_counts
 from shiftledger.schema import (
     CORE_FIELDS,
     EXPORTS,
     FACT,
+    FACT_KEYS,
     MACHINE,
     MACHINE_ATTRIBUTES,
     MEASURES,
@@ -29,13 +32,8 @@ from shiftledger.warehouse.store import LoadFailed, Warehouse
 
 log = logging.getLogger(__name__)
 
-_ATTEMPTS = {
-    "attempt": "INT",
-    "table_name": "STRING",
-    "status": "STRING",
-    "blocking_records": "BIGINT",
-    "row_count": "BIGINT",
-}
+_ATTEMPTS = """
+    attempt INT, table_name STRING, status STRING, blocking_records BIGINT, row_count BIGINT"""
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +48,7 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_extract(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
     """Stage the delivered CSV exports as typed shift records, numbered within their files."""
     staged = reload.stage_exports(target or Namespace.scratch(spark), table_path(data_dir, EXPORTS))
-    return project(staged, "file_id", "row_no", *CORE_FIELDS)
+    return staged.select("file_id", "row_no", *CORE_FIELDS)
 
 
 def csv_to_star_reload(
@@ -60,7 +58,7 @@ def csv_to_star_reload(
     warehouse = Warehouse(target or Namespace.scratch(spark))
     reload.reload_from_csv(warehouse, table_path(data_dir, EXPORTS), *read_labels(spark, data_dir))
     facts = star_schema.star_join(warehouse.star(), [MACHINE])
-    return project(facts, *FACT.columns, "machine_id", "theoretical_max_output")
+    return facts.select(*FACT.columns, "machine_id", "theoretical_max_output")
 
 
 def star_reload_quarantine(
@@ -80,9 +78,8 @@ def star_reload_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     report = []
     for attempt, source in enumerate([records, loadable], start=1):
         try:
-            counts = reload.reload_strict(warehouse, source, *labels).select(
-                "table_name", "rows_loaded"
-            )
+            entries = reload.reload_strict(warehouse, source, *labels)
+            counts = entries.select("table_name", "rows_loaded")
             status, blocking = "loaded", 0
         except reload.LoadAborted as abort:
             log.warning("attempt %d was aborted: %s", attempt, abort)
@@ -107,22 +104,23 @@ def star_reload_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     except LoadFailed as failure:
         log.warning("the run failed and is started again: %s", failure)
         reload.reload_strict(warehouse, loadable, *labels)
-    return aggregate(
-        measure_totals(warehouse.star(), ["machine_id", "machine_name", "full_date"]),
-        ["machine_id", "machine_sk", "machine_name"],
-        facts="sum(facts)",
-        first_date="min(full_date)",
-        last_date="max(full_date)",
-        planned_time_min="sum(planned_time_min)",
-        good_units="sum(good_units)",
+    days = measure_totals(warehouse.star(), ["machine_id", "full_date"])
+    return days.groupBy("machine_id", "machine_sk", "machine_name").agg(
+        F.sum("facts").alias("facts"),
+        F.min("full_date").alias("first_date"),
+        F.max("full_date").alias("last_date"),
+        F.sum("planned_time_min").alias("planned_time_min"),
+        F.sum("good_units").alias("good_units"),
     )
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
     """Merge the records into a copy of the star, and show every fact with what happened to it."""
     warehouse = _copied_warehouse(spark, data_dir, target)
-    changes = merge.merge_facts(warehouse, read_table(spark, data_dir, RECORDS))
-    return merge.facts_with_changes(warehouse.star(), changes)
+    merged = merge.merge_facts(warehouse, read_table(spark, data_dir, RECORDS))
+    ids = warehouse.star().machines.select("machine_sk", "machine_id")
+    shown = ("machine_id" if column == "machine_sk" else column for column in merged.columns)
+    return lookup(merged, ids, ["machine_sk"]).select(*shown)
 
 
 def dim_machine_upsert(
@@ -165,7 +163,7 @@ def star_join_export(
         "reason_category",
         "controllable",
     ]
-    wide = project(star_schema.star_join(star), "fact_sk", *labels, *MEASURES)
+    wide = star_schema.star_join(star).select("fact_sk", *labels, *MEASURES)
     wide = (target or Namespace.scratch(spark)).publish("oee_wide", wide)
     wide.createOrReplaceTempView("oee_wide")
     for table in STAR_TABLES:
@@ -177,13 +175,11 @@ def dedup_keep_first(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
     """Publish the first record of each date, machine and shift, and log how many were dropped."""
-    records = project(read_table(spark, data_dir, RECORDS), "record_id", *CORE_FIELDS)
-    kept = (target or Namespace.scratch(spark)).publish(
-        "first_records", build.dedup_keep_first(records)
-    )
-    log.info(
-        "dropped %d surplus records", kept.selectExpr("coalesce(sum(copies - 1), 0)").first()[0]
-    )
+    records = read_table(spark, data_dir, RECORDS).select("record_id", *CORE_FIELDS)
+    namespace = target or Namespace.scratch(spark)
+    kept = namespace.publish("first_records", build.dedup_keep_first(records))
+    (surplus,) = kept.select(F.sum(F.col("copies") - 1)).first()
+    log.info("dropped %d surplus records", surplus or 0)
     return kept
 
 
@@ -201,7 +197,7 @@ def fk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each record's date, machine, shift and reason against the stored dimensions."""
     records, machines = read_table(spark, data_dir, RECORDS), read_table(spark, data_dir, MACHINE)
     keyed = keys.fk_lookup(records, machines, *read_labels(spark, data_dir))
-    return project(keyed, "record_id", *FACT.natural_key, "reason_sk")
+    return keyed.select("record_id", *FACT_KEYS)
 
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +212,7 @@ def load_star(spark: SparkSession, data_dir: str, target: Namespace | None = Non
     loadable, _ = keys.split_loadable(read_table(spark, data_dir, RECORDS), *labels)
     star = build.build_star(loadable, *labels, gate=False)
     entries = Warehouse(target or Namespace.scratch(spark)).load_star(star)
-    return project(entries, "load_order", "table_name", "rows_loaded")
+    return entries.select("load_order", "table_name", "rows_loaded")
 
 
 def _copied_warehouse(

@@ -61,7 +61,7 @@ def downtime_reason_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_oee_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the plant's OEE by month beside the target."""
-    return visuals.monthly_oee_trend(_totals(spark, data_dir, "year_month"))
+    return visuals.monthly_oee_trend(_totals(spark, data_dir, "month_start"))
 
 
 def machine_components(
@@ -92,7 +92,7 @@ def machine_monthly_trend(
     spark: SparkSession, data_dir: str, machines: Iterable[str] = ()
 ) -> DataFrame:
     """Show OEE by month for the chosen machines, or for all."""
-    totals = _totals(spark, data_dir, "machine_id", "year_month", machines=machines)
+    totals = _totals(spark, data_dir, "machine_id", "month_start", machines=machines)
     return visuals.machine_monthly_trend(totals)
 
 
@@ -118,7 +118,7 @@ def defect_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_oee_by_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show one monthly OEE series per shift."""
-    return visuals.monthly_oee_by_shift(_totals(spark, data_dir, "year_month", "shift_name"))
+    return visuals.monthly_oee_by_shift(_totals(spark, data_dir, "month_start", "shift_name"))
 
 
 def downtime_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def downtime_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_downtime_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show downtime hours by month and flag the peak."""
-    return visuals.monthly_downtime_peak(_totals(spark, data_dir, "year_month"))
+    return visuals.monthly_downtime_peak(_totals(spark, data_dir, "month_start"))
 
 
 def machine_downtime_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,8 @@ from shiftledger.sources.tables import read_star, read_table
 
 def measure_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum each machine's additive measures, from which every ratio follows."""
-    star = read_star(spark, data_dir)
-    return totals.measure_totals(star, ["machine_id"], matching=[REASON]).drop("machine_sk")
+    summed = totals.measure_totals(read_star(spark, data_dir), ["machine_id"], matching=[REASON])
+    return summed.select("machine_id", *totals.ADDITIVE_COLUMNS)
 
 
 def machine_measures(spark: SparkSession, data_dir: str) -> DataFrame:

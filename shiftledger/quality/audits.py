@@ -2,183 +2,178 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shiftledger.functions.columns import ColumnOrName, all_of, as_rows, named, or_zero
 from shiftledger.functions.dates import month_name, real_date, weekday_name
-from shiftledger.functions.measures import comparable, percent
-from shiftledger.functions.text import all_of, as_rows, literal, one_of
+from shiftledger.functions.measures import is_above, percent
 from shiftledger.operators.dedup import latest_per_key
-from shiftledger.operators.frames import aggregate, extend, few_values, project, union
-from shiftledger.operators.joins import broadcast_if_small, lookup
+from shiftledger.operators.frames import few_values, union
+from shiftledger.operators.joins import broadcast_if_small, lookup, with_group_values
 from shiftledger.operators.staging import materialize
 from shiftledger.schema import BUSINESS_KEY, FACT, MEASURES
 from shiftledger.sources.exports import parse_deliveries, with_layout
 from shiftledger.star import Star
 from shiftledger.warehouse.keys import resolve_labels
 
-# What each value that a terminal states should be, given the record's own raw fields.
-_TRUE_LABELS = {"month_text": month_name(), "weekday_text": weekday_name()}
-_TRUE_RATIOS = {
-    "stated_availability": percent("run_time_min", "planned_time_min"),
-    "stated_performance": percent(
-        "bigint(actual_output_units) * planned_time_min",
-        "bigint(theoretical_max_output) * run_time_min",
-    ),
-    "stated_quality": percent("good_units", "actual_output_units"),
-    "stated_oee": percent("good_units", "theoretical_max_output"),
-}
-
 
 def export_file_audit(deliveries: DataFrame) -> DataFrame:
     """One row per delivered file: its shape, faulty lines, dates and links to other deliveries."""
     # Texts are compared by digest, so that no whole file goes through a shuffle.
-    files = materialize(
-        project(
-            with_layout(deliveries),
-            "file_id",
-            "file_name",
-            digest="unhex(sha2(csv_text, 256))",
-            header_columns="size(header)",
-            missing_core_columns="size(filter(positions, position -> position < 0))",
+    files = with_layout(deliveries).select(
+        "file_id",
+        "file_name",
+        "header_columns",
+        F.size(F.filter("positions", lambda position: position < 0)).alias("missing_core_columns"),
+        F.unhex(F.sha2("csv_text", 256)).alias("digest"),
+    )
+    files = materialize(files)
+    copies = with_group_values(files, ["digest"], original_id=F.min("file_id"))
+    newest = with_group_values(files, ["file_name"], newest_id=F.max("file_id"))
+    contents = (
+        parse_deliveries(deliveries)
+        .groupBy("file_id", *BUSINESS_KEY)
+        .agg(F.count("*").alias("records"), F.count_if("is_ragged").alias("ragged"))
+        .groupBy("file_id")
+        .agg(
+            F.sum("records").alias("records"),
+            F.sum("ragged").alias("ragged"),
+            F.count("*").alias("keys"),
+            F.min(real_date()).alias("first_date"),
+            F.max(real_date()).alias("last_date"),
         )
     )
-    originals = aggregate(files, ["digest"], original_id="min(file_id)")
-    newest = aggregate(files, ["file_name"], newest_id="max(file_id)")
-    per_key = aggregate(
-        parse_deliveries(deliveries),
-        ["file_id", *BUSINESS_KEY],
-        copies="count(*)",
-        ragged="count_if(is_ragged)",
-    )
-    contents = aggregate(
-        per_key,
-        ["file_id"],
-        records="sum(copies)",
-        ragged="sum(ragged)",
-        surplus="sum(copies - 1)",
-        first_date=f"min({real_date()})",
-        last_date=f"max({real_date()})",
-    )
-    related = lookup(lookup(files, originals, ["digest"]), newest, ["file_name"])
-    return related.join(contents, "file_id", "left").selectExpr(
+    related = copies.join(newest.select("file_id", "newest_id"), "file_id")
+    return related.join(contents, "file_id", "left").select(
         "file_id",
-        "coalesce(records, 0) AS records",
+        or_zero("records").alias("records"),
         "header_columns",
         "missing_core_columns",
-        "coalesce(ragged, 0) AS ragged_records",
-        "coalesce(surplus, 0) AS surplus_records",
+        or_zero("ragged").alias("ragged_records"),
+        or_zero(F.col("records") - F.col("keys")).alias("surplus_records"),
         "first_date",
         "last_date",
-        "nullif(original_id, file_id) AS same_text_as",
-        "newest_id > file_id AS superseded",
+        F.nullif("original_id", "file_id").alias("same_text_as"),
+        (F.col("newest_id") > F.col("file_id")).alias("superseded"),
     )
 
 
 def stated_value_audit(records: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """Per machine and stated column, how many values could be compared and how many are wrong."""
-    wrong = {column: f"{column} <> {true}" for column, true in _TRUE_LABELS.items()}
-    for column, true in _TRUE_RATIOS.items():
-        gap = f"abs(nanvl({column}, NULL) - {true})"
-        # Only the few gaps above the tolerance pay for decimal rounding.
-        wrong[column] = f"{gap} > {literal(tolerance)} AND {comparable(gap)} > {literal(tolerance)}"
-    dated = extend(records.where("machine_id IS NOT NULL"), full_date=real_date())
-    counts = aggregate(
-        project(dated, "machine_id", **wrong),
-        ["machine_id"],
-        **{f"{column}_compared": f"count({column})" for column in wrong},
-        **{f"{column}_wrong": f"count_if({column})" for column in wrong},
-    )
+    """Per machine and stated column, how many values could be compared and how many are wrong.
+
+    A terminal's labels must equal those of the production date, and its percentages must lie
+    within the tolerance of those that follow from the record's own raw fields.
+    """
+    true_ratios = {
+        "stated_availability": percent("run_time_min", "planned_time_min"),
+        "stated_performance": percent(
+            F.col("actual_output_units").cast("bigint") * F.col("planned_time_min"),
+            F.col("theoretical_max_output").cast("bigint") * F.col("run_time_min"),
+        ),
+        "stated_quality": percent("good_units", "actual_output_units"),
+        "stated_oee": percent("good_units", "theoretical_max_output"),
+    }
+    # Each verdict is null where there is nothing to compare.
+    wrong = {
+        "month_text": F.col("month_text") != month_name(),
+        "weekday_text": F.col("weekday_text") != weekday_name(),
+    }
+    for column, true_ratio in true_ratios.items():
+        wrong[column] = is_above(F.abs(F.nanvl(column, F.lit(None)) - true_ratio), tolerance)
     findings = as_rows(
-        {
-            "column_name": literal(column),
-            "compared": f"{column}_compared",
-            "mismatches": f"{column}_wrong",
-        }
-        for column in wrong
+        {"column_name": F.lit(name), "compared": F.count(name), "mismatches": F.count_if(name)}
+        for name in wrong
+    )
+    return (
+        records.where(F.isnotnull("machine_id"))
+        .withColumn("full_date", real_date())
+        .select("machine_id", *named(wrong))
+        .groupBy("machine_id")
+        .agg(findings)
     )
-    return counts.selectExpr("machine_id", findings)
 
 
 def unresolved_label_suggestions(
     records: DataFrame, shifts: DataFrame, reasons: DataFrame, max_distance: int = 2
 ) -> DataFrame:
-    """The shift and reason spellings that no dimension knows, each with the nearest known name."""
-    labels = as_rows(
-        {"column_name": literal(column), "raw_value": column, "known": f"{key} IS NOT NULL"}
-        for column, key in (("shift_name", "shift_sk"), ("downtime_reason", "reason_sk"))
-    )
-    cells = resolve_labels(records, shifts, reasons).selectExpr("machine_id", labels)
-    spellings = aggregate(
-        cells.where("raw_value IS NOT NULL AND NOT known"),
-        ["column_name", "raw_value"],
-        records="count(*)",
-        machines="count(DISTINCT machine_id)",
-    )
-    names = union(
+    """The shift and reason spellings that no dimension knows, each with the nearest known name.
+
+    The edit distance ignores case, spaces and punctuation. Ties go to the lowest key.
+    """
+
+    def suggestions(column: str, names: DataFrame) -> DataFrame:
+        names = names.toDF("sk", "name")
+        spelt = records.select("machine_id", F.col(column).alias("name")).where(F.isnotnull("name"))
+        # A dimension of labels is a short fixed list, so it travels as one array.
+        vocabulary = names.select(F.collect_list(F.struct("sk", "name"))).scalar()
+
+        def with_distance(entry: Column) -> Column:
+            distance = F.levenshtein(_bare("raw_value"), _bare(entry["name"]), max_distance)
+            return F.struct(distance.alias("distance"), entry.alias("entry"))
+
+        near = F.filter(F.transform("vocabulary", with_distance), lambda to: to["distance"] >= 0)
+        return (
+            lookup(spelt, names, ["name"], "left_anti")
+            .groupBy(F.lit(column).alias("column_name"), F.col("name").alias("raw_value"))
+            .agg(F.count("*").alias("records"), F.count_distinct("machine_id").alias("machines"))
+            .withColumn("vocabulary", vocabulary)
+            .withColumn("nearest", F.array_min(near))
+        )
+
+    both = union(
         [
-            project(shifts, field="'shift_name'", sk="shift_sk", name="shift_name"),
-            project(reasons, field="'downtime_reason'", sk="reason_sk", name="reason_name"),
+            suggestions("shift_name", shifts.select("shift_sk", "shift_name")),
+            suggestions("downtime_reason", reasons.select("reason_sk", "reason_name")),
         ]
     )
-    # Both dimensions are short fixed lists, so their names travel as one array.
-    vocabulary = names.selectExpr("collect_list(struct(field, sk, name))").scalar()
-    distance = f"levenshtein({_bare('raw_value')}, {_bare('entry.name')}, {max_distance})"
-    candidates = (
-        "transform(filter(vocabulary, entry -> entry.field = column_name), "
-        f"entry -> struct({distance} AS distance, entry.sk AS sk, entry.name AS name))"
-    )
-    matched = extend(
-        spellings.withColumn("vocabulary", vocabulary),
-        nearest=f"array_min(filter({candidates}, candidate -> candidate.distance >= 0))",
-    )
-    return project(
-        matched, *spellings.columns, suggestion="nearest.name", distance="nearest.distance"
-    )
+    nearest = F.col("nearest.entry.name").alias("suggestion"), "nearest.distance"
+    return both.select("column_name", "raw_value", "records", "machines", *nearest)
 
 
 def reconcile_with_warehouse(records: DataFrame, star: Star) -> DataFrame:
     """Compare the latest record of each shift on a loaded date with the facts stored for it."""
-    resolved = resolve_labels(records.where("machine_id IS NOT NULL"), star.shifts, star.reasons)
-    on_loaded_dates = lookup(
-        resolved.where("shift_sk IS NOT NULL").drop("date_key"),
-        star.dates.select("full_date", "date_key"),
-        ["full_date"],
-        "inner",
-    )
     slot = ["full_date", "machine_id", "shift_name"]
     compared = {"reason_sk": "reason_sk", **MEASURES}
-    reported = project(
-        on_loaded_dates,
+    resolved = resolve_labels(records.where(F.isnotnull("machine_id")), star.shifts, star.reasons)
+    on_loaded_dates = lookup(resolved.drop("date_key"), star.dates, ["full_date"], "inner")
+    reported = on_loaded_dates.where(F.isnotnull("shift_sk")).select(
         *slot,
         "record_id",
         "date_key",
         "shift_sk",
-        **{f"source_{column}": field for column, field in compared.items()},
+        *(F.col(field).alias(f"source_{column}") for column, field in compared.items()),
     )
     machine_keys = broadcast_if_small(star.machines.select("machine_id", "machine_sk"))
     latest = materialize(
         latest_per_key(reported, slot, "record_id").join(machine_keys, "machine_id", "left")
     )
 
-    facts = star.facts.where(one_of("date_key", few_values(latest, "date_key")))
-    stored = aggregate(
-        lookup(facts, latest.where("machine_sk IS NOT NULL"), FACT.natural_key, "inner"),
-        ["record_id"],
-        stored="count(*)",
-        equal=f"count_if({all_of(f'{column} = source_{column}' for column in compared)})",
-        stored_good="sum(good_units)",
+    facts = star.facts.where(F.col("date_key").isin(few_values(latest, "date_key")))
+    is_equal = all_of(F.col(column) == F.col(f"source_{column}") for column in compared)
+    stored = (
+        lookup(facts, latest.where(F.isnotnull("machine_sk")), FACT.natural_key, "inner")
+        .groupBy("record_id")
+        .agg(
+            F.count("*").alias("stored"),
+            F.count_if(is_equal).alias("equal"),
+            F.sum("good_units").alias("stored_good"),
+        )
+    )
+    status = (
+        F.when(F.isnull("stored"), "missing")
+        .when(F.col("stored") == F.col("equal"), "equal")
+        .otherwise("different")
     )
-    return project(
-        latest.join(stored, "record_id", "left"),
+    return latest.join(stored, "record_id", "left").select(
         *slot,
         "record_id",
-        stored_facts="coalesce(stored, 0)",
-        equal_facts="coalesce(equal, 0)",
-        status="""CASE WHEN stored IS NULL THEN 'missing'
-                       WHEN stored = equal THEN 'equal' ELSE 'different' END""",
-        good_units_change="source_good_units - coalesce(stored_good, 0)",
+        or_zero("stored").alias("stored_facts"),
+        or_zero("equal").alias("equal_facts"),
+        status.alias("status"),
+        (F.col("source_good_units") - or_zero("stored_good")).alias("good_units_change"),
     )
 
 
-def _bare(text: str) -> str:
-    return f"regexp_replace(lower({text}), '[^a-z0-9]', '')"
+def _bare(text: ColumnOrName) -> Column:
+    return F.regexp_replace(F.lower(text), "[^a-z0-9]", "")

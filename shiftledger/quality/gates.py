@@ -4,21 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from shiftledger.functions.text import as_rows, literal, quoted
-from shiftledger.operators.frames import aggregate, constant_table, extend, few_rows, union
+from shiftledger.functions.columns import any_of, as_rows, or_zero
+from shiftledger.functions.text import quoted
+from shiftledger.operators.frames import constant_table, few_rows, union
 from shiftledger.rules import NO_DOWNTIME
 from shiftledger.schema import CORE_FIELDS, RECORD_TEXT_LIMITS
 from shiftledger.warehouse.keys import KEY_SOURCES, resolve_labels
 
-# For each rule, the records it applies to and what must hold. Sums are widened against overflow.
-_IDENTITIES = {
-    "time_balance": ("true", "run_time_min = bigint(planned_time_min) - downtime_min"),
-    "unit_balance": ("true", "actual_output_units = bigint(good_units) + defective_units"),
-    "no_downtime_zero": (f"downtime_reason = {literal(NO_DOWNTIME)}", "downtime_min = 0"),
-}
-
 
 class CheckFailed(RuntimeError):
     """A report has rows that did not pass; ``failures`` holds them."""
@@ -40,30 +35,30 @@ def require_passed(report: DataFrame, subject: str) -> list[Row]:
 def fk_null_gate(
     records: DataFrame, shifts: DataFrame, reasons: DataFrame, order: str = "record_id"
 ) -> DataFrame:
-    """For each foreign key, the records that would leave it null."""
-    attempts = as_rows(
-        {"foreign_key": literal(key), "value": source, "failed": f"{result} IS NULL"}
+    """For each foreign key, the records that would leave it null, and the first one to look at."""
+    attempts = [
+        {"foreign_key": F.lit(key), "value": F.col(source), "failed": F.isnull(result)}
         for key, (source, result) in KEY_SOURCES.items()
+    ]
+    failures = (
+        resolve_labels(records, shifts, reasons)
+        .where(any_of(attempt["failed"] for attempt in attempts))
+        .select(order, as_rows(attempts))
+        .where("failed")
+        .groupBy("foreign_key", "value")
+        .agg(F.count("*").alias("records"), F.min(order).alias("first_record_id"))
     )
-    failures = aggregate(
-        resolve_labels(records, shifts, reasons).selectExpr(order, attempts).where("failed"),
-        ["foreign_key", "value"],
-        records="count(*)",
-        first_record_id=f"min({order})",
-    )
-    every_key = constant_table(
-        records.sparkSession,
-        {"foreign_key": "STRING", "records": "BIGINT"},
-        [(key, 0) for key in KEY_SOURCES],
-    )
-    return aggregate(
-        union([failures, every_key]),
-        ["foreign_key"],
-        unresolved="sum(records)",
-        null_inputs="sum(IF(value IS NULL, records, 0))",
-        distinct_values="count(value)",
-        first_record_id="min(first_record_id)",
-        passed="sum(records) = 0",
+    every_key = constant_table(records.sparkSession, "foreign_key STRING", zip(KEY_SOURCES))
+    return (
+        union([failures, every_key])
+        .groupBy("foreign_key")
+        .agg(
+            or_zero(F.sum("records")).alias("unresolved"),
+            or_zero(F.sum(F.when(F.isnull("value"), F.col("records")))).alias("null_inputs"),
+            F.count("value").alias("distinct_values"),
+            F.min("first_record_id").alias("first_record_id"),
+        )
+        .withColumn("passed", F.col("unresolved") == 0)
     )
 
 
@@ -73,34 +68,39 @@ def column_contract_check(
     limits: Mapping[str, int] = RECORD_TEXT_LIMITS,
 ) -> DataFrame:
     """For each required column, its nulls and the values that are longer than its limit."""
+    unlimited, no_rows = F.lit(None).cast("int"), F.lit(0).cast("bigint")
 
-    def findings(column: str) -> dict[str, str]:
-        limit = f"CAST({literal(limits.get(column))} AS INT)"
-        length = f"length({quoted(column)})" if column in limits else limit
-        return {
-            "column_name": literal(column),
-            "null_rows": f"count_if({quoted(column)} IS NULL)",
-            "max_length": limit,
-            "too_long_rows": f"count_if({length} > {limit})",
-            "longest": f"max({length})",
-        }
+    def findings(name: str) -> dict[str, Column]:
+        found = {"column_name": F.lit(name), "null_rows": F.count_if(F.isnull(quoted(name)))}
+        if name not in limits:
+            return dict(found, max_length=unlimited, too_long_rows=no_rows, longest=unlimited)
+        length, limit = F.length(quoted(name)), F.lit(limits[name])
+        too_long = F.count_if(length > limit)
+        return dict(found, max_length=limit, too_long_rows=too_long, longest=F.max(length))
 
-    report = rows.selectExpr(as_rows(map(findings, required)))
-    return extend(report, passed="null_rows = 0 AND too_long_rows = 0")
+    report = rows.select(as_rows(map(findings, required)))
+    return report.withColumn("passed", F.col("null_rows") + F.col("too_long_rows") == 0)
 
 
 def measure_identity_check(records: DataFrame, order: str = "record_id") -> DataFrame:
     """Whether minutes and units add up, and whether shifts without downtime have no minutes."""
-    report = records.selectExpr(
-        as_rows(
-            {
-                "rule_name": literal(name),
-                "checked": f"count_if({applies} AND ({holds}) IS NOT NULL)",
-                "skipped": f"count_if({applies} AND ({holds}) IS NULL)",
-                "violations": f"count_if({applies} AND NOT ({holds}))",
-                "first_record_id": f"min(IF({applies} AND NOT ({holds}), {order}, NULL))",
-            }
-            for name, (applies, holds) in _IDENTITIES.items()
-        )
+    # Sums are widened so that they cannot overflow.
+    unlost_time = F.col("planned_time_min").cast("bigint") - F.col("downtime_min")
+    counted_units = F.col("good_units").cast("bigint") + F.col("defective_units")
+    # For each rule, the records that it applies to and what must hold for them.
+    rules = {
+        "time_balance": (F.lit(True), F.col("run_time_min") == unlost_time),
+        "unit_balance": (F.lit(True), F.col("actual_output_units") == counted_units),
+        "no_downtime_zero": (F.col("downtime_reason") == NO_DOWNTIME, F.col("downtime_min") == 0),
+    }
+    findings = as_rows(
+        {
+            "rule_name": F.lit(name),
+            "checked": F.count_if(applies & holds.isNotNull()),
+            "skipped": F.count_if(applies & holds.isNull()),
+            "violations": F.count_if(applies & ~holds),
+            "first_record_id": F.min(F.when(applies & ~holds, F.col(order))),
+        }
+        for name, (applies, holds) in rules.items()
     )
-    return extend(report, passed="violations = 0")
+    return records.select(findings).withColumn("passed", F.col("violations") == 0)

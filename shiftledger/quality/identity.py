@@ -3,36 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftledger.operators.components import connected_components
-from shiftledger.operators.frames import aggregate, project, union
-from shiftledger.operators.joins import broadcast_if_small, lookup
+from shiftledger.operators.joins import broadcast_if_small, with_group_values
 from shiftledger.operators.staging import materialize
 
 
 def machine_identity_groups(records: DataFrame) -> DataFrame:
-    """Group the ids that are joined by any chain of shared names.
+    """Group the ids that are joined by any chain of shared names, under the first id of each group.
 
     Each id is linked to the first id of each of its names, not to every other one, so a name that
     is shared by n ids makes n links.
     """
-    seen = materialize(
-        records.where("machine_id IS NOT NULL").select("machine_id", "machine_name").distinct()
-    )
-    with_name = seen.where("machine_name IS NOT NULL")
-    names = aggregate(with_name, ["machine_name"], first_id="min(machine_id)")
-    roots = connected_components(
-        lookup(with_name, names, ["machine_name"]), "machine_id", "first_id"
-    )
+    seen = records.where(F.isnotnull("machine_id")).select("machine_id", "machine_name").distinct()
+    links = with_group_values(materialize(seen), ["machine_name"], first_id=F.min("machine_id"))
+    roots = connected_components(links.where(F.isnotnull("first_id")), "machine_id", "first_id")
 
     # A name lies in exactly one group, so it is counted once, at its first id.
-    credits = union(
-        [project(seen, "machine_id", names="0"), project(names, machine_id="first_id", names="1")]
+    members = (
+        links.groupBy("machine_id")
+        .agg(F.count_if(F.col("machine_id") == F.col("first_id")).alias("names"))
+        .join(broadcast_if_small(roots.toDF("machine_id", "root")), "machine_id", "left")
+        .select("machine_id", "names", F.coalesce("root", "machine_id").alias("group_id"))
     )
-    ids = aggregate(credits, ["machine_id"], names="sum(names)")
-    rooted = ids.join(broadcast_if_small(roots.toDF("machine_id", "root")), "machine_id", "left")
-    members = materialize(
-        project(rooted, "machine_id", "names", group_id="coalesce(root, machine_id)")
+    sized = with_group_values(
+        materialize(members), ["group_id"], group_ids=F.count("*"), group_names=F.sum("names")
     )
-    groups = aggregate(members, ["group_id"], group_ids="count(*)", group_names="sum(names)")
-    return lookup(members, groups, ["group_id"]).select("machine_id", *groups.columns)
+    return sized.select("machine_id", "group_id", "group_ids", "group_names")

@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shiftledger.functions.columns import as_rows, or_zero
 from shiftledger.functions.dates import real_date
-from shiftledger.functions.records import out_of_range
-from shiftledger.functions.text import as_rows, literal, quoted
-from shiftledger.operators.frames import aggregate, union
-from shiftledger.operators.joins import lookup
+from shiftledger.functions.text import quoted
+from shiftledger.operators.frames import union
+from shiftledger.operators.joins import with_group_values
 from shiftledger.operators.ordering import number_rows
 from shiftledger.rules import NO_DOWNTIME, PLAUSIBLE_RANGES
 from shiftledger.schema import BUSINESS_KEY
@@ -25,18 +26,20 @@ WHOLE_TABLE = "*"
 LABEL_COLUMNS = ("shift_name", "downtime_reason")
 CATEGORY_COLUMNS = ("machine_id", *LABEL_COLUMNS)
 
+# The checks that pass only with a count of zero.
+_FAULT_COUNTS = ("nulls", "duplicates", "out_of_range")
+
 Bounds = Mapping[str, tuple[float, float]]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Check:
     """One report row, whose ``count`` or ``date`` is an aggregate over the whole table."""
 
     name: str
     column: str
-    count: str = "NULL"
-    date: str = "NULL"
-    must_be_zero: bool = False
+    count: Column | None = None
+    date: Column | None = None
 
 
 def profile_report(
@@ -50,13 +53,8 @@ def profile_report(
         *_range_checks(bounds),
         _sentinel_check("downtime_reason", NO_DOWNTIME),
     ]
-    return union(
-        [
-            _evaluate(records, in_one_scan),
-            profile_duplicates(records, keys),
-            profile_cardinality(records),
-        ]
-    )
+    shuffled = [profile_duplicates(records, keys), profile_cardinality(records)]
+    return union([_evaluate(records, in_one_scan), *shuffled])
 
 
 def profile_shape(records: DataFrame) -> DataFrame:
@@ -71,9 +69,8 @@ def profile_nulls(records: DataFrame) -> DataFrame:
 
 def profile_duplicates(records: DataFrame, keys: Sequence[str] = BUSINESS_KEY) -> DataFrame:
     """The surplus rows on a key: three equal keys count as two, and null keys match each other."""
-    copies = aggregate(records, [quoted(key) for key in keys], copies="count(*)")
-    surplus = "coalesce(sum(copies - 1), 0)"
-    return _evaluate(copies, [Check("duplicates", WHOLE_TABLE, surplus, must_be_zero=True)])
+    per_key = records.groupBy(*map(quoted, keys)).agg((F.count("*") - 1).alias("_surplus"))
+    return _evaluate(per_key, [Check("duplicates", WHOLE_TABLE, or_zero(F.sum("_surplus")))])
 
 
 def profile_date_range(records: DataFrame, column: str = "prod_date") -> DataFrame:
@@ -83,7 +80,7 @@ def profile_date_range(records: DataFrame, column: str = "prod_date") -> DataFra
 
 def profile_cardinality(records: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """The exact number of distinct non-null values in each column."""
-    checks = (Check("distinct", column, f"count(DISTINCT {quoted(column)})") for column in columns)
+    checks = (Check("distinct", column, F.count_distinct(quoted(column))) for column in columns)
     return _evaluate(records, checks)
 
 
@@ -103,64 +100,66 @@ def profile_distinct_values(
     records: DataFrame, columns: Sequence[str] = LABEL_COLUMNS, order: str = "record_id"
 ) -> DataFrame:
     """Each column's values, null included, with their frequency and ``place`` by first sight."""
-    cells = as_rows({"column_name": literal(column), "value": quoted(column)} for column in columns)
-    values = aggregate(
-        records.selectExpr(order, cells),
-        ["column_name", "value"],
-        first_record_id=f"min({order})",
-        n="count(*)",
+    values = (
+        records.unpivot(order, list(map(quoted, columns)), "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.min(order).alias("first_record_id"), F.count("*").alias("n"))
     )
     # Free text in a label column can make the values as many as the rows.
     numbered = number_rows(values, ["column_name", "first_record_id"], "position")
-    starts = aggregate(numbered, ["column_name"], column_start="min(position)")
-    return lookup(numbered, starts, ["column_name"]).selectExpr(
-        "column_name", "position - column_start + 1 AS place", "value", "first_record_id", "n"
-    )
+    placed = with_group_values(numbered, ["column_name"], before_column=F.min("position") - 1)
+    place = (F.col("position") - F.col("before_column")).alias("place")
+    return placed.select("column_name", place, "value", "first_record_id", "n")
 
 
 def _shape_checks(records: DataFrame) -> list[Check]:
     return [
-        Check("rows", WHOLE_TABLE, "count(*)"),
-        Check("columns", WHOLE_TABLE, literal(len(records.columns))),
+        Check("rows", WHOLE_TABLE, F.count("*")),
+        Check("columns", WHOLE_TABLE, F.lit(len(records.columns))),
     ]
 
 
 def _null_checks(records: DataFrame) -> list[Check]:
     counts = {}
     for column, sql_type in records.dtypes:
-        not_a_number = f" OR isnan({quoted(column)})" if sql_type in ("float", "double") else ""
-        counts[column] = f"count_if({quoted(column)} IS NULL{not_a_number})"
-    counts[WHOLE_TABLE] = " + ".join(counts.values())
-    return [Check("nulls", column, count, must_be_zero=True) for column, count in counts.items()]
+        missing = F.isnull(quoted(column))
+        if sql_type in ("float", "double"):
+            missing |= F.isnan(quoted(column))
+        counts[column] = F.count_if(missing)
+    counts[WHOLE_TABLE] = sum(counts.values())
+    return [Check("nulls", column, count) for column, count in counts.items()]
 
 
 def _date_range_checks(column: str) -> list[Check]:
     date = real_date(quoted(column))
-    return [Check(f"{end}_date", column, date=f"{end}({date})") for end in ("min", "max")]
+    return [
+        Check("min_date", column, date=F.min(date)),
+        Check("max_date", column, date=F.max(date)),
+    ]
 
 
 def _range_checks(bounds: Bounds) -> list[Check]:
     return [
-        Check("out_of_range", column, f"count_if({out_of_range(column, ends)})", must_be_zero=True)
-        for column, ends in bounds.items()
+        Check("out_of_range", column, F.count_if(~F.col(quoted(column)).between(low, high)))
+        for column, (low, high) in bounds.items()
     ]
 
 
 def _sentinel_check(column: str, value: str) -> Check:
     name = "_".join(value.lower().split())
-    return Check(name, column, f"count_if({quoted(column)} = {literal(value)})")
+    return Check(name, column, F.count_if(F.col(quoted(column)) == value))
 
 
 def _evaluate(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
-    return rows.selectExpr(
-        as_rows(
-            {
-                "check_name": literal(check.name),
-                "column_name": literal(check.column),
-                "n": f"CAST({check.count} AS BIGINT)",
-                "date_value": f"CAST({check.date} AS DATE)",
-                "passed": f"{check.count} = 0" if check.must_be_zero else "CAST(NULL AS BOOLEAN)",
-            }
-            for check in checks
-        )
+    no_count, no_date = F.lit(None).cast("bigint"), F.lit(None).cast("date")
+    findings = as_rows(
+        {
+            "check_name": F.lit(check.name),
+            "column_name": F.lit(check.column),
+            "n": no_count if check.count is None else check.count,
+            "date_value": no_date if check.date is None else check.date,
+        }
+        for check in checks
     )
+    passed = F.when(F.col("check_name").isin(*_FAULT_COUNTS), F.col("n") == 0)
+    return rows.select(findings).withColumn("passed", passed)

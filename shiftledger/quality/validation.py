@@ -4,63 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shiftledger.analytics.schedule import Rota
-from shiftledger.functions.text import as_rows, literal
-from shiftledger.operators.frames import aggregate, constant_table, extend, project, union
+from shiftledger.functions.columns import named, or_zero
+from shiftledger.operators.frames import constant_table, union
 from shiftledger.operators.joins import broadcast_if_small, lookup
 from shiftledger.quality.gates import column_contract_check
 from shiftledger.rules import REASONS, SHIFTS
-from shiftledger.schema import DATE, DIMENSIONS, FACT, MACHINE, REASON, SHIFT, STAR_TABLES, Table
+from shiftledger.schema import DATE, FACT, MACHINE, REASON, SHIFT, STAR_TABLES, Table
 from shiftledger.star import Star
 
 # Row counts by table name, as a mapping or as rows of ``table_name`` and ``row_count``.
 Expectations = Mapping[str, int | None] | DataFrame
 
-_ROW_COUNTS = {"table_name": "STRING", "row_count": "BIGINT"}
-
 
 def row_counts(star: Star, tables: Iterable[Table] = STAR_TABLES) -> DataFrame:
-    """The rows in each table, counted in one stage."""
-    tables = list(tables)
-    counted = [
-        project(star[table], table_name=literal(table.name), row_count="1L") for table in tables
-    ]
-    zeros = constant_table(
-        counted[0].sparkSession, _ROW_COUNTS, [(table.name, 0) for table in tables]
+    """The rows in each table."""
+    return union(
+        star[table].select(_name_of(table), F.count("*").alias("row_count")) for table in tables
     )
-    return aggregate(union([*counted, zeros]), ["table_name"], row_count="sum(row_count)")
 
 
 def scheduled_row_counts(star: Star) -> DataFrame:
     """The row counts of a complete star: every machine has facts, one for each scheduled shift."""
-    slots = project(
-        star.dates, slots=Rota(star.shifts).slots_between("min(full_date)", "max(full_date)")
-    )
-    machines = aggregate(star.machines, [], machines="count(*)").withColumn("slots", slots.scalar())
-    fixed = [(SHIFT.name, len(SHIFTS)), (REASON.name, len(REASONS))]
-    return union(
-        [
-            constant_table(machines.sparkSession, _ROW_COUNTS, fixed),
-            project(
-                star.facts, table_name=literal(MACHINE.name), row_count="count(DISTINCT machine_sk)"
-            ),
-            project(
-                machines, table_name=literal(FACT.name), row_count="machines * coalesce(slots, 0)"
-            ),
-        ]
-    )
+    slots = Rota(star.shifts).slots_between(F.min("full_date"), F.max("full_date"))
+    expected = {
+        SHIFT.name: F.lit(len(SHIFTS)),
+        REASON.name: F.lit(len(REASONS)),
+        MACHINE.name: star.facts.select(F.count_distinct("machine_sk")).scalar(),
+        FACT.name: F.col("machines") * star.dates.select(or_zero(slots)).scalar(),
+    }
+    machines = star.machines.select(F.count("*").alias("machines"))
+    return machines.select(*named(expected)).unpivot([], None, "table_name", "row_count")
 
 
 def row_count_check(star: Star, expected: Expectations) -> DataFrame:
     """Each table's rows against an expectation. A table without one is only reported."""
     actual = row_counts(star).withColumnRenamed("row_count", "actual")
     if isinstance(expected, Mapping):
-        expected = constant_table(actual.sparkSession, _ROW_COUNTS, expected.items())
-    return _judged(
-        actual.join(expected, "table_name", "left"), "'row_count'", "actual", "row_count"
-    )
+        layout = "table_name STRING, row_count BIGINT"
+        expected = constant_table(actual.sparkSession, layout, expected.items())
+    compared = actual.join(expected, "table_name", "left")
+    return _judged(compared, F.lit("row_count"), "actual", F.col("row_count"))
 
 
 def orphan_check(star: Star) -> DataFrame:
@@ -68,55 +55,43 @@ def orphan_check(star: Star) -> DataFrame:
 
     def known_keys(dimension: Table) -> DataFrame:
         keys = star[dimension].select(dimension.primary_key).distinct()
-        return extend(keys, **{f"in_{dimension.name}": "true"})
+        return keys.withColumn(f"in_{dimension.name}", F.lit(True))
 
-    facts = star.facts
-    orphans = {}
+    facts, counts = star.facts, {}
     for dimension in (SHIFT, REASON, DATE):
         facts = lookup(facts, known_keys(dimension), [dimension.primary_key])
-        orphans[dimension.name] = f"count_if(in_{dimension.name} IS NULL)"
-    per_machine = aggregate(facts, ["machine_sk"], facts="count(*)", **orphans)
-    matched = extend(
-        per_machine.join(broadcast_if_small(known_keys(MACHINE)), "machine_sk", "left"),
-        **{MACHINE.name: f"IF(in_{MACHINE.name}, 0, facts)"},
-    )
-    counts = as_rows(
-        {"table_name": literal(dimension.name), "orphans": f"coalesce(sum({dimension.name}), 0)"}
-        for dimension in DIMENSIONS
+        counts[dimension.name] = F.count_if(F.isnull(f"in_{dimension.name}"))
+    per_machine = (
+        facts.groupBy("machine_sk")
+        .agg(F.count("*").alias("facts"), *named(counts))
+        .join(broadcast_if_small(known_keys(MACHINE)), "machine_sk", "left")
+        .withColumn(MACHINE.name, F.when(F.isnull(f"in_{MACHINE.name}"), F.col("facts")))
     )
-    return _judged(matched.selectExpr(counts), "'orphans'", "orphans")
+    totals = (or_zero(F.sum(name)).alias(name) for name in (MACHINE.name, *counts))
+    orphans = per_machine.agg(*totals).unpivot([], None, "table_name", "orphans")
+    return _judged(orphans, F.lit("orphans"), "orphans")
 
 
 def primary_key_check(star: Star, tables: Iterable[Table] = STAR_TABLES) -> DataFrame:
     """How often each table's primary and natural keys repeat."""
-    keys = [
-        (table, kind, columns)
-        for table in tables
-        for kind, columns in (("primary", [table.primary_key]), ("natural", table.natural_key))
-    ]
-    copies = [
-        project(
-            aggregate(star[table], columns, copies="count(*)"),
-            "copies",
-            table_name=literal(table.name),
-            key_kind=literal(kind),
-        )
-        for table, kind, columns in keys
+    surplus = or_zero(F.sum("count")) - F.count("*")
+    findings = [
+        or_zero(F.sum("count")).alias("row_count"),
+        F.count_if(F.col("count") > 1).alias("repeated_keys"),
+        surplus.alias("surplus_rows"),
+        or_zero(F.max("count")).alias("most_copies"),
+        (surplus == 0).alias("passed"),
     ]
-    zeros = constant_table(
-        copies[0].sparkSession,
-        {"table_name": "STRING", "key_kind": "STRING", "copies": "BIGINT"},
-        [(table.name, kind, 0) for table, kind, _ in keys],
-    )
-    report = aggregate(
-        union([*copies, zeros]),
-        ["table_name", "key_kind"],
-        row_count="sum(copies)",
-        repeated_keys="count_if(copies > 1)",
-        surplus_rows="sum(greatest(copies - 1, 0))",
-        most_copies="max(copies)",
+
+    def check(table: Table, kind: str, *key: str) -> DataFrame:
+        per_key = star[table].groupBy(*key).count()
+        return per_key.select(_name_of(table), F.lit(kind).alias("key_kind"), *findings)
+
+    return union(
+        check(table, kind, *key)
+        for table in tables
+        for kind, key in (("primary", [table.primary_key]), ("natural", table.natural_key))
     )
-    return extend(report, passed="surplus_rows = 0")
 
 
 def load_checks(star: Star, expected: Expectations) -> DataFrame:
@@ -126,42 +101,43 @@ def load_checks(star: Star, expected: Expectations) -> DataFrame:
 
 def validation_report(star: Star, expected: Expectations) -> DataFrame:
     """Every check on a star, with a verdict: counts, orphans, keys and column declarations."""
-    keys = _judged(primary_key_check(star), "concat(key_kind, '_key')", "surplus_rows")
-    columns = union(
-        project(
-            column_contract_check(star[table], table.columns, table.text_limits),
-            table_name=literal(table.name),
-            bad_values="sum(null_rows + too_long_rows)",
-        )
-        for table in STAR_TABLES
-    )
-    declarations = _judged(columns, "'column_declarations'", "bad_values")
+    keys = _judged(primary_key_check(star), F.concat("key_kind", F.lit("_key")), "surplus_rows")
+    bad_values = F.sum(F.col("null_rows") + F.col("too_long_rows")).alias("bad_values")
+
+    def broken_declarations(table: Table) -> DataFrame:
+        columns = column_contract_check(star[table], table.columns, table.text_limits)
+        return columns.select(_name_of(table), bad_values)
+
+    broken = union(map(broken_declarations, STAR_TABLES))
+    declarations = _judged(broken, F.lit("column_declarations"), "bad_values")
     return with_verdict(union([load_checks(star, expected), keys, declarations]))
 
 
 def with_verdict(report: DataFrame) -> DataFrame:
     """Add a row that counts the failed checks. Grouping sets keep the checks from running twice."""
-    is_verdict = "grouping(check_name) = 1"
-    with_total = report.sparkSession.sql(
-        f"""
-        SELECT IF({is_verdict}, 'verdict', check_name) AS name,
-               IF({is_verdict}, '*', table_name) AS table_name,
-               IF({is_verdict}, count_if(NOT passed), max(actual)) AS found,
-               IF({is_verdict}, 0, max(expected)) AS wanted
-        FROM {{report}}
-        GROUP BY GROUPING SETS ((check_name, table_name), ())
-        """,
-        report=report,
+    check = ("check_name", "table_name")
+    is_verdict, failed = F.grouping_id() != 0, F.count_if(~F.col("passed"))
+    with_total = report.groupingSets([check, ()], *check).agg(
+        F.when(is_verdict, failed).otherwise(F.max("actual")).alias("found"),
+        F.when(is_verdict, 0).otherwise(F.max("expected")).alias("wanted"),
     )
-    return _judged(with_total, "name", "found", "wanted")
+    labelled = with_total.fillna({"check_name": "verdict", "table_name": "*"})
+    return _judged(labelled, F.col("check_name"), "found", F.col("wanted"))
+
+
+def _name_of(table: Table) -> Column:
+    return F.lit(table.name).alias("table_name")
 
 
-def _judged(findings: DataFrame, check: str, actual: str, expected: str = "0L") -> DataFrame:
-    return project(
-        findings,
-        check_name=check,
-        table_name="table_name",
-        actual=actual,
-        expected=expected,
-        passed=f"coalesce({actual} = {expected}, true)",
+def _judged(
+    findings: DataFrame, check_name: Column, actual: str, expected: Column | int = 0
+) -> DataFrame:
+    """Findings per table as report rows. A null expectation always passes."""
+    wanted = F.lit(expected).cast("bigint")
+    return findings.select(
+        check_name.alias("check_name"),
+        "table_name",
+        F.col(actual).alias("actual"),
+        wanted.alias("expected"),
+        (wanted.isNull() | (F.col(actual) == wanted)).alias("passed"),
     )

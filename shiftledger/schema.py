@@ -39,6 +39,17 @@ class Table:
         """The first column, which identifies a row of a star table."""
         return next(iter(self.columns))
 
+    @property
+    def partition_names(self) -> list[str]:
+        """The names of the folder levels, outermost first."""
+        return [level.name for level in self.partitions]
+
+    @property
+    def stored_columns(self) -> list[str]:
+        """The columns and then the folder levels, in the order by which an insert binds them."""
+        levels = (f"{level.expression} AS {level.name}" for level in self.partitions)
+        return [*self.columns, *levels]
+
     @property
     def text_limits(self) -> dict[str, int]:
         """The declared length of each limited text column."""
@@ -131,6 +142,7 @@ FACT = Table(
     foreign_keys={dimension.primary_key: dimension.name for dimension in DIMENSIONS},
     partitions=(Partition("month_key", "BIGINT", "date_key DIV 100"),),
 )
+FACT_KEYS = (*FACT.natural_key, "reason_sk")
 
 # In load order: every dimension comes before the fact that points at it.
 STAR_TABLES = (*DIMENSIONS, FACT)

@@ -1,15 +1,17 @@
 """Headered CSV exports as typed shift records, with columns bound by name and input order kept.
 
 Exports come as files in storage or as a table of deliveries with one file's text per row. Either
-way the result has ``file_id``, ``file_name``, ``row_no`` and the core fields.
+way the result has ``file_id``, ``file_name``, ``row_no`` and the core fields, and ``is_ragged``
+marks the lines that have more or fewer fields than their header.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shiftledger.functions import csv_fields
-from shiftledger.operators.frames import aggregate, extend, project, shuffle_partitions
+from shiftledger.operators.frames import shuffle_partitions
 from shiftledger.operators.joins import broadcast_if_small
 from shiftledger.operators.ordering import running_totals
 from shiftledger.operators.staging import materialize
@@ -18,8 +20,6 @@ from shiftledger.schema import CORE_FIELDS, EXPORTS
 LINES_PER_CHUNK = 2_000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_TEXT = f"IF(startswith(csv_text, '{_BYTE_ORDER_MARK}'), substring(csv_text, 2), csv_text)"
-_LINES = rf"array_remove(split(replace({_TEXT}, '\r\n', '\n'), '\n'), '')"
 
 
 def read_exports(spark: SparkSession, location: str) -> DataFrame:
@@ -30,33 +30,33 @@ def read_exports(spark: SparkSession, location: str) -> DataFrame:
 
 
 def with_layout(deliveries: DataFrame) -> DataFrame:
-    """Add each delivery's non-empty ``lines``, ``header`` names and field ``positions``."""
-    split = extend(deliveries, lines=_LINES)
-    headed = extend(split, header=f"coalesce({csv_fields.header_names('get(lines, 0)')}, array())")
-    return extend(headed, positions=csv_fields.header_positions("header"))
+    """Add each delivery's non-empty ``lines``, ``header_columns`` and field ``positions``."""
+    text = F.col("csv_text")
+    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    split = deliveries.withColumn("lines", lines)
+    return _read_header(split.withColumn("header_line", F.get("lines", 0)))
 
 
 def parse_deliveries(deliveries: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """The records in a table of deliveries. ``is_ragged`` marks lines that do not fit the header.
+    """The records in a table of deliveries.
 
     Files are cut into chunks of lines that are parsed wherever there is room, so one long file
     does not hold up a task.
     """
-    chunks = (
-        f"transform(sequence(2, size(lines), {lines_per_chunk}), "
-        f"start -> slice(lines, start, {lines_per_chunk}))"
-    )
-    chunked = project(
-        with_layout(deliveries),
+    chunk_starts = F.sequence(F.lit(2), F.size("lines"), F.lit(lines_per_chunk))
+    chunks = F.transform(chunk_starts, lambda start: F.slice("lines", start, lines_per_chunk))
+    chunked = with_layout(deliveries).select(
         "file_id",
         "file_name",
         "positions",
-        f"posexplode(CASE WHEN size(lines) > 1 THEN {chunks} END) AS (chunk_no, chunk)",
-        header_columns="size(header)",
+        "header_columns",
+        F.posexplode(F.when(F.size("lines") > 1, chunks)).alias("chunk_no", "chunk"),
     )
     spread = chunked.repartition(shuffle_partitions(chunked), "file_id", "chunk_no")
-    lines = spread.selectExpr("*", "posexplode(chunk) AS (line_no, line)")
-    return _bind_fields(extend(lines, row_no=f"chunk_no * {lines_per_chunk}L + line_no + 1"))
+    lines = spread.select("*", F.posexplode("chunk").alias("line_no", "line"))
+    row_no = F.col("chunk_no").cast("bigint") * lines_per_chunk + F.col("line_no") + 1
+    return _bind_fields(lines.withColumn("row_no", row_no))
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -67,65 +67,66 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = _stored_lines(spark, path)
     placed = lines.join(broadcast_if_small(_block_layout(lines)), ["file_name", "block_start"])
-    return _bind_fields(extend(placed, row_no="line_id + row_offset").where("row_no > 0"))
+    numbered = placed.withColumn("row_no", F.col("line_id") + F.col("row_offset"))
+    return _bind_fields(numbered.where(F.col("row_no") > 0))
 
 
 def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty lines, with ids that are consecutive within each block of a file."""
-    lines = project(
-        spark.read.text(path, lineSep="\n"),
-        file_name="_metadata.file_path",
-        block_start="_metadata.file_block_start",
-        line=r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
+    text = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
     )
-    return materialize(extend(lines.where("line <> ''"), line_id="monotonically_increasing_id()"))
+    filled = lines.where(F.col("line") != "")
+    return materialize(filled.withColumn("line_id", F.monotonically_increasing_id()))
 
 
 def _block_layout(lines: DataFrame) -> DataFrame:
-    blocks = aggregate(
-        lines,
-        ["file_name", "block_start"],
-        line_count="count(*)",
-        first_id="min(line_id)",
-        first_line="min_by(line, line_id)",
+    """For each block of a file: the file's id and header, and what turns line ids into rows."""
+    blocks = lines.groupBy("file_name", "block_start").agg(
+        F.count("*").alias("line_count"),
+        F.min("line_id").alias("first_id"),
+        F.min_by("line", "line_id").alias("first_line"),
     )
-    in_file = "OVER (PARTITION BY file_name ORDER BY block_start)"
-    placed = project(
-        blocks,
+    in_file = Window.partitionBy("file_name").orderBy("block_start")
+    earlier_lines = F.sum("line_count").over(in_file) - F.col("line_count")
+    placed = blocks.select(
         "file_name",
         "block_start",
-        opens_file=f"row_number() {in_file} = 1",
-        row_offset=f"sum(line_count) {in_file} - line_count - first_id",
-        header_line=f"first(first_line) {in_file}",
+        (F.row_number().over(in_file) == 1).alias("opens_file"),
+        (earlier_lines - F.col("first_id")).alias("row_offset"),
+        F.first("first_line").over(in_file).alias("header_line"),
+    )
+    numbered = running_totals(
+        placed, ["file_name", "block_start"], file_id=F.col("opens_file").cast("int")
     )
-    numbered = running_totals(placed, ["file_name", "block_start"], file_id="int(opens_file)")
-    headed = extend(numbered, header=csv_fields.header_names("header_line"))
-    return materialize(
-        project(
-            headed,
-            "file_name",
-            "block_start",
-            "file_id",
-            "row_offset",
-            positions=csv_fields.header_positions("header"),
-            header_columns="size(header)",
-        )
+    return materialize(_read_header(numbered))
+
+
+def _read_header(files: DataFrame) -> DataFrame:
+    """Replace ``header_line`` by ``header_columns`` and the ``positions`` of the core fields."""
+    names = F.coalesce(csv_fields.split_fields(F.col("header_line")), F.array())
+    headed = files.withColumn("header", names).withColumns(
+        {
+            "header_columns": F.size("header"),
+            "positions": csv_fields.header_positions(F.col("header")),
+        }
     )
+    return headed.drop("header_line", "header")
 
 
 def _bind_fields(lines: DataFrame) -> DataFrame:
     """Turn each ``line`` into the core fields, by the ``positions`` of its file's header."""
-    source = ("file_id", "file_name", "row_no")
-    texts = project(
-        extend(lines, fields=csv_fields.split_fields("line")),
-        *source,
-        is_ragged="size(fields) <> header_columns",
-        **{
-            name: csv_fields.unquote(f"get(fields, positions[{index}])")
-            for index, name in enumerate(csv_fields.HEADERS)
-        },
+    core_fields = []
+    for index, name in enumerate(csv_fields.HEADERS):
+        field = F.get("fields", F.get("positions", index))
+        core_fields.append(csv_fields.typed_value(field, CORE_FIELDS[name]).alias(name))
+    return lines.withColumn("fields", csv_fields.split_fields(F.col("line"))).select(
+        "file_id",
+        "file_name",
+        "row_no",
+        (F.size("fields") != F.col("header_columns")).alias("is_ragged"),
+        *core_fields,
     )
-    values = {
-        name: csv_fields.typed_value(name, sql_type) for name, sql_type in CORE_FIELDS.items()
-    }
-    return project(texts, *source, "is_ragged", **values)

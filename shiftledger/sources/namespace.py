@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import functools
 import uuid
 from collections.abc import Mapping
@@ -9,14 +10,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftledger.functions.text import literal, quoted
+from shiftledger.functions.text import quoted, string_literal
 from shiftledger.operators.concurrency import concurrently
-from shiftledger.operators.frames import project
 from shiftledger.operators.staging import scratch_path
 from shiftledger.schema import Table
-from shiftledger.sources.tables import path_exists
-
-_PENDING_REWRITE = "shiftledger.pending_rewrite"
+from shiftledger.sources.files import path_exists, read_note, write_note
 
 
 class Namespace:
@@ -29,7 +27,7 @@ class Namespace:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = name
-        placed = f"LOCATION {literal(str(location))}" if location else ""
+        placed = f"LOCATION {string_literal(str(location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {placed}")
         self.location = unquote(spark.catalog.getDatabase(name).locationUri).rstrip("/")
 
@@ -43,9 +41,14 @@ class Namespace:
         return f"{quoted(self.name)}.{quoted(name)}"
 
     def path(self, name: str) -> str:
-        """The folder of a table or of any other artefact, such as a saved model."""
+        """The folder of a table or of any other artefact, such as a stream's checkpoint."""
         return f"{self.location}/{name}"
 
+    def new_model_path(self, name: str) -> str:
+        """A folder for the next version of a model. Versions are kept and sort by their time."""
+        now = datetime.datetime.now(datetime.timezone.utc)
+        return self.path(f"_models/{name}/{now:%Y%m%dT%H%M%S%f}")
+
     def list_tables(self) -> list[str]:
         """The names of the tables and lasting views, in alphabetical order."""
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
@@ -87,14 +90,12 @@ class Namespace:
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) USING parquet",
             "OPTIONS (partitionOverwriteMode 'static')",
-            f"LOCATION {literal(self.path(table.name))}",
+            f"LOCATION {string_literal(self.path(table.name))}",
         ]
         if table.partitions:
-            clauses.append(
-                f"PARTITIONED BY ({', '.join(level.name for level in table.partitions)})"
-            )
+            clauses.append(f"PARTITIONED BY ({', '.join(table.partition_names)})")
         if properties:
-            pairs = (f"{literal(key)} = {literal(value)}" for key, value in properties.items())
+            pairs = (" = ".join(map(string_literal, pair)) for pair in properties.items())
             clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
         self.spark.sql("\n".join(clauses))
         if table.partitions and path_exists(self.spark, self.path(table.name)):
@@ -106,11 +107,12 @@ class Namespace:
 
     def truncate_reload(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows of a declared table and keep its definition."""
-        _stored_layout(table, rows).write.insertInto(self.qualified(table.name), overwrite=True)
+        writer = rows.selectExpr(*table.stored_columns).write
+        writer.insertInto(self.qualified(table.name), overwrite=True)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a declared table."""
-        _stored_layout(table, rows).write.insertInto(self.qualified(table.name))
+        rows.selectExpr(*table.stored_columns).write.insertInto(self.qualified(table.name))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Store the rows as they are, in place of the partitions in which they fall.
@@ -118,41 +120,34 @@ class Namespace:
         A table without partitions is replaced whole.
         """
         name = self.qualified(table.name)
-        writer = _stored_layout(table, rows).write.option("partitionOverwriteMode", "dynamic")
-        levels = [level.name for level in table.partitions]
-        writer.parquet(self.path(table.name), "overwrite", partitionBy=levels)
-        if levels:
+        (
+            rows.selectExpr(*table.stored_columns)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self.path(table.name), "overwrite", partitionBy=table.partition_names)
+        )
+        if table.partitions:
             self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
 
     def rewrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace partitions with rows that were computed from the table itself.
 
-        Swapping folders is not atomic. So the rows are first stored aside and noted in the
-        catalog, from where ``finish_rewrite`` can complete a swap that was stopped halfway.
+        Swapping folders is not atomic. So the rows are first stored aside, and a note beside the
+        table says where, from which ``finish_rewrite`` can complete a swap that was cut short.
         Returns the copy that was stored aside, with any columns that the table does not keep.
         """
         aside = scratch_path(self.spark)
         rows.write.parquet(aside)
-        self.spark.sql(
-            f"ALTER TABLE {self.qualified(table.name)} "
-            f"SET TBLPROPERTIES ('{_PENDING_REWRITE}' = {literal(aside)})"
-        )
+        write_note(self.spark, self._rewrite_note(table), aside)
         self.finish_rewrite(table)
         return self.spark.read.schema(rows.schema).parquet(aside)
 
     def finish_rewrite(self, table: Table) -> None:
         """Complete the table's last rewrite if it is still open. Call this before changing it."""
-        aside = self.properties(table.name).get(_PENDING_REWRITE)
+        aside = read_note(self.spark, self._rewrite_note(table))
         if aside:
             self.replace_partitions(table, self.spark.read.schema(table.read_schema).parquet(aside))
-            self.spark.sql(
-                f"ALTER TABLE {self.qualified(table.name)} "
-                f"UNSET TBLPROPERTIES ('{_PENDING_REWRITE}')"
-            )
-
+            write_note(self.spark, self._rewrite_note(table), "")
 
-def _stored_layout(table: Table, rows: DataFrame) -> DataFrame:
-    """The table's columns in their declared order, since an insert binds them by position."""
-    levels = {level.name: level.expression for level in table.partitions}
-    return project(rows, *table.columns, **levels)
+    def _rewrite_note(self, table: Table) -> str:
+        return self.path(f"_open_rewrites/{table.name}")

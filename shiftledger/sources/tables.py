@@ -6,19 +6,13 @@ how a namespace stores it.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.schema import REASON, SHIFT, Table
+from shiftledger.sources.files import path_exists
 from shiftledger.star import Star
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at a path, on any storage that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
-
-
 def table_path(data_dir: str, table: Table) -> str:
     """Where a delivered table lies in a data folder."""
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
@@ -26,14 +20,11 @@ def table_path(data_dir: str, table: Table) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table with its declared schema, which spares a job to infer one."""
-    reader, path = spark.read.schema(table.read_schema), table_path(data_dir, table)
-    try:
-        return reader.parquet(path)
-    except AnalysisException:
-        stored = path.removesuffix(".parquet")
-        if not path_exists(spark, stored):
-            raise
-        return reader.parquet(stored).selectExpr(*table.columns)
+    reader, delivered = spark.read.schema(table.read_schema), table_path(data_dir, table)
+    stored = delivered.removesuffix(".parquet")
+    if path_exists(spark, stored) and not path_exists(spark, delivered):
+        return reader.parquet(stored).select(*table.columns)
+    return reader.parquet(delivered)
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:

@@ -2,34 +2,28 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftledger.functions import clock
+from shiftledger.functions.columns import all_present, is_true, named
 from shiftledger.functions.dates import real_date
-from shiftledger.functions.measures import IDEAL_OUTPUT, oee_pct
-from shiftledger.functions.records import HAS_ALL_MEASURES, IS_IMPLAUSIBLE
-from shiftledger.functions.text import all_of, all_present, literal, one_of
+from shiftledger.functions.measures import ideal_output, oee_pct
+from shiftledger.functions.records import has_all_measures, is_implausible
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.dedup import latest_per_key
-from shiftledger.operators.frames import aggregate, extend, few_rows, project
+from shiftledger.operators.frames import few_rows
 from shiftledger.rules import BREAKDOWN
-from shiftledger.schema import BUSINESS_KEY, CORE_FIELDS, FACT, MEASURES, RECORDS
+from shiftledger.schema import BUSINESS_KEY, CORE_FIELDS, FACT_KEYS, MEASURES, RECORDS
 from shiftledger.sources.namespace import Namespace
 from shiftledger.streaming.runner import StreamJob
-from shiftledger.streaming.tables import AppendTable, Journal, KeyedTable
+from shiftledger.streaming.tables import AppendTable, KeyedTable, SeenRows
+from shiftledger.warehouse.build import with_fact_names
 from shiftledger.warehouse.keys import fk_lookup
 
 SLOT = {"machine_id": "STRING", "full_date": "DATE", "shift_name": "STRING"}
 
-_FOREIGN_KEYS = dict.fromkeys([*FACT.natural_key, "reason_sk"], "BIGINT")
-_APPEND_OUTCOME = f"""
-    CASE WHEN date_key IS NULL THEN 'bad_date'
-         WHEN machine_sk IS NULL THEN 'unknown_machine'
-         WHEN shift_sk IS NULL THEN 'bad_shift'
-         WHEN reason_sk IS NULL THEN 'bad_reason'
-         WHEN NOT {HAS_ALL_MEASURES} THEN 'null_measure'
-         ELSE 'appended' END"""
-
 
 def fact_append(
     records: DataFrame,
@@ -42,29 +36,35 @@ def fact_append(
 
     ``record_outcomes`` shows both together.
     """
-    fact_columns = {"record_id": "BIGINT", **_FOREIGN_KEYS, **dict.fromkeys(MEASURES, "INT")}
+    key_columns = dict.fromkeys(FACT_KEYS, "BIGINT")
+    fact_columns = {"record_id": "BIGINT", **key_columns, **dict.fromkeys(MEASURES, "INT")}
     facts = AppendTable(namespace, "appended_facts", fact_columns)
     quarantine = AppendTable(
-        namespace, "append_quarantine", {**RECORDS.columns, **_FOREIGN_KEYS, "outcome": "STRING"}
+        namespace, "append_quarantine", {**RECORDS.columns, **key_columns, "cause": "STRING"}
     )
-    keys = ", ".join(_FOREIGN_KEYS)
+    keys = ", ".join(FACT_KEYS)
     namespace.declare_view(
         "record_outcomes",
-        f"""SELECT record_id, 'appended' AS outcome, {keys}, {', '.join(MEASURES)} FROM {facts.name}
+        f"""SELECT record_id, 'appended' AS outcome, {keys}, {', '.join(MEASURES)}
+            FROM {facts.name}
             UNION ALL
-            SELECT record_id, outcome, {keys}, {', '.join(MEASURES.values())}
+            SELECT record_id, cause, {keys}, {', '.join(MEASURES.values())}
             FROM {quarantine.name}""",
     )
+    cause = (
+        F.when(F.isnull("date_key"), "bad_date")
+        .when(F.isnull("machine_sk"), "unknown_machine")
+        .when(F.isnull("shift_sk"), "bad_shift")
+        .when(F.isnull("reason_sk"), "bad_reason")
+        .when(~has_all_measures(), "null_measure")
+    )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = extend(fk_lookup(batch, machines, shifts, reasons), outcome=_APPEND_OUTCOME)
+        judged = fk_lookup(batch, machines, shifts, reasons).withColumn("cause", cause)
         concurrently(
             batch.sparkSession,
-            lambda: facts.append(
-                extend(judged.where("outcome = 'appended'"), actual_output="actual_output_units"),
-                batch_id,
-            ),
-            lambda: quarantine.append(judged.where("outcome <> 'appended'"), batch_id),
+            lambda: facts.append(with_fact_names(judged.where(F.isnull("cause"))), batch_id),
+            lambda: quarantine.append(judged.where(F.isnotnull("cause")), batch_id),
         )
 
     return StreamJob(namespace, "record_outcomes", records, apply_batch)
@@ -78,15 +78,11 @@ def latest_records(records: DataFrame, namespace: Namespace) -> StreamJob:
     )
 
     def combine(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, BUSINESS_KEY, "record_id", versions="sum(versions)")
+        return latest_per_key(rows, BUSINESS_KEY, "record_id", versions=F.sum("versions"))
 
-    keyed = project(records.where(all_present(BUSINESS_KEY)), *kept, versions="1L")
-    return StreamJob(
-        namespace,
-        "current_records",
-        keyed,
-        lambda batch, batch_id: table.merge(batch, batch_id, combine),
-    )
+    keyed = records.where(all_present(BUSINESS_KEY)).select(*kept, F.lit(1).alias("versions"))
+    apply_batch = functools.partial(table.merge, combine=combine)
+    return StreamJob(namespace, "current_records", keyed, apply_batch)
 
 
 def shift_oee(records: DataFrame, shifts: DataFrame, namespace: Namespace) -> StreamJob:
@@ -97,32 +93,31 @@ def shift_oee(records: DataFrame, shifts: DataFrame, namespace: Namespace) -> St
     """
     sums = dict.fromkeys(["planned_time_min", "run_time_min", "good_units"], "BIGINT")
     counted = {**SLOT, "record_id": "BIGINT", **sums, "ideal_output": "DOUBLE"}
-    current = KeyedTable(namespace, "shift_oee_records", counted, SLOT, day="full_date")
+    latest = KeyedTable(namespace, "shift_oee_records", counted, SLOT, day=F.col("full_date"))
     grain = {"full_date": "DATE", "shift_name": "STRING"}
-    totals = KeyedTable(
-        namespace,
-        "shift_oee",
-        {**grain, "machines": "BIGINT", **sums, "oee_pct": "DOUBLE"},
-        grain,
-        day="full_date",
-    )
+    reported = {**grain, "machines": "BIGINT", **sums, "oee_pct": "DOUBLE"}
+    totals = KeyedTable(namespace, "shift_oee", reported, grain, day=F.col("full_date"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        current.merge(batch, batch_id, lambda rows: latest_per_key(rows, SLOT, "record_id"))
-        touched = current.changes.days_of(batch)
-        summed = aggregate(
-            current.current(batch, touched),
-            grain,
-            machines="count(*)",
-            **{column: f"sum({column})" for column in sums},
-            oee_pct=oee_pct(of="sum({})"),
+        _, on_touched_days = concurrently(
+            batch.sparkSession,
+            lambda: latest.merge(batch, batch_id, _latest_per_slot),
+            lambda: latest.changes.on_days_of(batch),
+        )
+        summed = (
+            latest.current(batch, on_touched_days)
+            .groupBy(*grain)
+            .agg(
+                F.count("*").alias("machines"),
+                *(F.sum(column).alias(column) for column in sums),
+                oee_pct().alias("oee_pct"),
+            )
         )
         totals.upsert(summed, batch_id)
 
-    rated = extend(_in_known_slots(records, shifts), ideal_output=IDEAL_OUTPUT)
-    return StreamJob(
-        namespace, "shift_oee", project(rated.where(all_present(counted)), *counted), apply_batch
-    )
+    rated = _in_known_slots(records, shifts).withColumn("ideal_output", ideal_output())
+    usable = rated.where(all_present(counted)).select(*counted)
+    return StreamJob(namespace, "shift_oee", usable, apply_batch)
 
 
 def quality_monitor(
@@ -136,31 +131,31 @@ def quality_monitor(
 
     Its state is a single row per hour, so this one is a plain streaming aggregation.
     """
-    labels_known = all_of(
-        [
-            _is_among("shift_name", shifts, "shift_name"),
-            _is_among("downtime_reason", reasons, "reason_name"),
-        ]
-    )
+    shift_is_known = F.col("shift_name").isin(_names(shifts, "shift_name"))
+    reason_is_known = F.col("downtime_reason").isin(_names(reasons, "reason_name"))
+    days_late = F.datediff(F.to_date("received_at"), "full_date")
     counts = {
-        "records": "count(*)",
-        "with_nulls": f"count_if(NOT {all_present(CORE_FIELDS)})",
-        "out_of_range": f"count_if({IS_IMPLAUSIBLE})",
-        "bad_dates": "count_if(full_date IS NULL)",
-        "unknown_labels": f"count_if({labels_known} IS NOT TRUE)",
-        "late_records": f"count_if(datediff(date(received_at), full_date) >= {late_after_days})",
+        "records": F.count("*"),
+        "with_nulls": F.count_if(~all_present(CORE_FIELDS)),
+        "out_of_range": F.count_if(is_implausible()),
+        "bad_dates": F.count_if(F.isnull("full_date")),
+        "unknown_labels": F.count_if(~is_true(shift_is_known & reason_is_known)),
+        "late_records": F.count_if(days_late >= late_after_days),
     }
-    timed = extend(
-        records, hour_start=clock.floor_time("received_at", clock.HOUR), full_date=real_date()
+    hourly = (
+        records.withColumn("full_date", real_date())
+        .groupBy(F.window("received_at", "1 hour"))
+        .agg(*named(counts))
+        .select(F.col("window.start").alias("hour_start"), *counts)
     )
+    # There are so few rows that a whole month is filed under its first day.
     table = KeyedTable(
         namespace,
         "hourly_quality",
-        {"hour_start": "TIMESTAMP_NTZ", **dict.fromkeys(counts, "BIGINT")},
-        ["hour_start"],
-        day="trunc(date(hour_start), 'MONTH')",
+        dict(hourly.dtypes),
+        key=["hour_start"],
+        day=F.trunc(F.to_date("hour_start"), "month"),
     )
-    hourly = aggregate(timed, ["hour_start"], **counts)
     return StreamJob(namespace, "hourly_quality", hourly, table.upsert, output_mode="update")
 
 
@@ -176,15 +171,10 @@ def repeat_breakdown_alerts(
     Each new breakdown is added to every date whose window it lies in, so a late one can raise an
     alert for a past date without any history being read again.
     """
-    seen = Journal(namespace, "breakdown_shifts", SLOT, day="full_date")
+    seen = SeenRows(namespace, "breakdown_shifts", SLOT, key=SLOT, day=F.col("full_date"))
     key = {"machine_id": "STRING", "alert_date": "DATE"}
-    windows = KeyedTable(
-        namespace,
-        "breakdown_windows",
-        {**key, "breakdowns": "INT", "first_date": "DATE", "last_date": "DATE"},
-        key,
-        day="alert_date",
-    )
+    columns = {**key, "breakdowns": "INT", "first_date": "DATE", "last_date": "DATE"}
+    windows = KeyedTable(namespace, "breakdown_windows", columns, key, day=F.col("alert_date"))
     namespace.declare_view(
         "breakdown_alerts",
         f"""SELECT * EXCEPT (last_date) FROM {windows.name}
@@ -192,36 +182,36 @@ def repeat_breakdown_alerts(
     )
 
     def combine(rows: DataFrame) -> DataFrame:
-        return aggregate(
-            rows,
-            key,
-            breakdowns="int(sum(breakdowns))",
-            first_date="min(first_date)",
-            last_date="max(last_date)",
+        return rows.groupBy(*key).agg(
+            F.sum("breakdowns").cast("int").alias("breakdowns"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
         )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        counted = project(
-            seen.append_unseen(batch, batch_id),
+        date = F.col("full_date")
+        counted = seen.keep_unseen(batch, batch_id).select(
             "machine_id",
-            alert_date=f"explode(sequence(full_date, date_add(full_date, {days - 1})))",
-            breakdowns="1",
-            first_date="full_date",
-            last_date="full_date",
+            F.explode(F.sequence(date, F.date_add(date, days - 1))).alias("alert_date"),
+            F.lit(1).alias("breakdowns"),
+            date.alias("first_date"),
+            date.alias("last_date"),
         )
         windows.merge(counted, batch_id, combine)
 
-    broken = records.where(f"downtime_reason = {literal(BREAKDOWN)}")
-    return StreamJob(
-        namespace, "breakdown_alerts", project(_in_known_slots(broken, shifts), *SLOT), apply_batch
-    )
+    broken = _in_known_slots(records.where(F.col("downtime_reason") == BREAKDOWN), shifts)
+    return StreamJob(namespace, "breakdown_alerts", broken.select(*SLOT), apply_batch)
+
+
+def _latest_per_slot(records: DataFrame) -> DataFrame:
+    return latest_per_key(records, list(SLOT), "record_id")
 
 
 def _in_known_slots(records: DataFrame, shifts: DataFrame) -> DataFrame:
     """The records with a machine id, a known shift and a real date, added as ``full_date``."""
-    known = records.where(_is_among("shift_name", shifts, "shift_name"))
-    return extend(known, full_date=real_date()).where(all_present(SLOT))
+    known = records.where(F.col("shift_name").isin(_names(shifts, "shift_name")))
+    return known.withColumn("full_date", real_date()).where(all_present(SLOT))
 
 
-def _is_among(field: str, dimension: DataFrame, column: str) -> str:
-    return one_of(field, [row[column] for row in few_rows(dimension)])
+def _names(dimension: DataFrame, column: str) -> list[str]:
+    return [row[column] for row in few_rows(dimension)]

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
-from shiftledger.analytics.signals import IS_PLACED, IS_STOPPED
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shiftledger.analytics.signals import STOPPED, in_state, placed_signals
 from shiftledger.functions import clock
+from shiftledger.functions.columns import all_present, named, or_zero
 from shiftledger.functions.dates import real_date
 from shiftledger.functions.measures import percent
-from shiftledger.functions.text import all_present, literal
-from shiftledger.operators.frames import aggregate, extend, project, union
+from shiftledger.operators.frames import union
 from shiftledger.operators.joins import broadcast_if_small
 from shiftledger.operators.staging import materialize
 from shiftledger.sources.namespace import Namespace
 from shiftledger.streaming.records import SLOT
 from shiftledger.streaming.runner import StreamJob
-from shiftledger.streaming.tables import Journal, KeyedTable
+from shiftledger.streaming.tables import FIRST_BATCH, KeyedTable, SeenRows
 
 _SIGNAL = {"signal_id": "BIGINT", "machine_id": "STRING", "event_time": "TIMESTAMP_NTZ"}
-_EVENT_DAY = "date(event_time)"
+_SPAN = {"machine_id": "STRING", "first_time": "TIMESTAMP_NTZ", "last_time": "TIMESTAMP_NTZ"}
+_CAUSE = "STRUCT<event_time: TIMESTAMP_NTZ, signal_id: BIGINT, stop_reason: STRING>"
 
 
 def live_machine_monitor(
@@ -28,89 +32,79 @@ def live_machine_monitor(
     window_minutes: int = 60,
     slide_minutes: int = 30,
 ) -> StreamJob:
-    """Keep ``live_machine_oee``: each machine's counts and OEE over sliding windows."""
+    """Keep ``live_machine_oee``: each machine's counts and OEE over sliding windows.
+
+    A window's OEE is its good units over the machine's maximum for that part of a shift.
+    """
     kept = {**_SIGNAL, "is_stopped": "BOOLEAN", "good_units": "INT", "defective_units": "INT"}
-    seen = Journal(namespace, "live_machine_signals", kept, day=_EVENT_DAY)
-    key = {"machine_id": "STRING", "window_start": "TIMESTAMP_NTZ"}
+    seen = _seen_signals(namespace, "live_machine_signals", kept)
     terms = {
-        "signals": "1",
-        "stopped_signals": "int(is_stopped)",
-        "good_units": "coalesce(good_units, 0)",
-        "defective_units": "coalesce(defective_units, 0)",
+        "signals": F.lit(1),
+        "stopped_signals": F.col("is_stopped").cast("int"),
+        "good_units": or_zero("good_units"),
+        "defective_units": or_zero("defective_units"),
     }
-    windows = KeyedTable(
-        namespace,
-        "live_machine_oee",
-        {**key, **dict.fromkeys(terms, "BIGINT"), "live_oee_pct": "DOUBLE"},
-        key,
-        day="date(window_start)",
-    )
+    key = {"machine_id": "STRING", "window_start": "TIMESTAMP_NTZ"}
+    columns = {**key, **dict.fromkeys(terms, "BIGINT"), "live_oee_pct": "DOUBLE"}
+    windows = KeyedTable(namespace, "live_machine_oee", columns, key, day=F.to_date("window_start"))
+    sliding = F.window("event_time", f"{window_minutes} minutes", f"{slide_minutes} minutes")
     ratings = broadcast_if_small(machines.select("machine_id", "theoretical_max_output"))
-    share_of_shift = literal(window_minutes * clock.MINUTE / clock.SHIFT_LENGTH)
-    live_oee = percent("good_units", f"theoretical_max_output * {share_of_shift}")
+    capacity = F.col("theoretical_max_output") * (window_minutes / clock.SHIFT_MINUTES)
 
     def combine(rows: DataFrame) -> DataFrame:
-        sums = aggregate(rows, key, **{column: f"sum({column})" for column in terms})
-        return project(
-            sums.join(ratings, "machine_id", "left"), *key, *terms, live_oee_pct=live_oee
+        return (
+            rows.groupBy(*key)
+            .agg(*(F.sum(column).alias(column) for column in terms))
+            .join(ratings, "machine_id", "left")
+            .select(*key, *terms, percent("good_units", capacity).alias("live_oee_pct"))
         )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        sliding = f"window(event_time, '{window_minutes} minutes', '{slide_minutes} minutes').start"
-        counted = project(
-            seen.append_unseen(batch, batch_id), "machine_id", window_start=sliding, **terms
+        counted = seen.keep_unseen(batch, batch_id).select(
+            "machine_id", sliding["start"].alias("window_start"), *named(terms)
         )
         windows.merge(counted, batch_id, combine)
 
-    placed = extend(signals.where(IS_PLACED), is_stopped=IS_STOPPED)
-    return StreamJob(namespace, "live_machine_oee", project(placed, *kept), apply_batch)
+    placed = placed_signals(signals).withColumn("is_stopped", in_state(STOPPED))
+    return StreamJob(namespace, "live_machine_oee", placed.select(*kept), apply_batch)
 
 
 def stop_sessions(signals: DataFrame, namespace: Namespace, gap_minutes: int = 20) -> StreamJob:
     """Keep ``stop_episodes``: runs of a machine's stop signals without a longer gap between them.
 
     New signals are merged with the stored episodes that end late enough to reach them. Episodes
-    that grow or are joined by a late signal are deleted, and the merged one takes their place.
+    that grow or are joined by a late signal are retired, and the merged one takes their place.
     """
-    gap = gap_minutes * clock.MINUTE
     kept = {**_SIGNAL, "stop_reason": "STRING"}
-    seen = Journal(namespace, "stop_signals", kept, day=_EVENT_DAY)
-    span = {"machine_id": "STRING", "first_time": "TIMESTAMP_NTZ", "last_time": "TIMESTAMP_NTZ"}
-    cause = "STRUCT<event_time: TIMESTAMP_NTZ, signal_id: BIGINT, stop_reason: STRING>"
-    spans = KeyedTable(
-        namespace,
-        "stop_spans",
-        {**span, "signals": "BIGINT", "cause": cause},
-        span,
-        day="date(last_time)",
-    )
+    seen = _seen_signals(namespace, "stop_signals", kept)
+    columns = {**_SPAN, "signals": "BIGINT", "cause": _CAUSE}
+    spans = KeyedTable(namespace, "stop_spans", columns, _SPAN, day=F.to_date("last_time"))
     namespace.declare_view(
         "stop_episodes",
-        f"""SELECT * EXCEPT (cause), cause.stop_reason AS stop_reason
-            FROM {spans.name}""",
+        f"SELECT * EXCEPT (cause), cause.stop_reason AS stop_reason FROM {spans.name}",
     )
 
+    def within_reach(stops: DataFrame, batch_id: int) -> DataFrame:
+        earliest = F.to_date(F.min("event_time") - clock.minutes(gap_minutes))
+        (first_day,) = stops.select(earliest).first()
+        recent = (F.col("batch_id") < batch_id) & spans.changes.from_day(F.lit(first_day))
+        stopped_machines = broadcast_if_small(stops.select("machine_id").distinct())
+        return spans.current(stops, recent).join(stopped_machines, "machine_id", "left_semi")
+
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        stops = seen.append_unseen(batch, batch_id)
-        if not batch_id:
-            spans.upsert(_join_spans(_short_spans(stops, gap), gap), batch_id)
+        stops = seen.keep_unseen(batch, batch_id)
+        arrived = _short_spans(stops, gap_minutes)
+        if batch_id == FIRST_BATCH:
+            spans.revise(_join_spans(arrived, gap_minutes), batch_id)
             return
-        (reach,) = stops.selectExpr(
-            f"date(min(event_time) - INTERVAL {gap_minutes} MINUTES)"
-        ).first()
-        recent = spans.current(batch, f"batch_id < {batch_id} AND {Journal.days_from(reach)}")
-        before = materialize(
-            recent.join(stops.select("machine_id").distinct(), "machine_id", "left_semi")
-        )
-        after = materialize(_join_spans(union([before, _short_spans(stops, gap)]), gap))
-        spans.upsert(
-            after.join(before, [*span, "signals"], "left_anti"),
-            batch_id,
-            deleted=before.join(after, list(span), "left_anti"),
-        )
+        before = materialize(within_reach(stops, batch_id))
+        after = materialize(_join_spans(union([before, arrived]), gap_minutes))
+        unchanged = [*_SPAN, "signals"]
+        retired = before.join(after, unchanged, "left_anti")
+        spans.revise(after.join(before, unchanged, "left_anti"), batch_id, retired)
 
-    stopped = signals.where(f"{IS_PLACED} AND {IS_STOPPED}")
-    return StreamJob(namespace, "stop_episodes", project(stopped, *kept), apply_batch)
+    stopped = placed_signals(signals).where(in_state(STOPPED))
+    return StreamJob(namespace, "stop_episodes", stopped.select(*kept), apply_batch)
 
 
 def record_signal_match(signals: DataFrame, records: DataFrame, namespace: Namespace) -> StreamJob:
@@ -119,90 +113,85 @@ def record_signal_match(signals: DataFrame, records: DataFrame, namespace: Names
     Both feeds fold into one row per shift, so either may come first, and no record is ever paired
     with single signals.
     """
+    day = F.col("full_date")
     counted = {**SLOT, "signal_id": "BIGINT", "signal_good_units": "BIGINT"}
-    seen = Journal(namespace, "matched_signals", counted, day="full_date")
-    sides = KeyedTable(
-        namespace,
-        "shift_good_units",
-        {
-            **SLOT,
-            "signal_good_units": "BIGINT",
-            "record_id": "BIGINT",
-            "reported_good_units": "INT",
-        },
-        SLOT,
-        day="full_date",
-    )
+    seen = SeenRows(namespace, "matched_signals", counted, key=["signal_id"], day=day)
+    sides = {"signal_good_units": "BIGINT", "record_id": "BIGINT", "reported_good_units": "INT"}
+    shifts = KeyedTable(namespace, "shift_good_units", {**SLOT, **sides}, key=SLOT, day=day)
     namespace.declare_view(
         "record_signal_matches",
         f"""SELECT *, CASE WHEN record_id IS NULL THEN 'no_record'
                            WHEN reported_good_units = signal_good_units THEN 'equal'
                            ELSE 'different' END AS status
-            FROM {sides.name}
+            FROM {shifts.name}
             WHERE signal_good_units IS NOT NULL""",
     )
 
     def combine(rows: DataFrame) -> DataFrame:
-        return aggregate(
-            rows,
-            SLOT,
-            signal_good_units="sum(signal_good_units)",
-            record_id="max(record_id)",
-            reported_good_units="max_by(reported_good_units, record_id)",
+        return rows.groupBy(*SLOT).agg(
+            F.sum("signal_good_units").alias("signal_good_units"),
+            F.max("record_id").alias("record_id"),
+            F.max_by("reported_good_units", "record_id").alias("reported_good_units"),
         )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        new_signals = seen.append_unseen(batch.where("signal_id IS NOT NULL"), batch_id)
-        sides.merge(union([new_signals, batch.where("signal_id IS NULL")]), batch_id, combine)
+        is_signal = F.isnotnull("signal_id")
+        new_signals = seen.keep_unseen(batch.where(is_signal), batch_id)
+        shifts.merge(union([new_signals, batch.where(~is_signal)]), batch_id, combine)
 
-    shift = clock.shift_number(clock.to_micros("event_time"))
-    signalled = project(
-        signals,
+    in_shifts = placed_signals(signals).withColumn("shift", clock.shift_window("event_time"))
+    signalled = in_shifts.select(
         "signal_id",
         "machine_id",
-        full_date=clock.shift_date(shift),
-        shift_name=clock.shift_name(shift),
-        signal_good_units="coalesce(good_units, 0L)",
+        *clock.shift_slot("shift.start"),
+        or_zero("good_units").cast("bigint").alias("signal_good_units"),
     )
-    reported = project(
-        records,
+    reported = records.select(
         "record_id",
         "machine_id",
+        real_date().alias("full_date"),
         "shift_name",
-        full_date=real_date(),
-        reported_good_units="good_units",
+        F.col("good_units").alias("reported_good_units"),
     )
-    both = union([signalled, reported]).where(all_present(SLOT))
+    both = union([signalled, reported.where(all_present(SLOT))])
     return StreamJob(namespace, "record_signal_matches", both, apply_batch)
 
 
-def _short_spans(stops: DataFrame, gap: int) -> DataFrame:
+def _seen_signals(namespace: Namespace, name: str, columns: Mapping[str, str]) -> SeenRows:
+    return SeenRows(namespace, name, columns, key=["signal_id"], day=F.to_date("event_time"))
+
+
+def _short_spans(stops: DataFrame, gap_minutes: int) -> DataFrame:
     """One span per machine and period of one gap, inside which no episode can end.
 
     This bounds a machine's rows by the clock before they are put in order.
     """
-    return aggregate(
-        stops,
-        ["machine_id", f"{clock.floor_div(clock.to_micros('event_time'), gap)} AS period"],
-        first_time="min(event_time)",
-        last_time="max(event_time)",
-        signals="count(*)",
-        cause="min(IF(stop_reason IS NULL, NULL, struct(event_time, signal_id, stop_reason)))",
-    ).drop("period")
+    cause = F.when(F.isnotnull("stop_reason"), F.struct("event_time", "signal_id", "stop_reason"))
+    return (
+        stops.groupBy("machine_id", F.window("event_time", f"{gap_minutes} minutes"))
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("signals"),
+            F.min(cause).alias("cause"),
+        )
+        .drop("window")
+    )
 
 
-def _join_spans(spans: DataFrame, gap: int) -> DataFrame:
+def _join_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
     """Merge a machine's spans that overlap or lie no more than the gap apart."""
-    in_order = "PARTITION BY machine_id ORDER BY first_time, last_time"
-    reached = f"max(last_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    marked = extend(
-        spans, opens=f"{clock.to_micros('first_time')} - {clock.to_micros(reached)} > {gap}L"
+    in_order = Window.partitionBy("machine_id").orderBy("first_time", "last_time")
+    reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("opens", F.col("first_time") - reached > clock.minutes(gap_minutes))
+        .withColumn("episode", F.count_if("opens").over(in_order))
+        .groupBy("machine_id", "episode")
+        .agg(
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.sum("signals").alias("signals"),
+            F.min("cause").alias("cause"),
+        )
+        .drop("episode")
     )
-    return aggregate(
-        extend(marked, episode=f"count_if(opens) OVER ({in_order})"),
-        ["machine_id", "episode"],
-        first_time="min(first_time)",
-        last_time="max(last_time)",
-        signals="sum(signals)",
-        cause="min(cause)",
-    ).drop("episode")

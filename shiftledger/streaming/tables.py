@@ -9,87 +9,115 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.text import all_of, literal, one_of
-from shiftledger.operators.frames import extend, few_rows, project, union
+from shiftledger.operators.frames import few_values, union
 from shiftledger.operators.joins import broadcast_if_small
 from shiftledger.operators.staging import materialize
 from shiftledger.schema import Partition, Table
 from shiftledger.sources.namespace import Namespace
 
-_BATCH = Partition("batch_id", "BIGINT", "batch_id")
-_WEEK = Partition("week", "DATE", "trunc(day, 'WEEK')")
+FIRST_BATCH = 0
+
+_ADDED, _RETIRED = "added", "retired"
 
 
 class AppendTable:
-    """A table to which each micro-batch adds its rows."""
+    """A table to which each micro-batch adds its rows, in further folder ``levels`` if any."""
 
     def __init__(
         self, namespace: Namespace, name: str, columns: Mapping[str, str], *levels: Partition
     ):
-        self._table = Table(name, columns, partitions=(_BATCH, *levels))
         self.name = namespace.qualified(name)
-        namespace.declare(self._table)
+        self._layout = Table(name, columns, partitions=levels)
+        batch = Partition("batch_id", "BIGINT", "batch_id")
+        namespace.declare(Table(name, columns, partitions=(batch, *levels)))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch, in place of any that an earlier try of it left."""
-        self._insert(project(rows, *self._table.columns), f"batch_id = {batch_id}")
-
-    def stored(self, batch: DataFrame, condition: str) -> DataFrame:
-        """Some stored rows, read through a micro-batch's own session so that its writes show."""
-        return batch.sparkSession.table(self.name).where(condition)
-
-    def _insert(self, rows: DataFrame, partition: str) -> None:
+        partition = ", ".join([f"batch_id = {batch_id}", *self._layout.partition_names])
         statement = f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT * FROM {{rows}}"
-        rows.sparkSession.sql(statement, rows=rows)
+        rows.sparkSession.sql(statement, rows=rows.selectExpr(*self._layout.stored_columns))
 
+    def stored(self, batch: DataFrame) -> DataFrame:
+        """The stored rows, read through a micro-batch's own session so that its writes show."""
+        return batch.sparkSession.table(self.name)
 
-class Journal(AppendTable):
-    """An append table that is read back by day. ``day`` is the expression for a row's date.
 
-    Folders are by week, so that a few late rows do not each get their own, and files are sorted by
-    day, so that a reader skips the other days of the week.
+class DatedTable(AppendTable):
+    """An append table that is read back by date. ``day`` gives a row's date.
+
+    Folders are by week, so that a few late rows do not each get one of their own.
     """
 
-    def __init__(self, namespace: Namespace, name: str, columns: Mapping[str, str], day: str):
-        super().__init__(namespace, name, {**columns, "day": "DATE"}, _WEEK)
-        self._columns = list(columns)
-        self._filing = {"day": day, "week": f"trunc({day}, 'WEEK')"}
+    def __init__(
+        self,
+        namespace: Namespace,
+        name: str,
+        columns: Mapping[str, str],
+        day: Column,
+        *levels: Partition,
+    ):
+        week = Partition("week", "DATE", "trunc(day, 'week')")
+        super().__init__(namespace, name, {**columns, "day": "DATE"}, *levels, week)
+        self._day = day
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        filed = project(rows, *self._columns, **self._filing).sortWithinPartitions("week", "day")
-        self._insert(filed, f"batch_id = {batch_id}, week")
+        super().append(rows.withColumn("day", self._day), batch_id)
 
-    def append_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one copy of each row that no earlier micro-batch brought, and return those rows."""
-        unseen = project(rows, *self._columns).distinct()
-        if batch_id:
-            arrived = materialize(unseen)
-            earlier = self.stored(rows, f"batch_id < {batch_id} AND {self.days_of(arrived)}")
-            repeats = materialize(_matching(earlier, arrived, self._columns, "left_semi"))
-            unseen = _matching(arrived, repeats, self._columns, "left_anti")
-        self.append(unseen, batch_id)
-        return project(self.stored(rows, f"batch_id = {batch_id}"), *self._columns)
-
-    def days_of(self, rows: DataFrame) -> str:
-        """A filter for the days under which these rows are filed."""
-        filed = few_rows(project(rows, **self._filing).distinct())
-        return all_of(one_of(level, {row[level] for row in filed}) for level in self._filing)
+    def on_days_of(self, rows: DataFrame) -> Column:
+        """A filter for the stored rows of the days in which these rows fall."""
+        found = few_values(rows, F.unix_date(self._day))
+        days = [F.date_from_unix_date(F.lit(day)) for day in found if day is not None]
+        weeks = [F.trunc(day, "week") for day in days]
+        on_days = F.col("week").isin(weeks) & F.col("day").isin(days)
+        return on_days | F.isnull("week") if None in found else on_days
 
     @staticmethod
-    def days_from(first_day: object) -> str:
-        """A filter for a day and all later ones."""
-        return f"day >= {literal(first_day)} AND week >= trunc({literal(first_day)}, 'WEEK')"
+    def from_day(first_day: Column) -> Column:
+        """A filter for the stored rows of a day and all later ones."""
+        return (F.col("week") >= F.trunc(first_day, "week")) & (F.col("day") >= first_day)
+
+
+class SeenRows:
+    """Remembers rows by their key, so that a redelivery counts once however late it comes.
+
+    Rows with the same key must be copies of each other.
+    """
+
+    def __init__(
+        self,
+        namespace: Namespace,
+        name: str,
+        columns: Mapping[str, str],
+        key: Iterable[str],
+        day: Column,
+    ):
+        self._table = DatedTable(namespace, name, columns, day)
+        self._columns = list(columns)
+        self._key = list(key)
+
+    def keep_unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store one copy of each row that no earlier micro-batch brought, and return those rows."""
+        unseen = rows.select(*self._columns).distinct()
+        if batch_id != FIRST_BATCH:
+            arrived = materialize(unseen)
+            past = _before(batch_id) & self._table.on_days_of(arrived)
+            earlier = self._table.stored(rows).where(past).select(*self._key)
+            repeats = materialize(_filter_by_key(earlier, arrived, self._key, "left_semi"))
+            unseen = _filter_by_key(arrived, repeats, self._key, "left_anti")
+        self._table.append(unseen, batch_id)
+        return self._table.stored(rows).where(F.col("batch_id") == batch_id).select(*self._columns)
 
 
 class KeyedTable:
     """A table with one current row per key, which SQL reads under ``name``.
 
     Parquet files cannot be updated, and a few late rows would have every batch rewrite whole days.
-    So an upsert appends the new versions to ``<name>_changes``, and ``name`` is the view of each
-    key's latest version. ``day`` must follow from the key.
+    So a batch appends to ``<name>_changes`` the rows that it adds and the rows that it retires, and
+    ``name`` is the view of the added rows that were not retired. Retired rows have folders of their
+    own and are few, so reading the view is mostly a plain scan. ``day`` must follow from the key.
     """
 
     def __init__(
@@ -98,27 +126,44 @@ class KeyedTable:
         name: str,
         columns: Mapping[str, str],
         key: Iterable[str],
-        day: str,
+        day: Column,
     ):
-        self.changes = Journal(namespace, f"{name}_changes", {**columns, "deleted": "BOOLEAN"}, day)
         self.name = namespace.qualified(name)
+        self.changes = DatedTable(
+            namespace,
+            f"{name}_changes",
+            {**columns, "added_in": "BIGINT"},
+            day,
+            Partition("change", "STRING", "change"),
+        )
         self._columns = list(columns)
         self._key = list(key)
-        newest_first = f"PARTITION BY {', '.join(self._key)} ORDER BY batch_id DESC"
-        self._age = f"row_number() OVER ({newest_first})"
+        self._version = [*key, "added_in"]
         namespace.declare_view(
             name,
             f"""SELECT {', '.join(columns)}
-                FROM (SELECT *, {self._age} AS age FROM {self.changes.name})
-                WHERE age = 1 AND NOT deleted""",
+                FROM (SELECT * FROM {self.changes.name} WHERE change = '{_ADDED}')
+                LEFT ANTI JOIN (SELECT * FROM {self.changes.name} WHERE change = '{_RETIRED}')
+                USING ({', '.join(self._version)})""",
         )
 
-    def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
-        """Make the rows current for their keys, and remove the keys of the ``deleted`` rows."""
-        versions = [extend(rows, deleted="false")]
-        if deleted is not None:
-            versions.append(extend(deleted, deleted="true"))
-        self.changes.append(union(versions), batch_id)
+    def current(self, batch: DataFrame, condition: Column) -> DataFrame:
+        """The rows that are current by the changes of some batches and days, with ``added_in``."""
+        changes = self.changes.stored(batch).where(condition)
+        added, retired = (changes.where(F.col("change") == kind) for kind in (_ADDED, _RETIRED))
+        current = _filter_by_key(added, retired, self._version, "left_anti")
+        return current.select(*self._columns, "added_in")
+
+    def revise(self, added: DataFrame, batch_id: int, retired: DataFrame | None = None) -> None:
+        """Add rows and retire others, which come from ``current``, in one write."""
+        changes = [added.withColumns({"added_in": F.lit(batch_id), "change": F.lit(_ADDED)})]
+        if retired is not None:
+            changes.append(retired.withColumn("change", F.lit(_RETIRED)))
+        self.changes.append(union(changes), batch_id)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Make the rows, one per key, the current ones of their keys."""
+        self._replace(rows, batch_id, lambda fresh, held: fresh)
 
     def merge(
         self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
@@ -128,25 +173,27 @@ class KeyedTable:
         ``combine`` reduces rows to one per key. It also gets its own results back, and must not
         care in which order or portions the rows come.
         """
-        merged = combine(rows)
-        if batch_id:
-            fresh = materialize(merged)
-            past = f"batch_id < {batch_id} AND {self.changes.days_of(fresh)}"
-            versions = _matching(self.changes.stored(rows, past), fresh, self._key, "left_semi")
-            merged = combine(union([materialize(self._latest(versions)), fresh]))
-        self.upsert(merged, batch_id)
-
-    def current(self, batch: DataFrame, condition: str) -> DataFrame:
-        """The rows that are current according to the changes of some batches and days."""
-        return self._latest(self.changes.stored(batch, condition))
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        aged = extend(versions, age=self._age)
-        return project(aged.where("age = 1 AND NOT deleted"), *self._columns)
-
-
-def _matching(rows: DataFrame, others: DataFrame, columns: list[str], how: str) -> DataFrame:
-    """A semi or anti join in which nulls match each other."""
-    renamed = project(others, **{f"other_{column}": column for column in columns})
-    equal = all_of(f"{column} <=> other_{column}" for column in columns)
-    return rows.join(broadcast_if_small(renamed), F.expr(equal), how)
+        self._replace(combine(rows), batch_id, lambda fresh, held: combine(union([held, fresh])))
+
+    def _replace(
+        self,
+        fresh: DataFrame,
+        batch_id: int,
+        successors: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        if batch_id == FIRST_BATCH:
+            self.revise(fresh, batch_id)
+            return
+        fresh = materialize(fresh)
+        on_same_days = self.current(fresh, _before(batch_id) & self.changes.on_days_of(fresh))
+        held = materialize(_filter_by_key(on_same_days, fresh, self._key, "left_semi"))
+        self.revise(successors(fresh, held.drop("added_in")), batch_id, retired=held)
+
+
+def _before(batch_id: int) -> Column:
+    return F.col("batch_id") < batch_id
+
+
+def _filter_by_key(rows: DataFrame, others: DataFrame, key: list[str], how: str) -> DataFrame:
+    """A semi or anti join between rows that are unique on the key, so that no key is hot."""
+    return rows.join(broadcast_if_small(others.select(*key)), key, how)

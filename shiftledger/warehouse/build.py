@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.dedup import first_per_key
-from shiftledger.operators.frames import project
-from shiftledger.operators.ordering import number_rows
+from shiftledger.operators.ordering import number_by_id
+from shiftledger.operators.staging import materialize
 from shiftledger.quality.gates import fk_null_gate, require_passed
-from shiftledger.schema import (
-    BUSINESS_KEY,
-    CORE_FIELDS,
-    DATE,
-    FACT,
-    MACHINE,
-    MEASURES,
-    REASON,
-    SHIFT,
-)
+from shiftledger.schema import BUSINESS_KEY, DATE, FACT, MACHINE, MEASURES, REASON, SHIFT
 from shiftledger.star import Star
 from shiftledger.warehouse.dimensions import dim_date, dim_machine
 from shiftledger.warehouse.keys import fk_lookup
@@ -25,35 +20,40 @@ from shiftledger.warehouse.keys import fk_lookup
 
 def dedup_keep_first(records: DataFrame, order: str = "record_id") -> DataFrame:
     """The first record of each date, machine and shift, with the number of its ``copies``."""
-    return first_per_key(records, BUSINESS_KEY, order, copies="count(*)")
+    return first_per_key(records, BUSINESS_KEY, order, copies=F.count("*"))
 
 
 def fact_row_key(records: DataFrame, order: str = "record_id") -> DataFrame:
-    """Stage the core fields and add ``fact_sk``, which counts the records from 1 in input order.
+    """Add ``fact_sk``, which counts the records from 1 in the order of a unique id."""
+    return number_by_id(records, order, "fact_sk")
 
-    The value of ``order`` is kept as ``record_id``, so a fact can be traced to its source.
-    """
-    core = project(records, f"{order} AS record_id", *CORE_FIELDS)
-    return number_rows(core, ["record_id"], "fact_sk")
-
-
-def fact_projection(keyed: DataFrame) -> DataFrame:
-    """Keep the five keys and the six measures. Labels and ratios never reach the fact."""
-    return project(keyed, FACT.primary_key, *FACT.natural_key, "reason_sk", **MEASURES)
-
-
-def split_into_star(numbered: DataFrame, shifts: DataFrame, reasons: DataFrame) -> Star:
-    """The star of records that already have a ``fact_sk``, with one fact for each of them."""
-    machines = dim_machine(numbered, order="fact_sk")
-    return Star.of(
-        {
-            MACHINE: machines,
-            SHIFT: shifts,
-            REASON: reasons,
-            DATE: dim_date(numbered),
-            FACT: fact_projection(fk_lookup(numbered, machines, shifts, reasons)),
-        }
+
+def with_fact_names(records: DataFrame) -> DataFrame:
+    """The records with their six measures named as in the fact."""
+    return records.withColumnsRenamed({field: measure for measure, field in MEASURES.items()})
+
+
+def fact_projection(keyed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The five keys, the six measures and the columns in ``keep``; no labels and no ratios."""
+    return with_fact_names(keyed).select(*FACT.columns, *keep)
+
+
+def derive_dimensions(
+    records: DataFrame, shifts: DataFrame, reasons: DataFrame, order: str = "record_id"
+) -> Star:
+    """A star that has the dimensions of the records, and no fact yet."""
+    machines, dates = concurrently(
+        records.sparkSession,
+        lambda: dim_machine(records, order),
+        lambda: materialize(dim_date(records)),
     )
+    return Star.of({MACHINE: machines, SHIFT: shifts, REASON: reasons, DATE: dates})
+
+
+def with_facts(dimensions: Star, numbered: DataFrame, keep: Sequence[str] = ()) -> Star:
+    """Complete a star with one fact for each record. The records already have a ``fact_sk``."""
+    keyed = fk_lookup(numbered, dimensions.machines, dimensions.shifts, dimensions.reasons)
+    return dimensions.replacing(FACT, fact_projection(keyed, keep))
 
 
 def build_star(
@@ -63,15 +63,21 @@ def build_star(
     order: str = "record_id",
     gate: bool = True,
     drop_duplicates: bool = False,
+    keep: Sequence[str] = (),
 ) -> Star:
-    """Build a star from flat records.
+    """Build a star from flat records, whose input order is the unique id ``order``.
 
     With ``gate``, a record whose keys do not all resolve raises ``CheckFailed``; without it, its
-    fact has null keys. Repeated business keys are kept unless ``drop_duplicates`` is set.
+    fact has null keys. Repeated business keys are kept unless ``drop_duplicates`` is set. The
+    facts also carry the record columns in ``keep``, by which they can be traced to their source.
     """
     if drop_duplicates:
-        records = dedup_keep_first(records, order)
-    numbered = fact_row_key(records, order)
+        records = materialize(dedup_keep_first(records, order))
     if gate:
-        require_passed(fk_null_gate(numbered, shifts, reasons), "unresolved foreign keys")
-    return split_into_star(numbered, shifts, reasons)
+        require_passed(fk_null_gate(records, shifts, reasons, order), "unresolved foreign keys")
+    dimensions, numbered = concurrently(
+        records.sparkSession,
+        lambda: derive_dimensions(records, shifts, reasons, order),
+        lambda: fact_row_key(records, order),
+    )
+    return with_facts(dimensions, numbered, keep)

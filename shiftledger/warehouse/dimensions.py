@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftledger.functions.dates import calendar_attributes, real_date
 from shiftledger.operators.dedup import first_per_key
-from shiftledger.operators.frames import constant_table, project
+from shiftledger.operators.frames import constant_table
 from shiftledger.operators.ordering import number_rows
 from shiftledger.rules import REASONS, SHIFTS
 from shiftledger.schema import MACHINE_ATTRIBUTES, REASON, SHIFT
@@ -22,31 +23,41 @@ def surrogate_key(rows: DataFrame, by: Sequence[str], name: str, start: int = 1)
     return number_rows(rows, by, name, start).select(name, *rows.columns)
 
 
+def machine_descriptions(records: DataFrame, order: str = "record_id") -> DataFrame:
+    """Each different name, type and rating of a machine id, and where it is first and last seen.
+
+    Nearly all records repeat a description, so this hash aggregation leaves few rows to sort.
+    """
+    return (
+        records.where(F.isnotnull("machine_id"))
+        .groupBy("machine_id", *MACHINE_ATTRIBUTES)
+        .agg(F.min(order).alias("first_seen"), F.max(order).alias("last_seen"))
+    )
+
+
 def dim_machine(records: DataFrame, order: str = "record_id", start: int = 1) -> DataFrame:
     """One row per machine id, with the attributes of its first record, keyed from ``start``."""
-    described = project(
-        records.where("machine_id IS NOT NULL"), "machine_id", *MACHINE_ATTRIBUTES, position=order
-    )
-    first = first_per_key(described, ["machine_id"], "position").drop("position")
-    return surrogate_key(first, ["machine_id"], "machine_sk", start)
+    first = first_per_key(machine_descriptions(records, order), ["machine_id"], "first_seen")
+    machines = first.select("machine_id", *MACHINE_ATTRIBUTES)
+    return surrogate_key(machines, ["machine_id"], "machine_sk", start)
 
 
 def distinct_dates(records: DataFrame) -> DataFrame:
-    """The real production dates that occur. Each spelling is parsed once, and gaps stay gaps."""
-    dates = project(records.select("prod_date").distinct(), full_date=real_date())
-    return dates.where("full_date IS NOT NULL")
+    """The real production dates that occur. Days between them are not filled in."""
+    dates = records.select("prod_date").distinct().select(real_date().alias("full_date"))
+    return dates.where(F.isnotnull("full_date"))
 
 
 def dim_date(records: DataFrame) -> DataFrame:
     """One row per production date, derived from the date and never from the source's labels."""
-    return project(distinct_dates(records), **calendar_attributes())
+    return distinct_dates(records).select(*calendar_attributes())
 
 
 def dim_shift(spark: SparkSession) -> DataFrame:
     """The plant's shifts, whether or not records mention them."""
-    return constant_table(spark, SHIFT.columns, SHIFTS)
+    return constant_table(spark, SHIFT.read_schema, SHIFTS)
 
 
 def dim_downtime_reason(spark: SparkSession) -> DataFrame:
     """The plant's downtime reasons. Key 0 stands for a shift without downtime."""
-    return constant_table(spark, REASON.columns, REASONS)
+    return constant_table(spark, REASON.read_schema, REASONS)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from shiftledger.functions.dates import real_date
-from shiftledger.functions.records import MACHINE_IS_DESCRIBED
-from shiftledger.operators.frames import aggregate, extend
+from shiftledger.functions.records import machine_is_described
 from shiftledger.schema import MACHINE_ATTRIBUTES
 
 
@@ -16,24 +16,27 @@ def machine_attribute_history(records: DataFrame) -> DataFrame:
     A day takes the attributes of its latest record, so a late correction lands on its own date.
     ``valid_to`` is exclusive, and null for the current version.
     """
-    dated = extend(records.where(MACHINE_IS_DESCRIBED), full_date=real_date())
-    days = aggregate(
-        dated.where("full_date IS NOT NULL"),
-        ["machine_id", "full_date"],
-        attributes=f"max_by(struct({', '.join(MACHINE_ATTRIBUTES)}), record_id)",
+    days = (
+        records.withColumn("full_date", real_date())
+        .where(machine_is_described() & F.isnotnull("full_date"))
+        .groupBy("machine_id", "full_date")
+        .agg(F.max_by(F.struct(*MACHINE_ATTRIBUTES), "record_id").alias("attributes"))
     )
-    by_date = "OVER (PARTITION BY machine_id ORDER BY full_date)"
-    changes = extend(
-        days,
-        is_change=f"attributes IS DISTINCT FROM lag(attributes) {by_date}",
-        earlier_days=f"row_number() {by_date} - 1L",
-        all_days="count(*) OVER (PARTITION BY machine_id)",
-    ).where("is_change")
-    return changes.selectExpr(
+    by_date = Window.partitionBy("machine_id").orderBy("full_date")
+    all_dates = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = days.withColumns(
+        {
+            "is_change": ~F.col("attributes").eqNullSafe(F.lag("attributes").over(by_date)),
+            "earlier_days": F.row_number().over(by_date) - 1,
+            "all_days": F.count("*").over(all_dates),
+        }
+    )
+    days_until_next = F.coalesce(F.lead("earlier_days").over(by_date), "all_days")
+    return marked.where("is_change").select(
         "machine_id",
-        f"row_number() {by_date} AS version_no",
+        F.row_number().over(by_date).alias("version_no"),
         "attributes.*",
-        "full_date AS valid_from",
-        f"lead(full_date) {by_date} AS valid_to",
-        f"coalesce(lead(earlier_days) {by_date}, all_days) - earlier_days AS days_seen",
+        F.col("full_date").alias("valid_from"),
+        F.lead("full_date").over(by_date).alias("valid_to"),
+        (days_until_next - F.col("earlier_days")).alias("days_seen"),
     )

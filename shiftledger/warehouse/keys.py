@@ -2,46 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shiftledger.functions.dates import date_key, real_date
-from shiftledger.functions.records import HAS_ALL_MEASURES, MACHINE_IS_STORABLE
-from shiftledger.operators.frames import extend
+from shiftledger.functions.records import has_all_measures, machine_is_storable
 from shiftledger.operators.joins import lookup
 
 # For each foreign key, its source field and what is null when that field does not resolve.
 # A full load derives the machine dimension from the records, so any machine id resolves.
 KEY_SOURCES = {
-    "date_key": ("prod_date", "date_key"),
+    "date_key": ("prod_date", "full_date"),
     "machine_sk": ("machine_id", "machine_id"),
     "shift_sk": ("shift_name", "shift_sk"),
     "reason_sk": ("downtime_reason", "reason_sk"),
 }
 
-IS_LOADABLE = "outcome = 'loaded'"
-
-_LOAD_OUTCOME = f"""
-    CASE WHEN full_date IS NULL THEN 'bad_date'
-         WHEN NOT {MACHINE_IS_STORABLE} THEN 'bad_machine'
-         WHEN shift_sk IS NULL THEN 'bad_shift'
-         WHEN reason_sk IS NULL THEN 'bad_reason'
-         WHEN NOT {HAS_ALL_MEASURES} THEN 'null_measure'
-         ELSE 'loaded' END"""
+LOADED = "loaded"
 
 
 def resolve_labels(records: DataFrame, shifts: DataFrame, reasons: DataFrame) -> DataFrame:
     """Add ``shift_sk``, ``reason_sk``, ``full_date`` and ``date_key``, null where unresolved."""
-    shift_keys = shifts.selectExpr("shift_name", "shift_sk")
-    reason_keys = reasons.selectExpr("reason_name AS downtime_reason", "reason_sk")
-    keyed = lookup(lookup(records, shift_keys, ["shift_name"]), reason_keys, ["downtime_reason"])
-    return extend(keyed, full_date=real_date(), date_key=date_key())
+    shift_keys = shifts.select("shift_name", "shift_sk")
+    reason_keys = reasons.select(F.col("reason_name").alias("downtime_reason"), "reason_sk")
+    dated = records.withColumn("full_date", real_date())
+    keyed = lookup(lookup(dated, shift_keys, ["shift_name"]), reason_keys, ["downtime_reason"])
+    return keyed.withColumn("date_key", date_key())
 
 
 def fk_lookup(
     records: DataFrame, machines: DataFrame, shifts: DataFrame, reasons: DataFrame
 ) -> DataFrame:
     """Add all four foreign keys, null where unresolved."""
-    keyed = lookup(records, machines.selectExpr("machine_id", "machine_sk"), ["machine_id"])
+    keyed = lookup(records, machines.select("machine_id", "machine_sk"), ["machine_id"])
     return resolve_labels(keyed, shifts, reasons)
 
 
@@ -51,7 +44,20 @@ def with_outcome(records: DataFrame, shifts: DataFrame, reasons: DataFrame) -> D
     Repeated keys and implausible numbers are no such cause. The warehouse stores them, and the
     profile reports them.
     """
-    return extend(resolve_labels(records, shifts, reasons), outcome=_LOAD_OUTCOME)
+    outcome = (
+        F.when(F.isnull("full_date"), "bad_date")
+        .when(~machine_is_storable(), "bad_machine")
+        .when(F.isnull("shift_sk"), "bad_shift")
+        .when(F.isnull("reason_sk"), "bad_reason")
+        .when(~has_all_measures(), "null_measure")
+        .otherwise(LOADED)
+    )
+    return resolve_labels(records, shifts, reasons).withColumn("outcome", outcome)
+
+
+def is_loadable() -> Column:
+    """True where ``with_outcome`` found nothing that forbids loading a record."""
+    return F.col("outcome") == LOADED
 
 
 def split_loadable(
@@ -59,4 +65,4 @@ def split_loadable(
 ) -> tuple[DataFrame, DataFrame]:
     """The records that can be loaded, and the others unchanged with their ``outcome``."""
     judged = with_outcome(records, shifts, reasons).select(*records.columns, "outcome")
-    return judged.where(IS_LOADABLE).drop("outcome"), judged.where(f"NOT {IS_LOADABLE}")
+    return judged.where(is_loadable()).drop("outcome"), judged.where(~is_loadable())

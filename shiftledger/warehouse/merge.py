@@ -9,34 +9,28 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftledger.functions.records import MACHINE_IS_STORABLE
-from shiftledger.functions.text import one_of
+from shiftledger.functions.records import machine_is_storable
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.dedup import latest_per_key
-from shiftledger.operators.frames import aggregate, extend, few_rows, few_values, project, union
+from shiftledger.operators.frames import few_rows, few_values, union
 from shiftledger.operators.joins import broadcast_if_small, lookup
 from shiftledger.operators.ordering import number_rows
 from shiftledger.operators.staging import materialize
 from shiftledger.quality.gates import require_passed
 from shiftledger.quality.validation import primary_key_check
-from shiftledger.schema import (
-    BUSINESS_KEY,
-    CORE_FIELDS,
-    DATE,
-    FACT,
-    MACHINE,
-    MACHINE_ATTRIBUTES,
-    MEASURES,
-)
+from shiftledger.schema import BUSINESS_KEY, CORE_FIELDS, DATE, FACT, MACHINE, MACHINE_ATTRIBUTES
 from shiftledger.star import Star
-from shiftledger.warehouse.dimensions import dim_date, dim_machine
+from shiftledger.warehouse.build import with_fact_names
+from shiftledger.warehouse.dimensions import dim_date, dim_machine, machine_descriptions
 from shiftledger.warehouse.keys import resolve_labels, split_loadable
-from shiftledger.warehouse.reload import QUARANTINE
-from shiftledger.warehouse.store import Warehouse
+from shiftledger.warehouse.store import QUARANTINE, Warehouse
 
 log = logging.getLogger(__name__)
 
+_FACT_CONTENT = [column for column in FACT.columns if column != FACT.primary_key]
+
 
 def merge_machines(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Give each machine the attributes of its latest record, and add new ids under new keys.
@@ -45,27 +39,26 @@ def merge_machines(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """
     warehouse.finish_rewrites()
     machines = warehouse.star().machines
-    attributes = f"struct({', '.join(MACHINE_ATTRIBUTES)})"
-    stored = project(machines, "machine_id", stored_sk="machine_sk", stored=attributes)
-    reported = aggregate(
-        records.where(MACHINE_IS_STORABLE),
-        ["machine_id"],
-        reported=f"max_by({attributes}, record_id)",
-    )
-    numbered = _number_new_rows(
-        stored.join(reported, "machine_id", "full"), "machine_id", _highest(machines, "machine_sk")
+    attributes = F.struct(*MACHINE_ATTRIBUTES)
+    stored = machines.select("machine_id", "machine_sk", attributes.alias("stored"))
+    reported = (
+        machine_descriptions(records.where(machine_is_storable()))
+        .groupBy("machine_id")
+        .agg(F.max_by(attributes, "last_seen").alias("reported"))
     )
-    merged = project(
-        numbered,
-        "coalesce(stored_sk, new_sk) AS machine_sk",
-        "machine_id",
-        **{name: f"coalesce(reported, stored).{name}" for name in MACHINE_ATTRIBUTES},
-        change_type="""CASE WHEN stored IS NULL THEN 'inserted'
-                            WHEN reported <> stored THEN 'updated' ELSE 'unchanged' END""",
+    paired = stored.join(reported, "machine_id", "full")
+    change_type = (
+        F.when(F.col("is_new"), "inserted")
+        .when(F.col("reported") != F.col("stored"), "updated")
+        .otherwise("unchanged")
     )
-    require_passed(
-        primary_key_check(Star.of({MACHINE: merged}), [MACHINE]), "repeated machine keys"
+    merged = (
+        _fill_keys(paired, "machine_sk", "machine_id", _highest(machines, "machine_sk"))
+        .withColumn("current", F.coalesce("reported", "stored"))
+        .select("machine_sk", "machine_id", "current.*", change_type.alias("change_type"))
     )
+    keys = primary_key_check(Star.of({MACHINE: merged}), [MACHINE])
+    require_passed(keys, "repeated machine keys")
     return warehouse.namespace.rewrite(MACHINE, merged)
 
 
@@ -73,13 +66,13 @@ def merge_facts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Merge records into the fact by date, machine and shift, rewriting only their months.
 
     The latest loadable record of a key replaces all facts with that key and keeps their lowest
-    ``fact_sk``. Other records are quarantined. Returns the facts that were written from records,
-    with their ``change_type``.
+    ``fact_sk``. Records that cannot be loaded are quarantined, and unseen machines and dates are
+    added to their dimensions first. Returns the merged fact with each row's ``change_type``.
     """
     warehouse.finish_rewrites()
     spark, namespace, star = warehouse.spark, warehouse.namespace, warehouse.star()
     loadable, rejected = split_loadable(records, star.shifts, star.reasons)
-    core = loadable.selectExpr("record_id", *CORE_FIELDS)
+    core = loadable.select("record_id", *CORE_FIELDS)
     latest, highest_fact_sk, highest_machine_sk, _ = concurrently(
         spark,
         lambda: materialize(latest_per_key(core, BUSINESS_KEY, "record_id")),
@@ -89,34 +82,27 @@ def merge_facts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         lambda: namespace.publish(QUARANTINE, rejected),
     )
     keyed = resolve_labels(latest, star.shifts, star.reasons)
-    months, _, _ = concurrently(
+    date_keys, _, _ = concurrently(
         spark,
-        lambda: few_values(keyed, "date_key DIV 100"),
+        lambda: few_values(dim_date(latest), "date_key"),
         lambda: _add_machines(warehouse, latest, highest_machine_sk),
         lambda: _add_dates(warehouse, latest),
     )
 
-    stored = namespace.read(FACT.name).where(one_of("month_key", months)).drop("month_key")
-    changes = _changed_facts(keyed, warehouse.star().machines, stored, highest_fact_sk)
-    kept = lookup(stored, changes.select(*FACT.natural_key), FACT.natural_key, "left_anti")
-    _, counts = concurrently(
+    in_touched_month = F.col("month_key").isin({date_key // 100 for date_key in date_keys})
+    stored = namespace.read(FACT.name).where(in_touched_month).drop("month_key")
+    on_touched_dates = stored.where(F.col("date_key").isin(date_keys))
+    changes = _changed_facts(keyed, warehouse.star().machines, on_touched_dates, highest_fact_sk)
+    replaced = changes.where(F.col("change_type") == "updated").select(*FACT.natural_key)
+    kept = lookup(stored, replaced, FACT.natural_key, "left_anti")
+    rewritten, counts = concurrently(
         spark,
-        lambda: namespace.rewrite(FACT, union([kept, changes.drop("change_type")])),
+        lambda: namespace.rewrite(FACT, union([changes, kept])),
         lambda: dict(few_rows(changes.groupBy("change_type").count())),
     )
     log.info("inserted %d facts, updated %d", counts.get("inserted", 0), counts.get("updated", 0))
-    return changes
-
-
-def facts_with_changes(star: Star, changes: DataFrame) -> DataFrame:
-    """Every fact of a merged star, with its machine id and what the merge did to it."""
-    identity = [FACT.primary_key, *FACT.natural_key]
-    marked = lookup(star.facts, changes.select(*identity, "change_type"), identity)
-    return project(
-        lookup(marked, star.machines.select("machine_sk", "machine_id"), ["machine_sk"]),
-        *("machine_id" if column == "machine_sk" else column for column in FACT.columns),
-        change_type="coalesce(change_type, 'unchanged')",
-    )
+    untouched = namespace.read(FACT.name).where(~in_touched_month).drop("month_key")
+    return union([rewritten, untouched]).fillna("unchanged", ["change_type"])
 
 
 def _add_machines(warehouse: Warehouse, records: DataFrame, highest_sk: int) -> None:
@@ -133,27 +119,29 @@ def _add_dates(warehouse: Warehouse, records: DataFrame) -> None:
 def _changed_facts(
     keyed: DataFrame, machines: DataFrame, stored: DataFrame, highest_sk: int
 ) -> DataFrame:
-    """The records as facts, under the key of the facts they replace or else under a new one."""
+    """The records as facts, under the key of the facts they replace or else under a new one.
+
+    There is one record per date, machine and shift, so no machine is a hot key in these joins.
+    """
     machine_keys = broadcast_if_small(machines.select("machine_id", "machine_sk"))
-    incoming = project(
-        keyed.join(machine_keys, "machine_id"), "record_id", *FACT.foreign_keys, **MEASURES
-    )
-    stored_keys = aggregate(stored, FACT.natural_key, stored_sk="min(fact_sk)")
-    matched = incoming.join(stored_keys, list(FACT.natural_key), "left")
-    return project(
-        _number_new_rows(matched, "record_id", highest_sk),
-        "coalesce(stored_sk, new_sk) AS fact_sk",
-        *FACT.foreign_keys,
-        *MEASURES,
-        change_type="IF(stored_sk IS NULL, 'inserted', 'updated')",
+    stored_keys = stored.groupBy(*FACT.natural_key).agg(F.min("fact_sk").alias("fact_sk"))
+    matched = (
+        with_fact_names(keyed)
+        .join(machine_keys, "machine_id")
+        .select("record_id", *_FACT_CONTENT)
+        .join(stored_keys, list(FACT.natural_key), "left")
     )
+    change_type = F.when(F.col("is_new"), "inserted").otherwise("updated")
+    numbered = _fill_keys(matched, "fact_sk", "record_id", highest_sk)
+    return numbered.select(*FACT.columns, change_type.alias("change_type"))
 
 
-def _number_new_rows(rows: DataFrame, order: str, highest_sk: int) -> DataFrame:
-    """Add ``new_sk``, which counts on from ``highest_sk`` over the rows without a ``stored_sk``."""
-    flagged = extend(rows, is_stored="stored_sk IS NOT NULL")
-    return number_rows(flagged, ["is_stored", order], "new_sk", start=highest_sk + 1)
+def _fill_keys(rows: DataFrame, key: str, order: str, highest_key: int) -> DataFrame:
+    """Mark the rows without a key as ``is_new``, and count on from the highest key over them."""
+    flagged = rows.withColumn("is_new", F.isnull(key))
+    numbered = number_rows(flagged, [F.desc("is_new"), order], "new_key", start=highest_key + 1)
+    return numbered.withColumn(key, F.coalesce(key, "new_key"))
 
 
 def _highest(rows: DataFrame, key: str) -> int:
-    return rows.selectExpr(f"coalesce(max({key}), 0)").first()[0]
+    return rows.select(F.max(key)).first()[0] or 0

@@ -13,24 +13,32 @@ from collections.abc import Callable
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shiftledger.functions.columns import or_zero
 from shiftledger.operators.concurrency import concurrently
-from shiftledger.operators.frames import aggregate, extend, few_rows, project, union
+from shiftledger.operators.frames import few_rows, union
 from shiftledger.operators.joins import lookup
 from shiftledger.operators.ordering import running_totals
+from shiftledger.operators.staging import materialize
 from shiftledger.quality.profiling import profile_report
 from shiftledger.quality.validation import row_counts
-from shiftledger.schema import CORE_FIELDS, DIMENSIONS, FACT, Table
+from shiftledger.schema import CORE_FIELDS, DIMENSIONS, FACT, FACT_KEYS, Table
 from shiftledger.sources.exports import read_exports
 from shiftledger.sources.namespace import Namespace
-from shiftledger.warehouse.build import fact_row_key, split_into_star
-from shiftledger.warehouse.keys import IS_LOADABLE, KEY_SOURCES, split_loadable, with_outcome
-from shiftledger.warehouse.store import Warehouse
+from shiftledger.star import Star
+from shiftledger.warehouse.build import build_star, derive_dimensions, with_facts
+from shiftledger.warehouse.keys import (
+    KEY_SOURCES,
+    LOADED,
+    is_loadable,
+    split_loadable,
+    with_outcome,
+)
+from shiftledger.warehouse.store import QUARANTINE, Warehouse
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = "quarantined_records"
-
 
 class LoadAborted(RuntimeError):
     """The input has records that cannot be loaded. No star table was changed."""
@@ -50,7 +58,8 @@ def reload_strict(
 ) -> DataFrame:
     """Load every record, or raise ``LoadAborted`` before any write. Returns the load's log."""
     total = _require_loadable(records, shifts, reasons)
-    return _replace(warehouse, fact_row_key(records), shifts, reasons, total, before_write)
+    star = build_star(records, shifts, reasons, gate=False)
+    return _load_and_verify(warehouse, star, total, before_write)
 
 
 def reload_with_quarantine(
@@ -58,23 +67,18 @@ def reload_with_quarantine(
 ) -> DataFrame:
     """Load what can be loaded and quarantine the rest. Returns each record's outcome and keys."""
     loadable, rejected = split_loadable(records, shifts, reasons)
-    numbered, set_aside, total = concurrently(
+    star, set_aside, total = concurrently(
         warehouse.spark,
-        lambda: fact_row_key(loadable),
+        lambda: build_star(loadable, shifts, reasons, gate=False, keep=["record_id"]),
         lambda: warehouse.namespace.publish(QUARANTINE, rejected).count(),
         records.count,
     )
+    # The fact does not keep record ids, so this copy of it tells which record got which keys.
+    traced = materialize(star.facts)
     # Expecting the rest of the input in the fact proves that no record was lost or doubled.
-    _replace(warehouse, numbered, shifts, reasons, expected_facts=total - set_aside)
-
-    sources = project(numbered, "record_id", "fact_sk", outcome="'loaded'")
-    loaded = sources.join(warehouse.star().facts, "fact_sk")
-    return union(
-        [
-            loaded.select("record_id", "outcome", "fact_sk", *FACT.natural_key, "reason_sk"),
-            warehouse.namespace.read(QUARANTINE).select("record_id", "outcome"),
-        ]
-    )
+    _load_and_verify(warehouse, star.replacing(FACT, traced), expected_facts=total - set_aside)
+    loaded = traced.select("record_id", F.lit(LOADED).alias("outcome"), "fact_sk", *FACT_KEYS)
+    return union([loaded, warehouse.namespace.read(QUARANTINE).select("record_id", "outcome")])
 
 
 def stage_exports(namespace: Namespace, location: str) -> DataFrame:
@@ -93,45 +97,62 @@ def reload_from_csv(
     and deliver it again. The table ``file_verdicts`` names such files and their causes. With
     ``strict``, any such file raises ``LoadAborted`` instead.
     """
-    namespace = warehouse.namespace
-    staged = stage_exports(namespace, location)
-    per_file = aggregate(
-        with_outcome(staged, shifts, reasons),
-        ["file_id", "file_name"],
-        records="count(*)",
-        unloadable_records=f"count_if(NOT {IS_LOADABLE})",
-        causes=f"sort_array(collect_set(outcome) FILTER (WHERE NOT {IS_LOADABLE}))",
-        accepted=f"bool_and({IS_LOADABLE})",
-    )
-    verdicts, _ = concurrently(
-        warehouse.spark,
-        lambda: namespace.publish("file_verdicts", per_file),
-        lambda: _profile_if_possible(namespace, staged),
+    staged = stage_exports(warehouse.namespace, location)
+
+    def load() -> DataFrame:
+        verdicts = warehouse.namespace.publish(
+            "file_verdicts", _file_verdicts(staged, shifts, reasons)
+        )
+        accepted = F.col("accepted")
+        rejected_files, accepted_records = verdicts.select(
+            F.count_if(~accepted), or_zero(F.sum(F.when(accepted, F.col("records"))))
+        ).first()
+        log.info("%d files are rejected; the table file_verdicts says why", rejected_files)
+        if strict and rejected_files:
+            _require_loadable(staged, shifts, reasons)
+        numbered = _number_by_file(staged, verdicts.where(accepted))
+        star = with_facts(derive_dimensions(numbered, shifts, reasons, "fact_sk"), numbered)
+        return _load_and_verify(warehouse, star, accepted_records)
+
+    entries, _ = concurrently(
+        warehouse.spark, load, lambda: _profile_if_possible(warehouse.namespace, staged)
     )
-    rejected_files, accepted_records = verdicts.selectExpr(
-        "count_if(NOT accepted)", "coalesce(sum(IF(accepted, records, 0)), 0)"
-    ).first()
-    log.info("%d files are rejected; see %s", rejected_files, namespace.qualified("file_verdicts"))
-    if strict and rejected_files:
-        _require_loadable(staged, shifts, reasons)
-
-    # Rows are already numbered within their files, so only the files have to be put in order.
-    ends = running_totals(verdicts.where("accepted"), ["file_id"], last_sk="records")
-    offsets = project(ends, "file_id", earlier_facts="last_sk - records")
-    numbered = extend(
-        lookup(staged, offsets, ["file_id"], "inner"), fact_sk="earlier_facts + row_no"
+    return entries
+
+
+def _file_verdicts(staged: DataFrame, shifts: DataFrame, reasons: DataFrame) -> DataFrame:
+    cause = F.when(~is_loadable(), F.col("outcome"))
+    return (
+        with_outcome(staged, shifts, reasons)
+        .groupBy("file_id", "file_name")
+        .agg(
+            F.count("*").alias("records"),
+            F.count(cause).alias("unloadable_records"),
+            F.sort_array(F.collect_set(cause)).alias("causes"),
+            (F.count(cause) == 0).alias("accepted"),
+        )
     )
-    return _replace(warehouse, numbered, shifts, reasons, accepted_records)
+
+
+def _number_by_file(staged: DataFrame, files: DataFrame) -> DataFrame:
+    """The records of some files with their ``fact_sk``.
+
+    Rows are already numbered within their files, so only the files have to be put in order.
+    """
+    ends = running_totals(files.select("file_id", "records"), ["file_id"], end=F.col("records"))
+    starts = ends.select("file_id", (F.col("end") - F.col("records")).alias("earlier_facts"))
+    placed = lookup(staged, starts, ["file_id"], "inner")
+    return placed.withColumn("fact_sk", F.col("earlier_facts") + F.col("row_no"))
 
 
 def _require_loadable(records: DataFrame, shifts: DataFrame, reasons: DataFrame) -> int:
     """Count the records and what blocks them in one pass; raise if anything does."""
-    unresolved = {key: f"count_if({result} IS NULL)" for key, (_, result) in KEY_SOURCES.items()}
+    unresolved = (F.count_if(F.isnull(result)) for _, result in KEY_SOURCES.values())
     judged = with_outcome(records, shifts, reasons)
-    total, blocking, *counts = project(
-        judged, "count(*)", f"count_if(NOT {IS_LOADABLE})", **unresolved
+    total, blocking, *counts = judged.select(
+        F.count("*"), F.count_if(~is_loadable()), *unresolved
     ).first()
-    per_key = dict(zip(unresolved, counts))
+    per_key = dict(zip(KEY_SOURCES, counts))
     log.info("unresolved records among %d: %s", total, per_key)
     if blocking:
         raise LoadAborted(blocking, per_key)
@@ -140,20 +161,17 @@ def _require_loadable(records: DataFrame, shifts: DataFrame, reasons: DataFrame)
 
 def _profile_if_possible(namespace: Namespace, staged: DataFrame) -> None:
     try:
-        namespace.publish("profile_report", profile_report(staged.selectExpr(*CORE_FIELDS)))
+        namespace.publish("profile_report", profile_report(staged.select(*CORE_FIELDS)))
     except (PySparkException, Py4JError):
         log.exception("the profile could not be written; the load goes on without it")
 
 
-def _replace(
+def _load_and_verify(
     warehouse: Warehouse,
-    numbered: DataFrame,
-    shifts: DataFrame,
-    reasons: DataFrame,
+    star: Star,
     expected_facts: int,
     before_write: Callable[[Table], None] | None = None,
 ) -> DataFrame:
-    star = split_into_star(numbered, shifts, reasons)
     entries, built = concurrently(
         warehouse.spark,
         lambda: warehouse.load_star(star, before_write),

@@ -9,8 +9,8 @@ import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftledger.functions.text import literal
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.frames import constant_table, few_rows
 from shiftledger.quality.gates import require_passed
@@ -21,11 +21,14 @@ from shiftledger.star import Star
 
 log = logging.getLogger(__name__)
 
+# The records that the latest load or merge could not use, unchanged and with their cause.
+QUARANTINE = "quarantined_records"
+
 LOAD_LOG = Table(
     "load_log",
     {
         "load_id": "STRING",
-        "ended_at_utc": "TIMESTAMP_NTZ",
+        "ended_at": "TIMESTAMP",
         "load_order": "INT",
         "table_name": "STRING",
         "status": "STRING",
@@ -33,14 +36,9 @@ LOAD_LOG = Table(
     },
 )
 
-_COLUMN_LISTING = {
-    "table_name": "STRING",
-    "column_name": "STRING",
-    "column_position": "INT",
-    "max_length": "INT",
-    "is_primary_key": "BOOLEAN",
-    "refers_to": "STRING",
-}
+_COLUMN_LISTING = """
+    table_name STRING, column_name STRING, column_position INT,
+    max_length INT, is_primary_key BOOLEAN, refers_to STRING"""
 
 
 class LoadFailed(RuntimeError):
@@ -71,12 +69,16 @@ class Warehouse:
 
     def copy_from(self, star: Star, tables: Iterable[Table] = STAR_TABLES) -> None:
         """Make the stored tables exact copies of another star's, with its keys and its faults."""
-        tables = list(tables)
+
+        def copy(table: Table) -> None:
+            if table.text_limits:
+                # An insert would refuse text that the other star holds beyond its limit.
+                self.namespace.replace_partitions(table, star[table])
+            else:
+                self.namespace.truncate_reload(table, star[table])
+
         self.finish_rewrites()
-        if FACT in tables:
-            self._empty_fact()
-        copy = self.namespace.replace_partitions
-        concurrently(self.spark, *(functools.partial(copy, table, star[table]) for table in tables))
+        concurrently(self.spark, *(functools.partial(copy, table) for table in tables))
 
     def load_star(
         self, star: Star, before_write: Callable[[Table], None] | None = None
@@ -112,22 +114,22 @@ class Warehouse:
 
     def _empty_fact(self) -> None:
         if self.spark.sql(f"SHOW PARTITIONS {self.namespace.qualified(FACT.name)}").collect():
-            self.namespace.truncate_reload(FACT, constant_table(self.spark, FACT.columns, []))
+            self.namespace.truncate_reload(FACT, constant_table(self.spark, FACT.read_schema, []))
 
     def _log_load(self, written: int) -> DataFrame:
         """Record a load that wrote the first ``written`` tables, and return its entries."""
         counts = dict(few_rows(row_counts(self.star(), STAR_TABLES[:written]))) if written else {}
         statuses = ["loaded"] * written + ["failed"] + ["skipped"] * len(STAR_TABLES)
         load_id = uuid.uuid4().hex
-        ended_at = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+        ended_at = datetime.datetime.now(datetime.timezone.utc)
         entries = [
             (load_id, ended_at, position, table.name, status, counts.get(table.name))
             for position, (table, status) in enumerate(zip(STAR_TABLES, statuses), start=1)
         ]
         log.info("load %s wrote %d of %d tables: %s", load_id, written, len(STAR_TABLES), counts)
         self.namespace.declare(LOAD_LOG)
-        self.namespace.append(LOAD_LOG, constant_table(self.spark, LOAD_LOG.columns, entries))
-        return self.namespace.read(LOAD_LOG.name).where(f"load_id = {literal(load_id)}")
+        self.namespace.append(LOAD_LOG, constant_table(self.spark, LOAD_LOG.read_schema, entries))
+        return self.namespace.read(LOAD_LOG.name).where(F.col("load_id") == load_id)
 
     def _declared_columns(self, table: Table) -> list[tuple]:
         """Rows of the column listing. A folder level is storage layout and is not listed."""

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftledger.analytics.totals import measure_totals
+from shiftledger.analytics.totals import measure_totals, roll_up
+from shiftledger.functions.columns import all_present, any_of
 from shiftledger.functions.dates import month_key, real_date
-from shiftledger.functions.text import all_present, any_of, one_of
 from shiftledger.operators.dedup import latest_per_key
-from shiftledger.operators.frames import aggregate, extend, few_values, project, union
+from shiftledger.operators.frames import few_values, union
 from shiftledger.operators.joins import broadcast_if_small, lookup
 from shiftledger.operators.staging import materialize
 from shiftledger.schema import FACT, SHIFT, Partition, Table
 from shiftledger.sources.namespace import Namespace
 from shiftledger.star import Star
 
-_SLOT = ["machine_id", "full_date", "shift_name"]
+_SLOT = ["machine_id", "full_date", "shift_sk"]
 _GRAIN = ["machine_id", "year_num", "month_num"]
 _MEASURES = ["planned_time_min", "run_time_min", "good_units"]
 _SUMS = ["facts", *_MEASURES]
@@ -49,44 +50,49 @@ def refresh_summary(namespace: Namespace, star: Star, records: DataFrame) -> Dat
     namespace.finish_rewrite(SUMMARY)
     latest = materialize(_latest_records(records, star.shifts))
     months = few_values(latest, month_key())
-    touched = one_of("month_key", months)
+    touched = F.col("month_key").isin(months)
 
-    sums = f"struct({', '.join(_SUMS)})"
-    before = project(namespace.read(SUMMARY.name).where(touched), *_GRAIN, before=sums)
-    compared = project(
-        _restated_months(star, latest, months).join(before, _GRAIN, "left"),
-        *SUMMARY.columns,
-        previous_good_units="before.good_units",
-        change_type=f"""CASE WHEN before IS NULL THEN 'new'
-                             WHEN before = {sums} THEN 'unchanged' ELSE 'restated' END""",
+    sums = F.struct(*_SUMS)
+    before = namespace.read(SUMMARY.name).where(touched).select(*_GRAIN, sums.alias("before"))
+    change_type = (
+        F.when(F.isnull("before"), "new")
+        .when(F.col("before") == sums, "unchanged")
+        .otherwise("restated")
     )
-    rewritten = namespace.rewrite(SUMMARY, compared)
-    untouched = project(
-        namespace.read(SUMMARY.name).where(f"NOT {touched}"),
-        *SUMMARY.columns,
-        previous_good_units="good_units",
-        change_type="'unchanged'",
+    compared = (
+        _restated_months(star, latest, months)
+        .join(before, _GRAIN, "left")
+        .withColumn("previous_good_units", F.col("before.good_units"))
+        .withColumn("change_type", change_type)
     )
-    return union([rewritten, untouched])
+    rewritten = namespace.rewrite(SUMMARY, compared.drop("before"))
+    untouched = (
+        namespace.read(SUMMARY.name)
+        .where(~touched)
+        .withColumn("previous_good_units", F.col("good_units"))
+        .withColumn("change_type", F.lit("unchanged"))
+    )
+    return union([rewritten, untouched.drop("month_key")])
 
 
 def _latest_records(records: DataFrame, shifts: DataFrame) -> DataFrame:
-    dated = extend(records, full_date=real_date()).select("record_id", *_SLOT, *_MEASURES)
-    usable = lookup(
-        dated.where(all_present(dated.columns)),
-        shifts.select("shift_name"),
-        ["shift_name"],
-        "left_semi",
+    usable = (
+        lookup(records, shifts, ["shift_name"], "inner")
+        .withColumn("full_date", real_date())
+        .select("record_id", *_SLOT, *_MEASURES)
+        .where(all_present([*_SLOT, *_MEASURES]))
     )
-    return extend(latest_per_key(usable, _SLOT, "record_id").drop("record_id"), facts="1L")
+    return latest_per_key(usable, _SLOT, "record_id").drop("record_id")
 
 
 def _restated_months(star: Star, latest: DataFrame, months: list[int]) -> DataFrame:
-    in_months = any_of(f"date_key BETWEEN {month}00 AND {month}99" for month in months)
-    slots = measure_totals(star.replacing(FACT, star.facts.where(in_months)), _SLOT)
-    kept = slots.select(*_SLOT, *_SUMS).join(broadcast_if_small(latest), _SLOT, "left_anti")
-    return aggregate(
-        union([kept, latest]),
-        ["machine_id", "year(full_date) AS year_num", "month(full_date) AS month_num"],
-        **{column: f"sum({column})" for column in _SUMS},
+    """The summary of some months, with the latest records in place of the facts of their slots."""
+    in_months = any_of(F.col("date_key").between(month * 100, month * 100 + 99) for month in months)
+    slots = measure_totals(star.replacing(FACT, star.facts.where(in_months)), _SLOT, [SHIFT])
+    # Only records on dates that the star knows can replace a fact.
+    corrections = lookup(latest.select(*_SLOT), star.dates, ["full_date"], "left_semi")
+    kept = slots.select(*_SLOT, *_SUMS).join(broadcast_if_small(corrections), _SLOT, "left_anti")
+    current = union([kept, latest.withColumn("facts", F.lit(1))]).withColumns(
+        {"year_num": F.year("full_date"), "month_num": F.month("full_date")}
     )
+    return roll_up(current, _GRAIN)

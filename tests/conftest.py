@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "2g",
+            # Queries on tiny tables end before the optimising compiler could pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving shows up any plant clock time that passes through it.
             "spark.sql.session.timeZone": "Europe/Berlin",

@@ -12,7 +12,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftledger.plans.cross_checks import expand
 from shiftledger.schema import EXPORTS, RECORDS, SELECTIONS, SIGNALS, STAR_TABLES, Table
@@ -101,9 +102,10 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def values(rows: DataFrame, *expressions: str) -> list[tuple]:
+def values(rows: DataFrame, *expressions: str | Column) -> list[tuple]:
     """Some columns, or all, as tuples in a fixed order, with floats at four decimals."""
-    fetched = rows.selectExpr(*expressions or "*").collect()
+    columns = [F.expr(text) if isinstance(text, str) else text for text in expressions]
+    fetched = rows.select(columns or "*").collect()
     tidy = [tuple(round(v, 4) if isinstance(v, float) else v for v in row) for row in fetched]
     return sorted(tidy, key=lambda row: [(value is None, value) for value in row])
 

@@ -22,12 +22,9 @@ def test_a_faulty_file_stops_the_load_unless_it_is_set_aside(namespace, tmp_path
 
     assert main(["load", "--csv", str(exports), "--set-aside", *target]) == 0
     assert values(namespace.read("fact_oee_daily"), "fact_sk", "shift_sk") == [(1, 1), (2, 3)]
-    assert values(
-        namespace.read("file_verdicts"), "file_id", "causes"
-    ) == [(1, []), (2, ["bad_shift"])]
-    assert values(
-        namespace.read("profile_report").where("NOT passed"), "check_name"
-    ) == [("duplicates",)]
+    verdicts, profile = namespace.read("file_verdicts"), namespace.read("profile_report")
+    assert values(verdicts, "file_id", "causes") == [(1, []), (2, ["bad_shift"])]
+    assert values(profile.where("NOT passed"), "check_name") == [("duplicates",)]
     assert main(["validate", *target]) == 0
 
 
@@ -39,9 +36,8 @@ def test_a_job_writes_its_result_and_never_over_an_existing_folder(spark, plant_
 
 
 def test_a_page_publishes_one_table_per_visual(namespace, awkward_dir):
-    assert main(
-        ["run", "dashboard_downtime", "--data", awkward_dir, "--namespace", namespace.name]
-    ) == 0
+    command = ["run", "dashboard_downtime", "--data", awkward_dir, "--namespace", namespace.name]
+    assert main(command) == 0
     assert len(namespace.list_tables()) == 6
     assert "tool_change_hours" in namespace.read("downtime_machine_reason_matrix").columns
 

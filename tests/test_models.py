@@ -7,9 +7,9 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shiftledger.models import breakdown_risk, forecast, loss_profiles, sensor_anomalies
-from shiftledger.operators.frames import project
 from shiftledger.plans import predictions
 from shiftledger.rules import REASONS
 from shiftledger.schema import FACT, MACHINE, SIGNALS
@@ -18,8 +18,8 @@ from tests.support import frame, sql_rows, values
 
 
 def with_changed_facts(star, **changed):
-    columns = {column: changed.get(column, column) for column in FACT.columns}
-    return star.replacing(FACT, project(star.facts, **columns))
+    columns = {column: F.expr(expression) for column, expression in changed.items()}
+    return star.replacing(FACT, star.facts.withColumns(columns))
 
 
 def test_factor_effects_equal_a_dense_least_squares_fit(spark, awkward_dir):
@@ -95,14 +95,12 @@ def test_risk_features_know_nothing_of_their_own_or_later_days(spark, awkward_di
     doomed = with_changed_facts(
         star, reason_sk="IF(date_key >= 20240410 AND reason_sk < 8, 1, reason_sk)"
     )
-    first, second = (
-        values(
-            breakdown_risk.risk_features(version).where(
-                "full_date <= '2024-04-10'"
-            ).drop("broke_down")
-        )
-        for version in (star, doomed)
-    )
+
+    def features_until_then(version):
+        known = breakdown_risk.risk_features(version).where("full_date <= '2024-04-10'")
+        return values(known.drop("broke_down"))
+
+    first, second = features_until_then(star), features_until_then(doomed)
     assert first and first == second
 
 
@@ -157,9 +155,8 @@ def test_reasons_of_held_out_records_are_mostly_recovered(spark, plant_dir, name
     predicted = predictions.downtime_reason_imputation(spark, plant_dir, namespace).toPandas()
     query = """SELECT record_id, if($known_reason, downtime_reason, NULL) AS known
                FROM production_records WHERE known IS NULL OR record_id % 5 = 0"""
-    assert dict(
-        zip(predicted.record_id, predicted.known_reason)
-    ) == dict(sql_rows(query, plant_dir))
+    known_reasons = dict(zip(predicted.record_id, predicted.known_reason))
+    assert known_reasons == dict(sql_rows(query, plant_dir))
     assert set(predicted.predicted_reason) <= {name for _, name, _, _ in REASONS}
     assert predicted.confidence.between(0, 1).all()
     held_out = predicted[predicted.row_kind == "holdout"]
@@ -173,9 +170,8 @@ def test_a_hot_hour_is_flagged_and_sensor_faults_are_not(spark, namespace):
     for (machine_id, normal), quarter in itertools.product(
         [("COOL", 40), ("WARM", 60)], range(192)
     ):
-        temperature = normal + rng.uniform(-1, 1) + 20 * (
-            machine_id == "COOL" and quarter // 4 == 40
-        )
+        runs_hot = machine_id == "COOL" and quarter // 4 == 40
+        temperature = normal + rng.uniform(-1, 1) + 20 * runs_hot
         # Made-up sensor faults, which must not look like a machine in trouble.
         temperature = {9: -999.0, 170: float("nan")}.get(quarter, temperature)
         signals.append(

@@ -6,21 +6,23 @@ import random
 import types
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from shiftledger.operators.components import connected_components
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.dedup import first_per_key, latest_per_key
-from shiftledger.operators.frames import constant_table, few_rows, project
-from shiftledger.operators.joins import lookup
-from shiftledger.operators.ordering import number_rows, running_totals
+from shiftledger.operators.frames import constant_table, few_rows
+from shiftledger.operators.joins import lookup, with_group_values
+from shiftledger.operators.ordering import number_by_id, number_rows, running_totals
 from shiftledger.operators.staging import materialize, shared_folder
 from tests.support import values
 
 
-def test_constants_survive_the_trip_through_sql_text(spark):
+def test_constants_survive_the_trip_into_spark(spark):
     texts = ["it's", "back\\slash", "${spark.app.name}", "{braces}", "line\nbreak", "换刀", "", None]
     rows = [(n, text, n / 3, datetime.date(2024, 2, 29)) for n, text in enumerate(texts)]
-    columns = {"n": "INT", "odd `name`": "STRING", "third": "DOUBLE", "day": "DATE"}
+    columns = "n INT, `odd ``name``` STRING, third DOUBLE, day DATE"
     assert [tuple(row) for row in constant_table(spark, columns, rows).collect()] == rows
     assert constant_table(spark, columns, []).collect() == []
 
@@ -32,27 +34,37 @@ def test_few_rows_fails_instead_of_cutting_a_result_short(spark):
 
 
 def test_row_numbers_and_running_totals_span_partitions(spark, as_if_large):
-    rows = project(spark.range(0, 500, 1, 4), key="id * 7919 % 503", amount="nullif(id % 9 - 4, 2)")
+    rows = spark.range(0, 500, 1, 4).selectExpr(
+        "id * 7919 % 503 AS key", "nullif(id % 9 - 4, 2) AS amount"
+    )
     in_order = values(rows)
     numbered = number_rows(rows, ["key"], "place", start=10)
     assert len(numbered.inputFiles()) > 1
     assert values(numbered) == [(*row, place) for place, row in enumerate(in_order, start=10)]
     totals = itertools.accumulate(amount or 0 for _, amount in in_order)
     expected = [(*row, total) for row, total in zip(in_order, totals)]
-    assert values(running_totals(rows, ["key"], total="amount")) == expected
+    assert values(running_totals(rows, ["key"], total=F.col("amount"))) == expected
+
+
+def test_ids_are_numbered_however_they_are_spread(spark, as_if_large):
+    ids = [-(2**63), -9, -8, -1, *range(0, 60, 3), *range(2**40, 2**40 + 30), 2**63 - 1]
+    rows = constant_table(spark, "id BIGINT", zip(random.Random(1).sample(ids, len(ids))))
+    numbered = number_by_id(rows, "id", "place", block_bits=3)
+    assert values(numbered, "place", "id") == list(enumerate(ids, start=1))
 
 
 def test_numbering_no_rows(spark):
     assert number_rows(spark.range(0), ["id"], "place").collect() == []
+    assert number_by_id(spark.range(0), "id", "place").collect() == []
 
 
 def test_the_chosen_row_is_never_mixed_with_others(spark):
     rows = constant_table(
         spark,
-        {"key": "STRING", "position": "INT", "left": "STRING", "right": "STRING"},
+        "key STRING, position INT, left STRING, right STRING",
         [("a", 2, "x", None), ("a", 1, None, "y"), (None, 3, "p", "q"), (None, 4, None, None)],
     )
-    assert values(first_per_key(rows, ["key"], "position", copies="count(*)")) == [
+    assert values(first_per_key(rows, ["key"], "position", copies=F.count("*"))) == [
         ("a", 1, None, "y", 2),
         (None, 3, "p", "q", 2),
     ]
@@ -65,10 +77,9 @@ def test_the_chosen_row_is_never_mixed_with_others(spark):
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have one key and a third have none, and a table for half the keys."""
-    rows = project(
-        spark.range(0, 9000, 1, 6), key="int(CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END)"
-    )
-    return rows, project(spark.range(0, 9000, 2), key="id", label="string(id)")
+    key = "int(CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END) AS key"
+    rows = spark.range(0, 9000, 1, 6).selectExpr(key)
+    return rows, spark.range(0, 9000, 2).selectExpr("id AS key", "string(id) AS label")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -83,6 +94,12 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(skewed, as_if_large):
         assert len({task for key, task in placed if key == hot_key}) > 1
 
 
+def test_group_values_equal_those_of_a_window(skewed, as_if_large):
+    rows = skewed[0].where("key IS NOT NULL")
+    windowed = rows.withColumn("copies", F.count("*").over(Window.partitionBy("key")))
+    assert values(with_group_values(rows, ["key"], copies=F.count("*"))) == values(windowed)
+
+
 def components_by_search(edges):
     groups = {}
     for left, right in edges:
@@ -97,7 +114,7 @@ def test_components_of_chains_a_hub_and_random_links(spark):
     edges = [*zip(range(60), range(1, 61)), *zip(shuffled, shuffled[1:])]
     edges += [(299, spoke) for spoke in range(200, 260)]
     edges += [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(70)] + [(7, 7)]
-    found = connected_components(constant_table(spark, {"a": "INT", "b": "INT"}, edges), "a", "b")
+    found = connected_components(constant_table(spark, "a INT, b INT", edges), "a", "b")
     assert values(found) == components_by_search(edges)
 
 

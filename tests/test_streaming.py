@@ -86,4 +86,7 @@ def test_a_batch_reads_only_its_days_and_writes_only_its_keys(spark, namespace,
     job.catch_up()
 
     written = namespace.read("current_records_changes").where("batch_id = 1")
-    assert june and values(written, "machine_id", "good_units", "versions") == [("M1", 7, 2)]
+    assert june and values(written, "change", "machine_id", "good_units", "versions") == [
+        ("added", "M1", 7, 2),
+        ("retired", "M1", 300, 1),
+    ]

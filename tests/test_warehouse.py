@@ -55,10 +55,14 @@ def files_of(namespace, table, month=""):
     return {file for file in data_files(namespace.path(table.name)) if month in file.parent.name}
 
 
-def test_a_new_catalog_finds_the_stored_rows_again(spark, warehouse):
-    reopened = Warehouse(
-        Namespace(spark, f"{warehouse.namespace.name}_again", warehouse.namespace.location)
-    )
+def in_a_new_catalog(warehouse):
+    """The warehouse as the next application finds it if the catalog is not a lasting one."""
+    old = warehouse.namespace
+    return Warehouse(Namespace(old.spark, f"{old.name}_again", old.location))
+
+
+def test_a_new_catalog_finds_the_stored_rows_again(warehouse):
+    reopened = in_a_new_catalog(warehouse)
     assert reopened.namespace.list_tables() == sorted(table.name for table in STAR_TABLES)
     assert len(facts_of(reopened)) == len(STORED)
     assert reopened.namespace.properties(FACT.name)["foreign_key.machine_sk"] == MACHINE.name
@@ -95,9 +99,8 @@ def test_a_load_stops_at_a_value_beyond_its_declared_length(warehouse, stored_st
     too_long = stored_star.replacing(MACHINE, stored_star.machines.replace("M2", "ELEVEN-LONG"))
     with pytest.raises(LoadFailed, match=MACHINE.name):
         warehouse.load_star(too_long)
-    assert values(
-        warehouse.namespace.read("load_log"), "status"
-    ) == [("failed",)] + [("skipped",)] * 4
+    statuses = values(warehouse.namespace.read("load_log"), "status")
+    assert statuses == [("failed",)] + [("skipped",)] * 4
     with pytest.raises(CheckFailed):
         warehouse.verify({FACT.name: len(STORED)})
 
@@ -112,15 +115,14 @@ def test_the_quarantine_keeps_records_unchanged(spark, warehouse, labels):
 
 def test_a_merge_rewrites_only_its_months_and_a_second_changes_nothing(warehouse, arriving):
     february = files_of(warehouse.namespace, FACT, "202402")
-    changes = merge.merge_facts(warehouse, arriving)
-    assert values(changes, "fact_sk", "change_type") == [(1, "updated"), (5, "inserted")]
+    changes = values(merge.merge_facts(warehouse, arriving), "fact_sk", "change_type")
+    assert changes == [(1, "updated"), (3, "unchanged"), (4, "unchanged"), (5, "inserted")]
     assert facts_of(warehouse) == MERGED_FACTS
 
     merge.merge_facts(warehouse, arriving)
     assert facts_of(warehouse) == MERGED_FACTS
-    assert values(
-        warehouse.star().machines, "machine_sk", "machine_id"
-    ) == [(1, "M2"), (2, "M3"), (3, "M1")]
+    machines = values(warehouse.star().machines, "machine_sk", "machine_id")
+    assert machines == [(1, "M2"), (2, "M3"), (3, "M1")]
     assert february and files_of(warehouse.namespace, FACT, "202402") == february
 
 
@@ -133,8 +135,9 @@ def test_a_merge_that_dies_while_swapping_files_loses_no_facts(warehouse, arrivi
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(Namespace, "replace_partitions", die_halfway)
         merge.merge_facts(warehouse, arriving)
-    merge.merge_facts(warehouse, arriving)
-    assert facts_of(warehouse) == MERGED_FACTS
+    reopened = in_a_new_catalog(warehouse)
+    merge.merge_facts(reopened, arriving)
+    assert facts_of(reopened) == MERGED_FACTS
 
 
 def test_merging_machines_keeps_their_keys(warehouse, arriving):
@@ -145,9 +148,8 @@ def test_merging_machines_keeps_their_keys(warehouse, arriving):
         (3, "M1", "Lathe", "inserted"),
     ]
     stored = values(warehouse.star().machines)
-    assert values(
-        merge.merge_machines(warehouse, arriving)
-    ) == [(*row, "unchanged") for row in stored]
+    merged_again = values(merge.merge_machines(warehouse, arriving))
+    assert merged_again == [(*row, "unchanged") for row in stored]
 
 
 def test_the_summary_rewrites_only_touched_months(namespace, stored_star, arriving):

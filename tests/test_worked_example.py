@@ -3,12 +3,12 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiftledger.analytics import benchmarks, downtime, effectiveness, shifts, trends, visuals
 from shiftledger.analytics.dashboards import page_totals
 from shiftledger.analytics.schedule import production_schedule
 from shiftledger.functions import measures
-from shiftledger.operators.frames import extend
 from shiftledger.quality import gates, profiling, validation
 from shiftledger.schema import CORE_FIELDS, FACT, MACHINE
 from shiftledger.sources.exports import csv_scan
@@ -47,7 +47,7 @@ FAULTS = """\
 
 def scan(spark, folder, text):
     (folder / "shifts.csv").write_text(text)
-    return extend(csv_scan(spark, str(folder)), record_id="row_no")
+    return csv_scan(spark, str(folder)).withColumn("record_id", F.col("row_no"))
 
 
 @pytest.fixture(scope="module")
@@ -176,9 +176,8 @@ def test_the_profile_finds_each_fault(faulty):
     }
     assert found["no_downtime", "downtime_reason"].n == 6
     assert found["max_date", "prod_date"].date_value == datetime.date(2025, 1, 6)
-    assert values(
-        gates.measure_identity_check(faulty), "violations", "first_record_id"
-    ) == [(1, 19)] * 3
+    identities = gates.measure_identity_check(faulty)
+    assert values(identities, "violations", "first_record_id") == [(1, 19)] * 3
 
 
 def test_the_gate_names_each_unresolved_key(faulty, labels):
