@@ -19,7 +19,7 @@ from shiftledger.functions.columns import as_rows
 from shiftledger.functions.measures import OEE_INPUTS, is_stop
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.frames import few_rows, union
-from shiftledger.operators.staging import materialize
+from shiftledger.operators.staging import materialize, scratch_scope
 from shiftledger.schema import DIMENSIONS
 from shiftledger.sources.namespace import Namespace
 from shiftledger.star import Star
@@ -152,6 +152,7 @@ def downtime_analysis(star: Star, namespace: Namespace) -> DataFrame:
     )
 
 
+@scratch_scope()
 def _publish(
     namespace: Namespace, page: str, totals: DataFrame, **datasets: Dataset
 ) -> dict[str, DataFrame]:

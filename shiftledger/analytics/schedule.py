@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.measures import percent
@@ -21,7 +21,14 @@ from shiftledger.star import Star
 
 _SATURDAY, _SUNDAY = 5, 6
 _FIRST_MONDAY = datetime.date(1970, 1, 5)
-_WORD_BITS = 64
+# Slots per bitmap. It stops short of 64 so that arithmetic on a bitmap cannot overflow.
+_WORD_BITS = 60
+
+
+def shifts_in_order(shifts: DataFrame) -> list[Row]:
+    """The rows of a shift dimension in the order in which the shifts start."""
+    listed = few_rows(shifts.select(*SHIFT.columns))
+    return sorted(listed, key=lambda shift: (shift.shift_start_time, shift.shift_sk))
 
 
 class Rota:
@@ -32,10 +39,7 @@ class Rota:
     """
 
     def __init__(self, shifts: DataFrame):
-        daily = sorted(
-            few_rows(shifts.select(*SHIFT.columns)),
-            key=lambda shift: (shift.shift_start_time, shift.shift_sk),
-        )
+        daily = shifts_in_order(shifts)
         slots = [(weekday, shift) for weekday in range(7) for shift in daily]
         self._week = [
             (weekday, shift)
@@ -208,8 +212,8 @@ def _reported_months(star: Star, rota: Rota) -> DataFrame:
 def _reported_runs(star: Star, rota: Rota) -> DataFrame:
     """Each machine's scheduled slots with facts, as runs from ``run_start`` to ``run_end``.
 
-    The slots are packed into 64-bit words before the shuffle. A run ends with its word, so two
-    runs may touch.
+    The slots are packed into bitmaps before the shuffle. A run ends with its bitmap, so two runs
+    may touch.
     """
     position = F.pmod("slot_no", _WORD_BITS)
     words = (
@@ -218,13 +222,15 @@ def _reported_runs(star: Star, rota: Rota) -> DataFrame:
         .groupBy("machine_sk", (F.col("slot_no") - position).alias("word_start"))
         .agg(F.bit_or(_bit(position)).alias("bits"))
     )
-    bits = F.col("bits")
-    starts = _set_positions(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))))
-    ends = _set_positions(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))))
-    return words.select("*", F.inline(F.arrays_zip(starts, ends)).alias("start", "end")).select(
-        "machine_sk",
-        (F.col("word_start") + F.col("start")).alias("run_start"),
-        (F.col("word_start") + F.col("end")).alias("run_end"),
+    bits, offset = F.col("bits"), F.col("offset")
+    openers = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    # Adding a run's first bit carries through the run and clears exactly its bits.
+    run_length = F.bit_count(bits.bitwiseAND(F.bitwise_not(bits + _bit(offset))))
+    run_start = F.col("word_start") + offset
+    return (
+        words.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where(F.getbit(openers, offset) == 1)
+        .withColumns({"run_start": run_start, "run_end": run_start + run_length - 1})
     )
 
 
@@ -235,8 +241,3 @@ def _with_machine_id(rows: DataFrame, star: Star) -> DataFrame:
 
 def _bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
-
-
-def _set_positions(word: Column) -> Column:
-    positions = F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))
-    return F.filter(positions, lambda position: F.getbit(word, position) == 1)

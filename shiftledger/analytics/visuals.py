@@ -176,7 +176,7 @@ def _with_month_label(months: DataFrame) -> DataFrame:
 
 
 def _whole_plant(totals: DataFrame, *cards: Column) -> DataFrame:
-    has_facts = (F.count("*") > 0).alias("has_facts")
+    has_facts = (F.count("downtime_min") > 0).alias("has_facts")
     return totals.agg(*cards, has_facts).where("has_facts").drop("has_facts")
 
 

@@ -1,4 +1,4 @@
-"""Load, merge and validate a warehouse of shift records, or run one of the ready-made jobs."""
+"""Load, merge, validate and query a warehouse of shift records, or run a ready-made job."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftledger.operators.staging import scratch_scope
 from shiftledger.plans.catalog import jobs, keeps_tables
 from shiftledger.quality.gates import CheckFailed, require_passed
 from shiftledger.quality.validation import scheduled_row_counts, validation_report
 from shiftledger.schema import RECORDS
 from shiftledger.session import build_session
 from shiftledger.sources.namespace import Namespace
+from shiftledger.star import register_views, wide_facts
 from shiftledger.warehouse import merge, reload
 from shiftledger.warehouse.dimensions import dim_downtime_reason, dim_shift
 from shiftledger.warehouse.store import LoadFailed, Warehouse
@@ -36,7 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.command(options)
+        with scratch_scope():
+            options.command(options)
     except (AnalysisException, CheckFailed, LoadFailed, reload.LoadAborted) as failure:
         log.error("%s", failure, exc_info=failure.__cause__)
         return 1
@@ -72,10 +75,13 @@ def _parser() -> argparse.ArgumentParser:
     add(_validate).add_argument(
         "--complete", action="store_true", help="also expect a fact for every scheduled shift"
     )
+    query = add(_sql)
+    query.add_argument("statement", help="Spark SQL over the five tables and oee_wide")
     runner = add(_run, needs_namespace=False)
     runner.add_argument("job", choices=jobs(), metavar="JOB", help="a name from the list command")
     runner.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
-    runner.add_argument("--output", help="new folder for the whole result, as Parquet")
+    for with_result in (query, runner):
+        with_result.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser
 
 
@@ -110,8 +116,8 @@ def _load(options: argparse.Namespace) -> None:
 def _merge(options: argparse.Namespace) -> None:
     """Merge new and corrected shift records into the warehouse."""
     warehouse = _warehouse(options)
-    changes = merge.merge_facts(warehouse, _read_records(warehouse.spark, options.records))
-    _show(changes.groupBy("change_type").count())
+    merged = merge.merge_facts(warehouse, _read_records(warehouse.spark, options.records))
+    _show(merged.groupBy("change_type").count())
 
 
 def _validate(options: argparse.Namespace) -> None:
@@ -124,17 +130,21 @@ def _validate(options: argparse.Namespace) -> None:
     require_passed(report, f"{options.namespace} is not valid")
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Answer a SQL query from the warehouse."""
+    warehouse = _warehouse(options)
+    star = warehouse.star()
+    register_views(star, wide_facts(star))
+    _deliver(warehouse.spark.sql(options.statement), options.output)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a ready-made job on a data folder."""
     spark = build_session(options.master)
     extras = {}
     if options.namespace:
         extras["target"] = Namespace(spark, options.namespace, options.location)
-    result = jobs()[options.job](spark, options.data, **extras)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _deliver(jobs()[options.job](spark, options.data, **extras), options.output)
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
@@ -145,5 +155,12 @@ def _read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORDS.read_schema).parquet(path)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)

@@ -36,6 +36,6 @@ def shift_window(time: ColumnOrName) -> Column:
 
 
 def shift_slot(start: ColumnOrName) -> list[Column]:
-    """``full_date`` and ``shift_name`` of the shift with this start. A night takes its first day."""
+    """``full_date`` and ``shift_name`` of the shift with this start; a night has its first day."""
     names = F.map_from_arrays(F.lit(list(_START_HOURS.values())), F.lit(list(_START_HOURS)))
     return [F.to_date(start).alias("full_date"), names[F.hour(start)].alias("shift_name")]

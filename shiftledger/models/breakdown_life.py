@@ -5,83 +5,147 @@ A shape above 1 means that machines wear out, so that maintenance at fixed inter
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import itertools
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from shiftledger.analytics.maintenance import earlier_days
+from shiftledger.analytics.schedule import shifts_in_order
+from shiftledger.analytics.totals import daily_totals
+from shiftledger.functions.columns import as_rows, or_zero
 from shiftledger.functions.measures import is_breakdown
-from shiftledger.operators.joins import broadcast_if_small
-from shiftledger.schema import DATE, REASON, SHIFT
-from shiftledger.star import Star, star_join
+from shiftledger.operators.frames import constant_table, few_rows
+from shiftledger.operators.joins import lookup
+from shiftledger.operators.staging import materialize, scratch_scope
+from shiftledger.schema import REASON, SHIFT
+from shiftledger.star import Star
 
-_FIT_COLUMNS = """
+_FITS = """
     machine_type STRING, failed_lives BIGINT, censored_lives BIGINT,
     shape DOUBLE, scale_hours DOUBLE"""
-_LOG_SHAPE_RANGE = (-30.0, 30.0)
-_BISECTIONS = 60
+_TOLERANCE = 1e-9
+_LONGEST_STEP = 2.0
 
 
 def machine_lives(star: Star) -> DataFrame:
     """The ``run_min`` from each breakdown to the next, or to the end of the data if not ``failed``.
 
-    The time before a machine's first breakdown has no known start and is left out.
+    The time before a machine's first breakdown has no known start and is left out. A day's shifts
+    stand side by side until the days are in order, which leaves a third of the rows to sort.
     """
-    slot = ["full_date", "shift_start_time", "shift_sk"]
-    slots = (
-        star_join(star, [SHIFT, REASON, DATE])
-        .groupBy("machine_sk", *slot)
-        .agg(F.sum("run_time_min").alias("run_min"), F.bool_or(is_breakdown()).alias("failed"))
+    shifts = shifts_in_order(star.shifts)
+    if not shifts:
+        raise ValueError("lives are counted in shifts, but there are none")
+    terms, runs, failures = {}, [], []
+    for place, shift in enumerate(shifts):
+        in_shift = F.col("shift_sk") == shift.shift_sk
+        terms[f"run_{place}"] = F.when(in_shift, F.col("run_time_min"))
+        terms[f"breakdowns_{place}"] = (in_shift & is_breakdown()).cast("int")
+        runs.append(F.col(f"run_{place}"))
+        failures.append(F.least(f"breakdowns_{place}", F.lit(1)))
+    life_numbers = itertools.accumulate(failures, initial=F.col("earlier_failures"))
+    slots = as_rows(
+        {"life_no": life_no, "run_min": run, "failed": failure == 1}
+        for life_no, run, failure in zip(life_numbers, runs, failures)
     )
-    in_order = Window.partitionBy("machine_sk").orderBy(*slot)
-    earlier_failures = F.count_if("failed").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("life_no", earlier_failures)
-        .groupBy("machine_sk", "life_no")
+        daily_totals(star, matching=[SHIFT, REASON], **terms)
+        .withColumn("earlier_failures", or_zero(F.sum(sum(failures)).over(earlier_days())))
+        .select("machine_sk", "machine_type", slots)
+        .groupBy("machine_sk", "machine_type", "life_no")
         .agg(F.sum("run_min").alias("run_min"), F.bool_or("failed").alias("failed"))
         .where((F.col("life_no") > 0) & (F.col("run_min") > 0))
-        .join(broadcast_if_small(star.machines), "machine_sk")
     )
 
 
 def breakdown_life_fit(star: Star) -> DataFrame:
-    """The maximum-likelihood shape and scale for each type, with running lives censored.
+    """The maximum-likelihood shape and scale for each type, with running lives censored."""
+    return fit_weibull(machine_lives(star))
+
 
-    The likelihood depends only on how many lives have each length. Spark counts them, and a type's
-    fit sees one row per distinct number of minutes, however many machines the type has.
+@scratch_scope()
+def fit_weibull(lives: DataFrame) -> DataFrame:
+    """Fit each machine type's lives. With fewer than two failed lengths there is no estimate.
+
+    The likelihood depends only on how many lives have each length, so those counts are stored
+    once. Each step of Newton's method is then one aggregation of them, for all types together.
     """
-    lengths = (
-        machine_lives(star)
-        .groupBy("machine_type", "run_min")
-        .agg(F.count("*").alias("lives"), F.count_if("failed").alias("failed"))
+    lengths = materialize(
+        lives.groupBy("machine_type", "run_min").agg(
+            F.count("*").alias("lives"), F.count_if("failed").alias("failed")
+        )
     )
+    per_type = lengths.groupBy("machine_type").agg(
+        F.sum("failed").alias("failed"),
+        F.sum(F.col("lives") - F.col("failed")).alias("censored"),
+        F.count_if(F.col("failed") > 0).alias("failed_lengths"),
+        F.max("run_min").alias("longest_min"),
+    )
+    types = few_rows(per_type)
+    searches = {row.machine_type: _ShapeSearch(row) for row in types if row.failed_lengths >= 2}
+    estimates = {}
+    while searches:
+        for moments in _moments(lengths, searches):
+            estimate = searches[moments.machine_type].advance(moments)
+            if estimate:
+                estimates[moments.machine_type] = estimate
+                del searches[moments.machine_type]
+    fits = [
+        (row.machine_type, row.failed, row.censored, *estimates.get(row.machine_type, (None, None)))
+        for row in types
+    ]
+    return constant_table(lives.sparkSession, _FITS, fits)
 
-    # A local function is sent by value, so executors need not have this package installed.
-    def fit(counts: pa.Table) -> pa.Table:
-        lives, failed = counts["lives"].to_numpy(), counts["failed"].to_numpy()
-        hours = counts["run_min"].to_numpy() / 60
-        shape = scale = None
-        if np.count_nonzero(failed) >= 2:
-            # Lengths are relative to the longest, so that no power of them overflows.
-            logs = np.log(hours / hours.max())
-            mean_failed_log = np.average(logs, weights=failed)
-            # The slope of the profile likelihood falls as the shape grows; bisect for its zero.
-            low, high = _LOG_SHAPE_RANGE
-            for _ in range(_BISECTIONS):
-                middle = (low + high) / 2
-                shape = np.exp(middle)
-                exposure = lives * np.exp(shape * logs)
-                slope = 1 / shape + mean_failed_log - np.average(logs, weights=exposure)
-                low, high = (middle, high) if slope > 0 else (low, middle)
-            scale = hours.max() * (exposure.sum() / failed.sum()) ** (1 / shape)
-        return pa.table(
-            {
-                "machine_type": counts["machine_type"][:1],
-                "failed_lives": [failed.sum()],
-                "censored_lives": [lives.sum() - failed.sum()],
-                "shape": pa.array([shape], pa.float64()),
-                "scale_hours": pa.array([scale], pa.float64()),
-            }
-        )
 
-    return lengths.groupBy("machine_type").applyInArrow(fit, _FIT_COLUMNS)
+@dataclass
+class _ShapeSearch:
+    """Newton's method on the logarithm of one type's shape, kept inside a shrinking bracket."""
+
+    totals: Row
+    log_shape: float = 0.0
+    low: float = -30.0
+    high: float = 30.0
+
+    def advance(self, moments: Row) -> tuple[float, float] | None:
+        """Take one step, or return the shape and the scale in hours if none is needed."""
+        shape = math.exp(self.log_shape)
+        # The slope of the profile likelihood falls as the shape grows, and is zero at the fit.
+        slope = 1 / shape + moments.mean_failed_log - moments.mean_log
+        step = slope / (1 / shape + shape * moments.log_variance)
+        if min(abs(step), self.high - self.low) < _TOLERANCE:
+            relative_scale = (moments.exposure / self.totals.failed) ** (1 / shape)
+            return shape, relative_scale * self.totals.longest_min / 60
+        if slope > 0:
+            self.low = self.log_shape
+        else:
+            self.high = self.log_shape
+        self.log_shape += math.copysign(min(abs(step), _LONGEST_STEP), step)
+        if not self.low < self.log_shape < self.high:
+            self.log_shape = (self.low + self.high) / 2
+        return None
+
+
+def _moments(lengths: DataFrame, searches: dict[str, _ShapeSearch]) -> list[Row]:
+    """For each type, the moments of log length when a life weighs its length to the trial shape."""
+    trials = constant_table(
+        lengths.sparkSession,
+        "machine_type STRING, longest_min BIGINT, shape DOUBLE",
+        [(name, at.totals.longest_min, math.exp(at.log_shape)) for name, at in searches.items()],
+    )
+    # Lengths are relative to the longest, so that no power of them overflows.
+    log_length = F.log(F.col("run_min") / F.col("longest_min"))
+    weight = F.col("lives") * F.exp(F.col("shape") * log_length)
+    mean_log = F.sum(weight * log_length) / F.sum(weight)
+    return few_rows(
+        lookup(lengths, trials, ["machine_type"], "inner")
+        .groupBy("machine_type")
+        .agg(
+            F.sum(weight).alias("exposure"),
+            mean_log.alias("mean_log"),
+            (F.sum(weight * log_length**2) / F.sum(weight) - mean_log**2).alias("log_variance"),
+            (F.sum(F.col("failed") * log_length) / F.sum("failed")).alias("mean_failed_log"),
+        )
+    )

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from shiftledger.analytics.maintenance import days_since, earlier_days, machine_days
 from shiftledger.functions.columns import named, or_zero
 from shiftledger.operators.frames import constant_table, union
-from shiftledger.operators.staging import materialize
+from shiftledger.operators.staging import materialize, scratch_scope
 from shiftledger.sources.namespace import Namespace
 from shiftledger.star import Star
 
 _OUTCOME = ("machine_id", "full_date", "broke_down")
+_GRID_STEP = 0.1
 _RISK_BINS = 10_000
 
 
@@ -52,17 +53,29 @@ def risk_features(star: Star) -> DataFrame:
 
 
 def fit_risk_model(features: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression. A prior of one day per outcome keeps it defined on any history."""
+    """Fit a logistic regression.
+
+    The features are rounded to a grid and the days in each cell are counted, so the optimiser
+    passes over a table that stops growing with the plant. A prior of one day per outcome keeps
+    the fit defined on any history.
+    """
     prior = constant_table(features.sparkSession, "broke_down BOOLEAN", [(False,), (True,)])
-    examples = _as_vectors(union([features, prior]).fillna(0.0))
-    labelled = examples.withColumn("label", F.col("broke_down").cast("double"))
-    return LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled)
+    inputs = _input_columns(features)
+    on_grid = ((F.rint(or_zero(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in inputs)
+    cells = materialize(union([features, prior]).groupBy("broke_down", *on_grid).count())
+    examples = cells.select(
+        array_to_vector(F.array(inputs)).alias("features"),
+        F.col("broke_down").cast("double").alias("label"),
+        "count",
+    )
+    return LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="count").fit(examples)
 
 
 def score_risk(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
     """Replace each machine-day's features by the model's ``risk``."""
+    vectors = features.withColumn("features", array_to_vector(F.array(_input_columns(features))))
     risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(_as_vectors(features)).select(*_OUTCOME, risk.alias("risk"))
+    return model.transform(vectors).select(*_OUTCOME, risk.alias("risk"))
 
 
 def risk_quality(scores: DataFrame, training: DataFrame) -> DataFrame:
@@ -92,6 +105,7 @@ def risk_quality(scores: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def backtest_risk_model(star: Star, namespace: Namespace, test_days: int = 60) -> DataFrame:
     """Train on all but the last days, save the model, and score those days with the saved copy.
 
@@ -110,6 +124,5 @@ def backtest_risk_model(star: Star, namespace: Namespace, test_days: int = 60) -
     return scores
 
 
-def _as_vectors(features: DataFrame) -> DataFrame:
-    inputs = F.array(*(column for column in features.columns if column not in _OUTCOME))
-    return features.select(*_OUTCOME, array_to_vector(inputs).alias("features"))
+def _input_columns(features: DataFrame) -> list[str]:
+    return [column for column in features.columns if column not in _OUTCOME]

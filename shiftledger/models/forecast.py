@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shiftledger.analytics.totals import measure_totals
 from shiftledger.functions.measures import oee_pct
 from shiftledger.operators.frames import few_rows
-from shiftledger.operators.staging import materialize
+from shiftledger.operators.staging import materialize, scratch_scope
 from shiftledger.sources.namespace import Namespace
 from shiftledger.star import Star
 
@@ -53,6 +53,7 @@ def oee_outlook(star: Star, weeks: int = 4) -> DataFrame:
     return forecast_weeks(weekly, last_week, weeks)
 
 
+@scratch_scope()
 def backtest_forecast(star: Star, namespace: Namespace, weeks: int = 4) -> DataFrame:
     """Forecast the latest weeks from the earlier ones and set the actual values beside them.
 

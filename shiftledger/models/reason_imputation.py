@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.measures import percent
 from shiftledger.operators.frames import constant_table, few_rows, union
+from shiftledger.operators.staging import materialize, scratch_scope
 from shiftledger.sources.namespace import Namespace
 
 HOLDOUT_EVERY = 5
@@ -23,6 +24,7 @@ _HASH_SPACE = 2**13
 _WORD = r"[\p{L}\p{N}]+"
 
 
+@scratch_scope()
 def impute_reasons(records: DataFrame, reasons: DataFrame, namespace: Namespace) -> DataFrame:
     """Predict a reason for each unlabelled record and for a held-out fifth of the labelled ones.
 
@@ -98,8 +100,9 @@ def _fit(training: DataFrame, classes: int) -> NaiveBayesModel:
         "label BIGINT, clues ARRAY<STRING>",
         [(label, []) for label in range(classes)],
     )
-    examples = union([training.select("label", "clues"), every_class])
-    return NaiveBayes(smoothing=0.1).fit(_hashed(examples))
+    # Most records have no remarks, so their bags repeat and are counted before they are hashed.
+    bags = materialize(union([training, every_class]).groupBy("label", "clues").count())
+    return NaiveBayes(smoothing=0.1, weightCol="count").fit(_hashed(bags))
 
 
 def _hashed(examples: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextvars
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -10,10 +11,13 @@ from pyspark.sql import SparkSession
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run the actions under the caller's job group and return their results in order.
+    """Run the actions in the caller's job group and context, and return their results in order.
 
     All of them run to their end; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

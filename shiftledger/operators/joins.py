@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.columns import named
+from shiftledger.functions.text import quoted
 from shiftledger.operators.frames import shuffle_partitions
 from shiftledger.operators.staging import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.shiftledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+
+# A key is hot if it holds this share of a sample of the rows, so there are at most 1,000 of them.
 HOT_KEY_SHARE = 0.001
 HOT_KEY_SAMPLE = 0.02
+# A hot key is cut into pieces well below the size of a task, so that they even out across tasks.
+PIECES_PER_TASK = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -36,17 +42,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join rows, among which one key may be very frequent, to a table that is unique on the keys.
 
     A small table is broadcast. Beyond the limit both sides are shuffled, and the rows of each hot
-    key are spread over all tasks, each of which gets its own copy of that key's table row.
+    key are salted into pieces, each of which gets its own copy of that key's table row.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
-    salts = F.when(_is_hot_key(rows, keys), shuffle_partitions(rows)).otherwise(1)
-    # The input partition is the salt: it parts even identical rows, and a retried task repeats it.
-    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    pieces = _pieces_per_key(rows, keys)
+    # Ids part different rows and the input partition parts copies. Unlike a random salt, both are
+    # the same when a task is tried again.
+    ids = [quoted(column) for column, sql_type in rows.dtypes if sql_type == "bigint"]
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), pieces))
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -62,13 +70,23 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return lookup(rows, groups, keys)
 
 
-def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """True for the keys that hold more than about ``HOT_KEY_SHARE`` of the rows.
+def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """One for an ordinary key, and for a hot key a number in proportion to its share of the rows.
 
-    A fixed number of counters finds them in a sample. A wrong guess either way only moves work
-    between tasks; it changes no result.
+    The shares come from a sample. A wrong guess only moves work between tasks; it changes no row.
     """
     digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).select(digest.alias("digest"))
-    (frequent,) = sample.freqItems(["digest"], HOT_KEY_SHARE).first()
-    return digest.isin(frequent)
+    most_frequent = sample.rollup("digest").count().orderBy(F.desc("count"), "digest")
+    counts = dict(most_frequent.take(round(1 / HOT_KEY_SHARE) + 1))
+    sampled = counts.pop(None, 0)
+    all_pieces = PIECES_PER_TASK * shuffle_partitions(rows)
+    hot = {
+        key: math.ceil(all_pieces * count / sampled)
+        for key, count in counts.items()
+        if count > sampled * max(HOT_KEY_SHARE, 1 / all_pieces)
+    }
+    if not hot:
+        return F.lit(1)
+    pieces = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(digest.isin(*hot), pieces[digest]).otherwise(1)

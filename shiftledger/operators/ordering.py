@@ -18,7 +18,7 @@ from shiftledger.operators.staging import materialize
 
 Order = Sequence[ColumnOrName]
 
-ID_BLOCK_BITS = 20
+ID_BLOCK_BITS = 16
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftledger.storage import locate
+
+# The scratch paths that were handed out within the innermost ``scratch_scope``.
+_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch_paths")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -21,9 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A new path in this application's part of the shared folder."""
+    """A new path, with a name of its own, in this application's part of the shared folder."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/shiftledger-{application}/{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/shiftledger-{application}/{uuid.uuid4().hex}"
+    _in_scope.get([]).append((spark, path))
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,3 +46,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made within a block, once the block has succeeded.
+
+    Results are lazy and may read those folders, so the block must also store or show them. After
+    a failure the folders stay, since a merge that was cut short needs its own to be finished.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    outer = _in_scope.set(made)
+    try:
+        yield
+    finally:
+        _in_scope.reset(outer)
+    for spark, path in made:
+        storage, folder = locate(spark, path)
+        storage.delete(folder, True)

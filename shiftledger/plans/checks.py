@@ -13,7 +13,11 @@ from shiftledger.sources.tables import read_labels, read_star, read_table
 def profile_report(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Publish the whole profile of the records."""
+    """Publish the whole profile of the records.
+
+    It shows what is wrong with a feed before anything is built on it: missing values, repeated
+    keys, implausible numbers, and the dates and labels that it covers.
+    """
     report = profiling.profile_report(_source_columns(spark, data_dir))
     return (target or Namespace.scratch(spark)).publish("profile_report", report)
 
@@ -54,22 +58,34 @@ def profile_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the shift and reason values in first-seen order, with their frequency."""
+    """List the shift and reason values in first-seen order, with their frequency.
+
+    Both should be short fixed lists, so any extra row is a spelling to chase.
+    """
     return profiling.profile_distinct_values(read_table(spark, data_dir, RECORDS))
 
 
 def fk_null_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records whose date, machine, shift or reason resolves to no key."""
+    """Count the records whose date, machine, shift or reason resolves to no key.
+
+    One such record stops a strict load. Each of the four keys gets a row that names the first one.
+    """
     return gates.fk_null_gate(read_table(spark, data_dir, RECORDS), *read_labels(spark, data_dir))
 
 
 def column_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the records against the warehouse's not-null and length declarations."""
+    """Test the records against the warehouse's not-null and length declarations.
+
+    Each core field gets a row, so the column at fault is known before a write fails on it.
+    """
     return gates.column_contract_check(read_table(spark, data_dir, RECORDS))
 
 
 def measure_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test that each record's minutes and units add up."""
+    """Test that each record's minutes and units add up.
+
+    A record that contradicts itself loads without error, yet it distorts every ratio.
+    """
     return gates.measure_identity_check(read_table(spark, data_dir, RECORDS))
 
 
@@ -85,14 +101,20 @@ def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the primary keys, natural keys and fact grain for repeats."""
+    """Test the primary keys, natural keys and fact grain for repeats.
+
+    Nothing enforces them in the stored tables, and a repeated key silently inflates sums.
+    """
     return validation.primary_key_check(read_star(spark, data_dir))
 
 
 def post_load_validation(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Publish the star's row counts and orphans, with one verdict."""
+    """Publish the star's row counts and orphans, with one verdict.
+
+    The counts are held against a complete schedule, and a failed check does not hide the others.
+    """
     star = read_star(spark, data_dir)
     report = validation.with_verdict(
         validation.load_checks(star, validation.scheduled_row_counts(star))
@@ -107,29 +129,45 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit each delivered file for missing columns, ragged lines, repeats and redelivery."""
+    """Audit each delivered file for missing columns, ragged lines, repeats and redelivery.
+
+    Its findings can go back to the area that sent the file, before a load rejects it.
+    """
     return audits.export_file_audit(read_table(spark, data_dir, EXPORTS))
 
 
 def stated_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the terminals whose stated labels and ratios disagree with their raw values."""
+    """Find the terminals whose stated labels and ratios disagree with their raw values.
+
+    Reports ignore the stated values, but operators see them, so such a terminal needs setting up.
+    """
     return audits.stated_value_audit(read_table(spark, data_dir, RECORDS))
 
 
 def unresolved_label_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a known name for each shift or reason spelling that blocks the load."""
+    """Suggest a known name for each shift or reason spelling that blocks the load.
+
+    The counts of records and machines tell a one-off typo from a terminal that is set up wrongly.
+    """
     records = read_table(spark, data_dir, RECORDS)
     return audits.unresolved_label_suggestions(records, *read_labels(spark, data_dir))
 
 
 def source_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which late records are missing from the facts or differ from them."""
+    """Show which late records are missing from the facts or differ from them.
+
+    It tells how far reported figures would move before the corrections are merged.
+    """
     records = read_table(spark, data_dir, RECORDS)
     return audits.reconcile_with_warehouse(records, read_star(spark, data_dir))
 
 
 def machine_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the machine ids that chains of shared names tie together."""
+    """Group the machine ids that chains of shared names tie together.
+
+    A machine that gets a new id splits its history in two. The groups are candidates for a person
+    to confirm; nothing is merged.
+    """
     return identity.machine_identity_groups(read_table(spark, data_dir, RECORDS))
 
 

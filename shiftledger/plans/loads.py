@@ -7,27 +7,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger import star as star_schema
+from shiftledger import keys
 from shiftledger.analytics.totals import measure_totals
 from shiftledger.functions.records import within_limits
+from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.frames import constant_table, few_rows
 from shiftledger.operators.joins import lookup
+from shiftledger.operators.staging import materialize
 from shiftledger.quality.validation import row_counts
-from shiftledger.schema import (
-    CORE_FIELDS,
-    EXPORTS,
-    FACT,
-    FACT_KEYS,
-    MACHINE,
-    MACHINE_ATTRIBUTES,
-    MEASURES,
-    RECORDS,
-    STAR_TABLES,
-    Table,
-)
+from shiftledger.schema import CORE_FIELDS, EXPORTS, FACT, FACT_KEYS, MACHINE, RECORDS, Table
 from shiftledger.sources.namespace import Namespace
 from shiftledger.sources.tables import read_labels, read_star, read_table, table_path
-from shiftledger.warehouse import build, dimensions, history, keys, merge, reload, summary
+from shiftledger.star import WIDE_TABLE, Star, register_views, star_join, wide_facts
+from shiftledger.warehouse import build, dimensions, history, merge, reload, summary
 from shiftledger.warehouse.store import LoadFailed, Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,16 +29,24 @@ _ATTEMPTS = """
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a new warehouse, fill it, set it up again and list its columns and row counts."""
+    """Set up a new warehouse, fill it, set it up again and list its columns and row counts.
+
+    Every load begins with the setup, so it must be harmless on tables that already hold rows. The
+    listing has one row per column, with its length limit and key declarations.
+    """
     namespace = Namespace.scratch(spark)
     source = read_star(spark, data_dir)
-    fitting = star_schema.Star(lambda table: source[table].where(within_limits(table.text_limits)))
+    fitting = Star(lambda table: source[table].where(within_limits(table.text_limits)))
     Warehouse(namespace).copy_from(fitting)
     return Warehouse(namespace).describe()
 
 
 def csv_extract(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
-    """Stage the delivered CSV exports as typed shift records, numbered within their files."""
+    """Stage the delivered CSV exports as typed shift records, numbered within their files.
+
+    Terminals order their columns freely and have many ways to write a missing value. Later steps
+    read the staged table, so the text is parsed only once. Faulty records are kept.
+    """
     staged = reload.stage_exports(target or Namespace.scratch(spark), table_path(data_dir, EXPORTS))
     return staged.select("file_id", "row_no", *CORE_FIELDS)
 
@@ -54,29 +54,40 @@ def csv_extract(spark: SparkSession, data_dir: str, target: Namespace | None = N
 def csv_to_star_reload(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Reload the warehouse from the CSV exports, rejecting faulty files, and show its fact."""
+    """Reload the warehouse from the CSV exports, rejecting faulty files, and show its fact.
+
+    This is the whole load from files to verified tables. Facts are numbered by file and line, and
+    each is shown with the id and rating that the stored dimension has for its machine.
+    """
     warehouse = Warehouse(target or Namespace.scratch(spark))
     reload.reload_from_csv(warehouse, table_path(data_dir, EXPORTS), *read_labels(spark, data_dir))
-    facts = star_schema.star_join(warehouse.star(), [MACHINE])
+    facts = star_join(warehouse.star(), [MACHINE])
     return facts.select(*FACT.columns, "machine_id", "theoretical_max_output")
 
 
 def star_reload_quarantine(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Reload the warehouse from the records, and show whether each was loaded or quarantined."""
+    """Reload the warehouse from the records, and show whether each was loaded or quarantined.
+
+    A few bad records should not hold up everyone's reports. Each record gets a row, with either its
+    keys or the first cause for which it was set aside.
+    """
     warehouse = Warehouse(target or Namespace.scratch(spark))
     records = read_table(spark, data_dir, RECORDS)
     return reload.reload_with_quarantine(warehouse, records, *read_labels(spark, data_dir))
 
 
 def star_reload_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a fail-fast reload on a copy of the star: all records, then only loadable ones."""
-    warehouse = _copied_warehouse(spark, data_dir)
+    """Rehearse a fail-fast reload on a copy of the star: all records, then only loadable ones.
+
+    It shows that one bad record leaves every table as it was. The result has each table's size
+    after each of the two attempts.
+    """
+    warehouse, mended = _rehearsal(spark, data_dir)
     records, labels = read_table(spark, data_dir, RECORDS), read_labels(spark, data_dir)
-    loadable, _ = keys.split_loadable(records, *labels)
     report = []
-    for attempt, source in enumerate([records, loadable], start=1):
+    for attempt, source in enumerate([records, mended], start=1):
         try:
             entries = reload.reload_strict(warehouse, source, *labels)
             counts = entries.select("table_name", "rows_loaded")
@@ -90,20 +101,23 @@ def star_reload_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_reload_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a reload that stops before the fact and is started again; sum up each machine."""
+    """Rehearse a reload that stops before the fact and is started again; sum up each machine.
+
+    That is the worst moment to stop, because the machines have just been renumbered. The sums are
+    read through the stored dimensions, so a fact under a wrong key would show.
+    """
 
     def stop_before_fact(table: Table) -> None:
         if table is FACT:
             raise InterruptedError("stopped on purpose to rehearse a restart")
 
-    warehouse = _copied_warehouse(spark, data_dir)
+    warehouse, mended = _rehearsal(spark, data_dir)
     labels = read_labels(spark, data_dir)
-    loadable, _ = keys.split_loadable(read_table(spark, data_dir, RECORDS), *labels)
     try:
-        reload.reload_strict(warehouse, loadable, *labels, before_write=stop_before_fact)
+        reload.reload_strict(warehouse, mended, *labels, before_write=stop_before_fact)
     except LoadFailed as failure:
         log.warning("the run failed and is started again: %s", failure)
-        reload.reload_strict(warehouse, loadable, *labels)
+        reload.reload_strict(warehouse, mended, *labels)
     days = measure_totals(warehouse.star(), ["machine_id", "full_date"])
     return days.groupBy("machine_id", "machine_sk", "machine_name").agg(
         F.sum("facts").alias("facts"),
@@ -115,7 +129,11 @@ def star_reload_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
-    """Merge the records into a copy of the star, and show every fact with what happened to it."""
+    """Merge the records into a copy of the star, and show every fact with what happened to it.
+
+    Corrections and new shifts reach the reports without a full reload, and stored keys keep their
+    meaning.
+    """
     warehouse = _copied_warehouse(spark, data_dir, target)
     merged = merge.merge_facts(warehouse, read_table(spark, data_dir, RECORDS))
     ids = warehouse.star().machines.select("machine_sk", "machine_id")
@@ -126,7 +144,10 @@ def fact_upsert(spark: SparkSession, data_dir: str, target: Namespace | None = N
 def dim_machine_upsert(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Merge the records' machines into a copy of the machine dimension, keeping its keys."""
+    """Merge the records' machines into a copy of the machine dimension, keeping its keys.
+
+    Renames and new ratings take effect, while stored facts still point at the right machine.
+    """
     warehouse = Warehouse(target or Namespace.scratch(spark))
     warehouse.copy_from(read_star(spark, data_dir), [MACHINE])
     return merge.merge_machines(warehouse, read_table(spark, data_dir, RECORDS))
@@ -135,7 +156,10 @@ def dim_machine_upsert(
 def machine_attribute_history(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Publish the dated versions of each machine's name, type and rating."""
+    """Publish the dated versions of each machine's name, type and rating.
+
+    The dimension holds one description per machine, so only this says what was true on a date.
+    """
     versions = history.machine_attribute_history(read_table(spark, data_dir, RECORDS))
     return (target or Namespace.scratch(spark)).publish("machine_attribute_history", versions)
 
@@ -143,7 +167,11 @@ def machine_attribute_history(
 def monthly_summary_refresh(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Store the machine-by-month summary of the facts and bring it up to date with the records."""
+    """Store the machine-by-month summary of the facts and bring it up to date with the records.
+
+    Monthly reports can read the small summary instead of the facts. Each row says whether late
+    corrections restated it.
+    """
     namespace, star = target or Namespace.scratch(spark), read_star(spark, data_dir)
     summary.write_summary(namespace, star)
     return summary.refresh_summary(namespace, star, read_table(spark, data_dir, RECORDS))
@@ -154,27 +182,18 @@ def star_join_export(
 ) -> DataFrame:
     """Publish the facts with their labels as ``oee_wide``, and name it and the star for SQL."""
     star = read_star(spark, data_dir)
-    labels = [
-        "full_date",
-        "machine_id",
-        *MACHINE_ATTRIBUTES,
-        "shift_name",
-        "reason_name",
-        "reason_category",
-        "controllable",
-    ]
-    wide = star_schema.star_join(star).select("fact_sk", *labels, *MEASURES)
-    wide = (target or Namespace.scratch(spark)).publish("oee_wide", wide)
-    wide.createOrReplaceTempView("oee_wide")
-    for table in STAR_TABLES:
-        star[table].createOrReplaceTempView(table.name)
+    wide = (target or Namespace.scratch(spark)).publish(WIDE_TABLE, wide_facts(star))
+    register_views(star, wide)
     return wide
 
 
 def dedup_keep_first(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Publish the first record of each date, machine and shift, and log how many were dropped."""
+    """Publish the first record of each date, machine and shift, and log how many were dropped.
+
+    A resent record would otherwise count its shift twice. Keys are compared as raw text.
+    """
     records = read_table(spark, data_dir, RECORDS).select("record_id", *CORE_FIELDS)
     namespace = target or Namespace.scratch(spark)
     kept = namespace.publish("first_records", build.dedup_keep_first(records))
@@ -184,12 +203,18 @@ def dedup_keep_first(
 
 
 def dim_machine_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the machine dimension from the records."""
+    """Derive the machine dimension from the records.
+
+    A machine keeps the attributes of its first record, and keys follow the order of the ids.
+    """
     return dimensions.dim_machine(read_table(spark, data_dir, RECORDS))
 
 
 def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the calendar dimension from the records' production dates."""
+    """Derive the calendar dimension from the records' production dates.
+
+    Only dates that occur get a row, and the terminals' own month and weekday labels are not used.
+    """
     return dimensions.dim_date(read_table(spark, data_dir, RECORDS))
 
 
@@ -208,13 +233,29 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_star(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
     """Load the star of the loadable records, dimensions first, and report the rows loaded."""
-    labels = read_labels(spark, data_dir)
-    loadable, _ = keys.split_loadable(read_table(spark, data_dir, RECORDS), *labels)
-    star = build.build_star(loadable, *labels, gate=False)
+    loadable = _loadable_records(spark, data_dir)
+    star = build.build_star(loadable, *read_labels(spark, data_dir), gate=False)
     entries = Warehouse(target or Namespace.scratch(spark)).load_star(star)
     return entries.select("load_order", "table_name", "rows_loaded")
 
 
+def _loadable_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored copy of the records that a strict load accepts."""
+    records = read_table(spark, data_dir, RECORDS).select("record_id", *CORE_FIELDS)
+    loadable, _ = keys.split_loadable(records, *read_labels(spark, data_dir))
+    return materialize(loadable)
+
+
+def _rehearsal(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
+    """A copy of the star on which a load may safely fail, and records that it can load."""
+    warehouse, loadable = concurrently(
+        spark,
+        lambda: _copied_warehouse(spark, data_dir),
+        lambda: _loadable_records(spark, data_dir),
+    )
+    return warehouse, loadable
+
+
 def _copied_warehouse(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> Warehouse:

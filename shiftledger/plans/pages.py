@@ -15,14 +15,20 @@ from shiftledger.sources.tables import read_star
 def dashboard_plant_overview(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Publish the plant overview page."""
+    """Publish the plant overview page.
+
+    It answers how the plant is doing and where its biggest problems lie.
+    """
     return dashboards.plant_overview(read_star(spark, data_dir), target or Namespace.scratch(spark))
 
 
 def dashboard_machine_deep_dive(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Publish the machine page for every machine."""
+    """Publish the machine page for every machine.
+
+    It answers why and when one machine falls short. All its tables can be filtered by machine id.
+    """
     return dashboards.machine_deep_dive(
         read_star(spark, data_dir), target or Namespace.scratch(spark)
     )
@@ -31,14 +37,20 @@ def dashboard_machine_deep_dive(
 def dashboard_shift_and_time(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Publish the shift and time page."""
+    """Publish the shift and time page.
+
+    It answers on which shifts, weekdays and months performance suffers.
+    """
     return dashboards.shift_and_time(read_star(spark, data_dir), target or Namespace.scratch(spark))
 
 
 def dashboard_downtime(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Publish the downtime page."""
+    """Publish the downtime page.
+
+    It answers how much time is lost, for what reasons and on which machines.
+    """
     return dashboards.downtime_analysis(
         read_star(spark, data_dir), target or Namespace.scratch(spark)
     )

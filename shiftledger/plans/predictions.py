@@ -19,25 +19,37 @@ from shiftledger.sources.tables import read_star, read_table
 
 
 def oee_factor_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate the effects of machine, shift, weekday and month on OEE."""
+    """Separate the effects of machine, shift, weekday and month on OEE.
+
+    Plain means blame a machine for working mostly nights. The adjusted ones compare like with like.
+    """
     return factor_effects.oee_factor_effects(read_star(spark, data_dir))
 
 
 def breakdown_life_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a life distribution to the run hours between breakdowns, per machine type."""
+    """Fit a life distribution to the run hours between breakdowns, per machine type.
+
+    The scale is a typical life, and the shape says whether failures grow likelier with age.
+    """
     return breakdown_life.breakdown_life_fit(read_star(spark, data_dir))
 
 
 def breakdown_risk_model(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Learn each machine's daily chance of a breakdown and test it on the last 60 days."""
+    """Learn each machine's daily chance of a breakdown and test it on the last 60 days.
+
+    Maintenance can visit the riskiest machines first. No score uses its own day or a later one.
+    """
     namespace = target or Namespace.scratch(spark)
     return breakdown_risk.backtest_risk_model(read_star(spark, data_dir), namespace)
 
 
 def oee_forecast(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
-    """Forecast each machine's weekly OEE, tested on the latest four weeks."""
+    """Forecast each machine's weekly OEE, tested on the latest four weeks.
+
+    Those weeks are hidden from the model, so the errors say how far ``oee_outlook`` can be trusted.
+    """
     namespace = target or Namespace.scratch(spark)
     return forecast.backtest_forecast(read_star(spark, data_dir), namespace)
 
@@ -50,7 +62,10 @@ def oee_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 def machine_profile_clusters(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Group the machines by loss profile, and publish each group's size and mean."""
+    """Group the machines by loss profile, and publish each group's size and mean.
+
+    Machines that lose capacity in the same way can share one improvement plan.
+    """
     assignments = loss_profiles.machine_profile_clusters(read_star(spark, data_dir))
     namespace = target or Namespace.scratch(spark)
     namespace.publish("loss_profile_clusters", loss_profiles.cluster_summary(assignments))
@@ -60,7 +75,10 @@ def machine_profile_clusters(
 def downtime_reason_imputation(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Propose a downtime reason for the records whose own is missing or unknown."""
+    """Propose a downtime reason for the records whose own is missing or unknown.
+
+    Such records cannot be loaded. The proposals go to a table of their own, for a person to accept.
+    """
     records, reasons = read_table(spark, data_dir, RECORDS), read_table(spark, data_dir, REASON)
     return reason_imputation.impute_reasons(records, reasons, target or Namespace.scratch(spark))
 
@@ -68,7 +86,10 @@ def downtime_reason_imputation(
 def signal_anomaly_model(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Learn each machine's normal readings and score every running hour against them."""
+    """Learn each machine's normal readings and score every running hour against them.
+
+    Heat, vibration or pace that departs from a machine's own normal can warn of a breakdown.
+    """
     signals, machines = read_table(spark, data_dir, SIGNALS), read_table(spark, data_dir, MACHINE)
     namespace = target or Namespace.scratch(spark)
     return sensor_anomalies.detect_signal_anomalies(signals, machines, namespace)

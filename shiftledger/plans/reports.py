@@ -35,88 +35,139 @@ def machine_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every measure by machine type, shift and month, with subtotals."""
+    """Compute every measure by machine type, shift and month, with subtotals.
+
+    Ratios cannot be added up in a spreadsheet afterwards, so each subtotal has its own.
+    """
     return effectiveness.measure_cube(read_star(spark, data_dir))
 
 
 def oee_pooled_vs_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each machine's pooled OEE with the plain mean over its shifts."""
+    """Compare each machine's pooled OEE with the plain mean over its shifts.
+
+    Both go by the name of average OEE. They part where shifts differ in planned time.
+    """
     return effectiveness.oee_pooled_vs_mean(read_star(spark, data_dir))
 
 
 def oee_loss_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split lost capacity into its three losses, per machine type and month."""
+    """Split lost capacity into its three losses, per machine type and month.
+
+    Counted in units, the losses add up and show whether stops, pace or defects cost the most.
+    """
     return effectiveness.oee_loss_waterfall(read_star(spark, data_dir))
 
 
 def machine_slicer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each machine selection of the dashboard filter with its KPIs."""
+    """Answer each machine selection of the dashboard filter with its KPIs.
+
+    The chosen machines are pooled. No list means all of them, and unknown ids choose nothing.
+    """
     selections = read_table(spark, data_dir, SELECTIONS)
     return effectiveness.selection_kpis(read_star(spark, data_dir), selections)
 
 
 def rolling_oee(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each machine's monthly OEE with its rolling three-month mean."""
+    """Show each machine's monthly OEE with its rolling three-month mean.
+
+    The mean evens out single good or bad months, so that a real trend stands out.
+    """
     return trends.rolling_oee(read_star(spark, data_dir))
 
 
 def oee_mom_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the plant's OEE in each month with the month before."""
+    """Compare the plant's OEE in each month with the month before.
+
+    Each month with facts gets its change in points and a label for the direction.
+    """
     return trends.oee_mom_change(read_star(spark, data_dir))
 
 
 def trailing_daily_oee(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each machine's daily OEE with its trailing 30-day and year-to-date OEE."""
+    """Show each machine's daily OEE with its trailing 30-day and year-to-date OEE.
+
+    The longer spans are pooled from sums, so a short day weighs less than a full one.
+    """
     return trends.trailing_daily_oee(read_star(spark, data_dir))
 
 
 def seasonal_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the OEE that each machine loses on each shift in June and July."""
+    """Measure the OEE that each machine loses on each shift in June and July.
+
+    A positive drop marks where summer measures, such as cooling or cover for holidays, would pay.
+    """
     return trends.seasonal_degradation(read_star(spark, data_dir))
 
 
 def machine_vs_plant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark each machine against the whole plant and classify it."""
+    """Benchmark each machine against the whole plant and classify it.
+
+    The class, from world class to critical, says which machines to look at first.
+    """
     return benchmarks.machine_vs_plant(read_star(spark, data_dir))
 
 
 def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each machine with the best of its type."""
+    """Compare each machine with the best of its type.
+
+    Equal equipment should do equally well, so a gap to a peer is what better running could win.
+    """
     return benchmarks.peer_comparison(read_star(spark, data_dir))
 
 
 def records_to_machine_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each machine straight from the raw records."""
+    """Score each machine straight from the raw records.
+
+    It needs no warehouse, and it says how many records were too doubtful to count.
+    """
     return benchmarks.machine_scorecard(read_table(spark, data_dir, RECORDS))
 
 
 def shift_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the shifts of each machine name by OEE."""
+    """Rank the shifts of each machine name by OEE.
+
+    The machine is the same on all its shifts, so a poor one points at staffing or supply.
+    """
     return shifts.shift_rank(read_star(spark, data_dir))
 
 
 def shift_gap_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each machine's OEE per shift, with the gap between morning and night."""
+    """Show each machine's OEE per shift, with the gap between morning and night.
+
+    A gap on nearly every machine is the plant's problem; a gap on a few is theirs.
+    """
     return shifts.shift_gap_by_machine(read_star(spark, data_dir))
 
 
 def shift_gap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the plant's gap between morning and night by month."""
+    """Track the plant's gap between morning and night by month.
+
+    Set beside the gap of all months, it shows whether nights suffer more in some seasons.
+    """
     return shifts.shift_gap_by_month(read_star(spark, data_dir))
 
 
 def factor_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how far OEE varies by shift and by weekday."""
+    """Compare how far OEE varies by shift and by weekday.
+
+    The factor with the wider spread between its best and worst level has more to gain.
+    """
     return shifts.factor_spread(read_star(spark, data_dir))
 
 
 def unplanned_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each machine's downtime by category and flag its share of breakdowns."""
+    """Split each machine's downtime by category and flag its share of breakdowns.
+
+    A high share means that the machine is repaired after it fails instead of serviced before.
+    """
     return downtime.unplanned_by_machine(read_star(spark, data_dir))
 
 
 def downtime_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all machines by downtime, with their cumulative share of it."""
+    """Rank all machines by downtime, with their cumulative share of it.
+
+    It shows how few machines would have to improve to win back most of the lost time.
+    """
     return downtime.downtime_concentration(read_star(spark, data_dir))
 
 
@@ -126,60 +177,95 @@ def top_downtime_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def controllable_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split downtime into what the plant can and cannot fix."""
+    """Split downtime into what the plant can and cannot fix.
+
+    Only the first part is a fair target for operations. Each reason category gets a row.
+    """
     return downtime.controllable_downtime(read_star(spark, data_dir))
 
 
 def breakdown_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each machine's time between breakdowns and its repair time."""
+    """Measure each machine's time between breakdowns and its repair time.
+
+    Together they tell a machine that fails often from one that takes long to mend.
+    """
     return maintenance.breakdown_reliability(read_star(spark, data_dir))
 
 
 def maintenance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the week before each planned maintenance with the week after."""
+    """Compare the week before each planned maintenance with the week after.
+
+    Fewer breakdown minutes and defects afterwards are the sign that a service was worth its stop.
+    """
     return maintenance.maintenance_effect(read_star(spark, data_dir))
 
 
 def breakdown_rate_since_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the chance of a breakdown changes with the days since maintenance."""
+    """Show how the chance of a breakdown changes with the days since maintenance.
+
+    The day from which it climbs suggests how often to service each type of machine.
+    """
     return maintenance.breakdown_rate_since_maintenance(read_star(spark, data_dir))
 
 
 def red_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs of production days on which a machine stayed in the red band."""
+    """Find runs of production days on which a machine stayed in the red band.
+
+    One bad day can be chance, but three in a row call for action. A run that has not ended is
+    marked.
+    """
     return alarms.red_streaks(read_star(spark, data_dir))
 
 
 def oee_drop_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag days on which a machine's OEE falls far below its recent level."""
+    """Flag days on which a machine's OEE falls far below its recent level.
+
+    Each machine is held against its own last 30 days, so a good machine's bad day shows too.
+    """
     return alarms.oee_drop_anomalies(read_star(spark, data_dir))
 
 
 def oee_drift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect slow, lasting decline in each machine's OEE."""
+    """Detect slow, lasting decline in each machine's OEE.
+
+    Wear never makes one day look unusual, so small shortfalls are added up until they raise an
+    alarm.
+    """
     return alarms.oee_drift_alarms(read_star(spark, data_dir))
 
 
 def production_schedule(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """Lay out every scheduled machine shift of a year."""
+    """Lay out every scheduled machine shift of a year.
+
+    These are the records that a complete feed would hold.
+    """
     star = read_star(spark, data_dir)
     first_day, last_day = datetime.date(year, 1, 1), datetime.date(year, 12, 31)
     return schedule.production_schedule(star.machines, star.shifts, first_day, last_day)
 
 
 def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each machine's missing, unscheduled and doubled shifts by month."""
+    """Count each machine's missing, unscheduled and doubled shifts by month.
+
+    A month's OEE can be trusted only as far as its shifts were reported.
+    """
     return schedule.schedule_coverage(read_star(spark, data_dir))
 
 
 def schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the runs of scheduled shifts for which a machine reported nothing."""
+    """List the runs of scheduled shifts for which a machine reported nothing.
+
+    Each run is one range to ask the source for again.
+    """
     return schedule.schedule_gaps(read_star(spark, data_dir))
 
 
 def signals_to_shift_records(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Publish per-shift run time, downtime and unit counts from the controller signals."""
+    """Publish per-shift run time, downtime and unit counts from the controller signals.
+
+    They are a measured counterpart to the records that operators key in.
+    """
     records = signals.signals_to_shift_records(read_table(spark, data_dir, SIGNALS))
     return (target or Namespace.scratch(spark)).publish("signal_shift_records", records)

@@ -13,7 +13,10 @@ from shiftledger.streaming import exports, records, signals
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Ingest CSV exports as they land; a redelivered file replaces its earlier delivery."""
+    """Ingest CSV exports as they land; a redelivered file replaces its earlier delivery.
+
+    The result holds the records of each file name's latest delivery, in whatever order they came.
+    """
     feed = stream_table(spark, data_dir, EXPORTS)
     return exports.csv_ingest(feed, target or Namespace.scratch(spark)).catch_up()
 
@@ -21,7 +24,10 @@ def stream_csv_ingest(
 def stream_fact_append(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Append arriving records to a fact table exactly once, and quarantine the rest."""
+    """Append arriving records to a fact table exactly once, and quarantine the rest.
+
+    Facts need not wait for the next load. The result has each record's keys and outcome.
+    """
     feed = stream_table(spark, data_dir, RECORDS)
     dimensions = read_table(spark, data_dir, MACHINE), *read_labels(spark, data_dir)
     return records.fact_append(feed, *dimensions, target or Namespace.scratch(spark)).catch_up()
@@ -30,7 +36,10 @@ def stream_fact_append(
 def stream_latest_record(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Keep one current record per date, machine and shift."""
+    """Keep one current record per date, machine and shift.
+
+    The highest record id wins, so neither a resend nor a delay can undo a correction.
+    """
     feed = stream_table(spark, data_dir, RECORDS)
     return records.latest_records(feed, target or Namespace.scratch(spark)).catch_up()
 
@@ -38,7 +47,10 @@ def stream_latest_record(
 def stream_shift_oee(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Keep the plant's OEE per date and shift current as corrections arrive."""
+    """Keep the plant's OEE per date and shift current as corrections arrive.
+
+    A corrected record takes the place of the earlier one in the totals; it is not added to it.
+    """
     feed, shifts = stream_table(spark, data_dir, RECORDS), read_table(spark, data_dir, SHIFT)
     return records.shift_oee(feed, shifts, target or Namespace.scratch(spark)).catch_up()
 
@@ -46,7 +58,10 @@ def stream_shift_oee(
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Count faulty and late records per hour of arrival."""
+    """Count faulty and late records per hour of arrival.
+
+    A terminal that starts to send bad data shows within the hour instead of at the next load.
+    """
     feed, labels = stream_table(spark, data_dir, RECORDS), read_labels(spark, data_dir)
     return records.quality_monitor(feed, *labels, target or Namespace.scratch(spark)).catch_up()
 
@@ -54,7 +69,10 @@ def stream_quality_monitor(
 def stream_repeat_breakdown_alerts(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Alert when a machine breaks down in three or more shifts within three days."""
+    """Alert when a machine breaks down in three or more shifts within three days.
+
+    Breakdowns that come back mean that a repair has missed the cause.
+    """
     feed, shifts = stream_table(spark, data_dir, RECORDS), read_table(spark, data_dir, SHIFT)
     namespace = target or Namespace.scratch(spark)
     return records.repeat_breakdown_alerts(feed, shifts, namespace).catch_up()
@@ -63,7 +81,10 @@ def stream_repeat_breakdown_alerts(
 def stream_live_machine_monitor(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Monitor each machine's OEE over a sliding hour of controller signals."""
+    """Monitor each machine's OEE over a sliding hour of controller signals.
+
+    Supervisors see a machine falling behind while its shift is still running.
+    """
     feed, machines = stream_table(spark, data_dir, SIGNALS), read_table(spark, data_dir, MACHINE)
     namespace = target or Namespace.scratch(spark)
     return signals.live_machine_monitor(feed, machines, namespace).catch_up()
@@ -72,7 +93,10 @@ def stream_live_machine_monitor(
 def stream_stop_sessions(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Group each machine's stop signals into episodes as they arrive."""
+    """Group each machine's stop signals into episodes as they arrive.
+
+    A stopped machine keeps signalling, so episodes, not signals, are what to count and explain.
+    """
     feed = stream_table(spark, data_dir, SIGNALS)
     return signals.stop_sessions(feed, target or Namespace.scratch(spark)).catch_up()
 
@@ -80,6 +104,9 @@ def stream_stop_sessions(
 def stream_record_signal_match(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Match shift records with controller signals and expose differences in good units."""
+    """Match shift records with controller signals and expose differences in good units.
+
+    A difference is a keying error or a faulty counter, and a shift without a record is overdue.
+    """
     feeds = stream_table(spark, data_dir, SIGNALS), stream_table(spark, data_dir, RECORDS)
     return signals.record_signal_match(*feeds, target or Namespace.scratch(spark)).catch_up()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.columns import ColumnOrName, all_of, as_rows, named, or_zero
 from shiftledger.functions.dates import month_name, real_date, weekday_name
 from shiftledger.functions.measures import is_above, percent
+from shiftledger.keys import resolve_labels
 from shiftledger.operators.dedup import latest_per_key
 from shiftledger.operators.frames import few_values, union
 from shiftledger.operators.joins import broadcast_if_small, lookup, with_group_values
@@ -15,7 +16,6 @@ from shiftledger.operators.staging import materialize
 from shiftledger.schema import BUSINESS_KEY, FACT, MEASURES
 from shiftledger.sources.exports import parse_deliveries, with_layout
 from shiftledger.star import Star
-from shiftledger.warehouse.keys import resolve_labels
 
 
 def export_file_audit(deliveries: DataFrame) -> DataFrame:

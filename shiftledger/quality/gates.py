@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.columns import any_of, as_rows, or_zero
 from shiftledger.functions.text import quoted
+from shiftledger.keys import KEY_SOURCES, resolve_labels
 from shiftledger.operators.frames import constant_table, few_rows, union
 from shiftledger.rules import NO_DOWNTIME
 from shiftledger.schema import CORE_FIELDS, RECORD_TEXT_LIMITS
-from shiftledger.warehouse.keys import KEY_SOURCES, resolve_labels
 
 
 class CheckFailed(RuntimeError):

@@ -12,8 +12,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches and quantile summaries are kept per group; Spark's default sorts beyond 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Facts compress to a few bytes each, so even a small file is worth splitting between tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A load or a micro-batch runs dozens of short stages, which should not compile their code anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds classes or files to its session, and isolating them slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line behind each column costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

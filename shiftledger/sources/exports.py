@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions import csv_fields
-from shiftledger.operators.frames import shuffle_partitions
 from shiftledger.operators.joins import broadcast_if_small
 from shiftledger.operators.ordering import running_totals
 from shiftledger.operators.staging import materialize
@@ -53,7 +52,7 @@ def parse_deliveries(deliveries: DataFrame, lines_per_chunk: int = LINES_PER_CHU
         "header_columns",
         F.posexplode(F.when(F.size("lines") > 1, chunks)).alias("chunk_no", "chunk"),
     )
-    spread = chunked.repartition(shuffle_partitions(chunked), "file_id", "chunk_no")
+    spread = chunked.repartition("file_id", "chunk_no")
     lines = spread.select("*", F.posexplode("chunk").alias("line_no", "line"))
     row_no = F.col("chunk_no").cast("bigint") * lines_per_chunk + F.col("line_no") + 1
     return _bind_fields(lines.withColumn("row_no", row_no))

@@ -14,7 +14,7 @@ from shiftledger.functions.text import quoted, string_literal
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.staging import scratch_path
 from shiftledger.schema import Table
-from shiftledger.sources.files import path_exists, read_note, write_note
+from shiftledger.storage import path_exists, read_note, write_note
 
 
 class Namespace:

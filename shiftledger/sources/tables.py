@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.schema import REASON, SHIFT, Table
-from shiftledger.sources.files import path_exists
 from shiftledger.star import Star
+from shiftledger.storage import path_exists
 
 
 def table_path(data_dir: str, table: Table) -> str:

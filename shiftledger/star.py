@@ -8,7 +8,20 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from shiftledger.operators.joins import lookup
-from shiftledger.schema import DATE, DIMENSIONS, FACT, MACHINE, REASON, SHIFT, Table
+from shiftledger.schema import (
+    DATE,
+    DIMENSIONS,
+    FACT,
+    MACHINE,
+    MACHINE_ATTRIBUTES,
+    MEASURES,
+    REASON,
+    SHIFT,
+    STAR_TABLES,
+    Table,
+)
+
+WIDE_TABLE = "oee_wide"
 
 
 class Star:
@@ -56,3 +69,25 @@ def star_join(star: Star, dimensions: Iterable[Table] = DIMENSIONS) -> DataFrame
     for dimension in dimensions:
         facts = lookup(facts, star[dimension], [dimension.primary_key], "inner")
     return facts
+
+
+def wide_facts(star: Star) -> DataFrame:
+    """The facts with labels in place of their keys, for analysts who would rather not join."""
+    return star_join(star).select(
+        "fact_sk",
+        "full_date",
+        "machine_id",
+        *MACHINE_ATTRIBUTES,
+        "shift_name",
+        "reason_name",
+        "reason_category",
+        "controllable",
+        *MEASURES,
+    )
+
+
+def register_views(star: Star, wide: DataFrame) -> None:
+    """Let this session's SQL read the five tables by their names, and the wide one as well."""
+    wide.createOrReplaceTempView(WIDE_TABLE)
+    for table in STAR_TABLES:
+        star[table].createOrReplaceTempView(table.name)

@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import contextlib
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     return storage.exists(location)
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a short file; empty if there is none."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     if not storage.exists(location):
         return ""
     with contextlib.closing(storage.open(location)) as stream:
@@ -24,11 +31,6 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the text of a short file."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     with contextlib.closing(storage.create(location)) as stream:
         stream.write(text.encode())
-
-
-def _locate(spark: SparkSession, path: str) -> tuple:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -11,6 +11,7 @@ from shiftledger.functions.columns import all_present, is_true, named
 from shiftledger.functions.dates import real_date
 from shiftledger.functions.measures import ideal_output, oee_pct
 from shiftledger.functions.records import has_all_measures, is_implausible
+from shiftledger.keys import fk_lookup
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.dedup import latest_per_key
 from shiftledger.operators.frames import few_rows
@@ -20,7 +21,6 @@ from shiftledger.sources.namespace import Namespace
 from shiftledger.streaming.runner import StreamJob
 from shiftledger.streaming.tables import AppendTable, KeyedTable, SeenRows
 from shiftledger.warehouse.build import with_fact_names
-from shiftledger.warehouse.keys import fk_lookup
 
 SLOT = {"machine_id": "STRING", "full_date": "DATE", "shift_name": "STRING"}
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shiftledger.operators.staging import scratch_scope
 from shiftledger.sources.namespace import Namespace
 
 
@@ -27,9 +28,10 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job with a Spark trigger, such as ``processingTime="5 minutes"``."""
-        writer = self.stream.writeStream.foreachBatch(self.apply_batch).outputMode(self.output_mode)
-        writer = writer.option(
-            "checkpointLocation", self.namespace.path(f"_checkpoints/{self.result}")
+        writer = (
+            self.stream.writeStream.foreachBatch(self._run_batch)
+            .outputMode(self.output_mode)
+            .option("checkpointLocation", self.namespace.path(f"_checkpoints/{self.result}"))
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -42,3 +44,7 @@ class StreamJob:
         """The result table as it is now."""
         self.namespace.refresh()
         return self.namespace.read(self.result)
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.apply_batch(batch, batch_id)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.keys import fk_lookup
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.dedup import first_per_key
 from shiftledger.operators.ordering import number_by_id
@@ -15,7 +14,6 @@ from shiftledger.quality.gates import fk_null_gate, require_passed
 from shiftledger.schema import BUSINESS_KEY, DATE, FACT, MACHINE, MEASURES, REASON, SHIFT
 from shiftledger.star import Star
 from shiftledger.warehouse.dimensions import dim_date, dim_machine
-from shiftledger.warehouse.keys import fk_lookup
 
 
 def dedup_keep_first(records: DataFrame, order: str = "record_id") -> DataFrame:
@@ -33,9 +31,9 @@ def with_fact_names(records: DataFrame) -> DataFrame:
     return records.withColumnsRenamed({field: measure for measure, field in MEASURES.items()})
 
 
-def fact_projection(keyed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The five keys, the six measures and the columns in ``keep``; no labels and no ratios."""
-    return with_fact_names(keyed).select(*FACT.columns, *keep)
+def fact_projection(keyed: DataFrame) -> DataFrame:
+    """Keep the five keys and the six measures. Labels and ratios never reach the fact."""
+    return with_fact_names(keyed).select(*FACT.columns)
 
 
 def derive_dimensions(
@@ -50,10 +48,10 @@ def derive_dimensions(
     return Star.of({MACHINE: machines, SHIFT: shifts, REASON: reasons, DATE: dates})
 
 
-def with_facts(dimensions: Star, numbered: DataFrame, keep: Sequence[str] = ()) -> Star:
+def with_facts(dimensions: Star, numbered: DataFrame) -> Star:
     """Complete a star with one fact for each record. The records already have a ``fact_sk``."""
     keyed = fk_lookup(numbered, dimensions.machines, dimensions.shifts, dimensions.reasons)
-    return dimensions.replacing(FACT, fact_projection(keyed, keep))
+    return dimensions.replacing(FACT, fact_projection(keyed))
 
 
 def build_star(
@@ -63,13 +61,11 @@ def build_star(
     order: str = "record_id",
     gate: bool = True,
     drop_duplicates: bool = False,
-    keep: Sequence[str] = (),
 ) -> Star:
     """Build a star from flat records, whose input order is the unique id ``order``.
 
     With ``gate``, a record whose keys do not all resolve raises ``CheckFailed``; without it, its
-    fact has null keys. Repeated business keys are kept unless ``drop_duplicates`` is set. The
-    facts also carry the record columns in ``keep``, by which they can be traced to their source.
+    fact has null keys. Repeated business keys are kept unless ``drop_duplicates`` is set.
     """
     if drop_duplicates:
         records = materialize(dedup_keep_first(records, order))
@@ -80,4 +76,4 @@ def build_star(
         lambda: derive_dimensions(records, shifts, reasons, order),
         lambda: fact_row_key(records, order),
     )
-    return with_facts(dimensions, numbered, keep)
+    return with_facts(dimensions, numbered)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.records import machine_is_storable
+from shiftledger.keys import resolve_labels, split_loadable
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.dedup import latest_per_key
 from shiftledger.operators.frames import few_rows, few_values, union
@@ -24,7 +25,6 @@ from shiftledger.schema import BUSINESS_KEY, CORE_FIELDS, DATE, FACT, MACHINE, M
 from shiftledger.star import Star
 from shiftledger.warehouse.build import with_fact_names
 from shiftledger.warehouse.dimensions import dim_date, dim_machine, machine_descriptions
-from shiftledger.warehouse.keys import resolve_labels, split_loadable
 from shiftledger.warehouse.store import QUARANTINE, Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,13 +47,14 @@ def merge_machines(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         .agg(F.max_by(attributes, "last_seen").alias("reported"))
     )
     paired = stored.join(reported, "machine_id", "full")
+    (highest_sk,) = _highest(machines, "machine_sk")
     change_type = (
         F.when(F.col("is_new"), "inserted")
         .when(F.col("reported") != F.col("stored"), "updated")
         .otherwise("unchanged")
     )
     merged = (
-        _fill_keys(paired, "machine_sk", "machine_id", _highest(machines, "machine_sk"))
+        _fill_keys(paired, "machine_sk", "machine_id", highest_sk)
         .withColumn("current", F.coalesce("reported", "stored"))
         .select("machine_sk", "machine_id", "current.*", change_type.alias("change_type"))
     )
@@ -73,12 +74,11 @@ def merge_facts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     spark, namespace, star = warehouse.spark, warehouse.namespace, warehouse.star()
     loadable, rejected = split_loadable(records, star.shifts, star.reasons)
     core = loadable.select("record_id", *CORE_FIELDS)
-    latest, highest_fact_sk, highest_machine_sk, _ = concurrently(
+    latest, (highest_fact_sk, highest_machine_sk), _ = concurrently(
         spark,
         lambda: materialize(latest_per_key(core, BUSINESS_KEY, "record_id")),
-        lambda: _highest(star.facts, "fact_sk"),
         # A key that only orphans use is taken too: a new machine must not inherit their facts.
-        lambda: _highest(union([star.facts, star.machines]), "machine_sk"),
+        lambda: _highest(union([star.facts, star.machines]), "fact_sk", "machine_sk"),
         lambda: namespace.publish(QUARANTINE, rejected),
     )
     keyed = resolve_labels(latest, star.shifts, star.reasons)
@@ -143,5 +143,5 @@ def _fill_keys(rows: DataFrame, key: str, order: str, highest_key: int) -> DataF
     return numbered.withColumn(key, F.coalesce(key, "new_key"))
 
 
-def _highest(rows: DataFrame, key: str) -> int:
-    return rows.select(F.max(key)).first()[0] or 0
+def _highest(rows: DataFrame, *keys: str) -> list[int]:
+    return [highest or 0 for highest in rows.select(*map(F.max, keys)).first()]

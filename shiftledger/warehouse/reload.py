@@ -16,25 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.columns import or_zero
-from shiftledger.operators.concurrency import concurrently
-from shiftledger.operators.frames import few_rows, union
-from shiftledger.operators.joins import lookup
-from shiftledger.operators.ordering import running_totals
-from shiftledger.operators.staging import materialize
-from shiftledger.quality.profiling import profile_report
-from shiftledger.quality.validation import row_counts
-from shiftledger.schema import CORE_FIELDS, DIMENSIONS, FACT, FACT_KEYS, Table
-from shiftledger.sources.exports import read_exports
-from shiftledger.sources.namespace import Namespace
-from shiftledger.star import Star
-from shiftledger.warehouse.build import build_star, derive_dimensions, with_facts
-from shiftledger.warehouse.keys import (
+from shiftledger.keys import (
     KEY_SOURCES,
     LOADED,
+    fk_lookup,
     is_loadable,
     split_loadable,
     with_outcome,
 )
+from shiftledger.operators.concurrency import concurrently
+from shiftledger.operators.frames import union
+from shiftledger.operators.joins import lookup
+from shiftledger.operators.ordering import running_totals
+from shiftledger.operators.staging import materialize, scratch_scope
+from shiftledger.quality.profiling import profile_report
+from shiftledger.schema import CORE_FIELDS, FACT_KEYS, Table
+from shiftledger.sources.exports import read_exports
+from shiftledger.sources.namespace import Namespace
+from shiftledger.warehouse.build import build_star, derive_dimensions, fact_row_key, with_facts
 from shiftledger.warehouse.store import QUARANTINE, Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,6 +48,7 @@ class LoadAborted(RuntimeError):
         self.unresolved = unresolved
 
 
+@scratch_scope()
 def reload_strict(
     warehouse: Warehouse,
     records: DataFrame,
@@ -59,7 +59,7 @@ def reload_strict(
     """Load every record, or raise ``LoadAborted`` before any write. Returns the load's log."""
     total = _require_loadable(records, shifts, reasons)
     star = build_star(records, shifts, reasons, gate=False)
-    return _load_and_verify(warehouse, star, total, before_write)
+    return warehouse.load_star(star, total, before_write)
 
 
 def reload_with_quarantine(
@@ -67,17 +67,20 @@ def reload_with_quarantine(
 ) -> DataFrame:
     """Load what can be loaded and quarantine the rest. Returns each record's outcome and keys."""
     loadable, rejected = split_loadable(records, shifts, reasons)
-    star, set_aside, total = concurrently(
+    numbered, set_aside, total = concurrently(
         warehouse.spark,
-        lambda: build_star(loadable, shifts, reasons, gate=False, keep=["record_id"]),
+        # Stored once, the loadable records need not be judged again for each table.
+        lambda: materialize(fact_row_key(loadable.select("record_id", *CORE_FIELDS))),
         lambda: warehouse.namespace.publish(QUARANTINE, rejected).count(),
         records.count,
     )
-    # The fact does not keep record ids, so this copy of it tells which record got which keys.
-    traced = materialize(star.facts)
+    star = with_facts(derive_dimensions(numbered, shifts, reasons), numbered)
     # Expecting the rest of the input in the fact proves that no record was lost or doubled.
-    _load_and_verify(warehouse, star.replacing(FACT, traced), expected_facts=total - set_aside)
-    loaded = traced.select("record_id", F.lit(LOADED).alias("outcome"), "fact_sk", *FACT_KEYS)
+    warehouse.load_star(star, expected_facts=total - set_aside)
+
+    stored = warehouse.star()
+    keyed = fk_lookup(numbered, stored.machines, stored.shifts, stored.reasons)
+    loaded = keyed.select("record_id", F.lit(LOADED).alias("outcome"), "fact_sk", *FACT_KEYS)
     return union([loaded, warehouse.namespace.read(QUARANTINE).select("record_id", "outcome")])
 
 
@@ -88,6 +91,7 @@ def stage_exports(namespace: Namespace, location: str) -> DataFrame:
     return staged
 
 
+@scratch_scope()
 def reload_from_csv(
     warehouse: Warehouse, location: str, shifts: DataFrame, reasons: DataFrame, strict: bool = False
 ) -> DataFrame:
@@ -112,7 +116,7 @@ def reload_from_csv(
             _require_loadable(staged, shifts, reasons)
         numbered = _number_by_file(staged, verdicts.where(accepted))
         star = with_facts(derive_dimensions(numbered, shifts, reasons, "fact_sk"), numbered)
-        return _load_and_verify(warehouse, star, accepted_records)
+        return warehouse.load_star(star, accepted_records)
 
     entries, _ = concurrently(
         warehouse.spark, load, lambda: _profile_if_possible(warehouse.namespace, staged)
@@ -164,18 +168,3 @@ def _profile_if_possible(namespace: Namespace, staged: DataFrame) -> None:
         namespace.publish("profile_report", profile_report(staged.select(*CORE_FIELDS)))
     except (PySparkException, Py4JError):
         log.exception("the profile could not be written; the load goes on without it")
-
-
-def _load_and_verify(
-    warehouse: Warehouse,
-    star: Star,
-    expected_facts: int,
-    before_write: Callable[[Table], None] | None = None,
-) -> DataFrame:
-    entries, built = concurrently(
-        warehouse.spark,
-        lambda: warehouse.load_star(star, before_write),
-        lambda: dict(few_rows(row_counts(star, DIMENSIONS))),
-    )
-    warehouse.verify({**built, FACT.name: expected_facts})
-    return entries

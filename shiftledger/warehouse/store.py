@@ -15,7 +15,7 @@ from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.frames import constant_table, few_rows
 from shiftledger.quality.gates import require_passed
 from shiftledger.quality.validation import Expectations, load_checks, row_counts
-from shiftledger.schema import FACT, STAR_TABLES, Table, text_limit
+from shiftledger.schema import DIMENSIONS, FACT, STAR_TABLES, Table, text_limit
 from shiftledger.sources.namespace import Namespace
 from shiftledger.star import Star
 
@@ -81,14 +81,39 @@ class Warehouse:
         concurrently(self.spark, *(functools.partial(copy, table) for table in tables))
 
     def load_star(
-        self, star: Star, before_write: Callable[[Table], None] | None = None
+        self,
+        star: Star,
+        expected_facts: int | None = None,
+        before_write: Callable[[Table], None] | None = None,
     ) -> DataFrame:
-        """Replace the machine, shift, reason and date tables and then the fact; return the log.
+        """Replace the machine, shift, reason and date tables, then the fact, and verify them.
 
         A load renumbers the machines, so the old facts are removed first: wherever it stops, no
         stored fact points at the wrong machine. ``before_write`` is told of each table in turn
-        and can stop the load by raising.
+        and can stop the load by raising. Returns the load's entries in the log.
         """
+        _, dimension_rows = concurrently(
+            self.spark,
+            lambda: self._write_in_order(star, before_write),
+            lambda: dict(few_rows(row_counts(star, DIMENSIONS))),
+        )
+        entries, _ = concurrently(
+            self.spark,
+            lambda: self._log_load(written=len(STAR_TABLES)),
+            lambda: self.verify({**dimension_rows, FACT.name: expected_facts}),
+        )
+        return entries
+
+    def verify(self, expected: Expectations) -> None:
+        """Raise ``CheckFailed`` unless the row counts are as expected and no fact is an orphan."""
+        require_passed(load_checks(self.star(), expected), f"{self.namespace.name} is not valid")
+
+    def finish_rewrites(self) -> None:
+        """Complete any merge that was stopped while it swapped its files in."""
+        for table in STAR_TABLES:
+            self.namespace.finish_rewrite(table)
+
+    def _write_in_order(self, star: Star, before_write: Callable[[Table], None] | None) -> None:
         self.finish_rewrites()
         written = 0
         try:
@@ -101,16 +126,6 @@ class Warehouse:
         except Exception as error:
             self._log_load(written)
             raise LoadFailed(f"the load stopped at {STAR_TABLES[written].name}") from error
-        return self._log_load(written)
-
-    def verify(self, expected: Expectations) -> None:
-        """Raise ``CheckFailed`` unless the row counts are as expected and no fact is an orphan."""
-        require_passed(load_checks(self.star(), expected), f"{self.namespace.name} is not valid")
-
-    def finish_rewrites(self) -> None:
-        """Complete any merge that was stopped while it swapped its files in."""
-        for table in STAR_TABLES:
-            self.namespace.finish_rewrite(table)
 
     def _empty_fact(self) -> None:
         if self.spark.sql(f"SHOW PARTITIONS {self.namespace.qualified(FACT.name)}").collect():
@@ -135,11 +150,10 @@ class Warehouse:
         """Rows of the column listing. A folder level is storage layout and is not listed."""
         declared = self.namespace.properties(table.name)
         described = self.spark.sql(f"DESCRIBE {self.namespace.qualified(table.name)}").collect()
-        levels = {level.name for level in table.partitions}
         columns = [
             (name, sql_type)
             for name, sql_type, _ in described
-            if name not in levels and not name.startswith("#")
+            if name not in table.partition_names and not name.startswith("#")
         ]
         return [
             (

@@ -92,14 +92,18 @@ def data_files(table_path: str) -> set[Path]:
 
 @contextlib.contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings that are at their defaults, for a while."""
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in changed}
     for name, value in changed.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in changed:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def values(rows: DataFrame, *expressions: str | Column) -> list[tuple]:

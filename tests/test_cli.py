@@ -4,7 +4,9 @@ import pytest
 
 from shiftledger.cli import main
 from shiftledger.functions.csv_fields import HEADERS
-from tests.support import values
+from shiftledger.schema import RECORDS
+from shiftledger.sources.tables import table_path
+from tests.support import records, values, write_tables
 
 HEADER = ",".join(HEADERS.values())
 SOUND = "2024-01-01,M1,Lathe,CNC Lathe,400,Morning,480,420,60,Tool Change,320,300,20"
@@ -28,6 +30,21 @@ def test_a_faulty_file_stops_the_load_unless_it_is_set_aside(namespace, tmp_path
     assert main(["validate", *target]) == 0
 
 
+def test_loaded_and_merged_records_answer_sql(spark, namespace, tmp_path):
+    def feed(name, rows):
+        return ["--records", table_path(write_tables(tmp_path / name, {RECORDS: rows}), RECORDS)]
+
+    target = ["--namespace", namespace.name]
+    assert main(["load", *feed("first", records({}, {"shift_name": "Night"})), *target]) == 0
+    assert main(["merge", *feed("late", records({"good_units": 7}, first_id=3)), *target]) == 0
+
+    query = "SELECT shift_name, sum(good_units) AS good FROM oee_wide GROUP BY ALL"
+    answer = str(tmp_path / "answer")
+    assert main(["sql", query, "--output", answer, *target]) == 0
+    assert values(spark.read.parquet(answer)) == [("Morning", 7), ("Night", 300)]
+    assert main(["sql", "SELECT no_such_column FROM dim_machine", *target]) == 1
+
+
 def test_a_job_writes_its_result_and_never_over_an_existing_folder(spark, plant_dir, tmp_path):
     command = ["run", "oee_mom_change", "--data", plant_dir, "--output", str(tmp_path / "months")]
     assert main(command) == 0

@@ -9,7 +9,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shiftledger.models import breakdown_risk, forecast, loss_profiles, sensor_anomalies
+from shiftledger.models import (
+    breakdown_life,
+    breakdown_risk,
+    forecast,
+    loss_profiles,
+    sensor_anomalies,
+)
+from shiftledger.operators.frames import constant_table
 from shiftledger.plans import predictions
 from shiftledger.rules import REASONS
 from shiftledger.schema import FACT, MACHINE, SIGNALS
@@ -64,6 +71,12 @@ def log_likelihood(hours, failed, shape, scale):
     return np.sum(failed * density - (hours / scale) ** shape)
 
 
+def assert_most_likely(fit, hours, failed):
+    best = log_likelihood(hours, failed, fit.shape, fit.scale_hours)
+    for a, b in [(1.0001, 1), (0.9999, 1), (1, 1.0001), (1, 0.9999)]:
+        assert log_likelihood(hours, failed, fit.shape * a, fit.scale_hours * b) < best
+
+
 def test_the_weibull_fit_maximises_the_censored_likelihood(spark, awkward_dir):
     lives = lives_by_type(awkward_dir)
     fits = predictions.breakdown_life_fit(spark, awkward_dir).collect()
@@ -71,9 +84,24 @@ def test_the_weibull_fit_maximises_the_censored_likelihood(spark, awkward_dir):
     for fit in fits:
         hours, failed = lives[fit.machine_type]
         assert (fit.failed_lives, fit.censored_lives) == (failed.sum(), (1 - failed).sum())
-        best = log_likelihood(hours, failed, fit.shape, fit.scale_hours)
-        for a, b in [(1.0001, 1), (0.9999, 1), (1, 1.0001), (1, 0.9999)]:
-            assert log_likelihood(hours, failed, fit.shape * a, fit.scale_hours * b) < best
+        assert_most_likely(fit, hours, failed)
+
+
+def test_the_weibull_fit_on_extreme_and_too_few_lives(spark):
+    lives = {
+        "like clockwork": [(100_000, True), (100_001, True), (5, False)],
+        "erratic": [(1, True), (10**12, True), (10**15, False)],
+        "one length": [(600, True), (600, True), (900, False)],
+        "never failed": [(600, False)],
+    }
+    rows = [(kind, *life) for kind, of_kind in lives.items() for life in of_kind]
+    table = constant_table(spark, "machine_type STRING, run_min BIGINT, failed BOOLEAN", rows)
+    fits = {fit.machine_type: fit for fit in breakdown_life.fit_weibull(table).collect()}
+    assert fits["one length"][1:] == (2, 1, None, None)
+    assert fits["never failed"][1:] == (0, 1, None, None)
+    for kind in ("like clockwork", "erratic"):
+        minutes, failed = np.array(lives[kind], dtype=float).T
+        assert_most_likely(fits[kind], minutes / 60, failed)
 
 
 def test_breakdown_risk_beats_the_constant_rate_on_later_days(spark, plant_dir, namespace):

@@ -15,8 +15,9 @@ from shiftledger.operators.dedup import first_per_key, latest_per_key
 from shiftledger.operators.frames import constant_table, few_rows
 from shiftledger.operators.joins import lookup, with_group_values
 from shiftledger.operators.ordering import number_by_id, number_rows, running_totals
-from shiftledger.operators.staging import materialize, shared_folder
-from tests.support import values
+from shiftledger.operators.staging import materialize, scratch_scope, shared_folder
+from shiftledger.storage import path_exists
+from tests.support import settings, values
 
 
 def test_constants_survive_the_trip_into_spark(spark):
@@ -94,6 +95,15 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(skewed, as_if_large):
         assert len({task for key, task in placed if key == hot_key}) > 1
 
 
+def test_no_task_of_a_salted_lookup_gets_the_share_of_a_hot_key(spark, as_if_large):
+    rows = spark.range(0, 60_000, 1, 2).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = lookup(rows, spark.range(60_000).toDF("key"), ["key"], "inner")
+        placed = joined.select(F.spark_partition_id().alias("task"))
+        sizes = [size for _, size in placed.groupBy("task").count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 2 * 60_000 / 16
+
+
 def test_group_values_equal_those_of_a_window(skewed, as_if_large):
     rows = skewed[0].where("key IS NOT NULL")
     windowed = rows.withColumn("copies", F.count("*").over(Window.partitionBy("key")))
@@ -123,6 +133,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_clears_only_its_own_scratch_and_only_after_success(spark):
+    def stored_file():
+        return materialize(spark.range(0, 3, 1, 1)).inputFiles()[0]
+
+    earlier = stored_file()
+    with pytest.raises(OSError), scratch_scope():
+        after_failure = stored_file()
+        raise OSError("made-up failure")
+    with scratch_scope():
+        after_success = stored_file()
+    kept = [path_exists(spark, file) for file in (earlier, after_failure, after_success)]
+    assert kept == [True, True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = types.SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

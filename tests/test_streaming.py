@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shiftledger.operators.staging import shared_folder
 from shiftledger.plans import streams
 from shiftledger.plans.catalog import jobs
 from shiftledger.plans.cross_checks import cross_check_sql
@@ -72,6 +73,16 @@ def test_a_late_signal_joins_two_episodes_across_midnight(spark, namespace, tmp_
     assert deliver(2, (0, None)) == [(3, "Power Failure")]
 
 
+def test_micro_batches_leave_no_scratch_files_behind(spark, namespace, tmp_path):
+    for part in range(3):
+        resent = records({"prod_date": "9999-12-31"}, {"prod_date": "soon"}, first_id=10 * part)
+        folder = write_tables(tmp_path / "data", {RECORDS: resent}, part)
+    before = data_files(shared_folder(spark))
+    job = latest_records(stream_table(spark, folder, RECORDS, files_per_batch=1), namespace)
+    assert values(job.catch_up(), "record_id", "versions") == [(20, 3), (21, 3)]
+    assert data_files(shared_folder(spark)) == before
+
+
 def test_a_batch_reads_only_its_days_and_writes_only_its_keys(spark, namespace, tmp_path):
     history = records({}, {"machine_id": "M2"}, {"prod_date": "2024-06-03"})
     folder = write_tables(tmp_path / "data", {RECORDS: history})
