@@ -2,22 +2,30 @@
 
 Normal is a median and a robust spread, so the faults in the training data do not widen it. A
 machine with too few hours of its own is held against all machines of its type.
+
+Any large departure is an anomaly. A warning is narrower: wear makes a machine both hotter and
+rougher, so it is raised where the two readings are high together, even if neither is extreme.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.analytics.signals import RUNNING, in_state, placed_signals
+from shiftledger.analytics.signals import RUNNING, STOPPED, in_state, placed_signals
 from shiftledger.functions import clock
 from shiftledger.functions.columns import is_true, or_zero
+from shiftledger.functions.measures import percent
 from shiftledger.operators.joins import broadcast_if_small, lookup
-from shiftledger.operators.staging import materialize
+from shiftledger.operators.staging import materialize, scratch_scope
+from shiftledger.rules import BREAKDOWN
 from shiftledger.sources.namespace import Namespace
 
 MIN_TRAINING_HOURS = 8
-WARNING_SCORE = 4.0
+ANOMALY_SCORE = 4.0
+WARNING_SCORE = 2.5
 
 # The readings, each with the least spread assumed for it: about the resolution of its sensor.
 _LEAST_SPREAD = {"temperature_c": 0.5, "vibration_mm_s": 0.1, "units_per_signal": 1.0}
@@ -30,19 +38,24 @@ _QUARTILE_ACCURACY = 1_000
 def running_hours(signals: DataFrame, machines: DataFrame) -> DataFrame:
     """Each machine's readings per clock hour while it runs.
 
-    Impossible values, such as NaN and the fault code -999, are left out. The pace is the highest
-    count of a signal, because signals that follow each other closely carry partial counts.
+    Impossible values, such as NaN and the fault code -999, are left out, and so are each hour's
+    extremes, because a lone spike is a sensor's glitch. The pace is the highest count of a signal,
+    because signals that follow each other closely carry partial counts.
     """
 
     def if_possible(sensor: str) -> Column:
         value = F.col("sensors")[sensor]
         return F.when(value.between(*_POSSIBLE[sensor]), value).alias(sensor)
 
+    def without_spikes(sensor: str) -> Column:
+        inner_mean = (F.sum(sensor) - F.min(sensor) - F.max(sensor)) / (F.count(sensor) - 2)
+        return F.when(F.count(sensor) > 2, inner_mean).otherwise(F.min(sensor)).alias(sensor)
+
     running = placed_signals(signals).where(in_state(RUNNING))
     readings = running.select(
         "signal_id",
         "machine_id",
-        F.window("event_time", "1 hour")["start"].alias("hour_start"),
+        _hour_start(),
         (F.col("good_units").cast("double") + or_zero("defective_units")).alias("units"),
         *map(if_possible, _POSSIBLE),
     )
@@ -52,7 +65,7 @@ def running_hours(signals: DataFrame, machines: DataFrame) -> DataFrame:
         .groupBy("machine_id", "hour_start")
         .agg(
             F.count("*").alias("signals"),
-            *(F.avg(sensor).alias(sensor) for sensor in _POSSIBLE),
+            *map(without_spikes, _POSSIBLE),
             F.max("units").alias("units_per_signal"),
         )
         .join(types, "machine_id", "left")
@@ -71,7 +84,7 @@ def learn_baselines(hours: DataFrame, per: str) -> DataFrame:
 
 
 def score_hours(hours: DataFrame, per_machine: DataFrame, per_type: DataFrame) -> DataFrame:
-    """Add each reading's robust z-score, the largest as ``anomaly_score``, and the warning flag."""
+    """Add each reading's robust z-score, and from those the anomaly and wear scores and flags."""
 
     def z_score(reading: str) -> Column:
         quartiles = F.coalesce(f"{reading}_per_machine_id", f"{reading}_per_machine_type")
@@ -82,21 +95,52 @@ def score_hours(hours: DataFrame, per_machine: DataFrame, per_type: DataFrame) -
     sizes = {reading: F.abs(f"{reading}_z") for reading in _LEAST_SPREAD}
     score = F.greatest(*sizes.values())
     main_departure = F.coalesce(*(F.when(size == score, name) for name, size in sizes.items()))
+    wear = (or_zero("temperature_c_z") + or_zero("vibration_mm_s_z")) / math.sqrt(2)
     with_own = hours.join(broadcast_if_small(per_machine), "machine_id", "left")
     compared = lookup(with_own, per_type, ["machine_type"])
     return compared.select(*hours.columns, *map(z_score, _LEAST_SPREAD)).withColumns(
         {
             "anomaly_score": score,
             "main_departure": main_departure,
-            "is_warning": is_true(score >= WARNING_SCORE),
+            "is_anomaly": is_true(score >= ANOMALY_SCORE),
+            "wear_score": wear,
+            "is_warning": wear >= WARNING_SCORE,
         }
     )
 
 
+def warning_quality(scores: DataFrame, signals: DataFrame, horizon_hours: int = 4) -> DataFrame:
+    """How often a breakdown soon followed the hours with a warning, and those without one.
+
+    The last hours are left out, since what followed them is not known yet.
+    """
+    hour, step = F.col("hour_start"), clock.minutes(60)
+    stops = placed_signals(signals).where(in_state(STOPPED) & (F.col("stop_reason") == BREAKDOWN))
+    hours_before = F.array(*(hour - step * ahead for ahead in range(1, horizon_hours + 1)))
+    run_ups = (
+        stops.select("machine_id", _hour_start())
+        .select("machine_id", F.explode(hours_before).alias("hour_start"))
+        .distinct()
+        .withColumn("broke_down", F.lit(True))
+    )
+    last_judged = scores.select(F.max(hour) - step * horizon_hours).scalar()
+    return (
+        scores.where(hour <= last_judged)
+        .join(run_ups, ["machine_id", "hour_start"], "left")
+        .groupBy("in_training", "is_warning")
+        .agg(F.count("*").alias("hours"), F.count("broke_down").alias("hours_before_breakdown"))
+        .withColumn("breakdown_pct", percent("hours_before_breakdown", "hours"))
+    )
+
+
+@scratch_scope()
 def detect_signal_anomalies(
     signals: DataFrame, machines: DataFrame, namespace: Namespace, unseen_hours: int = 16
 ) -> DataFrame:
-    """Learn from all but the latest hours, store the baselines, and score every hour with them."""
+    """Learn from all but the latest hours, store the baselines, and score every hour with them.
+
+    The scores are published as ``signal_scores`` and their quality as ``signal_warning_quality``.
+    """
     hours = materialize(running_hours(signals, machines))
     last_learned = hours.select(F.max("hour_start") - clock.minutes(60 * unseen_hours)).scalar()
     hours = hours.withColumn("in_training", F.col("hour_start") <= last_learned)
@@ -106,4 +150,10 @@ def detect_signal_anomalies(
             for per in ("machine_id", "machine_type")
         }
     )
-    return score_hours(hours, *baselines.values())
+    scores = namespace.publish("signal_scores", score_hours(hours, *baselines.values()))
+    namespace.publish("signal_warning_quality", warning_quality(scores, signals))
+    return scores
+
+
+def _hour_start() -> Column:
+    return F.window("event_time", "1 hour")["start"].alias("hour_start")

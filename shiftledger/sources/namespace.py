@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.functions.text import quoted, string_literal
 from shiftledger.operators.concurrency import concurrently
+from shiftledger.operators.frames import constant_table
 from shiftledger.operators.staging import scratch_path
 from shiftledger.schema import Table
 from shiftledger.storage import path_exists, read_note, write_note
@@ -105,6 +106,11 @@ class Namespace:
         """Define a lasting view over tables of the catalog."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
+    def truncate(self, table: Table) -> None:
+        """Empty a declared table. Spark's own statement for this refuses external tables."""
+        if self.read(table.name).inputFiles():
+            self.truncate_reload(table, constant_table(self.spark, table.read_schema, []))
+
     def truncate_reload(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows of a declared table and keep its definition."""
         writer = rows.selectExpr(*table.stored_columns).write
@@ -143,10 +149,15 @@ class Namespace:
         return self.spark.read.schema(rows.schema).parquet(aside)
 
     def finish_rewrite(self, table: Table) -> None:
-        """Complete the table's last rewrite if it is still open. Call this before changing it."""
+        """Complete the table's last rewrite if it is still open. Call this before the next."""
         aside = read_note(self.spark, self._rewrite_note(table))
         if aside:
             self.replace_partitions(table, self.spark.read.schema(table.read_schema).parquet(aside))
+            self.forget_rewrite(table)
+
+    def forget_rewrite(self, table: Table) -> None:
+        """Close the table's last rewrite as it stands. Call this before replacing all its rows."""
+        if read_note(self.spark, self._rewrite_note(table)):
             write_note(self.spark, self._rewrite_note(table), "")
 
     def _rewrite_note(self, table: Table) -> str:

@@ -41,7 +41,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(table.read_schema)
+    # By default Spark skips a file whose timestamp is a week older than the newest that it knows.
+    reader = spark.readStream.schema(table.read_schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder; a pattern may match a single file as well.

@@ -22,6 +22,7 @@ from shiftledger.operators.staging import materialize
 from shiftledger.quality.gates import require_passed
 from shiftledger.quality.validation import primary_key_check
 from shiftledger.schema import BUSINESS_KEY, CORE_FIELDS, DATE, FACT, MACHINE, MACHINE_ATTRIBUTES
+from shiftledger.sources.namespace import Namespace
 from shiftledger.star import Star
 from shiftledger.warehouse.build import with_fact_names
 from shiftledger.warehouse.dimensions import dim_date, dim_machine, machine_descriptions
@@ -79,7 +80,7 @@ def merge_facts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         lambda: materialize(latest_per_key(core, BUSINESS_KEY, "record_id")),
         # A key that only orphans use is taken too: a new machine must not inherit their facts.
         lambda: _highest(union([star.facts, star.machines]), "fact_sk", "machine_sk"),
-        lambda: namespace.publish(QUARANTINE, rejected),
+        lambda: _add_to_quarantine(namespace, rejected),
     )
     keyed = resolve_labels(latest, star.shifts, star.reasons)
     date_keys, _, _ = concurrently(
@@ -105,6 +106,12 @@ def merge_facts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     return union([rewritten, untouched]).fillna("unchanged", ["change_type"])
 
 
+def _add_to_quarantine(namespace: Namespace, rejected: DataFrame) -> None:
+    namespace.declare(QUARANTINE)
+    held = broadcast_if_small(namespace.read(QUARANTINE.name).select("record_id"))
+    namespace.append(QUARANTINE, rejected.join(held, "record_id", "left_anti"))
+
+
 def _add_machines(warehouse: Warehouse, records: DataFrame, highest_sk: int) -> None:
     known = broadcast_if_small(warehouse.star().machines.select("machine_id"))
     unseen = records.join(known, "machine_id", "left_anti")

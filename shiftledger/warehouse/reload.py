@@ -66,12 +66,19 @@ def reload_with_quarantine(
     warehouse: Warehouse, records: DataFrame, shifts: DataFrame, reasons: DataFrame
 ) -> DataFrame:
     """Load what can be loaded and quarantine the rest. Returns each record's outcome and keys."""
+    namespace = warehouse.namespace
     loadable, rejected = split_loadable(records, shifts, reasons)
+
+    def quarantine() -> int:
+        namespace.declare(QUARANTINE)
+        namespace.truncate_reload(QUARANTINE, rejected)
+        return namespace.read(QUARANTINE.name).count()
+
     numbered, set_aside, total = concurrently(
         warehouse.spark,
         # Stored once, the loadable records need not be judged again for each table.
         lambda: materialize(fact_row_key(loadable.select("record_id", *CORE_FIELDS))),
-        lambda: warehouse.namespace.publish(QUARANTINE, rejected).count(),
+        quarantine,
         records.count,
     )
     star = with_facts(derive_dimensions(numbered, shifts, reasons), numbered)
@@ -81,7 +88,7 @@ def reload_with_quarantine(
     stored = warehouse.star()
     keyed = fk_lookup(numbered, stored.machines, stored.shifts, stored.reasons)
     loaded = keyed.select("record_id", F.lit(LOADED).alias("outcome"), "fact_sk", *FACT_KEYS)
-    return union([loaded, warehouse.namespace.read(QUARANTINE).select("record_id", "outcome")])
+    return union([loaded, namespace.read(QUARANTINE.name).select("record_id", "outcome")])
 
 
 def stage_exports(namespace: Namespace, location: str) -> DataFrame:

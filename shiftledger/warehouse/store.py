@@ -15,14 +15,15 @@ from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.frames import constant_table, few_rows
 from shiftledger.quality.gates import require_passed
 from shiftledger.quality.validation import Expectations, load_checks, row_counts
-from shiftledger.schema import DIMENSIONS, FACT, STAR_TABLES, Table, text_limit
+from shiftledger.schema import DIMENSIONS, FACT, RECORDS, STAR_TABLES, Table, text_limit
 from shiftledger.sources.namespace import Namespace
 from shiftledger.star import Star
 
 log = logging.getLogger(__name__)
 
-# The records that the latest load or merge could not use, unchanged and with their cause.
-QUARANTINE = "quarantined_records"
+# Records that could not be used, unchanged and with their cause. A quarantining reload starts it
+# afresh, and merges add to it.
+QUARANTINE = Table("quarantined_records", {**RECORDS.columns, "outcome": "STRING"})
 
 LOAD_LOG = Table(
     "load_log",
@@ -71,13 +72,13 @@ class Warehouse:
         """Make the stored tables exact copies of another star's, with its keys and its faults."""
 
         def copy(table: Table) -> None:
+            self.namespace.forget_rewrite(table)
             if table.text_limits:
                 # An insert would refuse text that the other star holds beyond its limit.
                 self.namespace.replace_partitions(table, star[table])
             else:
                 self.namespace.truncate_reload(table, star[table])
 
-        self.finish_rewrites()
         concurrently(self.spark, *(functools.partial(copy, table) for table in tables))
 
     def load_star(
@@ -114,10 +115,11 @@ class Warehouse:
             self.namespace.finish_rewrite(table)
 
     def _write_in_order(self, star: Star, before_write: Callable[[Table], None] | None) -> None:
-        self.finish_rewrites()
+        for table in STAR_TABLES:
+            self.namespace.forget_rewrite(table)
         written = 0
         try:
-            self._empty_fact()
+            self.namespace.truncate(FACT)
             for table in STAR_TABLES:
                 if before_write:
                     before_write(table)
@@ -127,10 +129,6 @@ class Warehouse:
             self._log_load(written)
             raise LoadFailed(f"the load stopped at {STAR_TABLES[written].name}") from error
 
-    def _empty_fact(self) -> None:
-        if self.spark.sql(f"SHOW PARTITIONS {self.namespace.qualified(FACT.name)}").collect():
-            self.namespace.truncate_reload(FACT, constant_table(self.spark, FACT.read_schema, []))
-
     def _log_load(self, written: int) -> DataFrame:
         """Record a load that wrote the first ``written`` tables, and return its entries."""
         counts = dict(few_rows(row_counts(self.star(), STAR_TABLES[:written]))) if written else {}

@@ -11,7 +11,6 @@ from shiftledger.functions.dates import month_key, real_date
 from shiftledger.operators.dedup import latest_per_key
 from shiftledger.operators.frames import few_values, union
 from shiftledger.operators.joins import broadcast_if_small, lookup
-from shiftledger.operators.staging import materialize
 from shiftledger.schema import FACT, SHIFT, Partition, Table
 from shiftledger.sources.namespace import Namespace
 from shiftledger.star import Star
@@ -32,25 +31,45 @@ SUMMARY = Table(
     partitions=(Partition("month_key", "BIGINT", "year_num * 100L + month_num"),),
 )
 
+# The latest record of each shift that the summary counts but the star does not hold.
+APPLIED_RECORDS = Table(
+    "machine_month_summary_records",
+    {
+        "record_id": "BIGINT",
+        "machine_id": "STRING",
+        "full_date": "DATE",
+        "shift_sk": "BIGINT",
+        **dict.fromkeys(_MEASURES, "INT"),
+    },
+    partitions=(Partition("month_key", "BIGINT", "year(full_date) * 100L + month(full_date)"),),
+)
+
 
 def write_summary(namespace: Namespace, star: Star) -> None:
-    """Store the summary of all facts whose machine, date and shift are known."""
-    namespace.declare(SUMMARY)
-    namespace.finish_rewrite(SUMMARY)
+    """Start the summary afresh from all facts whose machine, date and shift are known."""
+    for table in (APPLIED_RECORDS, SUMMARY):
+        namespace.declare(table)
+        namespace.forget_rewrite(table)
+    namespace.truncate(APPLIED_RECORDS)
     namespace.truncate_reload(SUMMARY, measure_totals(star, _GRAIN, matching=[SHIFT]))
 
 
 def refresh_summary(namespace: Namespace, star: Star, records: DataFrame) -> DataFrame:
-    """Apply the records that the star does not hold yet, and rewrite only the months they touch.
+    """Apply new and corrected records, and rewrite only the months that they touch.
 
-    Those months are computed afresh instead of being adjusted, so applying the same records twice
-    changes nothing. Returns the whole summary, with what changed in each row.
+    Those months are computed afresh from the star and all records applied so far, so neither the
+    order of refreshes nor repeating one changes the outcome. Returns the whole summary, with what
+    changed in each row.
     """
-    namespace.declare(SUMMARY)
-    namespace.finish_rewrite(SUMMARY)
-    latest = materialize(_latest_records(records, star.shifts))
-    months = few_values(latest, month_key())
+    for table in (APPLIED_RECORDS, SUMMARY):
+        namespace.declare(table)
+        namespace.finish_rewrite(table)
+    arrived = _usable_records(records, star.shifts)
+    months = few_values(arrived, month_key())
     touched = F.col("month_key").isin(months)
+    earlier = namespace.read(APPLIED_RECORDS.name).where(touched).drop("month_key")
+    latest = latest_per_key(union([earlier, arrived]), _SLOT, "record_id")
+    latest = namespace.rewrite(APPLIED_RECORDS, latest)
 
     sums = F.struct(*_SUMS)
     before = namespace.read(SUMMARY.name).where(touched).select(*_GRAIN, sums.alias("before"))
@@ -75,14 +94,13 @@ def refresh_summary(namespace: Namespace, star: Star, records: DataFrame) -> Dat
     return union([rewritten, untouched.drop("month_key")])
 
 
-def _latest_records(records: DataFrame, shifts: DataFrame) -> DataFrame:
-    usable = (
+def _usable_records(records: DataFrame, shifts: DataFrame) -> DataFrame:
+    return (
         lookup(records, shifts, ["shift_name"], "inner")
         .withColumn("full_date", real_date())
-        .select("record_id", *_SLOT, *_MEASURES)
-        .where(all_present([*_SLOT, *_MEASURES]))
+        .select(*APPLIED_RECORDS.columns)
+        .where(all_present(APPLIED_RECORDS.columns))
     )
-    return latest_per_key(usable, _SLOT, "record_id").drop("record_id")
 
 
 def _restated_months(star: Star, latest: DataFrame, months: list[int]) -> DataFrame:

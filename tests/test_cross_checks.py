@@ -42,6 +42,7 @@ def test_on_a_whole_plant_without_any_broadcast(spark, plant_dir, as_if_large, n
         "dim_machine_upsert",
         "factor_spread",
         "fk_null_gate",
+        "plant_kpis",
         "post_load_validation",
         "primary_key_check",
         "profile_report",

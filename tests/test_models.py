@@ -14,14 +14,15 @@ from shiftledger.models import (
     breakdown_risk,
     forecast,
     loss_profiles,
+    reason_imputation,
     sensor_anomalies,
 )
 from shiftledger.operators.frames import constant_table
 from shiftledger.plans import predictions
-from shiftledger.rules import REASONS
-from shiftledger.schema import FACT, MACHINE, SIGNALS
+from shiftledger.rules import BREAKDOWN, REASONS
+from shiftledger.schema import FACT, MACHINE, RECORDS, SIGNALS
 from shiftledger.sources.tables import read_star
-from tests.support import frame, sql_rows, values
+from tests.support import frame, records, sql_rows, values
 
 
 def with_changed_facts(star, **changed):
@@ -118,6 +119,19 @@ def test_breakdown_risk_beats_the_constant_rate_on_later_days(spark, plant_dir,
     assert quality.mean_squared_error < quality.baseline_mean_squared_error
 
 
+def test_breakdown_risk_finds_a_planted_weak_machine_among_odd_facts(spark, awkward_dir, namespace):
+    planted = "CASE WHEN fact_sk % IF(machine_sk = 2, 2, 100) = 0 THEN 1 ELSE 2 + fact_sk % 7 END"
+    star = with_changed_facts(read_star(spark, awkward_dir), reason_sk=planted)
+    scores = breakdown_risk.backtest_risk_model(star, namespace).toPandas()
+    query = """SELECT DISTINCT machine_id, full_date
+               FROM $rated_facts JOIN dim_date USING (date_key)
+               WHERE fact_sk % if(machine_sk = 2, 2, 100) = 0 OR fact_sk % 7 < 6
+               QUALIFY full_date > max(full_date) OVER () - 60"""
+    assert sorted(zip(scores.machine_id, scores.full_date)) == sorted(sql_rows(query, awkward_dir))
+    broken, sound = (scores.risk[scores.broke_down == side].to_numpy() for side in (True, False))
+    assert (broken[:, None] > sound).mean() > 0.8
+
+
 def test_risk_features_know_nothing_of_their_own_or_later_days(spark, awkward_dir):
     star = read_star(spark, awkward_dir)
     doomed = with_changed_facts(
@@ -148,6 +162,27 @@ def test_the_forecast_halves_the_error_of_the_plant_mean(spark, plant_dir, names
     assert values(namespace.read("oee_forecast_errors"), "weeks_ahead") == [(1,), (2,), (3,), (4,)]
 
 
+def test_the_forecast_follows_recent_weeks_and_copes_with_thin_history(spark):
+    last_week = datetime.date(2024, 1, 22)
+    history = {
+        "steady": [70.0, 70.0, None, 70.0],
+        "falling": [80.0, 80.0, 60.0, 60.0],
+        "rising": [60.0, 60.0, 80.0, 80.0],
+        "retired": [50.0],
+        "unrated": [None],
+    }
+    rows = [
+        (machine_id, last_week - datetime.timedelta(weeks=3 - week), 17, oee)
+        for machine_id, series in history.items()
+        for week, oee in enumerate(series)
+    ]
+    layout = "machine_id STRING, week_start DATE, facts BIGINT, oee_pct DOUBLE"
+    ahead = forecast.forecast_weeks(constant_table(spark, layout, rows), last_week, weeks=1)
+    found = dict(values(ahead, "machine_id", "forecast_oee_pct"))
+    assert 60 < found.pop("falling") < 70 < found.pop("rising") < 80
+    assert found == {"steady": 70.0, "retired": 50.0}
+
+
 def test_the_forecast_knows_nothing_of_the_weeks_it_is_tested_on(spark, plant_dir, namespace):
     star = read_star(spark, plant_dir)
     shown = ("machine_id", "week_start", "forecast_oee_pct")
@@ -157,8 +192,8 @@ def test_the_forecast_knows_nothing_of_the_weeks_it_is_tested_on(spark, plant_di
     assert set(tested) <= set(values(forecast.oee_outlook(earlier), *shown))
 
 
-def test_clusters_are_tight_and_each_machine_is_nearest_to_its_own(spark, plant_dir, namespace):
-    machines = predictions.machine_profile_clusters(spark, plant_dir, namespace).toPandas()
+def test_clusters_are_tight_and_each_machine_is_nearest_to_its_own(spark, any_dir, namespace):
+    machines = predictions.machine_profile_clusters(spark, any_dir, namespace).toPandas()
     profiles = machines.filter(like="_pct")
     points = ((profiles - profiles.mean()) / profiles.std(ddof=0)).to_numpy()
     means = np.array([points[machines.cluster_no == number].mean(axis=0) for number in range(4)])
@@ -192,6 +227,26 @@ def test_reasons_of_held_out_records_are_mostly_recovered(spark, plant_dir, name
     assert namespace.read("reason_prediction_accuracy").count() == len(REASONS)
 
 
+def test_reasons_are_proposed_from_the_end_of_long_remarks_or_from_nothing(
+    spark, labels, namespace
+):
+    # Made-up remarks.
+    power = {"downtime_reason": "Power Failure", "remarks": "Grid down"}
+    absence = {"downtime_reason": "Operator Absence", "remarks": "krank gemeldet"}
+    unlabelled = [
+        {"downtime_reason": None, "remarks": "so " * 4_000 + "GRID DOWN"},
+        {"downtime_reason": "power failure", "remarks": "Krank!"},
+        dict.fromkeys(set(RECORDS.columns) - {"record_id"}),
+    ]
+    feed = frame(spark, RECORDS, records(*[power, absence, {}] * 20, *unlabelled))
+    predicted = reason_imputation.impute_reasons(feed, labels[1], namespace)
+    held_out = values(predicted.where("row_kind = 'holdout'"), "predicted_reason = known_reason")
+    assert held_out == [(True,)] * 12
+    proposed = values(predicted.where("row_kind = 'unlabelled'"), "record_id", "predicted_reason")
+    assert proposed[:2] == [(61, "Power Failure"), (62, "Operator Absence")] and proposed[2][1]
+    assert values(predicted, "count_if(confidence BETWEEN 0 AND 1)") == [(15,)]
+
+
 def test_a_hot_hour_is_flagged_and_sensor_faults_are_not(spark, namespace):
     rng, start = random.Random(5), datetime.datetime(2024, 1, 1)
     signals = []
@@ -220,3 +275,31 @@ def test_a_hot_hour_is_flagged_and_sensor_faults_are_not(spark, namespace):
     assert values(scored.where("is_warning"), *shown) == [
         ("COOL", start + datetime.timedelta(hours=40), "temperature_c", False)
     ]
+
+
+def test_mild_wear_warns_of_the_breakdown_and_a_lone_spike_does_not(spark, namespace):
+    start, signals = datetime.datetime(2024, 3, 29, 8), []
+    for quarter in range(4 * 50):
+        worn, stopped = quarter // 4 in (40, 41), quarter // 4 == 42
+        # A made-up glitch of the vibration sensor.
+        vibration = 18.0 if quarter == 150 else 3.0 + 0.25 * worn
+        signals.append(
+            {
+                "signal_id": quarter,
+                "machine_id": "M1",
+                "event_time": start + datetime.timedelta(minutes=15 * quarter),
+                "run_state": "STOPPED" if stopped else "RUNNING",
+                "stop_reason": BREAKDOWN if stopped else None,
+                "sensors": {"temperature_c": 50.0 + worn, "vibration_mm_s": vibration},
+            }
+        )
+    odd = [signals[150], signals[150], {"signal_id": -1}]
+    scored = sensor_anomalies.detect_signal_anomalies(
+        frame(spark, SIGNALS, signals + odd), frame(spark, MACHINE, []), namespace
+    )
+    assert scored.where("is_anomaly").isEmpty()
+    unseen = namespace.read("signal_warning_quality").where("NOT in_training")
+    assert values(unseen, "is_warning", "hours", "hours_before_breakdown") == [
+        (False, 9, 2),
+        (True, 2, 2),
+    ]

@@ -1,6 +1,7 @@
 """Arrival order, batch sizes and restarts do not change what a streaming job keeps."""
 
 import datetime
+import os
 import random
 
 import pytest
@@ -83,6 +84,17 @@ def test_micro_batches_leave_no_scratch_files_behind(spark, namespace, tmp_path)
     assert data_files(shared_folder(spark)) == before
 
 
+def test_a_file_counts_however_old_its_timestamp_is(spark, namespace, tmp_path):
+    folder = write_tables(tmp_path / "data", {RECORDS: records({})})
+    streams.stream_latest_record(spark, folder, namespace)
+    known = data_files(folder)
+    write_tables(tmp_path / "data", {RECORDS: records({}, first_id=2)}, part=1)
+    (restored,) = data_files(folder) - known
+    a_year_ago = restored.stat().st_mtime - datetime.timedelta(days=365).total_seconds()
+    os.utime(restored, (a_year_ago, a_year_ago))
+    assert values(streams.stream_latest_record(spark, folder, namespace), "versions") == [(2,)]
+
+
 def test_a_batch_reads_only_its_days_and_writes_only_its_keys(spark, namespace, tmp_path):
     history = records({}, {"machine_id": "M2"}, {"prod_date": "2024-06-03"})
     folder = write_tables(tmp_path / "data", {RECORDS: history})

@@ -1,5 +1,8 @@
 """What loads and merges leave in the stored tables, also when they fail or run twice."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from shiftledger.quality.gates import CheckFailed
@@ -107,7 +110,7 @@ def test_a_load_stops_at_a_value_beyond_its_declared_length(warehouse, stored_st
 
 def test_the_quarantine_keeps_records_unchanged(spark, warehouse, labels):
     reload.reload_with_quarantine(warehouse, frame(spark, RECORDS, ARRIVING + UNLOADABLE), *labels)
-    set_aside = values(warehouse.namespace.read(reload.QUARANTINE))
+    set_aside = values(warehouse.namespace.read("quarantined_records"))
     assert [row[:-1] for row in set_aside] == values(frame(spark, RECORDS, UNLOADABLE))
     assert [row[-1] for row in set_aside] == ["bad_shift", "null_measure"]
     assert facts_of(warehouse) == RELOADED_FACTS
@@ -126,8 +129,13 @@ def test_a_merge_rewrites_only_its_months_and_a_second_changes_nothing(warehouse
     assert february and files_of(warehouse.namespace, FACT, "202402") == february
 
 
-def test_a_merge_that_dies_while_swapping_files_loses_no_facts(warehouse, arriving, monkeypatch):
+@pytest.fixture
+def half_merged(warehouse, arriving, monkeypatch):
+    """A warehouse whose merge died while it swapped files, and the files it had stored aside."""
+    stored_aside = []
+
     def die_halfway(namespace, table, rows):
+        stored_aside.extend(Path(urlparse(file).path) for file in rows.inputFiles())
         for file in files_of(namespace, FACT, "202401"):
             file.unlink()
         raise OSError("made-up failure")
@@ -135,11 +143,34 @@ def test_a_merge_that_dies_while_swapping_files_loses_no_facts(warehouse, arrivi
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(Namespace, "replace_partitions", die_halfway)
         merge.merge_facts(warehouse, arriving)
+    return warehouse, stored_aside
+
+
+def test_a_reload_needs_nothing_that_a_dead_merge_left_behind(half_merged, arriving, labels):
+    warehouse, stored_aside = half_merged
+    # Made-up damage to the scratch folder.
+    for file in stored_aside:
+        file.write_bytes(b"unreadable")
+    reload.reload_strict(warehouse, arriving, *labels)
+    warehouse.finish_rewrites()
+    assert facts_of(warehouse) == RELOADED_FACTS
+
+
+def test_a_merge_that_dies_while_swapping_files_loses_no_facts(half_merged, arriving):
+    warehouse, _ = half_merged
     reopened = in_a_new_catalog(warehouse)
     merge.merge_facts(reopened, arriving)
     assert facts_of(reopened) == MERGED_FACTS
 
 
+def test_merges_add_to_the_quarantine_without_repeating_a_record(spark, warehouse):
+    before = facts_of(warehouse)
+    for batch in (UNLOADABLE, UNLOADABLE[1:]):
+        merge.merge_facts(warehouse, frame(spark, RECORDS, batch))
+    assert values(warehouse.namespace.read("quarantined_records"), "record_id") == [(20,), (21,)]
+    assert facts_of(warehouse) == before
+
+
 def test_merging_machines_keeps_their_keys(warehouse, arriving):
     shown = ("machine_sk", "machine_id", "machine_name", "change_type")
     assert values(merge.merge_machines(warehouse, arriving), *shown) == [
@@ -166,6 +197,22 @@ def test_the_summary_rewrites_only_touched_months(namespace, stored_star, arrivi
     assert february and files_of(namespace, summary.SUMMARY, "202402") == february
 
 
+def test_the_summary_remembers_earlier_refreshes_until_it_is_rebuilt(
+    spark, namespace, stored_star, arriving
+):
+    def good_in_january(batch):
+        refreshed = summary.refresh_summary(namespace, stored_star, batch)
+        return values(refreshed.where("month_num = 1"), "machine_id", "good_units")
+
+    # The first of these has a lower id than the correction that has already arrived for its shift.
+    delayed = records({"machine_id": "M2", "good_units": 1}, {"machine_id": "M3", "good_units": 2})
+    summary.write_summary(namespace, stored_star)
+    assert good_in_january(arriving) == [("M2", 222), ("M3", 300)]
+    assert good_in_january(frame(spark, RECORDS, delayed)) == [("M2", 222), ("M3", 2)]
+    summary.write_summary(namespace, stored_star)
+    assert good_in_january(frame(spark, RECORDS, delayed)) == [("M2", 1), ("M3", 2)]
+
+
 def test_publishing_replaces_the_last_table(spark, namespace):
     namespace.publish("report", spark.range(5))
     assert values(namespace.publish("report", spark.range(1).toDF("other"))) == [(0,)]
