@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger import keys
-from shiftledger.analytics.totals import measure_totals
 from shiftledger.functions.records import within_limits
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.frames import constant_table, few_rows
 from shiftledger.operators.joins import lookup
 from shiftledger.operators.staging import materialize
 from shiftledger.quality.validation import row_counts
-from shiftledger.schema import CORE_FIELDS, EXPORTS, FACT, FACT_KEYS, MACHINE, RECORDS, Table
+from shiftledger.schema import CORE_FIELDS, DATE, EXPORTS, FACT, FACT_KEYS, MACHINE, RECORDS, Table
 from shiftledger.sources.namespace import Namespace
 from shiftledger.sources.tables import read_labels, read_star, read_table, table_path
 from shiftledger.star import WIDE_TABLE, Star, register_views, star_join, wide_facts
@@ -118,14 +117,18 @@ def star_reload_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     except LoadFailed as failure:
         log.warning("the run failed and is started again: %s", failure)
         reload.reload_strict(warehouse, mended, *labels)
-    days = measure_totals(warehouse.star(), ["machine_id", "full_date"])
-    return days.groupBy("machine_id", "machine_sk", "machine_name").agg(
-        F.sum("facts").alias("facts"),
+    stored = warehouse.star()
+    dated = star_join(stored, [DATE])
+    per_machine = dated.groupBy("machine_sk").agg(
+        F.count("*").alias("facts"),
         F.min("full_date").alias("first_date"),
         F.max("full_date").alias("last_date"),
         F.sum("planned_time_min").alias("planned_time_min"),
         F.sum("good_units").alias("good_units"),
     )
+    return per_machine.join(stored.machines, "machine_sk").select(
+        "machine_id", "machine_sk", "machine_name", *per_machine.columns[1:]
+    )
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.frames import constant_table
 from shiftledger.operators.staging import scratch_path
 from shiftledger.schema import Table
-from shiftledger.storage import path_exists, read_note, write_note
+from shiftledger.storage import make_folder, path_exists, read_note, write_note
 
 
 class Namespace:
@@ -82,16 +82,18 @@ class Namespace:
         self, table: Table, not_null: bool = False, properties: Mapping[str, str] | None = None
     ) -> None:
         """Create a typed table if it is absent. Existing definitions and rows stay as they are."""
-        name = self.qualified(table.name)
+        name, folder = self.qualified(table.name), self.path(table.name)
         if self.spark.catalog.tableExists(name):
             return
+        was_stored = path_exists(self.spark, folder)
+        make_folder(self.spark, folder)
         required = " NOT NULL" if not_null else ""
         columns = [f"{column} {sql_type}{required}" for column, sql_type in table.columns.items()]
         columns += [f"{level.name} {level.sql_type}" for level in table.partitions]
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) USING parquet",
             "OPTIONS (partitionOverwriteMode 'static')",
-            f"LOCATION {string_literal(self.path(table.name))}",
+            f"LOCATION {string_literal(folder)}",
         ]
         if table.partitions:
             clauses.append(f"PARTITIONED BY ({', '.join(table.partition_names)})")
@@ -99,7 +101,7 @@ class Namespace:
             pairs = (" = ".join(map(string_literal, pair)) for pair in properties.items())
             clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
         self.spark.sql("\n".join(clauses))
-        if table.partitions and path_exists(self.spark, self.path(table.name)):
+        if table.partitions and was_stored:
             self.spark.catalog.recoverPartitions(name)
 
     def declare_view(self, name: str, query: str) -> None:
@@ -123,7 +125,8 @@ class Namespace:
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Store the rows as they are, in place of the partitions in which they fall.
 
-        A table without partitions is replaced whole.
+        A table without partitions is replaced whole. The rows must not be read from the table's
+        own files; ``rewrite`` is safe where they may be.
         """
         name = self.qualified(table.name)
         (
@@ -136,7 +139,7 @@ class Namespace:
         self.spark.catalog.refreshTable(name)
 
     def rewrite(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace partitions with rows that were computed from the table itself.
+        """Replace partitions with rows that may be computed from the table itself.
 
         Swapping folders is not atomic. So the rows are first stored aside, and a note beside the
         table says where, from which ``finish_rewrite`` can complete a swap that was cut short.

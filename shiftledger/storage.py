@@ -1,4 +1,4 @@
-"""Single small files, on any storage that Spark can reach."""
+"""Folders and single small files, on any storage that Spark can reach."""
 
 from __future__ import annotations
 
@@ -20,6 +20,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    storage, location = locate(spark, path)
+    storage.mkdirs(location)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a short file; empty if there is none."""
     storage, location = locate(spark, path)

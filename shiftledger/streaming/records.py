@@ -126,6 +126,7 @@ def quality_monitor(
     reasons: DataFrame,
     namespace: Namespace,
     late_after_days: int = 2,
+    state_partitions: int = 4,
 ) -> StreamJob:
     """Keep ``hourly_quality``: the faulty and late records among those of each hour of arrival.
 
@@ -156,7 +157,11 @@ def quality_monitor(
         key=["hour_start"],
         day=F.trunc(F.to_date("hour_start"), "month"),
     )
-    return StreamJob(namespace, "hourly_quality", hourly, table.upsert, output_mode="update")
+    # Spark keeps a state store per shuffle partition, and a cluster has thousands of those.
+    few_stores = {"spark.sql.shuffle.partitions": str(state_partitions)}
+    return StreamJob(
+        namespace, "hourly_quality", hourly, table.upsert, output_mode="update", settings=few_stores
+    )
 
 
 def repeat_breakdown_alerts(

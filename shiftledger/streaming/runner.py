@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftledger.operators.staging import scratch_scope
+from shiftledger.session import changed_settings
 from shiftledger.sources.namespace import Namespace
 
 
@@ -17,7 +18,8 @@ class StreamJob:
     """A stream, what to do with each micro-batch, and the table ``result`` that this keeps current.
 
     The checkpoint lies in the namespace beside the tables, so a job that is started again on the
-    same namespace goes on where it stopped.
+    same namespace goes on where it stopped. ``settings`` apply to this job alone: a stream copies
+    the session's settings when it starts, so they are changed only for that moment.
     """
 
     namespace: Namespace
@@ -25,6 +27,7 @@ class StreamJob:
     stream: DataFrame
     apply_batch: Callable[[DataFrame, int], None]
     output_mode: str = "append"
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job with a Spark trigger, such as ``processingTime="5 minutes"``."""
@@ -33,7 +36,8 @@ class StreamJob:
             .outputMode(self.output_mode)
             .option("checkpointLocation", self.namespace.path(f"_checkpoints/{self.result}"))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with changed_settings(self.stream.sparkSession, self.settings):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result table."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.frames import constant_table, few_rows
+from shiftledger.operators.staging import scratch_scope
 from shiftledger.quality.gates import require_passed
 from shiftledger.quality.validation import Expectations, load_checks, row_counts
 from shiftledger.schema import DIMENSIONS, FACT, RECORDS, STAR_TABLES, Table, text_limit
@@ -56,7 +57,7 @@ class Warehouse:
 
     def star(self) -> Star:
         """The stored tables as they are now."""
-        return Star(lambda table: self.namespace.read(table.name).selectExpr(*table.columns))
+        return Star(lambda table: self.namespace.read(table.name).select(*table.columns))
 
     def describe(self) -> DataFrame:
         """What the catalog holds about each column of the star, with its table's row count."""
@@ -68,6 +69,7 @@ class Warehouse:
         listing = constant_table(self.spark, _COLUMN_LISTING, columns)
         return listing.join(row_counts(self.star()), "table_name")
 
+    @scratch_scope()
     def copy_from(self, star: Star, tables: Iterable[Table] = STAR_TABLES) -> None:
         """Make the stored tables exact copies of another star's, with its keys and its faults."""
 
@@ -75,7 +77,7 @@ class Warehouse:
             self.namespace.forget_rewrite(table)
             if table.text_limits:
                 # An insert would refuse text that the other star holds beyond its limit.
-                self.namespace.replace_partitions(table, star[table])
+                self.namespace.rewrite(table, star[table])
             else:
                 self.namespace.truncate_reload(table, star[table])
 
@@ -141,7 +143,8 @@ class Warehouse:
         ]
         log.info("load %s wrote %d of %d tables: %s", load_id, written, len(STAR_TABLES), counts)
         self.namespace.declare(LOAD_LOG)
-        self.namespace.append(LOAD_LOG, constant_table(self.spark, LOAD_LOG.read_schema, entries))
+        in_one_file = constant_table(self.spark, LOAD_LOG.read_schema, entries).coalesce(1)
+        self.namespace.append(LOAD_LOG, in_one_file)
         return self.namespace.read(LOAD_LOG.name).where(F.col("load_id") == load_id)
 
     def _declared_columns(self, table: Table) -> list[tuple]:

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from shiftledger.operators.joins import BROADCAST_LIMIT_SETTING
-from shiftledger.session import build_session
+from shiftledger.session import build_session, changed_settings
 from shiftledger.sources.namespace import Namespace
 from shiftledger.warehouse.dimensions import dim_downtime_reason, dim_shift
 from tests.awkward_plant import awkward_tables
-from tests.support import INPUT_TABLES, given_tables, settings, write_tables
+from tests.support import INPUT_TABLES, given_tables, write_tables
 
 # A session that behaves as if every table were huge: nothing is broadcast, and no stage shrinks to
 # a single task.
@@ -27,8 +27,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "2g",
-            # Queries on tiny tables end before the optimising compiler could pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving shows up any plant clock time that passes through it.
             "spark.sql.session.timeZone": "Europe/Berlin",
@@ -40,7 +39,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, _AS_IF_LARGE):
+    with changed_settings(spark, _AS_IF_LARGE):
         yield
 
 

@@ -7,9 +7,10 @@ import pytest
 
 from shiftledger.functions.csv_fields import HEADERS, NULL_MARKERS
 from shiftledger.schema import CORE_FIELDS, EXPORTS
+from shiftledger.session import changed_settings
 from shiftledger.sources.exports import csv_scan, parse_deliveries
 from tests.awkward_plant import awkward_tables
-from tests.support import assert_same_rows, frame, settings, values
+from tests.support import assert_same_rows, frame, values
 
 
 def typed(cell, sql_type):
@@ -52,7 +53,7 @@ def test_rows_keep_their_numbers_across_file_blocks(spark, texts, tmp_path, as_i
     with_lines = [text for text in texts if text.strip()]
     for position, text in enumerate(with_lines):
         (tmp_path / f"area {position:02}.csv").write_bytes(text.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         scanned = values(csv_scan(spark, str(tmp_path)), "file_id", "row_no", *CORE_FIELDS)
     assert_same_rows(scanned, read_in_python(with_lines))
 

@@ -16,8 +16,9 @@ from shiftledger.operators.frames import constant_table, few_rows
 from shiftledger.operators.joins import lookup, with_group_values
 from shiftledger.operators.ordering import number_by_id, number_rows, running_totals
 from shiftledger.operators.staging import materialize, scratch_scope, shared_folder
+from shiftledger.session import changed_settings
 from shiftledger.storage import path_exists
-from tests.support import settings, values
+from tests.support import values
 
 
 def test_constants_survive_the_trip_into_spark(spark):
@@ -97,7 +98,7 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(skewed, as_if_large):
 
 def test_no_task_of_a_salted_lookup_gets_the_share_of_a_hot_key(spark, as_if_large):
     rows = spark.range(0, 60_000, 1, 2).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
-    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         joined = lookup(rows, spark.range(60_000).toDF("key"), ["key"], "inner")
         placed = joined.select(F.spark_partition_id().alias("task"))
         sizes = [size for _, size in placed.groupBy("task").count().collect()]

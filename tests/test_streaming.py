@@ -7,11 +7,12 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shiftledger.operators.staging import shared_folder
+from shiftledger.operators.staging import scratch_path
 from shiftledger.plans import streams
 from shiftledger.plans.catalog import jobs
 from shiftledger.plans.cross_checks import cross_check_sql
 from shiftledger.schema import EXPORTS, RECORDS, SIGNALS
+from shiftledger.session import changed_settings
 from shiftledger.sources.tables import stream_table
 from shiftledger.streaming.records import latest_records
 from shiftledger.streaming.runner import StreamJob
@@ -78,10 +79,11 @@ def test_micro_batches_leave_no_scratch_files_behind(spark, namespace, tmp_path)
     for part in range(3):
         resent = records({"prod_date": "9999-12-31"}, {"prod_date": "soon"}, first_id=10 * part)
         folder = write_tables(tmp_path / "data", {RECORDS: resent}, part)
-    before = data_files(shared_folder(spark))
+    scratch_folder = os.path.dirname(scratch_path(spark))
+    before = data_files(scratch_folder)
     job = latest_records(stream_table(spark, folder, RECORDS, files_per_batch=1), namespace)
     assert values(job.catch_up(), "record_id", "versions") == [(20, 3), (21, 3)]
-    assert data_files(shared_folder(spark)) == before
+    assert data_files(scratch_folder) == before
 
 
 def test_a_file_counts_however_old_its_timestamp_is(spark, namespace, tmp_path):
@@ -95,6 +97,16 @@ def test_a_file_counts_however_old_its_timestamp_is(spark, namespace, tmp_path):
     assert values(streams.stream_latest_record(spark, folder, namespace), "versions") == [(2,)]
 
 
+def test_the_monitor_keeps_few_state_stores_and_leaves_the_session_alone(
+    spark, namespace, awkward_dir
+):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        streams.stream_quality_monitor(spark, awkward_dir, namespace)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    state = spark.read.format("state-metadata").load(namespace.path("_checkpoints/hourly_quality"))
+    assert values(state, "numPartitions") == [(4,)]
+
+
 def test_a_batch_reads_only_its_days_and_writes_only_its_keys(spark, namespace, tmp_path):
     history = records({}, {"machine_id": "M2"}, {"prod_date": "2024-06-03"})
     folder = write_tables(tmp_path / "data", {RECORDS: history})

@@ -4,10 +4,12 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from shiftledger.quality.gates import CheckFailed
 from shiftledger.schema import FACT, MACHINE, RECORDS, STAR_TABLES
 from shiftledger.sources.namespace import Namespace
+from shiftledger.sources.tables import read_star
 from shiftledger.star import Star, star_join
 from shiftledger.warehouse import merge, reload, summary
 from shiftledger.warehouse.build import build_star
@@ -71,6 +73,13 @@ def test_a_new_catalog_finds_the_stored_rows_again(warehouse):
     assert reopened.namespace.properties(FACT.name)["foreign_key.machine_sk"] == MACHINE.name
 
 
+def test_copying_a_warehouse_onto_itself_is_refused_and_loses_nothing(spark, warehouse):
+    before = facts_of(warehouse)
+    with pytest.raises(AnalysisException, match="also being read"):
+        warehouse.copy_from(read_star(spark, warehouse.namespace.location))
+    assert facts_of(warehouse) == before
+
+
 def test_an_aborted_reload_writes_nothing(spark, warehouse, labels):
     before = data_files(warehouse.namespace.location)
     with pytest.raises(reload.LoadAborted) as abort:
@@ -98,6 +107,12 @@ def test_a_stopped_reload_leaves_no_misleading_facts_and_can_start_again(
     assert facts_of(warehouse) == RELOADED_FACTS
 
 
+def test_a_reload_may_use_the_stored_shifts_and_reasons(warehouse, arriving):
+    stored = warehouse.star()
+    reload.reload_strict(warehouse, arriving, stored.shifts, stored.reasons)
+    assert facts_of(warehouse) == RELOADED_FACTS
+
+
 def test_a_load_stops_at_a_value_beyond_its_declared_length(warehouse, stored_star):
     too_long = stored_star.replacing(MACHINE, stored_star.machines.replace("M2", "ELEVEN-LONG"))
     with pytest.raises(LoadFailed, match=MACHINE.name):
