@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.columns import named
 from shiftledger.functions.text import quoted
-from shiftledger.operators.frames import shuffle_partitions
+from shiftledger.operators.frames import constant_table, shuffle_partitions
 from shiftledger.operators.staging import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.shiftledger.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
-# A key is hot if it holds this share of a sample of the rows, so there are at most 1,000 of them.
-HOT_KEY_SHARE = 0.001
-HOT_KEY_SAMPLE = 0.02
-# A hot key is cut into pieces well below the size of a task, so that they even out across tasks.
+# A piece is this part of what one task of the shuffle gets, so that pieces even out across tasks.
+# A key is hot if it fills more than a piece, however small its share of the table.
 PIECES_PER_TASK = 16
+HOT_KEY_SAMPLE = 0.02
+# A key that is sampled less often than this may have been drawn by chance.
+MIN_SAMPLED_ROWS = 3
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -42,19 +43,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join rows, among which one key may be very frequent, to a table that is unique on the keys.
 
     A small table is broadcast. Beyond the limit both sides are shuffled, and the rows of each hot
-    key are salted into pieces, each of which gets its own copy of that key's table row.
+    key are salted into pieces, each of which gets its own copy of that key's table row. Exact
+    copies of a row share a piece, which adaptive execution splits further if it is too large.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
 
-    pieces = _pieces_per_key(rows, keys)
-    # Ids part different rows and the input partition parts copies. Unlike a random salt, both are
-    # the same when a task is tried again.
-    ids = [quoted(column) for column, sql_type in rows.dtypes if sql_type == "bigint"]
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *ids), pieces))
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    hot = _hot_keys(rows, keys, digest)
+    if not hot:
+        return rows.join(table, list(keys), how)
+
+    hot_keys = F.broadcast(constant_table(rows.sparkSession, "_digest BIGINT, _pieces INT", hot))
+    pieces = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_digest", digest).join(hot_keys, "_digest", "left")
+        return marked.withColumn("_salt", salt).drop("_digest", "_pieces")
+
+    # A salt from the row's values is the same when a task is retried, and lets filters through.
+    salted_rows = salted(rows, F.pmod(F.hash(*_telling_columns(rows, keys)), pieces))
+    salted_table = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -70,23 +81,21 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return lookup(rows, groups, keys)
 
 
-def _pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """One for an ordinary key, and for a hot key a number in proportion to its share of the rows.
+def _hot_keys(rows: DataFrame, keys: Sequence[str], digest: Column) -> list[tuple[int, int]]:
+    """The digest of each hot key with its number of pieces: at most 16 keys per shuffle task.
 
-    The shares come from a sample. A wrong guess only moves work between tasks; it changes no row.
+    The sizes come from a sample. A wrong guess only moves work between tasks; it changes no row.
     """
-    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).select(digest.alias("digest"))
-    most_frequent = sample.rollup("digest").count().orderBy(F.desc("count"), "digest")
-    counts = dict(most_frequent.take(round(1 / HOT_KEY_SHARE) + 1))
-    sampled = counts.pop(None, 0)
     all_pieces = PIECES_PER_TASK * shuffle_partitions(rows)
-    hot = {
-        key: math.ceil(all_pieces * count / sampled)
-        for key, count in counts.items()
-        if count > sampled * max(HOT_KEY_SHARE, 1 / all_pieces)
-    }
-    if not hot:
-        return F.lit(1)
-    pieces = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.when(digest.isin(*hot), pieces[digest]).otherwise(1)
+    sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).select(digest.alias("digest"))
+    frequent = sample.rollup("digest").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
+    counts = dict(frequent.orderBy(F.desc("count"), "digest").take(all_pieces + 1))
+    piece = counts.pop(None, 0) / all_pieces
+    return [(key, math.ceil(count / piece)) for key, count in counts.items() if count > piece]
+
+
+def _telling_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Columns that tell the rows of one key apart: their ids, or without any, all that hash."""
+    ids = [name for name, sql_type in rows.dtypes if sql_type == "bigint" and name not in keys]
+    hashable = [name for name, sql_type in rows.dtypes if "map<" not in sql_type]
+    return [quoted(name) for name in ids or hashable]
