@@ -100,10 +100,9 @@ def values(rows: DataFrame, *expressions: str | Column) -> list[tuple]:
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column types and rows that DuckDB gives over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(data_dir, f"{table.name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {table.name} AS FROM read_parquet('{files}')")
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(expand(sql))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
