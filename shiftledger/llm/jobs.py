@@ -93,7 +93,8 @@ def token_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host, path, deciding rule and verdict under ``URL_RULES``."""
     rules = constant_table(spark, "host STRING, path STRING, verdict STRING", URL_RULES)
-    return judge_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), rules)
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.columns import named
@@ -27,7 +27,6 @@ ALLOW, BLOCK = "allow", "block"
 RULES_PER_PASS = 5_000_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_RANKING = ["length", "blocks", "rule"]
 
 
 def judge_urls(
@@ -47,7 +46,7 @@ def judge_urls(
     known verdict are ignored, and a null path fits every path. The answer is exact for the pages as
     they are at the time of the call.
     """
-    spark, listed = pages.sparkSession, stored(_rule_keys(rules))
+    listed = stored(_rule_keys(rules))
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, part) for part in (1, 2))
     parts = {"row": F.struct("*"), "host": _lower(host), "path": path, "fitting": F.array()}
@@ -58,12 +57,7 @@ def judge_urls(
         share = listed.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number)
         if number:
             judged = stored(judged)
-        keys = _url_keys(share)
-        is_rule = BloomCascade.of(share, judged.select(F.explode(keys).alias("key")))
-        is_blocking = BloomCascade.of(share.where("blocks"), share)
-        fitting = F.concat("fitting", _rules_among(spark, keys, is_rule, is_blocking))
-        # Behind a generator, the optimizer does not copy the lookup into each of its uses.
-        judged = judged.withColumn("fitting", F.explode(F.array(fitting)))
+        judged = judged.withColumn("fitting", F.concat("fitting", _fitting_rules(judged, share)))
 
     winner = F.array_max("fitting")
     verdict = F.when(winner["blocks"], BLOCK).when(~winner["blocks"], ALLOW).otherwise(default)
@@ -89,32 +83,41 @@ def _rule_keys(rules: DataFrame) -> DataFrame:
     return usable.groupBy(*named(shape)).agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks"))
 
 
-def _url_keys(rules: DataFrame) -> Column:
-    """All keys under which one of the rules could fit ``host`` and ``path``."""
-    labels, lengths = rules.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
+def _fitting_rules(urls: DataFrame, rules: DataFrame) -> Column:
+    """The rules that fit ``host`` and ``path``, as structs of which the winner sorts last."""
+    shapes = [tuple(row) for row in rules.select("labels", "path_length").distinct().collect()]
 
-    def with_paths(n_labels: Column) -> Column:
-        domain = F.call_function("substring_index", F.col("host"), F.lit("."), n_labels)
-        possible = F.filter(F.lit(lengths).cast("array<int>"), lambda n: n <= F.length("path"))
-        return F.transform(possible, lambda n: F.concat(domain, F.left(F.col("path"), n)))
+    @F.arrow_udf("array<string>")
+    def url_keys(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        return _url_keys(hosts, paths, shapes)
 
-    return F.array_distinct(F.flatten(F.transform(F.lit(labels).cast("array<int>"), with_paths)))
-
-
-def _rules_among(
-    spark: SparkSession, keys: Column, is_rule: BloomCascade, is_blocking: BloomCascade
-) -> Column:
-    """The keys that are rules, as structs of which the winner sorts last."""
-    load = broadcast_model(spark, (is_rule, is_blocking))
+    universe = urls.select(F.explode(url_keys("host", "path")).alias("key"))
+    cascades = BloomCascade.of(rules, universe), BloomCascade.of(rules.where("blocks"), rules)
+    load = broadcast_model(urls.sparkSession, cascades)
 
     @F.arrow_udf("array<struct<length: int, blocks: boolean, rule: string>>")
-    def rules_among(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        rule_keys, blocking_keys = load()
-        for lists in batches:
-            listed = rule_keys.holds(lists.flatten())
-            rules = lists.flatten().filter(listed)
-            fields = [pc.utf8_length(rules).cast(pa.int32()), blocking_keys.holds(rules), rules]
-            offsets = offsets_of(listed)[offsets_of(np.asarray(pc.list_value_length(lists)))]
-            yield as_lists(offsets, pa.StructArray.from_arrays(fields, _RANKING))
-
-    return rules_among(keys)
+    def fitting(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        is_rule, is_blocking = load()
+        for hosts, paths in batches:
+            keys = _url_keys(hosts, paths, shapes)
+            listed = is_rule.holds(keys.flatten())
+            found = keys.flatten().filter(listed)
+            fields = [pc.utf8_length(found), is_blocking.holds(found), found]
+            ranked = pa.StructArray.from_arrays(fields, ["length", "blocks", "rule"])
+            yield as_lists(offsets_of(listed)[np.asarray(keys.offsets)], ranked)
+
+    return fitting("host", "path")
+
+
+def _url_keys(hosts: pa.Array, paths: pa.Array, shapes: list[tuple[int, int]]) -> pa.ListArray:
+    """For each URL, the key under which a rule of each shape would fit it."""
+
+    def keys(host: str, path: str) -> list[str]:
+        labels = host.split(".")
+        return [
+            ".".join(labels[-n_labels:]) + path[:length]
+            for n_labels, length in shapes
+            if n_labels <= len(labels) and length <= len(path)
+        ]
+
+    return pa.array(map(keys, hosts.to_pylist(), paths.to_pylist()), pa.list_(pa.string()))
