@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 # Cyrillic, Greek and phonetic letters that look like each Latin letter.
 HOMOGLYPHS = {
     "a": "АаΑαɑ",
     "b": "ВвЬьΒβ",
-    "c": "Ссϲ",
+    "c": "Сс",
     "d": "ԁ",
     "e": "ЕеΕε",
     "g": "ɡ",
@@ -57,22 +58,29 @@ class Folder:
     """Folds texts, remembering what each character becomes."""
 
     def __init__(self):
-        self._characters = _Characters()
+        self._plain, self._bare = _Translation(_plain), _Translation(_bare)
 
     def words(self, text: str) -> list[str]:
-        """The text's runs of letters and digits, without case, accents or look-alikes.
+        """The text's runs of letters and digits, without case or look-alikes.
 
         Invisible characters are dropped. Digits stand for letters only beside a letter, and signs
         only before one, so numbers and closing punctuation keep their meaning.
         """
-        return _STAND_INS.sub(_spelled_out, text.translate(self._characters)).split()
+        plain = unicodedata.normalize("NFKC", text).translate(self._plain)
+        return _STAND_INS.sub(_spelled_out, plain).split()
 
+    def without_accents(self, folded: str) -> str:
+        """Folded text with each accented letter replaced by its base, so positions stay."""
+        return folded if folded.isascii() else folded.translate(self._bare)
+
+
+class _Translation(dict):
+    def __init__(self, replace: Callable[[str], str]):
+        super().__init__()
+        self._replace = replace
 
-class _Characters(dict):
     def __missing__(self, code: int) -> str:
-        character = chr(code)
-        parts = unicodedata.normalize("NFKD", _LATIN.get(character, character))
-        self[code] = "".join(map(_plain, parts))
+        self[code] = self._replace(chr(code))
         return self[code]
 
 
@@ -85,6 +93,11 @@ def _plain(character: str) -> str:
     return " "
 
 
+def _bare(character: str) -> str:
+    base, *marks = unicodedata.normalize("NFD", character)
+    return _LATIN.get(base, base) if all(map(unicodedata.combining, marks)) else character
+
+
 def _spelled_out(match: re.Match) -> str:
     text, run, (start, end) = match.string, match[0], match.span()
     after_letter = text[start - 1 : start].isalpha()

@@ -34,7 +34,7 @@ MAX_TERMS = 50_000
 # A learned term is, with this many standard deviations of confidence, this many times as frequent
 # in toxic texts as in others.
 CONFIDENCE_Z, MIN_LIFT = 3.0, 6.0
-STEM_LENGTHS, MIN_WORDS_PER_STEM = (4, 5, 6), 4
+STEM_LENGTHS, MIN_WORDS_PER_STEM = (4, 5, 6, 7, 8), 4
 
 _DENSITY_BANDS = 500
 
@@ -43,6 +43,7 @@ _DENSITY_BANDS = 500
 class Lexicon:
     """Words and phrases with their weights. A term that ends in ``*`` matches any ending.
 
+    Accents can tell words apart, so a term with accents needs them, and one without ignores them.
     A match within one of the ``exceptions`` does not count, and of the terms that start at one word
     only the heaviest does. A text scores one half if it has ``threshold`` weight per word.
     """
@@ -111,7 +112,9 @@ class _Matcher:
     def density(self, text: str) -> float:
         """The weight of the text's terms, per word."""
         words = self._folder.words(text)
-        found = self._automaton.iter(f" {' '.join(words)} ") if len(self._automaton) else ()
+        folded = f" {' '.join(words)} "
+        views = {folded, self._folder.without_accents(folded)} if len(self._automaton) else ()
+        found = itertools.chain.from_iterable(map(self._automaton.iter, sorted(views)))
         matches = [(end - length, end, weight) for end, (length, weight) in found]
 
         excused = sorted((start, end) for start, end, weight in matches if weight is None)
