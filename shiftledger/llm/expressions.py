@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def let_all(values: Sequence[Column], body: Callable[..., Column]) -> Column:
+    """``body(*values)`` with each value computed once."""
+    names = [f"value_{place}" for place in range(len(values))]
+    together = F.struct(*(value.alias(name) for value, name in zip(values, names)))
+    return let(together, lambda bound: body(*(bound[name] for name in names)))
+
+
 def array_sum(values: Column) -> Column:
     """The sum of an array of whole numbers, as a long."""
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.documents import whole_text
-from shiftledger.llm.expressions import array_sum, let, running
+from shiftledger.llm.expressions import array_sum, let, let_all, running
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -29,13 +29,17 @@ _CHUNK_CHARS = 1024
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. ``score`` is that of a confirmed match without any context."""
+    """One kind of personal data. ``score`` is that of a confirmed match without any context.
+
+    ``clue`` is a cheap pattern that every match contains. Texts without any clue are not searched.
+    """
 
     kind: str
     pattern: str
     score: float
     context: Sequence[str]
     validator: Callable[[Column], Column] | None = None
+    clue: str = "[0-9@]"
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -153,7 +157,9 @@ def redact_personal_data(
 
 def _all_spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) -> Column:
     spans = F.flatten(F.array(*(_scored_matches(text, each) for each in recognizers)))
-    return F.filter(spans, lambda span: span["score"] >= min_score)
+    confident = F.filter(spans, lambda span: span["score"] >= min_score)
+    has_clue = text.rlike("|".join(sorted({each.clue for each in recognizers})))
+    return F.when(has_clue, confident).otherwise(F.array().cast(_SPANS_TYPE))
 
 
 def _scored_matches(text: Column, recognizer: Recognizer) -> Column:
@@ -212,8 +218,7 @@ def _replace(text: Column, spans: Column) -> Column:
 
     def in_order(ordered: Column) -> Column:
         chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
-        ends = running(ordered["end"], F.greatest)
-        return let(chunks, lambda cut: let(ends, lambda reach: rebuilt(cut, ordered, reach)))
+        return let_all([chunks, ordered, running(ordered["end"], F.greatest)], rebuilt)
 
     by_start = F.transform(
         spans, lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind")))

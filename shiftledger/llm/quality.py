@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.columns import named
 from shiftledger.llm.documents import WORD, document_key, whole_text, without
-from shiftledger.llm.expressions import array_sum, let
+from shiftledger.llm.expressions import array_sum, let, let_all
 from shiftledger.llm.robust_covariance import chi_square_quantile, fit_groups, squared_distance
 from shiftledger.llm.sharing import stored
 from shiftledger.operators.joins import lookup
@@ -84,13 +84,13 @@ def _features() -> list[Column]:
 
 
 def _statistics(text: Column) -> Column:
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, rest: Column) -> Column:
         found = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
+            "n_symbols": F.regexp_count(rest, F.lit(SYMBOL)),
+            "n_capitals": F.regexp_count(rest, F.lit(r"\p{Lu}")),
+            "n_non_letters": F.regexp_count(rest, F.lit(r"[^\p{L}\s\p{M}]")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
@@ -99,7 +99,9 @@ def _statistics(text: Column) -> Column:
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
+    # Without its small letters and white space, little of a text is left to count characters in.
+    remainder = F.regexp_replace(text, r"[\p{Ll}\s]+", "")
+    return let_all([all_words, all_lines, remainder], counts)
 
 
 def _repeated_words(words: Column) -> Column:
