@@ -49,6 +49,7 @@ NULL_MARKERS = (
     "null",
 )
 
+_CORE = list(HEADERS.values())
 # One field and its closing comma. The possessive loops keep a long field off the regex stack.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _WHOLE_NUMBER = r"\A-?[0-9]+(\.0)?\z"
@@ -64,10 +65,15 @@ def split_fields(line: Column) -> Column:
 
 def header_positions(names: Column) -> Column:
     """For each core field, its position among the names counted from 0, or -1 if it is absent."""
-    wanted = F.lit(list(HEADERS.values()))
+    wanted = F.lit(_CORE)
     return F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
 
 
+def other_positions(names: Column) -> Column:
+    """The positions of the names that head no core field."""
+    return F.array_compact(F.transform(names, lambda name, i: F.when(~name.isin(*_CORE), i)))
+
+
 def typed_value(field: Column, sql_type: str) -> Column:
     """A field as text or as a 32-bit integer; null if it is missing or no such number."""
     if sql_type == "INT":

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shiftledger.quality import audits, gates, identity, profiling, validation
+from shiftledger.quality import audits, export_profile, gates, identity, profiling, validation
 from shiftledger.schema import EXPORTS, RECORDS
 from shiftledger.sources.namespace import Namespace
 from shiftledger.sources.tables import read_labels, read_star, read_table
 
+log = logging.getLogger(__name__)
+
 
 def profile_report(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
@@ -22,6 +27,25 @@ def profile_report(
     return (target or Namespace.scratch(spark)).publish("profile_report", report)
 
 
+def csv_column_profile(
+    spark: SparkSession, data_dir: str, target: Namespace | None = None
+) -> DataFrame:
+    """Publish a profile of every column in the CSV exports, per delivery and overall.
+
+    It shows which area stopped filling a column, even one that the load does not keep.
+    """
+    profile = export_profile.column_profile(read_table(spark, data_dir, EXPORTS))
+    profile = (target or Namespace.scratch(spark)).publish("csv_column_profile", profile)
+    pooled = F.col("delivery") == export_profile.ALL_DELIVERIES
+    rows, columns, nulls = profile.agg(
+        F.round(F.sum(F.when(~pooled, F.col("records") / F.col("header_columns")))),
+        F.count_if(pooled),
+        F.sum(F.when(pooled, F.col("null_values"))),
+    ).first()
+    log.info("read %d rows of %d columns, with %d nulls", rows or 0, columns, nulls or 0)
+    return profile
+
+
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records and their source columns."""
     return profiling.profile_shape(_source_columns(spark, data_dir))

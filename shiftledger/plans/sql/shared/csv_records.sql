@@ -6,9 +6,7 @@
      WHERE record.row_no > 0),
  typed AS (
      SELECT file_id, row_no, name,
-            if(cell IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan',
-                        '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a',
-                        'nan', 'null'), NULL, cell) AS words,
+            if(cell IN $null_markers, NULL, cell) AS words,
             if(regexp_full_match(cell, '-?[0-9]+(\.0)?'), try_cast(cell AS INT), NULL) AS number
      FROM cells)
  SELECT file_id, row_no,

@@ -112,6 +112,12 @@ def profile_distinct_values(
     return placed.select("column_name", place, "value", "first_record_id", "n")
 
 
+def with_passed(report: DataFrame) -> DataFrame:
+    """Add ``passed`` to a report's counts."""
+    is_fault_count = F.col("check_name").isin(*_FAULT_COUNTS)
+    return report.withColumn("passed", F.when(is_fault_count, F.col("n") == 0))
+
+
 def _shape_checks(records: DataFrame) -> list[Check]:
     return [
         Check("rows", WHOLE_TABLE, F.count("*")),
@@ -161,5 +167,4 @@ def _evaluate(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
         }
         for check in checks
     )
-    passed = F.when(F.col("check_name").isin(*_FAULT_COUNTS), F.col("n") == 0)
-    return rows.select(findings).withColumn("passed", passed)
+    return with_passed(rows.select(findings))

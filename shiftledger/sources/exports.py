@@ -1,16 +1,17 @@
 """Headered CSV exports as typed shift records, with columns bound by name and input order kept.
 
 Exports come as files in storage or as a table of deliveries with one file's text per row. Either
-way the result has ``file_id``, ``file_name``, ``row_no`` and the core fields, and ``is_ragged``
-marks the lines that have more or fewer fields than their header.
+way the result has ``file_id``, ``file_name``, ``row_no`` and the core fields, and ``other_fields``
+holds the name and value of each further column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions import csv_fields
+from shiftledger.functions.columns import is_true
 from shiftledger.operators.joins import broadcast_if_small
 from shiftledger.operators.ordering import running_totals
 from shiftledger.operators.staging import materialize
@@ -18,6 +19,7 @@ from shiftledger.schema import CORE_FIELDS, EXPORTS
 
 LINES_PER_CHUNK = 2_000
 
+_USUAL_LINE_BYTES = 150
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -28,34 +30,37 @@ def read_exports(spark: SparkSession, location: str) -> DataFrame:
     return csv_scan(spark, location)
 
 
-def with_layout(deliveries: DataFrame) -> DataFrame:
-    """Add each delivery's non-empty ``lines``, ``header_columns`` and field ``positions``."""
-    text = F.col("csv_text")
-    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    split = deliveries.withColumn("lines", lines)
-    return _read_header(split.withColumn("header_line", F.get("lines", 0)))
+def delivery_lines(deliveries: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """The ``row_no`` and ``fields`` of each record in a table of deliveries, with its ``header``.
 
+    A delivery without records has one row, whose ``row_no`` is null. Short files are parsed where
+    they are read. Only long ones are shuffled, in chunks of lines, so that none holds up a task.
+    """
+    is_long = is_true(F.octet_length("csv_text") > lines_per_chunk * _USUAL_LINE_BYTES)
+    short, long = _with_lines(deliveries.where(~is_long)), _with_lines(deliveries.where(is_long))
+    whole = short.withColumns({"chunk_no": F.lit(0), "chunk": F.slice("lines", 2, F.size("lines"))})
 
-def parse_deliveries(deliveries: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """The records in a table of deliveries.
+    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(lines_per_chunk))
+    cut = F.transform(starts, lambda start: F.slice("lines", start, lines_per_chunk))
+    chunked = long.select("*", F.posexplode(cut).alias("chunk_no", "chunk"))
+    chunks = whole.drop("lines").union(chunked.drop("lines").repartition("file_id", "chunk_no"))
 
-    Files are cut into chunks of lines that are parsed wherever there is room, so one long file
-    does not hold up a task.
-    """
-    chunk_starts = F.sequence(F.lit(2), F.size("lines"), F.lit(lines_per_chunk))
-    chunks = F.transform(chunk_starts, lambda start: F.slice("lines", start, lines_per_chunk))
-    chunked = with_layout(deliveries).select(
-        "file_id",
-        "file_name",
-        "positions",
-        "header_columns",
-        F.posexplode(F.when(F.size("lines") > 1, chunks)).alias("chunk_no", "chunk"),
-    )
-    spread = chunked.repartition("file_id", "chunk_no")
-    lines = spread.select("*", F.posexplode("chunk").alias("line_no", "line"))
+    lines = chunks.select("*", F.posexplode_outer("chunk").alias("line_no", "line"))
     row_no = F.col("chunk_no").cast("bigint") * lines_per_chunk + F.col("line_no") + 1
-    return _bind_fields(lines.withColumn("row_no", row_no))
+    return _with_fields(lines.withColumn("row_no", row_no).drop("chunk", "chunk_no", "line_no"))
+
+
+def parse_deliveries(deliveries: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """The records in a table of deliveries."""
+    return _as_records(delivery_lines(deliveries, lines_per_chunk))
+
+
+def core_fields() -> list[Column]:
+    """The core fields of a row of ``delivery_lines``, typed and found by their header."""
+    return [
+        csv_fields.typed_value(F.get("fields", F.get("positions", index)), sql_type).alias(name)
+        for index, (name, sql_type) in enumerate(CORE_FIELDS.items())
+    ]
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +72,7 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     lines = _stored_lines(spark, path)
     placed = lines.join(broadcast_if_small(_block_layout(lines)), ["file_name", "block_start"])
     numbered = placed.withColumn("row_no", F.col("line_id") + F.col("row_offset"))
-    return _bind_fields(numbered.where(F.col("row_no") > 0))
+    return _as_records(_with_fields(numbered))
 
 
 def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -104,28 +109,35 @@ def _block_layout(lines: DataFrame) -> DataFrame:
     return materialize(_read_header(numbered))
 
 
+def _with_lines(deliveries: DataFrame) -> DataFrame:
+    """Replace each delivery's text by its non-empty ``lines``, and read the first as its header."""
+    text = F.col("csv_text")
+    text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    split = deliveries.withColumn("lines", lines).drop("csv_text")
+    return _read_header(split.withColumn("header_line", F.get("lines", 0)))
+
+
 def _read_header(files: DataFrame) -> DataFrame:
-    """Replace ``header_line`` by ``header_columns`` and the ``positions`` of the core fields."""
+    """Replace ``header_line`` by ``header``, and the positions of the core and the other fields."""
     names = F.coalesce(csv_fields.split_fields(F.col("header_line")), F.array())
-    headed = files.withColumn("header", names).withColumns(
-        {
-            "header_columns": F.size("header"),
-            "positions": csv_fields.header_positions(F.col("header")),
-        }
-    )
-    return headed.drop("header_line", "header")
+    positions = {
+        "positions": csv_fields.header_positions(F.col("header")),
+        "other_positions": csv_fields.other_positions(F.col("header")),
+    }
+    return files.withColumn("header", names).withColumns(positions).drop("header_line")
 
 
-def _bind_fields(lines: DataFrame) -> DataFrame:
-    """Turn each ``line`` into the core fields, by the ``positions`` of its file's header."""
-    core_fields = []
-    for index, name in enumerate(csv_fields.HEADERS):
-        field = F.get("fields", F.get("positions", index))
-        core_fields.append(csv_fields.typed_value(field, CORE_FIELDS[name]).alias(name))
-    return lines.withColumn("fields", csv_fields.split_fields(F.col("line"))).select(
-        "file_id",
-        "file_name",
-        "row_no",
-        (F.size("fields") != F.col("header_columns")).alias("is_ragged"),
-        *core_fields,
-    )
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", csv_fields.split_fields(F.col("line"))).drop("line")
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    def other_field(position: Column) -> Column:
+        value = csv_fields.typed_value(F.get("fields", position), "STRING")
+        return F.struct(F.get("header", position).alias("name"), value.alias("value"))
+
+    others = F.transform("other_positions", other_field).alias("other_fields")
+    records = lines.where(F.col("row_no") > 0)
+    width = F.size("header").alias("header_columns")
+    return records.select("file_id", "file_name", "row_no", width, *core_fields(), others)

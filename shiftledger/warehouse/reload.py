@@ -25,11 +25,12 @@ from shiftledger.keys import (
     with_outcome,
 )
 from shiftledger.operators.concurrency import concurrently
-from shiftledger.operators.frames import union
+from shiftledger.operators.frames import few_rows, union
 from shiftledger.operators.joins import lookup
 from shiftledger.operators.ordering import running_totals
 from shiftledger.operators.staging import materialize, scratch_scope
-from shiftledger.quality.profiling import profile_report
+from shiftledger.quality.export_profile import profile_staged
+from shiftledger.quality.profiling import WHOLE_TABLE
 from shiftledger.schema import CORE_FIELDS, FACT_KEYS, Table
 from shiftledger.sources.exports import read_exports
 from shiftledger.sources.namespace import Namespace
@@ -94,7 +95,8 @@ def reload_with_quarantine(
 def stage_exports(namespace: Namespace, location: str) -> DataFrame:
     """Parse the CSV exports at a location once, into the table ``staged_records``."""
     staged = namespace.publish("staged_records", read_exports(namespace.spark, location))
-    log.info("read %d rows of %d columns from %s", staged.count(), len(CORE_FIELDS), location)
+    shape = staged.agg(F.count("*"), or_zero(F.max("header_columns"))).first()
+    log.info("read %d rows of up to %d columns from %s", *shape, location)
     return staged
 
 
@@ -172,6 +174,8 @@ def _require_loadable(records: DataFrame, shifts: DataFrame, reasons: DataFrame)
 
 def _profile_if_possible(namespace: Namespace, staged: DataFrame) -> None:
     try:
-        namespace.publish("profile_report", profile_report(staged.select(*CORE_FIELDS)))
+        report = namespace.publish("profile_report", profile_staged(staged))
+        totals = report.where(F.col("column_name") == WHOLE_TABLE).select("check_name", "n")
+        log.info("the exports hold %s", dict(few_rows(totals)))
     except (PySparkException, Py4JError):
         log.exception("the profile could not be written; the load goes on without it")

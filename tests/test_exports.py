@@ -6,9 +6,11 @@ import re
 import pytest
 
 from shiftledger.functions.csv_fields import HEADERS, NULL_MARKERS
+from shiftledger.quality.export_profile import column_profile, profile_staged
 from shiftledger.schema import CORE_FIELDS, EXPORTS
 from shiftledger.session import changed_settings
 from shiftledger.sources.exports import csv_scan, parse_deliveries
+from shiftledger.sources.tables import read_table
 from tests.awkward_plant import awkward_tables
 from tests.support import assert_same_rows, frame, values
 
@@ -69,3 +71,31 @@ def test_a_broken_quote_stays_within_its_line(spark):
     text = 'Machine_ID,Machine_Name\nM1,"Lathe, re\nM2,"Drill, front"\n'
     parsed = values(delivered(spark, [text]), "row_no", "machine_id", "machine_name")
     assert len(parsed) == 2 and parsed[1] == (2, "M2", "Drill, front")
+
+
+def test_short_files_are_parsed_without_a_shuffle(spark, plant_dir, capsys):
+    parsed = parse_deliveries(read_table(spark, plant_dir, EXPORTS))
+    assert parsed.collect()
+    parsed.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert "Final Plan" in final_plan and "Exchange" not in final_plan
+
+
+def test_profiles_cover_the_columns_that_a_load_drops(spark):
+    header = [*HEADERS.values(), *(f"Extra_{n}" for n in range(7)), "Crew"]
+    lines = [header, ["7"] * 21, ["7.0"] * 20 + ["N/A"]]
+    text = "\n".join(map(",".join, lines))
+    counts = values(profile_staged(delivered(spark, [text])), "check_name", "column_name", "n")
+    assert {("columns", "*", 21), ("nulls", "Crew", 1), ("nulls", "*", 1)} <= set(counts)
+
+    files = [{"file_id": 1, "csv_text": text}, {"file_id": 2, "csv_text": "Crew,Note"}]
+    profile = column_profile(frame(spark, EXPORTS, files))
+    assert values(profile.where("column_name IN ('Crew', 'Extra_0', 'Planned_Time_Min')")) == [
+        ("(all)", "Crew", 2, 22, 1, 1, None),
+        ("(all)", "Extra_0", 2, 22, 0, 2, None),
+        ("(all)", "Planned_Time_Min", 2, 22, 0, 1, 2),
+        ("1", "Crew", 2, 21, 1, 1, None),
+        ("1", "Extra_0", 2, 21, 0, 2, None),
+        ("1", "Planned_Time_Min", 2, 21, 0, 1, 2),
+        ("2", "Crew", 0, 2, 0, 0, None),
+    ]
