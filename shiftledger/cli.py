@@ -17,7 +17,7 @@ from shiftledger.schema import RECORDS
 from shiftledger.session import build_session
 from shiftledger.sources.namespace import Namespace
 from shiftledger.star import register_views, wide_facts
-from shiftledger.warehouse import merge, reload
+from shiftledger.warehouse import merge, reload, repair
 from shiftledger.warehouse.dimensions import dim_downtime_reason, dim_shift
 from shiftledger.warehouse.store import LoadFailed, Warehouse
 
@@ -72,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
         help="reject faulty files or quarantine faulty records, instead of stopping",
     )
     add(_merge).add_argument("--records", required=True, help="Parquet table of shift records")
+    add(_repair)
     add(_validate).add_argument(
         "--complete", action="store_true", help="also expect a fact for every scheduled shift"
     )
@@ -120,6 +121,11 @@ def _merge(options: argparse.Namespace) -> None:
     _show(merged.groupBy("change_type").count())
 
 
+def _repair(options: argparse.Namespace) -> None:
+    """Move orphaned and repeated facts to a quarantine table."""
+    _show(repair.repair_facts(_warehouse(options)).groupBy("outcome").count())
+
+
 def _validate(options: argparse.Namespace) -> None:
     """Run every check on the warehouse and publish the report."""
     warehouse = _warehouse(options)

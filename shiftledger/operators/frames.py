@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from shiftledger.functions.columns import ColumnOrName
-
 SMALL_RESULT_ROWS = 100_000
 
 
@@ -36,11 +34,6 @@ def few_rows(rows: DataFrame, at_most: int = SMALL_RESULT_ROWS) -> list[Row]:
     return fetched
 
 
-def few_values(rows: DataFrame, column: ColumnOrName) -> list:
-    """Fetch the distinct values of something that has few of them, such as days or months."""
-    return [value for (value,) in few_rows(rows.select(column).distinct())]
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

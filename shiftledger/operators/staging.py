@@ -28,10 +28,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """A new path, with a name of its own, in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    path = f"{shared_folder(spark)}/shiftledger-{application}/{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession, parent: str | None = None) -> str:
+    """A new path with a name of its own, by default in this application's shared folder."""
+    parent = parent or f"{shared_folder(spark)}/shiftledger-{spark.sparkContext.applicationId}"
+    path = f"{parent}/{uuid.uuid4().hex}"
     _in_scope.get([]).append((spark, path))
     return path
 

@@ -17,8 +17,8 @@ from shiftledger.quality.validation import row_counts
 from shiftledger.schema import CORE_FIELDS, DATE, EXPORTS, FACT, FACT_KEYS, MACHINE, RECORDS, Table
 from shiftledger.sources.namespace import Namespace
 from shiftledger.sources.tables import read_labels, read_star, read_table, table_path
-from shiftledger.star import WIDE_TABLE, Star, register_views, star_join, wide_facts
-from shiftledger.warehouse import build, dimensions, history, merge, reload, summary
+from shiftledger.star import MONTH, WIDE_TABLE, Star, register_views, star_join, wide_facts
+from shiftledger.warehouse import build, dimensions, history, merge, reload, repair, summary
 from shiftledger.warehouse.store import LoadFailed, Warehouse
 
 log = logging.getLogger(__name__)
@@ -102,8 +102,8 @@ def star_reload_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_reload_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a reload that stops before the fact and is started again; sum up each machine.
 
-    That is the worst moment to stop, because the machines have just been renumbered. The sums are
-    read through the stored dimensions, so a fact under a wrong key would show.
+    By then the renumbered machines are written, though not yet published. The sums are read through
+    the stored dimensions, so a fact under a wrong key would show.
     """
 
     def stop_before_fact(table: Table) -> None:
@@ -144,6 +144,15 @@ def fact_upsert(spark: SparkSession, data_dir: str, target: Namespace | None = N
     return lookup(merged, ids, ["machine_sk"]).select(*shown)
 
 
+def fact_repair(spark: SparkSession, data_dir: str, target: Namespace | None = None) -> DataFrame:
+    """Mend a copy of the star so that its keys hold, and show each fact with its outcome.
+
+    Orphans and repeats inflate or drop out of every report. They move to a quarantine table with
+    their cause, which needs none of the files that they were loaded from.
+    """
+    return repair.repair_facts(_copied_warehouse(spark, data_dir, target))
+
+
 def dim_machine_upsert(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
@@ -183,11 +192,14 @@ def monthly_summary_refresh(
 def star_join_export(
     spark: SparkSession, data_dir: str, target: Namespace | None = None
 ) -> DataFrame:
-    """Publish the facts with their labels as ``oee_wide``, and name it and the star for SQL."""
+    """Publish the facts with their labels as ``oee_wide``, and name it and the star for SQL.
+
+    The table has a folder per month, which SQL picks with a filter on ``month_key``.
+    """
     star = read_star(spark, data_dir)
-    wide = (target or Namespace.scratch(spark)).publish(WIDE_TABLE, wide_facts(star))
+    wide = (target or Namespace.scratch(spark)).publish(WIDE_TABLE, wide_facts(star), MONTH.name)
     register_views(star, wide)
-    return wide
+    return wide.drop(MONTH.name)
 
 
 def dedup_keep_first(

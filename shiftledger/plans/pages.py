@@ -7,9 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.analytics import dashboards, visuals
-from shiftledger.schema import MACHINE
 from shiftledger.sources.namespace import Namespace
 from shiftledger.sources.tables import read_star
+from shiftledger.star import only_machines
 
 
 def dashboard_plant_overview(
@@ -164,6 +164,4 @@ def machine_reason_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def _totals(
     spark: SparkSession, data_dir: str, *by: str, machines: Iterable[str] = ()
 ) -> DataFrame:
-    star = read_star(spark, data_dir)
-    chosen = star.replacing(MACHINE, visuals.machine_slice(star.machines, machines))
-    return dashboards.page_totals(chosen, by)
+    return dashboards.page_totals(only_machines(read_star(spark, data_dir), machines), by)

@@ -10,48 +10,44 @@ from shiftledger.functions.dates import month_name, real_date, weekday_name
 from shiftledger.functions.measures import is_above, percent
 from shiftledger.keys import resolve_labels
 from shiftledger.operators.dedup import latest_per_key
-from shiftledger.operators.frames import few_values, union
+from shiftledger.operators.frames import union
 from shiftledger.operators.joins import broadcast_if_small, lookup, with_group_values
 from shiftledger.operators.staging import materialize
 from shiftledger.schema import BUSINESS_KEY, FACT, MEASURES
-from shiftledger.sources.exports import parse_deliveries, with_layout
-from shiftledger.star import Star
+from shiftledger.sources.exports import core_fields, delivery_lines
+from shiftledger.star import Star, facts_on
 
 
 def export_file_audit(deliveries: DataFrame) -> DataFrame:
     """One row per delivered file: its shape, faulty lines, dates and links to other deliveries."""
     # Texts are compared by digest, so that no whole file goes through a shuffle.
-    files = with_layout(deliveries).select(
-        "file_id",
-        "file_name",
-        "header_columns",
-        F.size(F.filter("positions", lambda position: position < 0)).alias("missing_core_columns"),
-        F.unhex(F.sha2("csv_text", 256)).alias("digest"),
-    )
-    files = materialize(files)
-    copies = with_group_values(files, ["digest"], original_id=F.min("file_id"))
-    newest = with_group_values(files, ["file_name"], newest_id=F.max("file_id"))
-    contents = (
-        parse_deliveries(deliveries)
-        .groupBy("file_id", *BUSINESS_KEY)
-        .agg(F.count("*").alias("records"), F.count_if("is_ragged").alias("ragged"))
-        .groupBy("file_id")
+    lines = delivery_lines(deliveries.withColumn("digest", F.unhex(F.sha2("csv_text", 256))))
+    layout = {
+        "header_columns": F.size("header"),
+        "missing_core_columns": F.size("positions") - F.size(F.array_remove("positions", -1)),
+    }
+    file = ["file_id", "file_name", "digest", *layout]
+    is_ragged = F.array_size("fields") != F.col("header_columns")
+    files = (
+        lines.select("*", *named(layout), *core_fields())
+        .groupBy(*file, *BUSINESS_KEY)
+        .agg(F.count("row_no").alias("copies"), F.count_if(is_ragged).alias("ragged"))
+        .groupBy(*file)
         .agg(
-            F.sum("records").alias("records"),
-            F.sum("ragged").alias("ragged"),
-            F.count("*").alias("keys"),
+            F.sum("copies").alias("records"),
+            F.sum("ragged").alias("ragged_records"),
+            F.sum(F.greatest(F.col("copies") - 1, F.lit(0))).alias("surplus_records"),
             F.min(real_date()).alias("first_date"),
             F.max(real_date()).alias("last_date"),
         )
     )
-    related = copies.join(newest.select("file_id", "newest_id"), "file_id")
-    return related.join(contents, "file_id", "left").select(
+    files = with_group_values(materialize(files), ["digest"], original_id=F.min("file_id"))
+    return with_group_values(files, ["file_name"], newest_id=F.max("file_id")).select(
         "file_id",
-        or_zero("records").alias("records"),
-        "header_columns",
-        "missing_core_columns",
-        or_zero("ragged").alias("ragged_records"),
-        or_zero(F.col("records") - F.col("keys")).alias("surplus_records"),
+        "records",
+        *layout,
+        "ragged_records",
+        "surplus_records",
         "first_date",
         "last_date",
         F.nullif("original_id", "file_id").alias("same_text_as"),
@@ -149,7 +145,7 @@ def reconcile_with_warehouse(records: DataFrame, star: Star) -> DataFrame:
         latest_per_key(reported, slot, "record_id").join(machine_keys, "machine_id", "left")
     )
 
-    facts = star.facts.where(F.col("date_key").isin(few_values(latest, "date_key")))
+    facts = facts_on(star, latest)
     is_equal = all_of(F.col(column) == F.col(f"source_{column}") for column in compared)
     stored = (
         lookup(facts, latest.where(F.isnotnull("machine_sk")), FACT.natural_key, "inner")

@@ -8,16 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.analytics.schedule import Rota
-from shiftledger.functions.columns import named, or_zero
+from shiftledger.functions.columns import all_present, any_of, as_rows, named, or_zero
+from shiftledger.functions.records import within_limits
 from shiftledger.operators.frames import constant_table, union
 from shiftledger.operators.joins import broadcast_if_small, lookup
-from shiftledger.quality.gates import column_contract_check
 from shiftledger.rules import REASONS, SHIFTS
-from shiftledger.schema import DATE, FACT, MACHINE, REASON, SHIFT, STAR_TABLES, Table
+from shiftledger.schema import DATE, DIMENSIONS, FACT, MACHINE, REASON, SHIFT, STAR_TABLES, Table
 from shiftledger.star import Star
 
-# Row counts by table name, as a mapping or as rows of ``table_name`` and ``row_count``.
-Expectations = Mapping[str, int | None] | DataFrame
+# Row counts by table name. A table without one is only reported.
+Expectations = Mapping[str, int | Column | None]
+
+FAULTS = ("null_rows", "too_long_rows", "surplus_rows", "orphan_rows")
+
+# A check's name, its table, what is found and what is expected.
+_Finding = tuple[str, Table, Column, int | Column | None]
 
 
 def row_counts(star: Star, tables: Iterable[Table] = STAR_TABLES) -> DataFrame:
@@ -27,49 +32,35 @@ def row_counts(star: Star, tables: Iterable[Table] = STAR_TABLES) -> DataFrame:
     )
 
 
-def scheduled_row_counts(star: Star) -> DataFrame:
-    """The row counts of a complete star: every machine has facts, one for each scheduled shift."""
-    slots = Rota(star.shifts).slots_between(F.min("full_date"), F.max("full_date"))
-    expected = {
-        SHIFT.name: F.lit(len(SHIFTS)),
-        REASON.name: F.lit(len(REASONS)),
-        MACHINE.name: star.facts.select(F.count_distinct("machine_sk")).scalar(),
-        FACT.name: F.col("machines") * star.dates.select(or_zero(slots)).scalar(),
+def scheduled_row_counts(star: Star) -> Expectations:
+    """The row counts of a complete star: every machine has facts, one for each scheduled shift.
+
+    The schedule is the plant's fixed week, not what the shift table under test happens to hold.
+    """
+    week = Rota(constant_table(star.dates.sparkSession, SHIFT.read_schema, SHIFTS))
+    slots = week.slots_between(F.min("full_date"), F.max("full_date"))
+    return {
+        SHIFT.name: len(SHIFTS),
+        REASON.name: len(REASONS),
+        MACHINE.name: F.col("fact_machines"),
+        FACT.name: _size_of(star, MACHINE) * star.dates.select(or_zero(slots)).scalar(),
     }
-    machines = star.machines.select(F.count("*").alias("machines"))
-    return machines.select(*named(expected)).unpivot([], None, "table_name", "row_count")
 
 
 def row_count_check(star: Star, expected: Expectations) -> DataFrame:
-    """Each table's rows against an expectation. A table without one is only reported."""
-    actual = row_counts(star).withColumnRenamed("row_count", "actual")
-    if isinstance(expected, Mapping):
-        layout = "table_name STRING, row_count BIGINT"
-        expected = constant_table(actual.sparkSession, layout, expected.items())
-    compared = actual.join(expected, "table_name", "left")
-    return _judged(compared, F.lit("row_count"), "actual", F.col("row_count"))
+    """Each table's rows against an expectation."""
+    return _report(star, _row_count_findings(star, expected))
 
 
 def orphan_check(star: Star) -> DataFrame:
     """For each dimension, the facts whose key it lacks, found in one pass over the facts."""
+    return _report(star, _orphan_findings())
 
-    def known_keys(dimension: Table) -> DataFrame:
-        keys = star[dimension].select(dimension.primary_key).distinct()
-        return keys.withColumn(f"in_{dimension.name}", F.lit(True))
 
-    facts, counts = star.facts, {}
-    for dimension in (SHIFT, REASON, DATE):
-        facts = lookup(facts, known_keys(dimension), [dimension.primary_key])
-        counts[dimension.name] = F.count_if(F.isnull(f"in_{dimension.name}"))
-    per_machine = (
-        facts.groupBy("machine_sk")
-        .agg(F.count("*").alias("facts"), *named(counts))
-        .join(broadcast_if_small(known_keys(MACHINE)), "machine_sk", "left")
-        .withColumn(MACHINE.name, F.when(F.isnull(f"in_{MACHINE.name}"), F.col("facts")))
-    )
-    totals = (or_zero(F.sum(name)).alias(name) for name in (MACHINE.name, *counts))
-    orphans = per_machine.agg(*totals).unpivot([], None, "table_name", "orphans")
-    return _judged(orphans, F.lit("orphans"), "orphans")
+def with_orphan_flag(star: Star) -> DataFrame:
+    """The facts with ``is_orphan``, which is true if any dimension lacks the fact's key."""
+    is_orphan = any_of(map(_lacks, DIMENSIONS)).alias("is_orphan")
+    return _with_known_keys(star, DIMENSIONS).select(*FACT.columns, is_orphan)
 
 
 def primary_key_check(star: Star, tables: Iterable[Table] = STAR_TABLES) -> DataFrame:
@@ -95,22 +86,39 @@ def primary_key_check(star: Star, tables: Iterable[Table] = STAR_TABLES) -> Data
 
 
 def load_checks(star: Star, expected: Expectations) -> DataFrame:
-    """Row counts and orphans, the two checks that follow every load."""
-    return union([row_count_check(star, expected), orphan_check(star)])
+    """Row counts and orphans, from one pass over the facts."""
+    return _report(star, _row_count_findings(star, expected) + _orphan_findings())
 
 
 def validation_report(star: Star, expected: Expectations) -> DataFrame:
     """Every check on a star, with a verdict: counts, orphans, keys and column declarations."""
     keys = _judged(primary_key_check(star), F.concat("key_kind", F.lit("_key")), "surplus_rows")
-    bad_values = F.sum(F.col("null_rows") + F.col("too_long_rows")).alias("bad_values")
-
-    def broken_declarations(table: Table) -> DataFrame:
-        columns = column_contract_check(star[table], table.columns, table.text_limits)
-        return columns.select(_name_of(table), bad_values)
-
-    broken = union(map(broken_declarations, STAR_TABLES))
-    declarations = _judged(broken, F.lit("column_declarations"), "bad_values")
-    return with_verdict(union([load_checks(star, expected), keys, declarations]))
+    broken = {table: star[table].select(_bad_values(table)).scalar() for table in DIMENSIONS}
+    broken[FACT] = F.col("bad_values")
+    declarations = [("column_declarations", table, count, 0) for table, count in broken.items()]
+    findings = _row_count_findings(star, expected) + _orphan_findings() + declarations
+    return with_verdict(union([_report(star, findings), keys]))
+
+
+def declaration_faults(star: Star) -> DataFrame:
+    """Each table's ``row_count`` and ``FAULTS``: the rows that break a declaration of the star."""
+
+    def own_faults(table: Table) -> DataFrame:
+        counts = {
+            "row_count": F.count("*"),
+            "null_rows": F.count_if(~all_present(table.columns)),
+            "too_long_rows": F.count_if(~within_limits(table.text_limits)),
+            "surplus_rows": F.count("*") - 1,
+        }
+        per_key = star[table].groupBy(table.primary_key).agg(*named(counts))
+        return per_key.select(_name_of(table), *counts)
+
+    orphans = _fact_totals(star).select(_name_of(FACT), "orphan_rows")
+    totals = (or_zero(F.sum(name)).alias(name) for name in ("row_count", *FAULTS))
+    names = [(table.name,) for table in STAR_TABLES]
+    even_if_empty = constant_table(orphans.sparkSession, "table_name STRING", names)
+    parts = [*map(own_faults, STAR_TABLES), orphans, even_if_empty]
+    return union(parts).groupBy("table_name").agg(*totals)
 
 
 def with_verdict(report: DataFrame) -> DataFrame:
@@ -125,6 +133,81 @@ def with_verdict(report: DataFrame) -> DataFrame:
     return _judged(labelled, F.col("check_name"), "found", F.col("wanted"))
 
 
+def _row_count_findings(star: Star, expected: Expectations) -> list[_Finding]:
+    sizes = {**{table: _size_of(star, table) for table in DIMENSIONS}, FACT: F.col("facts")}
+    return [("row_count", table, size, expected.get(table.name)) for table, size in sizes.items()]
+
+
+def _orphan_findings() -> list[_Finding]:
+    return [("orphans", table, F.col(f"not_in_{table.name}"), 0) for table in DIMENSIONS]
+
+
+def _report(star: Star, findings: Iterable[_Finding]) -> DataFrame:
+    """Report rows for findings that may draw on the columns of ``_fact_totals``."""
+    rows = as_rows(
+        {
+            "check_name": F.lit(check),
+            "table_name": F.lit(table.name),
+            "actual": actual,
+            "expected": F.lit(expected).cast("bigint"),
+        }
+        for check, table, actual, expected in findings
+    )
+    listed = _fact_totals(star).select(rows)
+    return _judged(listed, F.col("check_name"), "actual", F.col("expected"))
+
+
+def _fact_totals(star: Star) -> DataFrame:
+    """One row of counts over the facts. They are summed per machine before they meet that table."""
+    small = (SHIFT, REASON, DATE)
+    counts = {
+        "facts": F.count("*"),
+        "bad_values": _bad_values(FACT),
+        **{f"not_in_{table.name}": F.count_if(_lacks(table)) for table in small},
+        "orphan_rows": F.count_if(any_of(map(_lacks, small))),
+    }
+    per_machine = (
+        _with_known_keys(star, small)
+        .groupBy("machine_sk")
+        .agg(*named(counts))
+        .join(broadcast_if_small(_known_keys(star, MACHINE)), "machine_sk", "left")
+    )
+    of_unknown_machine = F.when(_lacks(MACHINE), F.col("facts"))
+    terms = {
+        **{name: F.col(name) for name in counts},
+        f"not_in_{MACHINE.name}": of_unknown_machine,
+        "orphan_rows": F.coalesce(of_unknown_machine, "orphan_rows"),
+    }
+    totals = (or_zero(F.sum(term)).alias(name) for name, term in terms.items())
+    return per_machine.agg(*totals, F.count("machine_sk").alias("fact_machines"))
+
+
+def _with_known_keys(star: Star, dimensions: Iterable[Table]) -> DataFrame:
+    facts = star.facts
+    for dimension in dimensions:
+        facts = lookup(facts, _known_keys(star, dimension), [dimension.primary_key])
+    return facts
+
+
+def _known_keys(star: Star, dimension: Table) -> DataFrame:
+    keys = star[dimension].select(dimension.primary_key).distinct()
+    return keys.withColumn(f"in_{dimension.name}", F.lit(True))
+
+
+def _lacks(dimension: Table) -> Column:
+    return F.isnull(f"in_{dimension.name}")
+
+
+def _bad_values(table: Table) -> Column:
+    """The number of values that are null or longer than their column allows."""
+    too_long = (F.length(name) > limit for name, limit in table.text_limits.items())
+    return sum(map(F.count_if, [*map(F.isnull, table.columns), *too_long]))
+
+
+def _size_of(star: Star, table: Table) -> Column:
+    return star[table].select(F.count("*")).scalar()
+
+
 def _name_of(table: Table) -> Column:
     return F.lit(table.name).alias("table_name")
 

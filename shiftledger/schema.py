@@ -33,6 +33,8 @@ class Table:
     natural_key: tuple[str, ...] = ()
     foreign_keys: Mapping[str, str] = field(default_factory=dict)
     partitions: tuple[Partition, ...] = ()
+    # Files are sorted by these columns, so that a filter on them skips most of each file.
+    clustering: tuple[str, ...] = ()
 
     @property
     def primary_key(self) -> str:
@@ -141,6 +143,7 @@ FACT = Table(
     natural_key=("date_key", "machine_sk", "shift_sk"),
     foreign_keys={dimension.primary_key: dimension.name for dimension in DIMENSIONS},
     partitions=(Partition("month_key", "BIGINT", "date_key DIV 100"),),
+    clustering=("machine_sk",),
 )
 FACT_KEYS = (*FACT.natural_key, "reason_sk")
 
@@ -215,4 +218,10 @@ SIGNALS = Table(
     },
 )
 
+# The archive of earlier signals, at about one an hour.
+SIGNAL_HISTORY = Table(
+    "signal_history",
+    {name: sql_type for name, sql_type in SIGNALS.columns.items() if name != "received_at"},
+)
+
 SELECTIONS = Table("slicer_selections", {"selection_id": "BIGINT", "machine_ids": "ARRAY<STRING>"})

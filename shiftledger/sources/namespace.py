@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import functools
+import posixpath
 import uuid
 from collections.abc import Mapping
 from urllib.parse import unquote
@@ -31,6 +32,7 @@ class Namespace:
         placed = f"LOCATION {string_literal(str(location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} {placed}")
         self.location = unquote(spark.catalog.getDatabase(name).locationUri).rstrip("/")
+        self._moved: dict[str, str] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Namespace:
@@ -43,7 +45,7 @@ class Namespace:
 
     def path(self, name: str) -> str:
         """The folder of a table or of any other artefact, such as a stream's checkpoint."""
-        return f"{self.location}/{name}"
+        return self._moved.get(name, f"{self.location}/{name}")
 
     def new_model_path(self, name: str) -> str:
         """A folder for the next version of a model. Versions are kept and sort by their time."""
@@ -68,9 +70,10 @@ class Namespace:
         for name in self.list_tables():
             self.spark.catalog.refreshTable(self.qualified(name))
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a result as a table in place of the last one, and return the stored rows."""
-        rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", path=self.path(name))
+        writer = rows.write.options(path=self.path(name), partitionOverwriteMode="static")
+        writer.saveAsTable(self.qualified(name), "parquet", "overwrite", partition_by)
         return self.read(name)
 
     def publish_all(self, results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -104,6 +107,16 @@ class Namespace:
         if table.partitions and was_stored:
             self.spark.catalog.recoverPartitions(name)
 
+    def relocate(self, table: Table, folder: str) -> None:
+        """Have the next ``declare`` find a table's rows in this folder. No file is touched."""
+        name = self.qualified(table.name)
+        self._moved[table.name] = folder
+        if self.spark.catalog.tableExists(name):
+            described = self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()
+            (declared,) = (row.data_type for row in described if row.col_name == "Location")
+            if folder not in (declared, unquote(declared)):
+                self.spark.sql(f"DROP TABLE {name}")
+
     def declare_view(self, name: str, query: str) -> None:
         """Define a lasting view over tables of the catalog."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
@@ -115,12 +128,12 @@ class Namespace:
 
     def truncate_reload(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows of a declared table and keep its definition."""
-        writer = rows.selectExpr(*table.stored_columns).write
+        writer = as_stored(table, rows).write
         writer.insertInto(self.qualified(table.name), overwrite=True)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a declared table."""
-        rows.selectExpr(*table.stored_columns).write.insertInto(self.qualified(table.name))
+        as_stored(table, rows).write.insertInto(self.qualified(table.name))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Store the rows as they are, in place of the partitions in which they fall.
@@ -130,7 +143,7 @@ class Namespace:
         """
         name = self.qualified(table.name)
         (
-            rows.selectExpr(*table.stored_columns)
+            as_stored(table, rows)
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path(table.name), "overwrite", partitionBy=table.partition_names)
         )
@@ -141,11 +154,11 @@ class Namespace:
     def rewrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace partitions with rows that may be computed from the table itself.
 
-        Swapping folders is not atomic. So the rows are first stored aside, and a note beside the
-        table says where, from which ``finish_rewrite`` can complete a swap that was cut short.
+        Swapping folders is not atomic. So the rows are first stored aside within the namespace, and
+        a note says where, from which ``finish_rewrite`` can complete a swap that was cut short.
         Returns the copy that was stored aside, with any columns that the table does not keep.
         """
-        aside = scratch_path(self.spark)
+        aside = scratch_path(self.spark, self.path("rewrites"))
         rows.write.parquet(aside)
         write_note(self.spark, self._rewrite_note(table), aside)
         self.finish_rewrite(table)
@@ -164,4 +177,13 @@ class Namespace:
             write_note(self.spark, self._rewrite_note(table), "")
 
     def _rewrite_note(self, table: Table) -> str:
-        return self.path(f"_open_rewrites/{table.name}")
+        """Beside the table's folder, so that it cannot apply to the table at another location."""
+        return f"{posixpath.dirname(self.path(table.name))}/_open_rewrites/{table.name}"
+
+
+def as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows with the table's columns and folder levels, in the order that its files keep."""
+    columns = rows.selectExpr(*table.stored_columns)
+    if not table.clustering:
+        return columns
+    return columns.sortWithinPartitions(*table.partition_names, *table.clustering)

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftledger.schema import REASON, SHIFT, Table
+from shiftledger.schema import REASON, SHIFT, STAR_TABLES, Table
 from shiftledger.star import Star
-from shiftledger.storage import path_exists
+from shiftledger.storage import last_marker, path_exists
+
+# Each full load writes a version of the star, and then a marker that publishes it.
+STAR_VERSIONS, PUBLISHED_STARS = "star_versions", "_published_stars"
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -18,18 +21,23 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
 
 
+def star_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the star lies: in the version that was published last, or else in the folder itself."""
+    version = last_marker(spark, f"{data_dir}/{PUBLISHED_STARS}")
+    return f"{data_dir}/{STAR_VERSIONS}/{version}" if version else str(data_dir)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table with its declared schema, which spares a job to infer one."""
-    reader, delivered = spark.read.schema(table.read_schema), table_path(data_dir, table)
-    stored = delivered.removesuffix(".parquet")
-    if path_exists(spark, stored) and not path_exists(spark, delivered):
-        return reader.parquet(stored).select(*table.columns)
-    return reader.parquet(delivered)
+    folder = star_folder(spark, data_dir) if table in STAR_TABLES else data_dir
+    rows = _read_files(spark, folder, table)
+    return rows.select(*table.columns) if table.partitions else rows
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
-    """The star schema in a data folder."""
-    return Star(lambda table: read_table(spark, data_dir, table))
+    """The star schema in a data folder. All five tables are of one version, whatever loads run."""
+    folder = star_folder(spark, data_dir)
+    return Star(lambda table: _read_files(spark, folder, table))
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -47,3 +55,13 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder; a pattern may match a single file as well.
     return reader.parquet(table_path(data_dir, table).removesuffix(".parquet") + ".{parquet}")
+
+
+def _read_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A delivered table, or a stored one with its folder levels as columns."""
+    delivered = table_path(folder, table)
+    stored = delivered.removesuffix(".parquet")
+    if path_exists(spark, delivered) or not path_exists(spark, stored):
+        return spark.read.schema(table.read_schema).parquet(delivered)
+    levels = (f"{level.name} {level.sql_type}" for level in table.partitions)
+    return spark.read.schema(", ".join([table.read_schema, *levels])).parquet(stored)

@@ -6,8 +6,10 @@ import functools
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftledger.operators.joins import lookup
+from shiftledger.operators.pruning import on_dates
 from shiftledger.schema import (
     DATE,
     DIMENSIONS,
@@ -17,11 +19,11 @@ from shiftledger.schema import (
     MEASURES,
     REASON,
     SHIFT,
-    STAR_TABLES,
     Table,
 )
 
 WIDE_TABLE = "oee_wide"
+(MONTH,) = FACT.partitions
 
 
 class Star:
@@ -37,15 +39,23 @@ class Star:
 
     def replacing(self, table: Table, rows: DataFrame) -> Star:
         """This star with other rows in place of one of its tables."""
-        return Star(lambda wanted: rows if wanted is table else self[wanted])
+        return Star(lambda wanted: rows if wanted is table else self._open(wanted))
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self._open(table)
+        return self._open(table).drop(MONTH.name) if table is FACT else self._open(table)
 
     @property
     def facts(self) -> DataFrame:
         return self[FACT]
 
+    @property
+    def facts_with_month(self) -> DataFrame:
+        """The facts with ``month_key``. In a stored star, a filter on it skips whole folders."""
+        facts = self._open(FACT)
+        if MONTH.name in facts.columns:
+            return facts
+        return facts.withColumn(MONTH.name, F.expr(MONTH.expression))
+
     @property
     def machines(self) -> DataFrame:
         return self[MACHINE]
@@ -65,15 +75,36 @@ class Star:
 
 def star_join(star: Star, dimensions: Iterable[Table] = DIMENSIONS) -> DataFrame:
     """The facts with the attributes of the given dimensions; orphans of those are left out."""
-    facts = star.facts
-    for dimension in dimensions:
-        facts = lookup(facts, star[dimension], [dimension.primary_key], "inner")
-    return facts
+    return _labelled(star.facts, star, dimensions)
+
+
+def facts_on(star: Star, dated: DataFrame) -> DataFrame:
+    """The facts on any ``date_key`` of some rows. Other months are not read."""
+    dates = dated.select(F.expr(MONTH.expression).alias(MONTH.name), "date_key")
+    return on_dates(star.facts_with_month, dates).drop(MONTH.name)
+
+
+def only_machines(star: Star, machine_ids: Iterable[str] | DataFrame | None) -> Star:
+    """The star of the chosen machines, with its facts filtered as they are read.
+
+    None or an empty list keeps all machines. A long choice is best given as a DataFrame.
+    """
+    if isinstance(machine_ids, DataFrame):
+        ids = machine_ids.select("machine_id").distinct()
+        machines = lookup(star.machines, ids, ["machine_id"], "left_semi")
+        facts = lookup(star.facts, machines.select("machine_sk"), ["machine_sk"], "left_semi")
+    elif chosen := list(machine_ids or ()):
+        machines = star.machines.where(F.col("machine_id").isin(chosen))
+        keys = [key for (key,) in machines.select("machine_sk").collect()]
+        facts = star.facts.where(F.col("machine_sk").isin(keys))
+    else:
+        return star
+    return star.replacing(MACHINE, machines).replacing(FACT, facts)
 
 
 def wide_facts(star: Star) -> DataFrame:
     """The facts with labels in place of their keys, for analysts who would rather not join."""
-    return star_join(star).select(
+    return _labelled(star.facts_with_month, star, DIMENSIONS).select(
         "fact_sk",
         "full_date",
         "machine_id",
@@ -83,11 +114,19 @@ def wide_facts(star: Star) -> DataFrame:
         "reason_category",
         "controllable",
         *MEASURES,
+        MONTH.name,
     )
 
 
 def register_views(star: Star, wide: DataFrame) -> None:
     """Let this session's SQL read the five tables by their names, and the wide one as well."""
     wide.createOrReplaceTempView(WIDE_TABLE)
-    for table in STAR_TABLES:
+    star.facts_with_month.createOrReplaceTempView(FACT.name)
+    for table in DIMENSIONS:
         star[table].createOrReplaceTempView(table.name)
+
+
+def _labelled(facts: DataFrame, star: Star, dimensions: Iterable[Table]) -> DataFrame:
+    for dimension in dimensions:
+        facts = lookup(facts, star[dimension], [dimension.primary_key], "inner")
+    return facts

@@ -40,3 +40,16 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
     storage, location = locate(spark, path)
     with contextlib.closing(storage.create(location)) as stream:
         stream.write(text.encode())
+
+
+def add_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """Record a finished step as an empty file, which unlike a note is never half written."""
+    write_note(spark, f"{folder}/{name}", "")
+
+
+def last_marker(spark: SparkSession, folder: str) -> str:
+    """The name of the marker in a folder that sorts last; empty if there is none."""
+    storage, location = locate(spark, folder)
+    if not storage.exists(location):
+        return ""
+    return max((marker.getPath().getName() for marker in storage.listStatus(location)), default="")

@@ -39,17 +39,9 @@ def fact_projection(keyed: DataFrame) -> DataFrame:
 def derive_dimensions(
     records: DataFrame, shifts: DataFrame, reasons: DataFrame, order: str = "record_id"
 ) -> Star:
-    """A star that has the dimensions of the records, and no fact yet.
-
-    All four are stored aside, so shifts and reasons may come from the tables that a load replaces.
-    """
-    builders = {
-        MACHINE: lambda: dim_machine(records, order),
-        SHIFT: lambda: materialize(shifts.coalesce(1)),
-        REASON: lambda: materialize(reasons.coalesce(1)),
-        DATE: lambda: materialize(dim_date(records)),
-    }
-    return Star.of(dict(zip(builders, concurrently(records.sparkSession, *builders.values()))))
+    """A star that has the dimensions of the records, and no fact yet."""
+    machines = dim_machine(records, order)
+    return Star.of({MACHINE: machines, SHIFT: shifts, REASON: reasons, DATE: dim_date(records)})
 
 
 def with_facts(dimensions: Star, numbered: DataFrame) -> Star:

@@ -15,15 +15,16 @@ from shiftledger.functions.records import machine_is_storable
 from shiftledger.keys import resolve_labels, split_loadable
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.dedup import latest_per_key
-from shiftledger.operators.frames import few_rows, few_values, union
+from shiftledger.operators.frames import few_rows, union
 from shiftledger.operators.joins import broadcast_if_small, lookup
-from shiftledger.operators.ordering import number_rows
+from shiftledger.operators.ordering import number_by_id, number_rows
+from shiftledger.operators.pruning import on_dates
 from shiftledger.operators.staging import materialize
 from shiftledger.quality.gates import require_passed
 from shiftledger.quality.validation import primary_key_check
 from shiftledger.schema import BUSINESS_KEY, CORE_FIELDS, DATE, FACT, MACHINE, MACHINE_ATTRIBUTES
 from shiftledger.sources.namespace import Namespace
-from shiftledger.star import Star
+from shiftledger.star import MONTH, Star, facts_on
 from shiftledger.warehouse.build import with_fact_names
 from shiftledger.warehouse.dimensions import dim_date, dim_machine, machine_descriptions
 from shiftledger.warehouse.store import QUARANTINE, Warehouse
@@ -49,13 +50,15 @@ def merge_machines(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     )
     paired = stored.join(reported, "machine_id", "full")
     (highest_sk,) = _highest(machines, "machine_sk")
+    is_new = F.isnull("stored")
+    added = number_rows(paired.where(is_new), ["machine_id"], "machine_sk", start=highest_sk + 1)
     change_type = (
-        F.when(F.col("is_new"), "inserted")
+        F.when(is_new, "inserted")
         .when(F.col("reported") != F.col("stored"), "updated")
         .otherwise("unchanged")
     )
     merged = (
-        _fill_keys(paired, "machine_sk", "machine_id", highest_sk)
+        union([paired.where(~is_new), added])
         .withColumn("current", F.coalesce("reported", "stored"))
         .select("machine_sk", "machine_id", "current.*", change_type.alias("change_type"))
     )
@@ -83,16 +86,15 @@ def merge_facts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         lambda: _add_to_quarantine(namespace, rejected),
     )
     keyed = resolve_labels(latest, star.shifts, star.reasons)
-    date_keys, _, _ = concurrently(
+    months = keyed.select(F.expr(MONTH.expression).alias(MONTH.name)).distinct()
+    stored, on_touched_dates, _, _ = concurrently(
         spark,
-        lambda: few_values(dim_date(latest), "date_key"),
+        lambda: on_dates(star.facts_with_month, months).drop(MONTH.name),
+        lambda: facts_on(star, keyed),
         lambda: _add_machines(warehouse, latest, highest_machine_sk),
         lambda: _add_dates(warehouse, latest),
     )
 
-    in_touched_month = F.col("month_key").isin({date_key // 100 for date_key in date_keys})
-    stored = namespace.read(FACT.name).where(in_touched_month).drop("month_key")
-    on_touched_dates = stored.where(F.col("date_key").isin(date_keys))
     changes = _changed_facts(keyed, warehouse.star().machines, on_touched_dates, highest_fact_sk)
     replaced = changes.where(F.col("change_type") == "updated").select(*FACT.natural_key)
     kept = lookup(stored, replaced, FACT.natural_key, "left_anti")
@@ -102,8 +104,8 @@ def merge_facts(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         lambda: dict(few_rows(changes.groupBy("change_type").count())),
     )
     log.info("inserted %d facts, updated %d", counts.get("inserted", 0), counts.get("updated", 0))
-    untouched = namespace.read(FACT.name).where(~in_touched_month).drop("month_key")
-    return union([rewritten, untouched]).fillna("unchanged", ["change_type"])
+    untouched = warehouse.star().facts_with_month.join(F.broadcast(months), MONTH.name, "left_anti")
+    return union([rewritten, untouched.drop(MONTH.name)]).fillna("unchanged", ["change_type"])
 
 
 def _add_to_quarantine(namespace: Namespace, rejected: DataFrame) -> None:
@@ -138,16 +140,13 @@ def _changed_facts(
         .select("record_id", *_FACT_CONTENT)
         .join(stored_keys, list(FACT.natural_key), "left")
     )
-    change_type = F.when(F.col("is_new"), "inserted").otherwise("updated")
-    numbered = _fill_keys(matched, "fact_sk", "record_id", highest_sk)
-    return numbered.select(*FACT.columns, change_type.alias("change_type"))
-
-
-def _fill_keys(rows: DataFrame, key: str, order: str, highest_key: int) -> DataFrame:
-    """Mark the rows without a key as ``is_new``, and count on from the highest key over them."""
-    flagged = rows.withColumn("is_new", F.isnull(key))
-    numbered = number_rows(flagged, [F.desc("is_new"), order], "new_key", start=highest_key + 1)
-    return numbered.withColumn(key, F.coalesce(key, "new_key"))
+    matched = materialize(matched)
+    is_new = F.isnull("fact_sk")
+    inserted = number_by_id(matched.where(is_new), "record_id", "place").withColumns(
+        {"fact_sk": F.col("place") + highest_sk, "change_type": F.lit("inserted")}
+    )
+    updated = matched.where(~is_new).withColumn("change_type", F.lit("updated"))
+    return union([inserted, updated]).select(*FACT.columns, "change_type")
 
 
 def _highest(rows: DataFrame, *keys: str) -> list[int]:

@@ -6,19 +6,26 @@ import datetime
 import functools
 import logging
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.frames import constant_table, few_rows
 from shiftledger.operators.staging import scratch_scope
 from shiftledger.quality.gates import require_passed
-from shiftledger.quality.validation import Expectations, load_checks, row_counts
-from shiftledger.schema import DIMENSIONS, FACT, RECORDS, STAR_TABLES, Table, text_limit
-from shiftledger.sources.namespace import Namespace
+from shiftledger.quality.validation import (
+    FAULTS,
+    Expectations,
+    declaration_faults,
+    load_checks,
+    row_counts,
+)
+from shiftledger.schema import FACT, RECORDS, STAR_TABLES, Table, text_limit
+from shiftledger.sources.namespace import Namespace, as_stored
+from shiftledger.sources.tables import PUBLISHED_STARS, STAR_VERSIONS, read_star, star_folder
 from shiftledger.star import Star
+from shiftledger.storage import add_marker, last_marker
 
 log = logging.getLogger(__name__)
 
@@ -44,11 +51,23 @@ _COLUMN_LISTING = """
 
 
 class LoadFailed(RuntimeError):
-    """A load stopped at one of its writes. Starting it again is all the repair it needs."""
+    """A load stopped, and readers still have the old star. It can simply be started again."""
+
+
+class LoadRefused(LoadFailed):
+    """The offered star breaks a declaration. ``faults`` has the counts of each table."""
+
+    def __init__(self, broken: list[str], faults: list[Row]):
+        super().__init__("the star was refused: " + "; ".join(broken))
+        self.faults = faults
 
 
 class Warehouse:
-    """The five star tables in a namespace. Opening it creates those that are absent."""
+    """The five star tables in a namespace. Opening it creates those that are absent.
+
+    A full load writes a new version of all five and then publishes it with a single marker file.
+    Earlier versions stay in place, so a reader that began before the load can finish.
+    """
 
     def __init__(self, namespace: Namespace):
         self.namespace = namespace
@@ -56,8 +75,8 @@ class Warehouse:
         star_ddl(namespace)
 
     def star(self) -> Star:
-        """The stored tables as they are now."""
-        return Star(lambda table: self.namespace.read(table.name).select(*table.columns))
+        """The stored tables, all of the version that is published now."""
+        return read_star(self.spark, self.namespace.location)
 
     def describe(self) -> DataFrame:
         """What the catalog holds about each column of the star, with its table's row count."""
@@ -81,6 +100,7 @@ class Warehouse:
             else:
                 self.namespace.truncate_reload(table, star[table])
 
+        star_ddl(self.namespace)
         concurrently(self.spark, *(functools.partial(copy, table) for table in tables))
 
     def load_star(
@@ -89,63 +109,76 @@ class Warehouse:
         expected_facts: int | None = None,
         before_write: Callable[[Table], None] | None = None,
     ) -> DataFrame:
-        """Replace the machine, shift, reason and date tables, then the fact, and verify them.
+        """Replace all five tables or none, and return the load's entries in the log.
 
-        A load renumbers the machines, so the old facts are removed first: wherever it stops, no
-        stored fact points at the wrong machine. ``before_write`` is told of each table in turn
-        and can stop the load by raising. Returns the load's entries in the log.
+        The machine, shift, reason and date tables are written, then the fact. What was written is
+        checked before any reader sees it. A null, an overlong text, a repeated primary key, an
+        orphan or an unexpected number of facts raises ``LoadRefused``. ``before_write`` is told of
+        each table in turn and can stop the load by raising.
         """
-        _, dimension_rows = concurrently(
-            self.spark,
-            lambda: self._write_in_order(star, before_write),
-            lambda: dict(few_rows(row_counts(star, DIMENSIONS))),
-        )
-        entries, _ = concurrently(
-            self.spark,
-            lambda: self._log_load(written=len(STAR_TABLES)),
-            lambda: self.verify({**dimension_rows, FACT.name: expected_facts}),
-        )
-        return entries
+        version, written = self.write_version(star, before_write)
+        faults = few_rows(declaration_faults(written))
+        counts = {row.table_name: row.row_count for row in faults}
+        broken = [
+            f"{row.table_name} has {row[fault]} {fault}"
+            for row in faults
+            for fault in FAULTS
+            if row[fault]
+        ]
+        if expected_facts not in (None, counts[FACT.name]):
+            broken.append(f"{FACT.name} has {counts[FACT.name]} rows, not {expected_facts}")
+        if broken:
+            self._log_load(version, ["refused"] * len(STAR_TABLES), {})
+            raise LoadRefused(broken, faults)
+        self.publish_version(version)
+        return self._log_load(version, ["loaded"] * len(STAR_TABLES), counts)
+
+    def write_version(
+        self, star: Star, before_write: Callable[[Table], None] | None = None
+    ) -> tuple[str, Star]:
+        """Write a star where no reader looks yet. Returns the version's name and its tables."""
+        last = last_marker(self.spark, self.namespace.path(PUBLISHED_STARS))
+        version = f"{int(last.partition('-')[0] or 0) + 1:08}-{uuid.uuid4().hex[:12]}"
+        folder = self.namespace.path(f"{STAR_VERSIONS}/{version}")
+        for done, table in enumerate(STAR_TABLES):
+            try:
+                if before_write:
+                    before_write(table)
+                writer = as_stored(table, star[table]).write
+                writer.parquet(f"{folder}/{table.name}", partitionBy=table.partition_names)
+            except Exception as error:
+                statuses = ["not_published"] * done + ["failed"] + ["skipped"] * len(STAR_TABLES)
+                self._log_load(version, statuses, {})
+                raise LoadFailed(f"the load stopped at {table.name}") from error
+        return version, read_star(self.spark, folder)
+
+    def publish_version(self, version: str) -> None:
+        """Switch all readers to a written version, and then the catalog's names."""
+        add_marker(self.spark, self.namespace.path(PUBLISHED_STARS), version)
+        star_ddl(self.namespace)
 
     def verify(self, expected: Expectations) -> None:
         """Raise ``CheckFailed`` unless the row counts are as expected and no fact is an orphan."""
         require_passed(load_checks(self.star(), expected), f"{self.namespace.name} is not valid")
 
     def finish_rewrites(self) -> None:
-        """Complete any merge that was stopped while it swapped its files in."""
+        """Catch up with the published version, and complete any merge into it that was stopped."""
+        star_ddl(self.namespace)
         for table in STAR_TABLES:
             self.namespace.finish_rewrite(table)
 
-    def _write_in_order(self, star: Star, before_write: Callable[[Table], None] | None) -> None:
-        for table in STAR_TABLES:
-            self.namespace.forget_rewrite(table)
-        written = 0
-        try:
-            self.namespace.truncate(FACT)
-            for table in STAR_TABLES:
-                if before_write:
-                    before_write(table)
-                self.namespace.truncate_reload(table, star[table])
-                written += 1
-        except Exception as error:
-            self._log_load(written)
-            raise LoadFailed(f"the load stopped at {STAR_TABLES[written].name}") from error
-
-    def _log_load(self, written: int) -> DataFrame:
-        """Record a load that wrote the first ``written`` tables, and return its entries."""
-        counts = dict(few_rows(row_counts(self.star(), STAR_TABLES[:written]))) if written else {}
-        statuses = ["loaded"] * written + ["failed"] + ["skipped"] * len(STAR_TABLES)
-        load_id = uuid.uuid4().hex
+    def _log_load(self, load_id: str, statuses: list[str], counts: Mapping[str, int]) -> DataFrame:
+        """Record what became of each table, and return those entries."""
         ended_at = datetime.datetime.now(datetime.timezone.utc)
         entries = [
             (load_id, ended_at, position, table.name, status, counts.get(table.name))
             for position, (table, status) in enumerate(zip(STAR_TABLES, statuses), start=1)
         ]
-        log.info("load %s wrote %d of %d tables: %s", load_id, written, len(STAR_TABLES), counts)
+        log.info("load %s: %s", load_id, [entry[3:] for entry in entries])
         self.namespace.declare(LOAD_LOG)
-        in_one_file = constant_table(self.spark, LOAD_LOG.read_schema, entries).coalesce(1)
-        self.namespace.append(LOAD_LOG, in_one_file)
-        return self.namespace.read(LOAD_LOG.name).where(F.col("load_id") == load_id)
+        logged = constant_table(self.spark, LOAD_LOG.read_schema, entries)
+        self.namespace.append(LOAD_LOG, logged.coalesce(1))
+        return logged
 
     def _declared_columns(self, table: Table) -> list[tuple]:
         """Rows of the column listing. A folder level is storage layout and is not listed."""
@@ -172,10 +205,12 @@ class Warehouse:
 def star_ddl(namespace: Namespace) -> None:
     """Create the five typed tables where they are absent; it is safe to run again.
 
-    Spark's catalog takes no key constraints, so they are recorded as table properties. The checks
-    in ``shiftledger.quality`` enforce them.
+    Spark's catalog takes no key constraints, so they are recorded as table properties, and
+    ``Warehouse.load_star`` enforces them. The names always lead to the published version.
     """
+    folder = star_folder(namespace.spark, namespace.location)
     for table in STAR_TABLES:
+        namespace.relocate(table, f"{folder}/{table.name}")
         declarations = {
             "primary_key": table.primary_key,
             "not_null": ",".join(table.columns),

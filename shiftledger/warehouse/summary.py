@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.analytics.totals import measure_totals, roll_up
-from shiftledger.functions.columns import all_present, any_of
+from shiftledger.functions.columns import all_present
 from shiftledger.functions.dates import month_key, real_date
 from shiftledger.operators.dedup import latest_per_key
-from shiftledger.operators.frames import few_values, union
+from shiftledger.operators.frames import union
 from shiftledger.operators.joins import broadcast_if_small, lookup
+from shiftledger.operators.pruning import on_dates
+from shiftledger.operators.staging import materialize
 from shiftledger.schema import FACT, SHIFT, Partition, Table
 from shiftledger.sources.namespace import Namespace
-from shiftledger.star import Star
+from shiftledger.star import Star, facts_on
 
 _SLOT = ["machine_id", "full_date", "shift_sk"]
 _GRAIN = ["machine_id", "year_num", "month_num"]
@@ -65,14 +67,13 @@ def refresh_summary(namespace: Namespace, star: Star, records: DataFrame) -> Dat
         namespace.declare(table)
         namespace.finish_rewrite(table)
     arrived = _usable_records(records, star.shifts)
-    months = few_values(arrived, month_key())
-    touched = F.col("month_key").isin(months)
-    earlier = namespace.read(APPLIED_RECORDS.name).where(touched).drop("month_key")
+    months = materialize(arrived.select(month_key().cast("bigint").alias("month_key")).distinct())
+    earlier = on_dates(namespace.read(APPLIED_RECORDS.name), months).drop("month_key")
     latest = latest_per_key(union([earlier, arrived]), _SLOT, "record_id")
     latest = namespace.rewrite(APPLIED_RECORDS, latest)
 
     sums = F.struct(*_SUMS)
-    before = namespace.read(SUMMARY.name).where(touched).select(*_GRAIN, sums.alias("before"))
+    before = on_dates(namespace.read(SUMMARY.name), months).select(*_GRAIN, sums.alias("before"))
     change_type = (
         F.when(F.isnull("before"), "new")
         .when(F.col("before") == sums, "unchanged")
@@ -87,7 +88,7 @@ def refresh_summary(namespace: Namespace, star: Star, records: DataFrame) -> Dat
     rewritten = namespace.rewrite(SUMMARY, compared.drop("before"))
     untouched = (
         namespace.read(SUMMARY.name)
-        .where(~touched)
+        .join(broadcast_if_small(months), "month_key", "left_anti")
         .withColumn("previous_good_units", F.col("good_units"))
         .withColumn("change_type", F.lit("unchanged"))
     )
@@ -103,10 +104,11 @@ def _usable_records(records: DataFrame, shifts: DataFrame) -> DataFrame:
     )
 
 
-def _restated_months(star: Star, latest: DataFrame, months: list[int]) -> DataFrame:
+def _restated_months(star: Star, latest: DataFrame, months: DataFrame) -> DataFrame:
     """The summary of some months, with the latest records in place of the facts of their slots."""
-    in_months = any_of(F.col("date_key").between(month * 100, month * 100 + 99) for month in months)
-    slots = measure_totals(star.replacing(FACT, star.facts.where(in_months)), _SLOT, [SHIFT])
+    in_month = month_key() == F.col("month_key")
+    dates = star.dates.join(broadcast_if_small(months), in_month, "left_semi")
+    slots = measure_totals(star.replacing(FACT, facts_on(star, dates)), _SLOT, [SHIFT])
     # Only records on dates that the star knows can replace a fact.
     corrections = lookup(latest.select(*_SLOT), star.dates, ["full_date"], "left_semi")
     kept = slots.select(*_SLOT, *_SUMS).join(broadcast_if_small(corrections), _SLOT, "left_anti")

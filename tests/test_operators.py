@@ -15,6 +15,7 @@ from shiftledger.operators.dedup import first_per_key, latest_per_key
 from shiftledger.operators.frames import constant_table, few_rows
 from shiftledger.operators.joins import lookup, with_group_values
 from shiftledger.operators.ordering import number_by_id, number_rows, running_totals
+from shiftledger.operators.pruning import on_dates
 from shiftledger.operators.staging import materialize, scratch_scope, shared_folder
 from shiftledger.session import changed_settings
 from shiftledger.storage import path_exists
@@ -159,3 +160,21 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_any_number_of_dates_can_be_read_and_other_folders_are_skipped(spark, tmp_path):
+    days = spark.range(600_000).selectExpr("id AS day", "int(id DIV 200000) AS era")
+    days.write.parquet(str(tmp_path / "days"), partitionBy="era")
+    # Made-up damage between the wanted folders: a job that opened these files would fail.
+    for file in (tmp_path / "days" / "era=1").glob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    stored = spark.read.schema(days.schema).parquet(str(tmp_path / "days"))
+    assert on_dates(stored, days.where("era != 1 AND day % 2 = 0")).count() == 200_000
+    assert on_dates(stored, days.limit(0)).count() == 0
+
+
+def test_a_key_with_a_tiny_share_is_split_if_it_outweighs_a_task(spark, as_if_large):
+    rows = spark.range(2_000_000).selectExpr("id", "if(id % 2000 = 0, 0, id) AS key")
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        joined = lookup(rows, spark.range(1).toDF("key"), ["key"], "inner")
+    assert len(set(values(joined, "spark_partition_id()"))) > 1

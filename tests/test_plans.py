@@ -6,6 +6,11 @@ import pytest
 
 from shiftledger.plans import loads, pages, reports
 from shiftledger.plans.catalog import jobs, keeps_tables
+from shiftledger.quality import validation
+from shiftledger.schema import FACT
+from shiftledger.sources.tables import read_star
+from shiftledger.star import wide_facts
+from shiftledger.warehouse.store import Warehouse
 
 # Their windows without a partition hold one row per month, reason or top place.
 SMALL_GLOBAL_WINDOWS = {
@@ -72,3 +77,32 @@ def test_the_plant_benchmark_reuses_the_machines_pass_over_the_facts(spark, plan
     benchmark = reports.machine_vs_plant(spark, plant_dir)
     benchmark.collect()
     assert re.search(r"ShuffleQueryStage.*\n.*ReusedExchange", plan(benchmark))
+
+
+def fact_scans(text):
+    return [node for node in text.split("\n\n") if re.search(rf"Location: .*{FACT.name}", node)]
+
+
+@pytest.mark.parametrize("session", ["spark", "as_if_large"])
+def test_the_machine_slicer_filters_the_facts_as_they_are_read(
+    spark, plant_dir, plan, request, session
+):
+    request.getfixturevalue(session)
+    (scan,) = fact_scans(plan(pages.machine_shift_oee(spark, plant_dir, ["MC1"])))
+    assert "EqualTo(machine_sk," in scan
+
+
+def test_filters_pass_through_salted_lookups(spark, plant_dir, namespace, plan, as_if_large):
+    warehouse = Warehouse(namespace)
+    warehouse.copy_from(read_star(spark, plant_dir))
+    text = plan(wide_facts(warehouse.star()).where("fact_sk = 5 AND month_key = 202401"))
+    (scan,) = fact_scans(text)
+    assert "_salt" in text and "EqualTo(fact_sk,5)" in scan
+    assert re.search(r"PartitionFilters: .*month_key\S* = 202401", scan)
+
+
+def test_validation_reads_the_facts_once_and_twice_more_for_their_keys(spark, plant_dir, plan):
+    star = read_star(spark, plant_dir)
+    expected = validation.scheduled_row_counts(star)
+    assert len(fact_scans(plan(validation.load_checks(star, expected)))) == 1
+    assert len(fact_scans(plan(validation.validation_report(star, expected)))) == 3

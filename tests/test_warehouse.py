@@ -5,15 +5,17 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from shiftledger.operators.staging import scratch_path
 from shiftledger.quality.gates import CheckFailed
 from shiftledger.schema import FACT, MACHINE, RECORDS, STAR_TABLES
 from shiftledger.sources.namespace import Namespace
 from shiftledger.sources.tables import read_star
 from shiftledger.star import Star, star_join
-from shiftledger.warehouse import merge, reload, summary
+from shiftledger.warehouse import merge, reload, repair, summary
 from shiftledger.warehouse.build import build_star
-from shiftledger.warehouse.store import LoadFailed, Warehouse
+from shiftledger.warehouse.store import LoadFailed, LoadRefused, Warehouse
 from tests.support import data_files, frame, records, values
 
 STORED = records(
@@ -89,18 +91,22 @@ def test_an_aborted_reload_writes_nothing(spark, warehouse, labels):
     assert data_files(warehouse.namespace.location) == before
 
 
-def test_a_stopped_reload_leaves_no_misleading_facts_and_can_start_again(
+def last_load(warehouse):
+    log = warehouse.namespace.read("load_log").orderBy(F.desc("ended_at"), "load_order")
+    return [(entry.status, entry.rows_loaded) for entry in log.take(len(STAR_TABLES))]
+
+
+def test_a_failure_at_any_write_leaves_the_old_star_and_can_start_again(
     warehouse, arriving, labels
 ):
-    def lose_power(table):
-        if table is FACT:
-            raise OSError("made-up failure")
-
-    with pytest.raises(LoadFailed, match=FACT.name):
-        reload.reload_strict(warehouse, arriving, *labels, before_write=lose_power)
-    assert facts_of(warehouse) == []
-    logged = values(warehouse.namespace.read("load_log"), "load_order", "status", "rows_loaded")
-    assert logged[-2:] == [(4, "loaded", 2), (5, "failed", None)]
+    before, offered = facts_of(warehouse), build_star(arriving, *labels)
+    for done, table in enumerate(STAR_TABLES):
+        failing = offered[table].where(F.isnull(F.raise_error("made-up failure")))
+        with pytest.raises(LoadFailed, match=table.name):
+            warehouse.load_star(offered.replacing(table, failing))
+        assert facts_of(warehouse) == before
+        statuses = ["not_published"] * done + ["failed"] + ["skipped"] * (4 - done)
+        assert last_load(warehouse) == [(status, None) for status in statuses]
 
     entries = reload.reload_strict(warehouse, arriving, *labels)
     assert values(entries, "load_order", "rows_loaded") == [(1, 2), (2, 3), (3, 8), (4, 2), (5, 3)]
@@ -113,14 +119,62 @@ def test_a_reload_may_use_the_stored_shifts_and_reasons(warehouse, arriving):
     assert facts_of(warehouse) == RELOADED_FACTS
 
 
-def test_a_load_stops_at_a_value_beyond_its_declared_length(warehouse, stored_star):
-    too_long = stored_star.replacing(MACHINE, stored_star.machines.replace("M2", "ELEVEN-LONG"))
-    with pytest.raises(LoadFailed, match=MACHINE.name):
-        warehouse.load_star(too_long)
-    statuses = values(warehouse.namespace.read("load_log"), "status")
-    assert statuses == [("failed",)] + [("skipped",)] * 4
+@pytest.mark.parametrize(
+    "table, damage, fault",
+    [
+        (MACHINE, lambda rows: rows.replace("M2", "ELEVEN-LONG"), "1 too_long_rows"),
+        (FACT, lambda rows: rows.replace(300, None), "4 null_rows"),
+        (FACT, lambda rows: rows.replace(2, 1, "fact_sk"), "1 surplus_rows"),
+        (FACT, lambda rows: rows.replace(20240201, 20240202), "1 orphan_rows"),
+    ],
+)
+def test_a_star_that_breaks_a_declaration_is_refused(warehouse, stored_star, table, damage, fault):
+    before = facts_of(warehouse)
+    with pytest.raises(LoadRefused, match=f"{table.name} has {fault}"):
+        warehouse.load_star(stored_star.replacing(table, damage(stored_star[table])))
+    assert facts_of(warehouse) == before
+    assert last_load(warehouse) == [("refused", None)] * 5
+    warehouse.verify({FACT.name: len(STORED)})
     with pytest.raises(CheckFailed):
-        warehouse.verify({FACT.name: len(STORED)})
+        warehouse.verify({FACT.name: 0})
+
+
+def test_a_reader_keeps_its_star_while_all_new_readers_get_the_next(warehouse, arriving, labels):
+    before, under_way = facts_of(warehouse), warehouse.star()
+    reload.reload_strict(warehouse, arriving, *labels)
+    assert values(star_join(under_way), "fact_sk", "machine_id", "good_units") == before
+    assert facts_of(in_a_new_catalog(warehouse)) == RELOADED_FACTS
+    assert values(warehouse.namespace.read(FACT.name), "good_units") == [(111,), (222,), (300,)]
+
+    merge.merge_facts(warehouse, arriving)
+    assert facts_of(warehouse) == [(1, "M2", 222), (3, "M1", 300)]
+
+
+def test_a_repair_that_is_stopped_or_repeated_loses_and_doubles_no_row(
+    spark, warehouse, stored_star, monkeypatch
+):
+    third = stored_star.facts.where("fact_sk = 3").first().asDict()
+    faulty = [third, {**third, "good_units": 1}, {**third, "fact_sk": 9, "date_key": 19990101}]
+    facts = stored_star.facts.union(frame(spark, FACT, faulty))
+    warehouse.copy_from(stored_star.replacing(FACT, facts), [FACT])
+
+    def lose_power(*_):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Warehouse, "publish_version", lose_power)
+        repair.repair_facts(warehouse)
+    assert warehouse.star().facts.count() == 7
+    for _ in range(2):
+        assert values(repair.repair_facts(warehouse), "fact_sk", "good_units", "outcome") == [
+            (1, 300, "superseded"),
+            (2, 300, "kept"),
+            (3, 1, "kept"),
+            (3, 300, "repeated_key"),
+            (3, 300, "repeated_key"),
+            (4, 300, "kept"),
+            (9, 300, "orphan"),
+        ]
 
 
 def test_the_quarantine_keeps_records_unchanged(spark, warehouse, labels):
@@ -163,7 +217,7 @@ def half_merged(warehouse, arriving, monkeypatch):
 
 def test_a_reload_needs_nothing_that_a_dead_merge_left_behind(half_merged, arriving, labels):
     warehouse, stored_aside = half_merged
-    # Made-up damage to the scratch folder.
+    # Made-up damage to the copy.
     for file in stored_aside:
         file.write_bytes(b"unreadable")
     reload.reload_strict(warehouse, arriving, *labels)
@@ -172,12 +226,30 @@ def test_a_reload_needs_nothing_that_a_dead_merge_left_behind(half_merged, arriv
 
 
 def test_a_merge_that_dies_while_swapping_files_loses_no_facts(half_merged, arriving):
-    warehouse, _ = half_merged
+    warehouse, stored_aside = half_merged
+    scratch_folder = Path(urlparse(scratch_path(warehouse.spark)).path).parent
+    assert stored_aside and not any(file.is_relative_to(scratch_folder) for file in stored_aside)
     reopened = in_a_new_catalog(warehouse)
     merge.merge_facts(reopened, arriving)
     assert facts_of(reopened) == MERGED_FACTS
 
 
+def test_a_merge_of_scattered_dates_replaces_an_orphan_whose_date_it_adds(
+    spark, warehouse, stored_star
+):
+    orphaned = stored_star.facts.replace(20240201, 99991231)
+    warehouse.copy_from(stored_star.replacing(FACT, orphaned), [FACT])
+    dates = ["9999-12-31", "0001-01-01", "1582-10-10"]
+    late = records(*({"machine_id": "M3", "prod_date": date, "good_units": 7} for date in dates))
+    merged = merge.merge_facts(warehouse, frame(spark, RECORDS, late))
+    assert values(merged.where("fact_sk > 2"), "fact_sk", "date_key", "change_type") == [
+        (3, 20240101, "unchanged"),
+        (4, 99991231, "updated"),
+        (5, 10101, "inserted"),
+        (6, 15821010, "inserted"),
+    ]
+
+
 def test_merges_add_to_the_quarantine_without_repeating_a_record(spark, warehouse):
     before = facts_of(warehouse)
     for batch in (UNLOADABLE, UNLOADABLE[1:]):
