@@ -88,34 +88,34 @@ def latest_records(records: DataFrame, namespace: Namespace) -> StreamJob:
 def shift_oee(records: DataFrame, shifts: DataFrame, namespace: Namespace) -> StreamJob:
     """Keep ``shift_oee``: the plant's totals and OEE per date and shift, over current records.
 
-    The days that a batch touches are summed afresh. Subtracting corrected records instead would
-    let floating-point error pile up with every correction.
+    A batch adds its records to the totals and subtracts those that they replace. Ideal output is
+    kept as a decimal, so that no rounding error piles up with the corrections.
     """
     sums = dict.fromkeys(["planned_time_min", "run_time_min", "good_units"], "BIGINT")
-    counted = {**SLOT, "record_id": "BIGINT", **sums, "ideal_output": "DOUBLE"}
+    sums["ideal_output"] = "DECIMAL(38, 15)"
+    counted = {**SLOT, "record_id": "BIGINT", **sums}
     latest = KeyedTable(namespace, "shift_oee_records", counted, SLOT, day=F.col("full_date"))
     grain = {"full_date": "DATE", "shift_name": "STRING"}
-    reported = {**grain, "machines": "BIGINT", **sums, "oee_pct": "DOUBLE"}
-    totals = KeyedTable(namespace, "shift_oee", reported, grain, day=F.col("full_date"))
+    additive = {"machines": "BIGINT", **sums}
+    reported = {**grain, **additive, "oee_pct": "DOUBLE"}
+    totals = KeyedTable(namespace, "shift_totals", reported, grain, day=F.col("full_date"))
+    namespace.declare_view("shift_oee", f"SELECT * EXCEPT (ideal_output) FROM {totals.name}")
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        _, on_touched_days = concurrently(
-            batch.sparkSession,
-            lambda: latest.merge(batch, batch_id, _latest_per_slot),
-            lambda: latest.changes.on_days_of(batch),
-        )
-        summed = (
-            latest.current(batch, on_touched_days)
-            .groupBy(*grain)
-            .agg(
-                F.count("*").alias("machines"),
-                *(F.sum(column).alias(column) for column in sums),
-                oee_pct().alias("oee_pct"),
-            )
-        )
-        totals.upsert(summed, batch_id)
+    def add_up(rows: DataFrame) -> DataFrame:
+        summed = rows.groupBy(*grain).agg(*(F.sum(column).alias(column) for column in additive))
+        return summed.withColumn("oee_pct", oee_pct(lambda column: F.col(column).cast("double")))
 
-    rated = _in_known_slots(records, shifts).withColumn("ideal_output", ideal_output())
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        latest.merge(batch, batch_id, _latest_per_slot)
+        changed = latest.changed_in(batch, batch_id).withColumn("machines", F.lit(1))
+        signed = {
+            column: F.when(F.col("is_added"), F.col(column)).otherwise(-F.col(column))
+            for column in additive
+        }
+        totals.merge(changed.select(*grain, *named(signed)), batch_id, add_up)
+
+    ideal = ideal_output().cast(sums["ideal_output"])
+    rated = _in_known_slots(records, shifts).withColumn("ideal_output", ideal)
     usable = rated.where(all_present(counted)).select(*counted)
     return StreamJob(namespace, "shift_oee", usable, apply_batch)
 

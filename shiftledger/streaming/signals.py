@@ -72,7 +72,7 @@ def live_machine_monitor(
 def stop_sessions(signals: DataFrame, namespace: Namespace, gap_minutes: int = 20) -> StreamJob:
     """Keep ``stop_episodes``: runs of a machine's stop signals without a longer gap between them.
 
-    New signals are merged with the stored episodes that end late enough to reach them. Episodes
+    New signals are merged with the stored episodes within their own machine's reach. Episodes
     that grow or are joined by a late signal are retired, and the merged one takes their place.
     """
     kept = {**_SIGNAL, "stop_reason": "STRING"}
@@ -85,11 +85,13 @@ def stop_sessions(signals: DataFrame, namespace: Namespace, gap_minutes: int = 2
     )
 
     def within_reach(stops: DataFrame, batch_id: int) -> DataFrame:
-        earliest = F.to_date(F.min("event_time") - clock.minutes(gap_minutes))
-        (first_day,) = stops.select(earliest).first()
-        recent = (F.col("batch_id") < batch_id) & spans.changes.from_day(F.lit(first_day))
-        stopped_machines = broadcast_if_small(stops.select("machine_id").distinct())
-        return spans.current(stops, recent).join(stopped_machines, "machine_id", "left_semi")
+        gap = clock.minutes(gap_minutes)
+        ends = {"since": F.min("event_time") - gap, "until": F.max("event_time") + gap}
+        reach = materialize(stops.groupBy("machine_id").agg(*named(ends)))
+        (first_day,) = reach.select(F.min("since").cast("date").cast("string")).first()
+        recent = spans.changes.earlier_from_day(stops, batch_id, F.lit(first_day).cast("date"))
+        near = spans.current(recent).join(broadcast_if_small(reach), "machine_id")
+        return near.where("last_time >= since AND first_time <= until").drop(*ends)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         stops = seen.keep_unseen(batch, batch_id)

@@ -3,47 +3,112 @@
 Each micro-batch owns one ``batch_id`` partition and reads only earlier ones. When Spark replays a
 batch after a stop, the batch sees the same past and replaces its own output. What a batch needs
 of the past is stored aside first, since Spark does not overwrite any part of a table that it reads.
+
+Committed batches are folded together, eight at a time and then again in eights, so a table has a
+few dozen live batch partitions, and one more for every 4,096 batches of its age.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.operators.frames import few_values, union
+from shiftledger.functions.text import string_literal
+from shiftledger.operators.frames import union
 from shiftledger.operators.joins import broadcast_if_small
+from shiftledger.operators.pruning import on_dates
 from shiftledger.operators.staging import materialize
 from shiftledger.schema import Partition, Table
 from shiftledger.sources.namespace import Namespace
+from shiftledger.storage import add_marker, last_marker
 
 FIRST_BATCH = 0
+FOLD_EVERY = 8
 
+# The numbers of batches that one partition may hold.
+_SPANS = [FOLD_EVERY**power for power in range(5)]
 _ADDED, _RETIRED = "added", "retired"
+# Rows without a date are filed under this one.
+_NO_DAY = "0001-01-01"
 
 
 class AppendTable:
-    """A table to which each micro-batch adds its rows, in further folder ``levels`` if any."""
+    """A table to which each micro-batch adds its rows, in further folder ``levels`` if any.
+
+    ``<name>_batches`` has a partition for each ``span`` of batches from ``batch_id`` on, and the
+    view ``name`` shows the live ones. A fold writes a new partition and then moves the view to it.
+    The folded partitions leave the catalog, but their files stay for readers that are under way.
+    ``settle`` may drop rows that cancel out within a fold.
+    """
 
     def __init__(
-        self, namespace: Namespace, name: str, columns: Mapping[str, str], *levels: Partition
+        self,
+        namespace: Namespace,
+        name: str,
+        columns: Mapping[str, str],
+        *levels: Partition,
+        settle: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.name = namespace.qualified(name)
+        self._batches = namespace.qualified(f"{name}_batches")
+        self._markers = namespace.path(f"_folded/{name}")
         self._layout = Table(name, columns, partitions=levels)
-        batch = Partition("batch_id", "BIGINT", "batch_id")
-        namespace.declare(Table(name, columns, partitions=(batch, *levels)))
+        self._settle = settle
+        self._folded = int(last_marker(namespace.spark, self._markers) or 0)
+        owner = Partition("span", "INT", "span"), Partition("batch_id", "BIGINT", "batch_id")
+        namespace.declare(Table(f"{name}_batches", columns, partitions=(*owner, *levels)))
+        namespace.declare_view(name, self._live_rows())
+        if self._folded:
+            self._drop_folded(namespace.spark)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch, in place of any that an earlier try of it left."""
-        partition = ", ".join([f"batch_id = {batch_id}", *self._layout.partition_names])
-        statement = f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT * FROM {{rows}}"
-        rows.sparkSession.sql(statement, rows=rows.selectExpr(*self._layout.stored_columns))
+        self._insert(rows, 1, batch_id)
+        while self._folded + FOLD_EVERY <= batch_id:
+            self._fold_up_to(rows.sparkSession, self._folded + FOLD_EVERY)
 
     def stored(self, batch: DataFrame) -> DataFrame:
         """The stored rows, read through a micro-batch's own session so that its writes show."""
         return batch.sparkSession.table(self.name)
 
+    def _insert(self, rows: DataFrame, span: int, batch_id: int) -> None:
+        levels = ", ".join([f"span = {span}, batch_id = {batch_id}", *self._layout.partition_names])
+        statement = f"INSERT OVERWRITE {self._batches} PARTITION ({levels}) SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(statement, rows=rows.selectExpr(*self._layout.stored_columns))
+
+    def _fold_up_to(self, spark: SparkSession, end: int) -> None:
+        span = max(span for span in _SPANS if end % span == 0)
+        rows = spark.table(self.name).where(F.col("batch_id").between(end - span, end - 1))
+        settled = self._settle(rows).hint("rebalance", *self._layout.partition_names)
+        self._insert(materialize(settled), span, end - span)
+        add_marker(spark, self._markers, f"{end:012}")
+        self._folded = end
+        spark.sql(f"ALTER VIEW {self.name} AS {self._live_rows()}")
+        self._drop_folded(spark)
+
+    def _first_live(self, span: int) -> int:
+        """The batch from which on partitions of a span are not yet part of a longer one."""
+        return 0 if span == _SPANS[-1] else self._folded - self._folded % (span * FOLD_EVERY)
+
+    def _live_rows(self) -> str:
+        unfolded = (f"span = {span} AND batch_id >= {self._first_live(span)}" for span in _SPANS)
+        return f"""SELECT * EXCEPT (span) FROM {self._batches}
+                   WHERE ({' OR '.join(unfolded)})
+                     AND (span = 1 OR batch_id + span <= {self._folded})"""
+
+    def _drop_folded(self, spark: SparkSession) -> None:
+        folded = []
+        for (path,) in spark.sql(f"SHOW PARTITIONS {self._batches}").collect():
+            levels = dict(level.split("=") for level in unquote(path).split("/"))
+            if int(levels["batch_id"]) < self._first_live(int(levels["span"])):
+                values = (f"{name} = {string_literal(value)}" for name, value in levels.items())
+                folded.append(f"PARTITION ({', '.join(values)})")
+        if folded:
+            spark.sql(f"ALTER TABLE {self._batches} DROP {', '.join(folded)}")
+
 
 class DatedTable(AppendTable):
     """An append table that is read back by date. ``day`` gives a row's date.
@@ -58,26 +123,24 @@ class DatedTable(AppendTable):
         columns: Mapping[str, str],
         day: Column,
         *levels: Partition,
+        **options,
     ):
         week = Partition("week", "DATE", "trunc(day, 'week')")
-        super().__init__(namespace, name, {**columns, "day": "DATE"}, *levels, week)
-        self._day = day
+        super().__init__(namespace, name, {**columns, "day": "DATE"}, *levels, week, **options)
+        self._day = F.coalesce(day, F.lit(_NO_DAY).cast("date"))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         super().append(rows.withColumn("day", self._day), batch_id)
 
-    def on_days_of(self, rows: DataFrame) -> Column:
-        """A filter for the stored rows of the days in which these rows fall."""
-        found = few_values(rows, F.unix_date(self._day))
-        days = [F.date_from_unix_date(F.lit(day)) for day in found if day is not None]
-        weeks = [F.trunc(day, "week") for day in days]
-        on_days = F.col("week").isin(weeks) & F.col("day").isin(days)
-        return on_days | F.isnull("week") if None in found else on_days
+    def earlier_on_days_of(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches stored on the days in which these rows fall."""
+        days = rows.select(F.trunc(self._day, "week").alias("week"), self._day.alias("day"))
+        return on_dates(self.stored(rows).where(F.col("batch_id") < batch_id), days)
 
-    @staticmethod
-    def from_day(first_day: Column) -> Column:
-        """A filter for the stored rows of a day and all later ones."""
-        return (F.col("week") >= F.trunc(first_day, "week")) & (F.col("day") >= first_day)
+    def earlier_from_day(self, batch: DataFrame, batch_id: int, first_day: Column) -> DataFrame:
+        """What earlier batches stored on a day and all later ones."""
+        recent = (F.col("week") >= F.trunc(first_day, "week")) & (F.col("day") >= first_day)
+        return self.stored(batch).where((F.col("batch_id") < batch_id) & recent)
 
 
 class SeenRows:
@@ -103,8 +166,7 @@ class SeenRows:
         unseen = rows.select(*self._columns).distinct()
         if batch_id != FIRST_BATCH:
             arrived = materialize(unseen)
-            past = _before(batch_id) & self._table.on_days_of(arrived)
-            earlier = self._table.stored(rows).where(past).select(*self._key)
+            earlier = self._table.earlier_on_days_of(arrived, batch_id).select(*self._key)
             repeats = materialize(_filter_by_key(earlier, arrived, self._key, "left_semi"))
             unseen = _filter_by_key(arrived, repeats, self._key, "left_anti")
         self._table.append(unseen, batch_id)
@@ -135,6 +197,7 @@ class KeyedTable:
             {**columns, "added_in": "BIGINT"},
             day,
             Partition("change", "STRING", "change"),
+            settle=lambda rows: union(self._unmatched(rows, kind) for kind in (_ADDED, _RETIRED)),
         )
         self._columns = list(columns)
         self._key = list(key)
@@ -147,12 +210,14 @@ class KeyedTable:
                 USING ({', '.join(self._version)})""",
         )
 
-    def current(self, batch: DataFrame, condition: Column) -> DataFrame:
-        """The rows that are current by the changes of some batches and days, with ``added_in``."""
-        changes = self.changes.stored(batch).where(condition)
-        added, retired = (changes.where(F.col("change") == kind) for kind in (_ADDED, _RETIRED))
-        current = _filter_by_key(added, retired, self._version, "left_anti")
-        return current.select(*self._columns, "added_in")
+    def current(self, changes: DataFrame) -> DataFrame:
+        """The rows that are current by some of the stored changes, with ``added_in``."""
+        return self._unmatched(changes, _ADDED).select(*self._columns, "added_in")
+
+    def changed_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that a batch added or retired, with ``is_added`` to tell which."""
+        changes = self.changes.stored(batch).where(F.col("batch_id") == batch_id)
+        return changes.select(*self._columns, (F.col("change") == _ADDED).alias("is_added"))
 
     def revise(self, added: DataFrame, batch_id: int, retired: DataFrame | None = None) -> None:
         """Add rows and retire others, which come from ``current``, in one write."""
@@ -185,13 +250,15 @@ class KeyedTable:
             self.revise(fresh, batch_id)
             return
         fresh = materialize(fresh)
-        on_same_days = self.current(fresh, _before(batch_id) & self.changes.on_days_of(fresh))
+        on_same_days = self.current(self.changes.earlier_on_days_of(fresh, batch_id))
         held = materialize(_filter_by_key(on_same_days, fresh, self._key, "left_semi"))
         self.revise(successors(fresh, held.drop("added_in")), batch_id, retired=held)
 
-
-def _before(batch_id: int) -> Column:
-    return F.col("batch_id") < batch_id
+    def _unmatched(self, changes: DataFrame, kind: str) -> DataFrame:
+        """The changes of one kind, without those that a change of the other kind cancels."""
+        is_kind = F.col("change") == kind
+        others = changes.where(~is_kind)
+        return _filter_by_key(changes.where(is_kind), others, self._version, "left_anti")
 
 
 def _filter_by_key(rows: DataFrame, others: DataFrame, key: list[str], how: str) -> DataFrame:

@@ -13,6 +13,7 @@ from shiftledger.plans.catalog import jobs
 from shiftledger.plans.cross_checks import cross_check_sql
 from shiftledger.schema import EXPORTS, RECORDS, SIGNALS
 from shiftledger.session import changed_settings
+from shiftledger.sources.namespace import Namespace
 from shiftledger.sources.tables import stream_table
 from shiftledger.streaming.records import latest_records
 from shiftledger.streaming.runner import StreamJob
@@ -125,3 +126,31 @@ def test_a_batch_reads_only_its_days_and_writes_only_its_keys(spark, namespace,
         ("added", "M1", 7, 2),
         ("retired", "M1", 300, 1),
     ]
+
+
+def test_many_batches_fold_into_few_partitions_and_change_no_result(
+    spark, namespace, tmp_path, monkeypatch
+):
+    def correction(part):
+        late = {"prod_date": "soon", "machine_id": f"M{part % 3}"}
+        return {RECORDS: records({"good_units": part}, late, first_id=10 * part)}
+
+    def job(namespace):
+        return latest_records(stream_table(spark, folder, RECORDS, files_per_batch=1), namespace)
+
+    def lose_power(*_):
+        raise OSError("made-up failure")
+
+    for part in range(20):
+        folder = write_tables(tmp_path / "data", correction(part), part)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up"):
+        patched.setattr("shiftledger.streaming.tables.add_marker", lose_power)
+        job(namespace).catch_up()
+    assert values(job(namespace).read(), "sum(versions)") == [(2 * 9,)]
+
+    compare_with_sql(job(namespace).catch_up(), cross_check_sql("stream_latest_record"), folder)
+    reopened = Namespace(spark, f"{namespace.name}_again", namespace.location)
+    assert values(job(reopened).read(), "versions") == [(6,), (7,), (7,), (20,)]
+    for catalog in (namespace, reopened):
+        live = catalog.read("current_records_changes_batches").select("batch_id", "span").distinct()
+        assert values(live) == [(0, 8), (8, 8), (16, 1), (17, 1), (18, 1), (19, 1)]
