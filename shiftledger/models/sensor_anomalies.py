@@ -1,34 +1,44 @@
 """Early warnings from hours in which a running machine departs from its own normal readings.
 
 Normal is a median and a robust spread, so the faults in the training data do not widen it. A
-machine with too few hours of its own is held against all machines of its type.
+machine's baseline is a blend of its own and that of its type, in which its own weighs more with
+every hour that it has run.
 
 Any large departure is an anomaly. A warning is narrower: wear makes a machine both hotter and
-rougher, so it is raised where the two readings are high together, even if neither is extreme.
+rougher, so it is raised where the two readings are high together, even if neither is extreme. The
+hours fall into three periods: the first gives the baselines, the second the warning threshold, and
+the last is held out to show what the warnings are worth.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftledger.analytics.signals import RUNNING, STOPPED, in_state, placed_signals
 from shiftledger.functions import clock
-from shiftledger.functions.columns import is_true, or_zero
+from shiftledger.functions.columns import named, or_zero
 from shiftledger.functions.measures import percent
+from shiftledger.operators.frames import union
 from shiftledger.operators.joins import broadcast_if_small, lookup
 from shiftledger.operators.staging import materialize, scratch_scope
 from shiftledger.rules import BREAKDOWN
 from shiftledger.sources.namespace import Namespace
 
-MIN_TRAINING_HOURS = 8
+TRAINING, VALIDATION, HELD_OUT = "training", "validation", "held_out"
+# The shares of all clock hours after which training and validation end.
+TRAINING_ENDS, VALIDATION_ENDS = 0.6, 0.8
+# With this many training hours, a machine's own baseline weighs as much as its type's.
+TYPE_HOURS = 2
 ANOMALY_SCORE = 4.0
-WARNING_SCORE = 2.5
+# This share of the validation hours gets a warning, but none with less than the least wear.
+WARNING_RATE, LEAST_WEAR = 0.05, 1.5
+TREND_HOURS = 24
 
 # The readings, each with the least spread assumed for it: about the resolution of its sensor.
-_LEAST_SPREAD = {"temperature_c": 0.5, "vibration_mm_s": 0.1, "units_per_signal": 1.0}
+_LEAST_SPREAD = {"temperature_c": 0.5, "vibration_mm_s": 0.1, "units": 4.0}
 # What a working sensor can report.
 _POSSIBLE = {"temperature_c": (-273, 10_000), "vibration_mm_s": (0, 10_000)}
 _NORMAL_QUARTILE_RANGE = 1.349
@@ -36,75 +46,82 @@ _QUARTILE_ACCURACY = 1_000
 
 
 def running_hours(signals: DataFrame, machines: DataFrame) -> DataFrame:
-    """Each machine's readings per clock hour while it runs.
+    """Each machine's units and readings per clock hour in which it ran.
 
-    Impossible values, such as NaN and the fault code -999, are left out, and so are each hour's
-    extremes, because a lone spike is a sensor's glitch. The pace is the highest count of a signal,
-    because signals that follow each other closely carry partial counts.
+    Impossible values, such as NaN and the fault code -999, are left out. A reading is the hour's
+    lower median, so a lone glitch does not move it, and ``peak_<reading>`` is its highest value.
     """
 
-    def if_possible(sensor: str) -> Column:
+    def while_running(sensor: str) -> Column:
         value = F.col("sensors")[sensor]
-        return F.when(value.between(*_POSSIBLE[sensor]), value).alias(sensor)
+        return F.when(in_state(RUNNING) & value.between(*_POSSIBLE[sensor]), value).alias(sensor)
 
-    def without_spikes(sensor: str) -> Column:
-        inner_mean = (F.sum(sensor) - F.min(sensor) - F.max(sensor)) / (F.count(sensor) - 2)
-        return F.when(F.count(sensor) > 2, inner_mean).otherwise(F.min(sensor)).alias(sensor)
-
-    running = placed_signals(signals).where(in_state(RUNNING))
-    readings = running.select(
+    readings = placed_signals(signals).select(
         "signal_id",
         "machine_id",
         _hour_start(),
+        in_state(RUNNING).alias("running"),
         (F.col("good_units").cast("double") + or_zero("defective_units")).alias("units"),
-        *map(if_possible, _POSSIBLE),
+        *map(while_running, _POSSIBLE),
     )
+    # An hour with a stop makes fewer units for a known reason, so its pace is not judged.
+    pace = F.when(F.every("running"), F.sum("units"))
+    summary = {"signals": F.count_if("running"), "units": pace}
+    for sensor in _POSSIBLE:
+        summary[sensor] = F.percentile_approx(sensor, 0.5, _QUARTILE_ACCURACY)
+        summary[f"peak_{sensor}"] = F.max(sensor)
+    hours = readings.distinct().groupBy("machine_id", "hour_start").agg(*named(summary))
     types = broadcast_if_small(machines.select("machine_id", "machine_type"))
-    return (
-        readings.distinct()
-        .groupBy("machine_id", "hour_start")
-        .agg(
-            F.count("*").alias("signals"),
-            *map(without_spikes, _POSSIBLE),
-            F.max("units").alias("units_per_signal"),
-        )
-        .join(types, "machine_id", "left")
-        .fillna("(unknown)", ["machine_type"])
-    )
+    typed = hours.where(F.col("signals") > 0).join(types, "machine_id", "left")
+    return typed.fillna("(unknown)", ["machine_type"])
 
 
 def learn_baselines(hours: DataFrame, per: str) -> DataFrame:
-    """For each value of ``per`` and each reading, the quartiles; null with too few hours."""
+    """For each value of ``per`` and each reading, its ``hours``, ``center`` and ``spread``."""
 
-    def quartiles(reading: str) -> Column:
-        found = F.percentile_approx(reading, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-        return F.when(F.count(reading) >= MIN_TRAINING_HOURS, found).alias(f"{reading}_per_{per}")
+    def baseline(reading: str) -> Column:
+        quartiles = F.percentile_approx(reading, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
+        spread = (quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE
+        fields = {"hours": F.count(reading), "center": quartiles[1], "spread": spread}
+        return F.struct(*named(fields)).alias(f"{reading}_per_{per}")
 
-    return hours.groupBy(per).agg(*map(quartiles, _LEAST_SPREAD))
+    return hours.groupBy(per).agg(*map(baseline, _LEAST_SPREAD))
 
 
 def score_hours(hours: DataFrame, per_machine: DataFrame, per_type: DataFrame) -> DataFrame:
-    """Add each reading's robust z-score, and from those the anomaly and wear scores and flags."""
+    """Add each reading's robust z-score, the anomaly score and flag, and wear with its trend.
 
-    def z_score(reading: str) -> Column:
-        quartiles = F.coalesce(f"{reading}_per_machine_id", f"{reading}_per_machine_type")
-        spread = (quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE
-        departure = F.col(reading) - quartiles[1]
-        return (departure / F.greatest(spread, F.lit(_LEAST_SPREAD[reading]))).alias(f"{reading}_z")
+    ``<reading>_own_weight`` says which baseline was used: 1 would be the machine's alone, and 0 is
+    its type's. With neither, it is null, and so are the scores and flags that need it.
+    """
+    compared_readings = {}
+    for reading, least_spread in _LEAST_SPREAD.items():
+        own, usual = F.col(f"{reading}_per_machine_id"), F.col(f"{reading}_per_machine_type")
+        weight = F.when(usual["hours"] > 0, or_zero(own["hours"] / (own["hours"] + TYPE_HOURS)))
+        center, spread = (
+            weight * or_zero(own[part]) + (1 - weight) * usual[part]
+            for part in ("center", "spread")
+        )
+        z_score = (F.col(reading) - center) / F.greatest(spread, F.lit(least_spread))
+        compared_readings.update({f"{reading}_own_weight": weight, f"{reading}_z": z_score})
 
     sizes = {reading: F.abs(f"{reading}_z") for reading in _LEAST_SPREAD}
     score = F.greatest(*sizes.values())
     main_departure = F.coalesce(*(F.when(size == score, name) for name, size in sizes.items()))
-    wear = (or_zero("temperature_c_z") + or_zero("vibration_mm_s_z")) / math.sqrt(2)
+    heat, shaking = F.col("temperature_c_z"), F.col("vibration_mm_s_z")
+    wear = F.coalesce((heat + shaking) / math.sqrt(2), heat, shaking)
+    hour_no = F.unix_date(F.to_date("hour_start")) * 24 + F.hour("hour_start")
+    just_before = Window.partitionBy("machine_id").orderBy(hour_no).rangeBetween(-TREND_HOURS, -1)
+
     with_own = hours.join(broadcast_if_small(per_machine), "machine_id", "left")
     compared = lookup(with_own, per_type, ["machine_type"])
-    return compared.select(*hours.columns, *map(z_score, _LEAST_SPREAD)).withColumns(
+    return compared.select(*hours.columns, *named(compared_readings)).withColumns(
         {
             "anomaly_score": score,
             "main_departure": main_departure,
-            "is_anomaly": is_true(score >= ANOMALY_SCORE),
+            "is_anomaly": score >= ANOMALY_SCORE,
             "wear_score": wear,
-            "is_warning": wear >= WARNING_SCORE,
+            "wear_trend": wear - F.avg(wear).over(just_before),
         }
     )
 
@@ -127,7 +144,7 @@ def warning_quality(scores: DataFrame, signals: DataFrame, horizon_hours: int =
     return (
         scores.where(hour <= last_judged)
         .join(run_ups, ["machine_id", "hour_start"], "left")
-        .groupBy("in_training", "is_warning")
+        .groupBy("period", "is_warning")
         .agg(F.count("*").alias("hours"), F.count("broke_down").alias("hours_before_breakdown"))
         .withColumn("breakdown_pct", percent("hours_before_breakdown", "hours"))
     )
@@ -135,25 +152,40 @@ def warning_quality(scores: DataFrame, signals: DataFrame, horizon_hours: int =
 
 @scratch_scope()
 def detect_signal_anomalies(
-    signals: DataFrame, machines: DataFrame, namespace: Namespace, unseen_hours: int = 16
+    signals: DataFrame, machines: DataFrame, namespace: Namespace, history: DataFrame | None = None
 ) -> DataFrame:
-    """Learn from all but the latest hours, store the baselines, and score every hour with them.
+    """Learn and store the baselines, choose the warning threshold, and score every hour.
 
-    The scores are published as ``signal_scores`` and their quality as ``signal_warning_quality``.
+    ``history`` holds earlier signals. Baselines are only as good as the cycles of wear and repair
+    that they span, so give it some weeks. The scores are published as ``signal_scores`` and their
+    quality as ``signal_warning_quality``.
     """
-    hours = materialize(running_hours(signals, machines))
-    last_learned = hours.select(F.max("hour_start") - clock.minutes(60 * unseen_hours)).scalar()
-    hours = hours.withColumn("in_training", F.col("hour_start") <= last_learned)
+    signals = signals if history is None else union([history, signals])
+    hours = _with_period(materialize(running_hours(signals, machines)))
+    training = hours.where(F.col("period") == TRAINING)
     baselines = namespace.publish_all(
         {
-            f"signal_baselines_per_{per}": learn_baselines(hours.where("in_training"), per)
+            f"signal_baselines_per_{per}": learn_baselines(training, per)
             for per in ("machine_id", "machine_type")
         }
     )
-    scores = namespace.publish("signal_scores", score_hours(hours, *baselines.values()))
+    scored = score_hours(hours, *baselines.values())
+    rare_wear = F.percentile_approx("wear_score", 1 - WARNING_RATE)
+    validation = scored.where(F.col("period") == VALIDATION)
+    (threshold,) = validation.select(F.greatest(rare_wear, F.lit(LEAST_WEAR))).first()
+    verdict = {"warning_threshold": F.lit(threshold), "is_warning": F.col("wear_score") > threshold}
+    scores = namespace.publish("signal_scores", scored.withColumns(verdict))
     namespace.publish("signal_warning_quality", warning_quality(scores, signals))
     return scores
 
 
+def _with_period(hours: DataFrame) -> DataFrame:
+    """Add each hour's ``period``. The first hour always trains, however short the feed."""
+    ends = F.percentile_approx("hour_start", [TRAINING_ENDS, VALIDATION_ENDS])
+    ends, hour = hours.select("hour_start").distinct().select(ends).scalar(), F.col("hour_start")
+    period = F.when(hour <= ends[0], TRAINING).when(hour <= ends[1], VALIDATION).otherwise(HELD_OUT)
+    return hours.withColumn("period", period)
+
+
 def _hour_start() -> Column:
     return F.window("event_time", "1 hour")["start"].alias("hour_start")

@@ -13,9 +13,10 @@ from shiftledger.models import (
     reason_imputation,
     sensor_anomalies,
 )
-from shiftledger.schema import MACHINE, REASON, RECORDS, SIGNALS
+from shiftledger.schema import MACHINE, REASON, RECORDS, SIGNAL_HISTORY, SIGNALS
 from shiftledger.sources.namespace import Namespace
-from shiftledger.sources.tables import read_star, read_table
+from shiftledger.sources.tables import read_star, read_table, table_path
+from shiftledger.storage import path_exists
 
 
 def oee_factor_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +89,11 @@ def signal_anomaly_model(
 ) -> DataFrame:
     """Learn each machine's normal readings and score every running hour against them.
 
-    Heat, vibration or pace that departs from a machine's own normal can warn of a breakdown.
+    Heat, vibration or pace that departs from a machine's own normal can warn of a breakdown. The
+    archive of earlier signals is used too, if the folder has one.
     """
     signals, machines = read_table(spark, data_dir, SIGNALS), read_table(spark, data_dir, MACHINE)
     namespace = target or Namespace.scratch(spark)
-    return sensor_anomalies.detect_signal_anomalies(signals, machines, namespace)
+    archived = path_exists(spark, table_path(data_dir, SIGNAL_HISTORY))
+    history = read_table(spark, data_dir, SIGNAL_HISTORY) if archived else None
+    return sensor_anomalies.detect_signal_anomalies(signals, machines, namespace, history)

@@ -22,7 +22,7 @@ from shiftledger.plans import predictions
 from shiftledger.rules import BREAKDOWN, REASONS
 from shiftledger.schema import FACT, MACHINE, RECORDS, SIGNALS
 from shiftledger.sources.tables import read_star
-from tests.support import frame, records, sql_rows, values
+from tests.support import frame, given_tables, records, sql_rows, values
 
 
 def with_changed_facts(star, **changed):
@@ -271,9 +271,9 @@ def test_a_hot_hour_is_flagged_and_sensor_faults_are_not(spark, namespace):
         frame(spark, SIGNALS, signals), frame(spark, MACHINE, []), namespace
     )
     assert scored.count() == 96
-    shown = ("machine_id", "hour_start", "main_departure", "in_training")
+    shown = ("machine_id", "hour_start", "main_departure", "period")
     assert values(scored.where("is_warning"), *shown) == [
-        ("COOL", start + datetime.timedelta(hours=40), "temperature_c", False)
+        ("COOL", start + datetime.timedelta(hours=40), "temperature_c", "held_out")
     ]
 
 
@@ -298,8 +298,38 @@ def test_mild_wear_warns_of_the_breakdown_and_a_lone_spike_does_not(spark, names
         frame(spark, SIGNALS, signals + odd), frame(spark, MACHINE, []), namespace
     )
     assert scored.where("is_anomaly").isEmpty()
-    unseen = namespace.read("signal_warning_quality").where("NOT in_training")
+    unseen = namespace.read("signal_warning_quality").where("period = 'held_out'")
     assert values(unseen, "is_warning", "hours", "hours_before_breakdown") == [
         (False, 9, 2),
         (True, 2, 2),
     ]
+
+
+def test_a_single_hour_shows_its_peak_and_names_its_baseline(spark, namespace):
+    def signal(signal_id, machine_id, temperature):
+        return {
+            "signal_id": signal_id,
+            "machine_id": machine_id,
+            "event_time": datetime.datetime(2024, 1, 1, 8, signal_id),
+            "run_state": "RUNNING",
+            "sensors": {"temperature_c": temperature},
+        }
+
+    signals = [signal(1, "M1", 50.0), signal(2, "M1", 140.0), signal(3, "BARE", None)]
+    machines = frame(spark, MACHINE, [{"machine_id": "M1", "machine_type": "Lathe"}])
+    scored = sensor_anomalies.detect_signal_anomalies(
+        frame(spark, SIGNALS, signals), machines, namespace
+    )
+    shown = ("peak_temperature_c", "temperature_c_own_weight", "is_anomaly", "is_warning")
+    assert values(scored, "machine_id", *shown) == [
+        ("BARE", None, None, None, None),
+        ("M1", 140.0, 0.3333, False, False),
+    ]
+
+
+def test_warnings_are_rare_and_double_the_odds_of_a_breakdown_in_held_out_hours(spark, namespace):
+    predictions.signal_anomaly_model(spark, given_tables("sf0.1"), namespace)
+    held_out = namespace.read("signal_warning_quality").where("period = 'held_out'")
+    quiet, warned = held_out.dropna().orderBy("is_warning").collect()
+    assert 0.03 < warned.hours / (warned.hours + quiet.hours) < 0.08
+    assert warned.breakdown_pct > 2 * quiet.breakdown_pct
