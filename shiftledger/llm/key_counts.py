@@ -22,6 +22,8 @@ from shiftledger.llm.documents import keyed_texts
 
 BLOCK_BYTES = 4 << 20
 
+_BYTES_PER_KEY = 16
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -32,9 +34,14 @@ class Blocks:
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-        """As many blocks as it takes for each to hold about ``block_bytes`` of text."""
-        total = docs.agg(F.sum(F.octet_length("text"))).first()[0]
-        count = max(1, math.ceil((total or 0) / block_bytes))
+        """As many blocks as it takes for each to hold about ``block_bytes`` of text.
+
+        From about a terabyte on, blocks grow with the square root of the corpus, to 40 MB at
+        100 TB. There are then never more blocks than keys in a block, so a key that every block
+        holds at most doubles the work of its range.
+        """
+        total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        count = max(1, min(math.ceil(total / block_bytes), math.isqrt(total // _BYTES_PER_KEY)))
         block = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(count))
         return cls(keyed_texts(docs).withColumn("block", block), count)
 

@@ -58,7 +58,7 @@ class Lexicon:
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Every row with a ``score`` from 0 to 1, from its text alone. A null or empty text scores 0."""
+    """Every row with a ``score`` from 0 to 1, from its text alone. Null or empty text scores 0."""
     density = _density(docs.sparkSession, lexicon)
     return docs.withColumn("score", 1 - lexicon.threshold / (density + lexicon.threshold))
 

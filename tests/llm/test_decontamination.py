@@ -45,7 +45,8 @@ def test_items_of_any_size_are_found_in_documents_of_any_size(spark, search):
 
     rows = [(n, quoting(rng.choice(items)[1])) for n in range(400)] + odd_rows()
     found = find_benchmark_items(documents(spark, rows), item_table(spark, items), search)
-    found, expected = set(bag(found, "key.doc_id", "item_id", "containment")), brute_force(rows, items)
+    found = set(bag(found, "key.doc_id", "item_id", "containment"))
+    expected = brute_force(rows, items)
     assert len(expected) > 150
     assert found <= expected and len(found) >= 0.99 * len(expected)
 

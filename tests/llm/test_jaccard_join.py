@@ -85,8 +85,8 @@ def test_pairs_hold_every_link_between_different_sets(spark):
 
 
 def test_a_large_group_of_near_copies_costs_about_one_pair_per_member(spark, monkeypatch):
-    original = [f"w{number}" for number in range(200)]
-    rows = [(n, " ".join([*original[: n % 200], f"x{n}", *original[n % 200 :]])) for n in range(900)]
+    base = [f"w{number}" for number in range(200)]
+    rows = [(n, " ".join([*base[: n % 200], f"x{n}", *base[n % 200 :]])) for n in range(900)]
     counted, count_overlaps = [], jaccard_join._Join.links
 
     def counting(join, pairs):
