@@ -2,10 +2,14 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given.
+
+    python corpus_pipeline.py /corpus /corpus/training_mix
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from shiftledger.llm.mixing import mix_sources, weights_in_turn
 from shiftledger.llm.pii import redact_personal_data
 from shiftledger.llm.quality import drop_low_quality
 from shiftledger.llm.sharing import stored
+from shiftledger.operators.staging import scratch_scope
+from shiftledger.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = stored(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Write the training mix, and remove what was stored along the way."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix, as Parquet")
+    options = parser.parse_args()
+    with scratch_scope():
+        run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
