@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,6 +16,8 @@ from shiftledger.operators.staging import materialize
 from shiftledger.schema import REASON
 from shiftledger.star import Star
 
+log = logging.getLogger(__name__)
+
 PROFILE = ("availability_pct", "performance_pct", "quality_pct", "unplanned_pct")
 
 _NO_SPREAD = 1e-9
@@ -64,4 +68,6 @@ def _fit(points: DataFrame, clusters: int, seed: int, total_variation: float) ->
         attempts.append((empty, left, restart, model))
         if left < _NO_SPREAD or (not empty and left <= total_variation / 2):
             break
+    else:
+        log.warning("no start gave %d clusters that explain half the variation", clusters)
     return min(attempts)[-1]

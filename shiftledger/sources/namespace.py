@@ -113,9 +113,12 @@ class Namespace:
         self._moved[table.name] = folder
         if self.spark.catalog.tableExists(name):
             described = self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()
-            (declared,) = (row.data_type for row in described if row.col_name == "Location")
-            if folder not in (declared, unquote(declared)):
-                self.spark.sql(f"DROP TABLE {name}")
+            details = {row.col_name: row.data_type for row in described}
+            if folder in (details["Location"], unquote(details["Location"])):
+                return
+            if details["Type"] != "EXTERNAL":
+                raise ValueError(f"{name} is not external, so moving it would delete its rows")
+            self.spark.sql(f"DROP TABLE {name}")
 
     def declare_view(self, name: str, query: str) -> None:
         """Define a lasting view over tables of the catalog."""
