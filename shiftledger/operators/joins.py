@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.columns import ColumnOrName, named
+from shiftledger.functions.columns import named
 from shiftledger.functions.text import quoted
 from shiftledger.operators.frames import constant_table, shuffle_partitions
 from shiftledger.operators.staging import materialize
@@ -63,7 +63,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         marked = side.withColumn("_digest", digest).join(hot_keys, "_digest", "left")
         return marked.withColumn("_salt", salt).drop("_digest", "_pieces")
 
-    salted_rows = salted(rows, F.pmod(F.hash(*_telling_columns(rows, keys)), pieces))
+    salted_rows = salted(rows, F.pmod(_salt_source(rows, keys), pieces))
     salted_table = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
@@ -93,11 +93,11 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], digest: Column) -> list[tupl
     return [(key, math.ceil(count / piece)) for key, count in counts.items() if count > piece]
 
 
-def _telling_columns(rows: DataFrame, keys: Sequence[str]) -> list[ColumnOrName]:
+def _salt_source(rows: DataFrame, keys: Sequence[str]) -> Column:
     """What tells the rows of one key apart: their ids, or without any, their input partition.
 
     Unlike a random salt, both are the same when a task is tried again. Ids come first because
     Spark pushes no filter through an expression that uses the partition.
     """
     ids = [name for name, sql_type in rows.dtypes if sql_type == "bigint" and name not in keys]
-    return list(map(quoted, ids)) or [F.spark_partition_id()]
+    return F.hash(*map(quoted, ids)) if ids else F.spark_partition_id()

@@ -233,9 +233,8 @@ def test_a_short_shift_weighs_less_in_the_pooled_oee_than_in_the_mean(spark, tmp
 def test_reconciliation_compares_the_latest_record_with_all_its_facts(spark, tmp_path):
     as_recorded = fact(0, 300, reason="Tool Change", down=60, defective=20)
     facts = [as_recorded, {**as_recorded, "machine_sk": 2}, fact(0, 10, machine=2)]
-    feed = records(
-        {"good_units": 1}, {}, {"machine_id": "M2"}, {"machine_id": "M9"}, {"prod_date": "2030-01-01"}
-    )
+    not_loaded = {"prod_date": "2030-01-01"}
+    feed = records({"good_units": 1}, {}, {"machine_id": "M2"}, {"machine_id": "M9"}, not_loaded)
     write_tables(tmp_path, {RECORDS: feed})
     compared = checks.source_warehouse_reconciliation(spark, plant(tmp_path, facts))
     assert values(compared.drop("full_date", "shift_name")) == [
