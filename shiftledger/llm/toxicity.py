@@ -33,7 +33,9 @@ PADDING_WORDS = 20
 MAX_TERMS = 50_000
 # A learned term is, with this many standard deviations of confidence, this many times as frequent
 # in toxic texts as in others.
-CONFIDENCE_Z, MIN_LIFT = 3.0, 6.0
+CONFIDENCE_Z, MIN_LIFT = 3.0, 3.0
+# Among a large vocabulary, many words turn up two or three times in toxic texts by chance alone.
+MIN_TOXIC_USES = 4
 STEM_LENGTHS, MIN_WORDS_PER_STEM = (4, 5, 6, 7, 8), 4
 
 _DENSITY_BANDS = 500
@@ -83,12 +85,15 @@ def learn_lexicon(
     toxic, clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return known
-    # The lower end of the Wilson interval for the toxic share of a term's uses.
+    # The lower end of the Wilson interval for the toxic share of a term's uses. Its square is the
+    # weight, so that a few doubtful terms do not add up to a sure one.
     hits, uses, z = F.col("toxic"), F.col("toxic") + F.col("clean"), CONFIDENCE_Z
-    weight = (hits + z**2 / 2 - z * F.sqrt(hits * (1 - hits / uses) + z**2 / 4)) / (uses + z**2)
-    weighted = words.unionByName(_stem_evidence(words)).select("term", weight.alias("weight"))
-    telling = weighted.where(F.col("weight") >= min(0.75, 1 / (1 + clean / toxic / MIN_LIFT)))
-    learned = dict(telling.orderBy(F.desc("weight"), "term").take(max_terms))
+    share = (hits + z**2 / 2 - z * F.sqrt(hits * (1 - hits / uses) + z**2 / 4)) / (uses + z**2)
+    least_share = min(0.75, 1 / (1 + clean / toxic / MIN_LIFT))
+    candidates = words.unionByName(_stem_evidence(words))
+    telling = candidates.where((hits >= MIN_TOXIC_USES) & (share >= least_share))
+    weighted = telling.select("term", (share**2).alias("weight"))
+    learned = dict(weighted.orderBy(F.desc("weight"), "term").take(max_terms))
 
     lexicon = dataclasses.replace(known, terms={**learned, **known.terms})
     return dataclasses.replace(lexicon, threshold=_best_threshold(examples, lexicon))
