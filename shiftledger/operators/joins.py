@@ -42,15 +42,23 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, among which one key may be very frequent, to a table that is unique on the keys.
 
-    A small table is broadcast. Beyond the limit both sides are shuffled, and the rows of each hot
-    key are salted into pieces, each of which gets its own copy of that key's table row. Exact
-    copies of a row share a piece, which adaptive execution splits further if it is too large.
+    A small table is broadcast. Beyond the limit, this is a ``salted_join``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
 
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join by shuffle, in which the rows of each hot key are salted into pieces.
+
+    Each piece gets its own copy of that key's table rows. Exact copies of a row share a piece,
+    which adaptive execution splits further if it is too large.
+    """
     digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     hot = _hot_keys(rows, keys, digest)
     if not hot:
