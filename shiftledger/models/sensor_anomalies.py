@@ -30,11 +30,11 @@ from shiftledger.sources.namespace import Namespace
 TRAINING, VALIDATION, HELD_OUT = "training", "validation", "held_out"
 # The shares of all clock hours after which training and validation end.
 TRAINING_ENDS, VALIDATION_ENDS = 0.6, 0.8
-# With this many training hours, a machine's own baseline weighs as much as its type's.
-TYPE_HOURS = 2
+# With each training hour of a machine, its type's weight in its baseline shrinks by this factor.
+TYPE_DECAY = 2 / 3
 ANOMALY_SCORE = 4.0
 # This share of the validation hours gets a warning, but none with less than the least wear.
-WARNING_RATE, LEAST_WEAR = 0.05, 1.5
+WARNING_RATE, LEAST_WEAR = 0.05, 2.0
 TREND_HOURS = 24
 
 # The readings, each with the least spread assumed for it: about the resolution of its sensor.
@@ -97,7 +97,7 @@ def score_hours(hours: DataFrame, per_machine: DataFrame, per_type: DataFrame) -
     compared_readings = {}
     for reading, least_spread in _LEAST_SPREAD.items():
         own, usual = F.col(f"{reading}_per_machine_id"), F.col(f"{reading}_per_machine_type")
-        weight = F.when(usual["hours"] > 0, or_zero(own["hours"] / (own["hours"] + TYPE_HOURS)))
+        weight = F.when(usual["hours"] > 0, 1 - TYPE_DECAY ** or_zero(own["hours"]))
         center, spread = (
             weight * or_zero(own[part]) + (1 - weight) * usual[part]
             for part in ("center", "spread")

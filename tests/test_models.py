@@ -298,10 +298,11 @@ def test_mild_wear_warns_of_the_breakdown_and_a_lone_spike_does_not(spark, names
         frame(spark, SIGNALS, signals + odd), frame(spark, MACHINE, []), namespace
     )
     assert scored.where("is_anomaly").isEmpty()
-    unseen = namespace.read("signal_warning_quality").where("period = 'held_out'")
-    assert values(unseen, "is_warning", "hours", "hours_before_breakdown") == [
-        (False, 9, 2),
-        (True, 2, 2),
+    unseen = namespace.read("signal_warning_quality").where("period != 'training'")
+    assert values(unseen, "period", "is_warning", "hours", "hours_before_breakdown") == [
+        ("held_out", False, 3, 0),
+        ("held_out", True, 2, 2),
+        ("validation", False, 10, 2),
     ]
 
 
