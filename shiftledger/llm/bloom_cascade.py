@@ -71,26 +71,6 @@ class BloomCascade:
 
     levels: tuple[BloomFilter, ...]
 
-    @classmethod
-    def of(cls, listed: DataFrame, universe: DataFrame) -> BloomCascade:
-        """The cascade of the ``key`` column of ``listed``, exact for that of ``universe``.
-
-        The listed keys must be distinct. The universe is only scanned, so its keys may repeat.
-        """
-        held, others = listed.select("key"), universe.select("key")
-        n_held, n_others = held.count(), others.agg(F.approx_count_distinct("key")).first()[0]
-        levels: list[BloomFilter] = []
-        while n_held:
-            error_rate = MISTAKES_PER_KEY * n_held / max(n_others, n_held)
-            level = BloomFilter.of(held, n_held, error_rate, seed=len(levels))
-            mistakes = _passing_keys(others, level).distinct()
-            if not levels:
-                mistakes = mistakes.subtract(held)
-            levels.append(level)
-            held, others = stored(mistakes), held
-            n_held, n_others = held.count(), n_held
-        return cls(tuple(levels))
-
     def holds(self, keys: pa.Array) -> np.ndarray:
         """A mask of the listed keys."""
         listed, places = np.zeros(len(keys), bool), np.arange(len(keys))
@@ -100,6 +80,26 @@ class BloomCascade:
         return listed
 
 
+def build_cascade(listed: DataFrame, universe: DataFrame) -> BloomCascade:
+    """The cascade of the ``key`` column of ``listed``, exact for that of ``universe``.
+
+    The listed keys must be distinct. The universe is only scanned, so its keys may repeat.
+    """
+    held, others = listed.select("key"), universe.select("key")
+    n_held, n_others = held.count(), others.agg(F.approx_count_distinct("key")).first()[0]
+    levels: list[BloomFilter] = []
+    while n_held:
+        error_rate = MISTAKES_PER_KEY * n_held / max(n_others, n_held)
+        level = BloomFilter.of(held, n_held, error_rate, seed=len(levels))
+        mistakes = _passing_keys(others, level).distinct()
+        if not levels:
+            mistakes = mistakes.subtract(held)
+        levels.append(level)
+        held, others = stored(mistakes), held
+        n_held, n_others = held.count(), n_held
+    return BloomCascade(tuple(levels))
+
+
 def _passing_keys(keys: DataFrame, level: BloomFilter) -> DataFrame:
     load = broadcast_model(keys.sparkSession, level)
 

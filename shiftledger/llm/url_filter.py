@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.columns import named
 from shiftledger.llm.arrays import as_lists, offsets_of
-from shiftledger.llm.bloom_cascade import BloomCascade
+from shiftledger.llm.bloom_cascade import build_cascade
 from shiftledger.llm.sharing import broadcast_model, stored
 
 ALLOW, BLOCK = "allow", "block"
@@ -92,7 +92,7 @@ def _fitting_rules(urls: DataFrame, rules: DataFrame) -> Column:
         return _url_keys(hosts, paths, shapes)
 
     universe = urls.select(F.explode(url_keys("host", "path")).alias("key"))
-    cascades = BloomCascade.of(rules, universe), BloomCascade.of(rules.where("blocks"), rules)
+    cascades = build_cascade(rules, universe), build_cascade(rules.where("blocks"), rules)
     load = broadcast_model(urls.sparkSession, cascades)
 
     @F.arrow_udf("array<struct<length: int, blocks: boolean, rule: string>>")

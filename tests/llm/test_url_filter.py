@@ -2,12 +2,15 @@
 
 import random
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
-from shiftledger.llm.bloom_cascade import BloomCascade
+from shiftledger.llm.bloom_cascade import build_cascade
 from shiftledger.llm.jobs import URL_VERDICTS_SQL, url_verdicts
 from shiftledger.llm.url_filter import judge_urls
 from shiftledger.operators.frames import constant_table
@@ -36,13 +39,20 @@ def pages(spark, urls):
 
 def test_the_cascade_is_exact_over_its_universe_and_small(spark):
     universe = spark.range(0, 100_000, 1, 2).selectExpr("string(id) AS key")
-    cascade = BloomCascade.of(universe.where("key % 20 = 0"), universe.union(universe))
+    cascade = build_cascade(universe.where("key % 20 = 0"), universe.union(universe))
     answers = cascade.holds(pa.array(map(str, range(100_000))))
     assert answers.tolist() == [number % 20 == 0 for number in range(100_000)]
     assert len(cascade.levels) > 2
     assert sum(level.words.nbytes for level in cascade.levels) < 2 * 5_000
 
 
+def test_a_cascade_loads_where_this_package_is_not_installed(spark, tmp_path):
+    keys = spark.range(3).selectExpr("string(id) AS key")
+    load = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    pickled = cloudpickle.dumps(build_cascade(keys, keys))
+    subprocess.run(load, input=pickled, cwd=tmp_path, check=True)
+
+
 @pytest.mark.parametrize("rules_per_pass", [1000, 15])
 def test_the_longest_fitting_rule_decides(spark, rules_per_pass):
     rng = random.Random(4)
