@@ -6,6 +6,8 @@ columns freely, so lines are split here and each file's own header says which fi
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,7 +51,6 @@ NULL_MARKERS = (
     "null",
 )
 
-_CORE = list(HEADERS.values())
 # One field and its closing comma. The possessive loops keep a long field off the regex stack.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 _WHOLE_NUMBER = r"\A-?[0-9]+(\.0)?\z"
@@ -65,20 +66,27 @@ def split_fields(line: Column) -> Column:
 
 def header_positions(names: Column) -> Column:
     """For each core field, its position among the names counted from 0, or -1 if it is absent."""
-    wanted = F.lit(_CORE)
+    wanted = _constants(HEADERS.values())
     return F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
 
 
 def other_positions(names: Column) -> Column:
     """The positions of the names that head no core field."""
-    return F.array_compact(F.transform(names, lambda name, i: F.when(~name.isin(*_CORE), i)))
+    core = _constants(HEADERS.values())
+    positions = F.transform(names, lambda name, i: F.when(~F.array_contains(core, name), i))
+    return F.array_compact(positions)
 
 
 def typed_value(field: Column, sql_type: str) -> Column:
     """A field as text or as a 32-bit integer; null if it is missing or no such number."""
     if sql_type == "INT":
         return F.when(field.rlike(_WHOLE_NUMBER), F.substring_index(field, ".", 1).try_cast("int"))
-    return F.when(~field.isin(*NULL_MARKERS), field)
+    return F.when(~F.array_contains(_constants(NULL_MARKERS), field), field)
+
+
+def _constants(texts: Iterable[str]) -> Column:
+    """An array of one-line texts, sent to the JVM at once instead of one by one."""
+    return F.split(F.lit("\n".join(texts)), "\n")
 
 
 def _unquote(field: Column) -> Column:

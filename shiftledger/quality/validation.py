@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shiftledger.analytics.schedule import Rota
 from shiftledger.functions.columns import all_present, any_of, as_rows, named, or_zero
 from shiftledger.functions.records import within_limits
-from shiftledger.operators.frames import constant_table, union
+from shiftledger.operators.concurrency import concurrently
+from shiftledger.operators.frames import constant_table, few_rows, union
 from shiftledger.operators.joins import broadcast_if_small, lookup
 from shiftledger.rules import REASONS, SHIFTS
 from shiftledger.schema import DATE, DIMENSIONS, FACT, MACHINE, REASON, SHIFT, STAR_TABLES, Table
@@ -100,25 +101,35 @@ def validation_report(star: Star, expected: Expectations) -> DataFrame:
     return with_verdict(union([_report(star, findings), keys]))
 
 
-def declaration_faults(star: Star) -> DataFrame:
+def declaration_faults(star: Star) -> list[Row]:
     """Each table's ``row_count`` and ``FAULTS``: the rows that break a declaration of the star."""
 
-    def own_faults(table: Table) -> DataFrame:
-        counts = {
-            "row_count": F.count("*"),
-            "null_rows": F.count_if(~all_present(table.columns)),
-            "too_long_rows": F.count_if(~within_limits(table.text_limits)),
-            "surplus_rows": F.count("*") - 1,
+    def flagged(table: Table) -> DataFrame:
+        flags = {
+            "key": F.col(table.primary_key),
+            "has_null": ~all_present(table.columns),
+            "too_long": ~within_limits(table.text_limits),
         }
-        per_key = star[table].groupBy(table.primary_key).agg(*named(counts))
-        return per_key.select(_name_of(table), *counts)
-
-    orphans = _fact_totals(star).select(_name_of(FACT), "orphan_rows")
-    totals = (or_zero(F.sum(name)).alias(name) for name in ("row_count", *FAULTS))
-    names = [(table.name,) for table in STAR_TABLES]
-    even_if_empty = constant_table(orphans.sparkSession, "table_name STRING", names)
-    parts = [*map(own_faults, STAR_TABLES), orphans, even_if_empty]
-    return union(parts).groupBy("table_name").agg(*totals)
+        return star[table].select(_name_of(table), *named(flags))
+
+    counts = {
+        "row_count": F.count("*"),
+        "null_rows": F.count_if("has_null"),
+        "too_long_rows": F.count_if("too_long"),
+        "surplus_rows": F.count("*") - 1,
+    }
+    per_key = union(map(flagged, STAR_TABLES)).groupBy("table_name", "key").agg(*named(counts))
+    totals, (orphans,) = concurrently(
+        per_key.sparkSession,
+        lambda: few_rows(per_key.groupBy("table_name").sum(*counts)),
+        lambda: _fact_totals(star).select("orphan_rows").first(),
+    )
+    found = {name: sums for name, *sums in totals}
+    faults, empty = Row("table_name", "row_count", *FAULTS), [0] * len(counts)
+    return [
+        faults(table.name, *found.get(table.name, empty), orphans if table is FACT else 0)
+        for table in STAR_TABLES
+    ]
 
 
 def with_verdict(report: DataFrame) -> DataFrame:

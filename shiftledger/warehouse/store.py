@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, Row
 
 from shiftledger.operators.concurrency import concurrently
-from shiftledger.operators.frames import constant_table, few_rows
+from shiftledger.operators.frames import constant_table
 from shiftledger.operators.staging import scratch_scope
 from shiftledger.quality.gates import require_passed
 from shiftledger.quality.validation import (
@@ -117,7 +117,7 @@ class Warehouse:
         each table in turn and can stop the load by raising.
         """
         version, written = self.write_version(star, before_write)
-        faults = few_rows(declaration_faults(written))
+        faults = declaration_faults(written)
         counts = {row.table_name: row.row_count for row in faults}
         broken = [
             f"{row.table_name} has {row[fault]} {fault}"
@@ -209,11 +209,14 @@ def star_ddl(namespace: Namespace) -> None:
     ``Warehouse.load_star`` enforces them. The names always lead to the published version.
     """
     folder = star_folder(namespace.spark, namespace.location)
-    for table in STAR_TABLES:
-        namespace.relocate(table, f"{folder}/{table.name}")
+
+    def declare(table: Table) -> None:
         declarations = {
             "primary_key": table.primary_key,
             "not_null": ",".join(table.columns),
             **{f"foreign_key.{column}": target for column, target in table.foreign_keys.items()},
         }
+        namespace.relocate(table, f"{folder}/{table.name}")
         namespace.declare(table, not_null=True, properties=declarations)
+
+    concurrently(namespace.spark, *(functools.partial(declare, table) for table in STAR_TABLES))
