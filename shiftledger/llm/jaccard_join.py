@@ -28,7 +28,7 @@ from shiftledger.llm.key_counts import BLOCK_BYTES, Blocks, with_key_counts
 from shiftledger.llm.sharing import stored
 from shiftledger.llm.shingles import Hashes, plain_words, shingles
 from shiftledger.operators.components import connected_components
-from shiftledger.operators.joins import broadcast_if_small, lookup, with_group_values
+from shiftledger.operators.joins import broadcast_if_small, lookup, salted_join, with_group_values
 
 _PROFILE_SCHEMA = "doc_id long, text_hash long, size long, digest binary, grams array<long>"
 # An n-gram's place in the order is a band of frequency in its top byte, and then its hash.
@@ -125,7 +125,7 @@ class _Join:
         equal_sets = self.profiles.where(F.isnotnull("digest")).groupBy("digest", "size")
         sets = equal_sets.agg(first.alias("first"), F.first("grams").alias("grams"))
         self.sets = stored(sets.withColumn("set_id", F.monotonically_increasing_id()))
-        self.prefixes = self._prefixes()
+        self.prefixes = stored(self._prefixes())
         self.segments = self._segments()
 
     def documents(self, keys: DataFrame, name: str) -> DataFrame:
@@ -140,7 +140,7 @@ class _Join:
         spare = F.col("reach") / F.col("size")
         hub = F.max(F.struct(spare.alias("spare"), "set_id", "size", "reach")).alias("hub")
         hubs = self.prefixes.groupBy("gram").agg(hub, F.count("*").alias("sets"))
-        near = lookup(self.prefixes, stored(hubs.where(F.col("sets") > 1)), ["gram"], "inner")
+        near = salted_join(self.prefixes, hubs.where(F.col("sets") > 1), ["gram"])
         near = near.where(_may_link("hub") & (F.col("hub.set_id") != F.col("set_id")))
         return near.groupBy("set_id").agg(F.max("hub")["set_id"]).toDF("left", "right")
 
@@ -153,8 +153,7 @@ class _Join:
         prefixes = _with_group(self.prefixes, groups)
         holders = prefixes.groupBy("gram", "group").count().groupBy("gram")
         largest = holders.agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("n"))
-        divided = stored(largest.where(F.col("n") > 1).drop("n"))
-        contested = stored(lookup(prefixes, divided, ["gram"], "inner"))
+        contested = stored(salted_join(prefixes, largest.where(F.col("n") > 1), ["gram"]))
 
         shape = F.struct("size", "reach").alias("shape")
         outsiders = contested.where(F.col("group") != F.col("largest"))
@@ -168,11 +167,15 @@ class _Join:
     def links(self, pairs: DataFrame) -> DataFrame:
         """``(left, right, jaccard)`` for the pairs whose partial overlaps add up to a link."""
         pairs = stored(pairs)
-        met = pairs
-        for side, keys in (("left", ["left"]), ("right", ["right", "fragment"])):
+
+        def segments_of(side: str) -> DataFrame:
             segments = self.segments.toDF(side, f"{side}_size", "fragment", f"{side}_grams")
             needed = broadcast_if_small(pairs.select(side).distinct())
-            met = met.join(segments.join(needed, side, "left_semi"), keys)
+            return segments.join(needed, side, "left_semi")
+
+        # A central set is the right side of every pair in its group.
+        met = salted_join(pairs, segments_of("right"), ["right"])
+        met = met.join(segments_of("left"), ["left", "fragment"])
         partial_overlap = F.size(F.array_intersect("left_grams", "right_grams"))
         sizes = (F.col("left_size") + F.col("right_size")).alias("sizes")
         summed = met.groupBy("left", "right", sizes).agg(F.sum(partial_overlap).alias("overlap"))
