@@ -98,6 +98,30 @@ WORKED_OUT = {
         (1, 1, 2, 87.5, 114.2857, 80, 2, 80),
         (2, 0, 0, None, None, None, None, None),
     ],
+    pages.plant_kpis: [(65, 75, 100, 86.6667, 20)],
+    pages.machine_ranking: [("M1", 80, 1, "Green"), ("M2", 30, 3, "Red"), ("M3", 70, 2, "Yellow")],
+    pages.downtime_reason_share: [("Tool Change", 12.5), (BREAKDOWN, 87.5)],
+    pages.monthly_oee_trend: [("2024-01", 80, 85), ("2024-02", 50, 85)],
+    pages.machine_monthly_trend: [
+        ("M1", "2024-01", 80, 85),
+        ("M2", "2024-02", 30, 85),
+        ("M3", "2024-02", 70, 85),
+    ],
+    pages.shift_gap_kpis: [("Morning", 80, "Night", 50, 30)],
+    pages.oee_by_weekday: [(1, "Monday", 80), (4, "Thursday", 50)],
+    pages.monthly_oee_by_shift: [
+        ("2024-01", "Morning", 90),
+        ("2024-01", "Night", 70),
+        ("2024-02", "Morning", 70),
+        ("2024-02", "Night", 30),
+    ],
+    pages.downtime_by_reason: [("Tool Change", 1, 2), (BREAKDOWN, 7, 1)],
+    pages.monthly_downtime_peak: [("2024-01", 2, False), ("2024-02", 6, True)],
+    pages.machine_downtime_table: [
+        ("M1", 2, 50, "CRITICAL"),
+        ("M2", 6, 100, "CRITICAL"),
+        ("M3", 0, None, None),
+    ],
     pages.oee_by_machine_type: [("Lathe", 63.3333), ("Press", 70)],
     pages.defect_rate_by_type: [("Lathe", 17.3913), ("Press", 0)],
     pages.downtime_kpis: [(8, 87.5)],
@@ -120,6 +144,44 @@ def test_a_slice_shows_only_its_machine(spark, four_shifts):
     assert values(pages.machine_components(spark, four_shifts, ["M9"])) == []
 
 
+def test_performance_may_exceed_the_rating(spark, four_shifts):
+    assert values(pages.machine_components(spark, four_shifts, ["M2"])) == [
+        ("M2", "availability", 25),
+        ("M2", "performance", 120),
+        ("M2", "quality", 100),
+    ]
+
+
+def test_the_reason_matrix_has_zeros_where_nothing_happened(spark, four_shifts):
+    hours = [f"{name}_hours" for name in ("unplanned_breakdown", "tool_change", "power_failure")]
+    assert values(pages.machine_reason_matrix(spark, four_shifts), "machine_id", *hours) == [
+        ("M1", 1, 1, 0),
+        ("M2", 6, 0, 0),
+        ("M3", 0, 0, 0),
+    ]
+
+
+def test_each_level_of_the_cube_takes_its_ratios_from_its_own_sums(spark, four_shifts):
+    rows = values(reports.measure_cube(spark, four_shifts))
+    cube = {row[:3]: (row[3:10], row[10:]) for row in rows}
+    assert len(rows) == len(cube) == 21
+    assert cube["(all)", "(all)", "(all)"] == (
+        (4, 1920, 1440, 480, 300, 260, 40),
+        (75, 100, 86.6667, 13.3333, 87.5, 65, 20),
+    )
+    assert cube["Lathe", "Night", "(all)"] == (
+        (2, 960, 540, 420, 130, 100, 30),
+        (56.25, 115.5556, 76.9231, 23.0769, 100, 50, 35),
+    )
+
+
+def test_output_without_planned_time_is_pooled_but_not_averaged(spark, tmp_path):
+    half_shift = {**fact(1, 40, down=120), "planned_time_min": 240, "run_time_min": 120}
+    unplanned = {**fact(2, 30), "planned_time_min": 0, "run_time_min": 0}
+    folder = plant(tmp_path, [fact(0, 80), half_shift, unplanned])
+    assert values(reports.oee_pooled_vs_mean(spark, folder)) == [("M1", 3, 2, 83.3333, 60)]
+
+
 def test_a_gap_runs_on_over_the_weekend(spark, tmp_path):
     overtime_on_sunday = fact(6)
     facts = [fact(5, shift=MORNING), overtime_on_sunday, fact(7, shift=AFTERNOON)]
