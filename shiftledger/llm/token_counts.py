@@ -1,8 +1,8 @@
 """Count each document's tokens without ever encoding a document.
 
-A byte-level BPE tokenizer first cuts a text into pre-tokens, roughly words, and never merges
-across them. So the pieces of each distinct pre-token are counted once for the whole corpus, joined
-to each document's pre-token frequencies, and summed.
+A tokenizer cuts a text into pre-tokens, roughly words, and never merges across them. So the pieces
+of each distinct pre-token are counted once for the whole corpus, joined to each document's
+pre-token frequencies, and summed.
 
 The most widespread pre-tokens are joined from a broadcast of fixed size. Only the rare ones are
 shuffled, which also keeps every hot key out of the shuffle.
@@ -10,30 +10,22 @@ shuffled, which also keeps every hot key out of the shuffle.
 
 from __future__ import annotations
 
-import functools
-import json
 import os
 from collections import Counter
-from collections.abc import Iterator
-from pathlib import Path
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from shiftledger.llm.arrays import text_slices
 from shiftledger.llm.documents import keyed_texts
-from shiftledger.llm.sharing import stored
+from shiftledger.llm.sharing import broadcast_model, stored
+from shiftledger.llm.vocabularies import Vocabulary, vocabulary_loader
 
 BROADCAST_BYTES = 32 << 20
 
-# The pattern with which byte-level tokenizers cut pre-tokens.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _ENTRY_OVERHEAD_BYTES = 80
 _PRE_TOKENS_PER_FLUSH = 500_000
 # A row is either a rare pre-token of a document, or the document itself with all the rest summed.
@@ -58,18 +50,22 @@ def count_tokens(
 ) -> DataFrame:
     """``(doc_id, n_bytes, n_tokens)`` for every row, as the tokenizer itself would count.
 
-    The file is the JSON of a byte-level BPE tokenizer, and is read where the application starts.
-    No begin or end token is added, a special string within a text is one token, and nothing is
-    truncated or padded. A null or empty text has no tokens.
+    The file is one that ``vocabulary_loader`` takes, and is read where the application starts. No
+    begin or end token is added, and nothing is truncated or padded. A special string within a text
+    is one token for a ``.json`` file, and else plain text. A null or empty text has no tokens.
     """
     context = docs.sparkSession.sparkContext
-    definition = context.broadcast(_read_definition(tokenizer_file))
+    fetch_loader = broadcast_model(docs.sparkSession, vocabulary_loader(tokenizer_file))
+
+    def load() -> Vocabulary:
+        return fetch_loader()()
+
     texts = keyed_texts(docs)
-    pieces = stored(_pieces_per_pre_token(texts, definition))
+    pieces = stored(_pieces_per_pre_token(texts, load))
     common = context.broadcast(_most_widespread(pieces, broadcast_bytes))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = _Splitter(definition.value)
+        split = load().split
         for batch in text_slices(batches):
             yield _frequencies(batch, split, common.value)
 
@@ -85,59 +81,11 @@ def count_tokens(
     return each_row.select("doc_id", "n_bytes", F.expr("tokens div rows").alias("n_tokens"))
 
 
-class _Splitter:
-    """Cuts a text into special strings and pre-tokens."""
-
-    def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        self._pre_tokenizer = tokenizer.pre_tokenizer
-        self._pattern = regex.compile(PRE_TOKEN)
-        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        longest_first = "|".join(map(regex.escape, sorted(added, key=len, reverse=True)))
-        self._special = regex.compile(f"({longest_first or '(?!)'})")
-        self._undisputed = functools.cache(self._classed_alike)
-
-    def __call__(self, text: str) -> list[str]:
-        # The pattern is several times faster than the tokenizer, but the two may know different
-        # versions of Unicode. The tokenizer cuts any text with a character that they disagree on.
-        quick = text.isascii() or all(map(self._undisputed, set(text)))
-        cut = self._pattern.findall if quick else self._cut_by_tokenizer
-        parts = self._special.split(text)
-        pre_tokens = parts[1::2]
-        for ordinary in parts[::2]:
-            pre_tokens += cut(ordinary)
-        return pre_tokens
-
-    def _cut_by_tokenizer(self, text: str) -> list[str]:
-        return [text[start:end] for _, (start, end) in self._pre_tokenizer.pre_tokenize_str(text)]
-
-    def _classed_alike(self, character: str) -> bool:
-        probe = character.join("a1!\ta")
-        return self._pattern.findall(probe) == self._cut_by_tokenizer(probe)
-
-
-def _read_definition(path: str) -> str:
-    """The tokenizer's JSON without truncation and padding, if its counts add up by pre-token."""
-    settings = json.loads(Path(path).read_text(encoding="utf-8"))
-    cutter = settings.get("pre_tokenizer") or {}
-    flags = ("single_word", "lstrip", "rstrip")
-    if (
-        cutter.get("type") != "ByteLevel"
-        or cutter.get("add_prefix_space")
-        or not cutter.get("use_regex", True)
-        or settings.get("normalizer")
-        or settings["model"].get("dropout")
-        or any(token.get(flag) for token in settings.get("added_tokens", []) for flag in flags)
-    ):
-        raise ValueError(f"{path} is not a plain byte-level tokenizer")
-    return json.dumps({**settings, "truncation": None, "padding": None})
-
-
-def _pieces_per_pre_token(texts: DataFrame, definition: Broadcast) -> DataFrame:
+def _pieces_per_pre_token(texts: DataFrame, load: Callable[[], Vocabulary]) -> DataFrame:
     """``(pre_token, documents, pieces)`` for each distinct pre-token of the corpus."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, documents = _Splitter(definition.value), Counter()
+        split, documents = load().split, Counter()
         for batch in text_slices(batches):
             for text in batch["text"].to_pylist():
                 documents.update(set(split(text)))
@@ -147,10 +95,9 @@ def _pieces_per_pre_token(texts: DataFrame, definition: Broadcast) -> DataFrame:
 
     @F.arrow_udf("int")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = Tokenizer.from_str(definition.value).encode
+        count = load().pieces
         for batch in batches:
-            counts = [len(encode(each, add_special_tokens=False)) for each in batch.to_pylist()]
-            yield pa.array(counts, pa.int32())
+            yield pa.array(map(count, batch.to_pylist()), pa.int32())
 
     tallies = texts.select("text").mapInArrow(tally, "pre_token string, documents long")
     distinct = tallies.groupBy("pre_token").agg(F.sum("documents").alias("documents"))
@@ -177,7 +124,7 @@ def _most_widespread(pieces: DataFrame, max_bytes: int) -> dict[str, int]:
     return dict(zip(chosen["pre_token"].to_pylist(), chosen["pieces"].to_pylist()))
 
 
-def _frequencies(batch: pa.RecordBatch, split: _Splitter, common: dict[str, int]) -> pa.RecordBatch:
+def _frequencies(batch: pa.RecordBatch, split: Callable, common: dict[str, int]) -> pa.RecordBatch:
     rows = []
     for doc_id, text_hash, text in zip(*(column.to_pylist() for column in batch.columns)):
         common_tokens = 0

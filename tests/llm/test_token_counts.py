@@ -1,33 +1,57 @@
 """Token counts against encoding each whole text."""
 
+import base64
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
-from tokenizers import Tokenizer
+import sentencepiece
+import tiktoken
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shiftledger.llm.jobs import TOKENIZER, token_count_report
 from shiftledger.llm.token_counts import count_tokens, tokenizer_path
+from shiftledger.llm.vocabularies import PRE_TOKEN, vocabulary_loader
 from tests.llm.corpus import bag, documents, given_rows, odd_rows
 
+OTHER_TOKENIZERS = ["word_bpe_49k.json", "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"]
 
-def encoded(rows):
-    encode = Tokenizer.from_file(tokenizer_path(TOKENIZER)).encode
+
+def encoder(name):
+    path = tokenizer_path(name)
+    if name.endswith(".model"):
+        return sentencepiece.SentencePieceProcessor(model_file=path).encode
+    if name.endswith(".tiktoken"):
+        lines = map(str.split, Path(path).read_text().splitlines())
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
+        return tiktoken.Encoding(
+            name, pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}
+        ).encode_ordinary
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False)
+
+
+def encoded(rows, name=TOKENIZER):
+    encode = encoder(name)
     return Counter(
-        (doc_id, len((text or "").encode()), len(encode(text or "", add_special_tokens=False)))
-        for doc_id, text in rows
+        (doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text in rows
     )
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 5_000, 1 << 24])
-def test_counts_are_exact_however_much_is_broadcast(spark, broadcast_bytes):
+def awkward_rows():
     rng = random.Random(3)
     parts = ["<|endoftext|>", "<|end", "it", "'s", "'LL", "'", "12", "漢字", "😀", "e\u0301"]
-    parts += [*"   \n\t\r!\x1c\x85\xa0\u2028\u180e"]
+    parts += [*"   \n\t\r!\x1c\x85\xa0\u2028\u180e\u2581"]
     texts = ["".join(rng.choices(parts, k=25)) for _ in range(300)]
     codes = [code for code in range(0, 0x33500, 7) if not 0xD800 <= code < 0xE000]
     texts += [" a".join(map(chr, codes[at : at + 20])) for at in range(0, len(codes), 20)]
-    rows = [*enumerate(texts), *odd_rows(10_000)]
+    return [*enumerate(texts), *odd_rows(10_000)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 5_000, 1 << 24])
+def test_counts_are_exact_however_much_is_broadcast(spark, broadcast_bytes):
+    rows = awkward_rows()
     counts = count_tokens(documents(spark, rows), tokenizer_path(TOKENIZER), broadcast_bytes)
     assert bag(counts) == encoded(rows)
 
@@ -36,9 +60,34 @@ def test_no_documents(spark):
     assert count_tokens(documents(spark, []), tokenizer_path(TOKENIZER)).collect() == []
 
 
-def test_a_tokenizer_of_another_kind_is_refused(spark):
+@pytest.mark.parametrize("name", OTHER_TOKENIZERS)
+def test_counts_are_exact_for_each_kind_of_file(spark, name):
+    rows = awkward_rows()
+    counts = count_tokens(documents(spark, rows), tokenizer_path(name), broadcast_bytes=5_000)
+    assert bag(counts) == encoded(rows, name)
+
+
+@pytest.mark.parametrize("name", [TOKENIZER, *OTHER_TOKENIZERS])
+def test_pieces_add_up_on_the_generated_corpus(name):
+    vocabulary, encode = vocabulary_loader(tokenizer_path(name))(), encoder(name)
+    for (text,) in given_rows("documents", "text", size="sf0.001"):
+        assert sum(map(vocabulary.pieces, vocabulary.split(text or ""))) == len(encode(text or ""))
+
+
+@pytest.mark.parametrize(
+    "cutter", [None, pre_tokenizers.ByteLevel(use_regex=False), pre_tokenizers.Metaspace()]
+)
+def test_a_tokenizer_of_another_kind_is_refused(tmp_path, cutter):
+    tokenizer, path = Tokenizer(models.BPE()), str(tmp_path / "other.json")
+    tokenizer.pre_tokenizer = cutter
+    tokenizer.save(path)
     with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(documents(spark, []), tokenizer_path("word_bpe_49k.json"))
+        vocabulary_loader(path)
+
+
+def test_an_unknown_kind_of_file_is_refused():
+    with pytest.raises(ValueError, match="ends in none of"):
+        vocabulary_loader("vocabulary.txt")
 
 
 def test_the_report_on_the_generated_corpus(spark, plant_dir):
