@@ -28,6 +28,7 @@ from shiftledger.llm.key_counts import BLOCK_BYTES, Blocks, with_key_counts
 from shiftledger.llm.sharing import stored
 from shiftledger.llm.shingles import Hashes, plain_words, shingles
 from shiftledger.operators.components import connected_components
+from shiftledger.operators.frames import shuffle_partitions
 from shiftledger.operators.joins import broadcast_if_small, lookup, with_group_values
 
 _PROFILE_SCHEMA = "doc_id long, text_hash long, size long, digest binary, grams array<long>"
@@ -126,7 +127,7 @@ class _Join:
         sets = equal_sets.agg(first.alias("first"), F.first("grams").alias("grams"))
         self.sets = stored(sets.withColumn("set_id", F.monotonically_increasing_id()))
         self.prefixes = self._prefixes()
-        self.segments = self._segments()
+        self.fragments = self._fragments()
 
     def documents(self, keys: DataFrame, name: str) -> DataFrame:
         """Every document with the key that ``keys`` names for its digest, or else its own."""
@@ -167,12 +168,7 @@ class _Join:
 
     def links(self, pairs: DataFrame) -> DataFrame:
         """``(left, right, jaccard)`` for the pairs whose partial overlaps add up to a link."""
-        pairs = stored(pairs)
-        met = pairs
-        for side, keys in (("left", ["left"]), ("right", ["right", "fragment"])):
-            segments = self.segments.toDF(side, f"{side}_size", "fragment", f"{side}_grams")
-            needed = broadcast_if_small(pairs.select(side).distinct())
-            met = met.join(segments.join(needed, side, "left_semi"), keys)
+        met = self.with_segments(stored(pairs))
         partial_overlap = F.size(F.array_intersect("left_grams", "right_grams"))
         sizes = (F.col("left_size") + F.col("right_size")).alias("sizes")
         summed = met.groupBy("left", "right", sizes).agg(F.sum(partial_overlap).alias("overlap"))
@@ -182,6 +178,27 @@ class _Join:
         linked = summed.where(overlap * whole >= union * part)
         return stored(linked.select("left", "right", (overlap / union).alias("jaccard")))
 
+    def with_segments(self, pairs: DataFrame) -> DataFrame:
+        """Each pair with the n-grams of both its sets, for each fragment in which both have some.
+
+        A central set is in every pair of its group. So a set's pairs are salted by their other
+        end, and the set is copied only to the salts that its pairs really have.
+        """
+        salts = F.lit(shuffle_partitions(pairs))
+        met = pairs = pairs.select(
+            "*",
+            F.pmod(F.xxhash64("right"), salts).alias("left_salt"),
+            F.pmod(F.xxhash64("left"), salts).alias("right_salt"),
+        )
+        for side, more_keys in (("left", []), ("right", ["fragment"])):
+            keys, size, grams = [side, f"{side}_salt"], f"{side}_size", f"{side}_grams"
+            sets = self.sets.withColumnsRenamed({"set_id": side, "size": size})
+            copies = sets.join(broadcast_if_small(pairs.select(keys).distinct()), side)
+            cut = F.posexplode(self.fragments).alias("fragment", grams)
+            segments = copies.select(*keys, size, cut).where(F.size(grams) > 0)
+            met = met.join(segments, keys + more_keys)
+        return met
+
     def _prefixes(self) -> DataFrame:
         """``(set_id, size, gram, reach)`` for each n-gram that could be the first one shared.
 
@@ -195,8 +212,8 @@ class _Join:
         reach = F.expr(f"(shared - at) * {part + whole} div {part} - size")
         return grams.select("set_id", "size", "gram", reach.alias("reach"))
 
-    def _segments(self) -> DataFrame:
-        """``(set_id, size, fragment, grams)``, with fragments that hold similar shares."""
+    def _fragments(self) -> Column:
+        """A set's ``grams`` as one array for each fragment. Fragments hold similar shares."""
         fragments = self.similarity.fragments
         one_each = F.get("grams", F.pmod(F.hash("digest"), F.size("grams"))).alias("gram")
         shares = [number / fragments for number in range(1, fragments + 1)]
@@ -206,8 +223,7 @@ class _Join:
         def segment(low: int, high: int) -> Column:
             return F.filter("grams", lambda gram: (gram > low) & (gram <= high))
 
-        cut = F.posexplode(F.array(*map(segment, bounds, bounds[1:]))).alias("fragment", "grams")
-        return self.sets.select("set_id", "size", cut).where(F.size("grams") > 0)
+        return F.array(*map(segment, bounds, bounds[1:]))
 
 
 def _may_link(other: str) -> Column:

@@ -14,6 +14,7 @@ from shiftledger.llm.jaccard_join import (
     similar_pairs,
 )
 from shiftledger.llm.jobs import near_duplicate_report
+from shiftledger.session import changed_settings
 from tests.llm.corpus import ascii_lower, bag, documents, given_rows, odd_rows, windows, words
 
 
@@ -84,9 +85,26 @@ def test_pairs_hold_every_link_between_different_sets(spark):
     )
 
 
-def test_a_large_group_of_near_copies_costs_about_one_pair_per_member(spark, monkeypatch):
+def large_group():
     base = [f"w{number}" for number in range(200)]
-    rows = [(n, " ".join([*base[: n % 200], f"x{n}", *base[n % 200 :]])) for n in range(900)]
+    return [(n, " ".join([*base[: n % 200], f"x{n}", *base[n % 200 :]])) for n in range(900)]
+
+
+def test_the_pairs_of_a_central_set_are_spread_over_many_join_keys(spark):
+    rows = large_group()
+    join = jaccard_join._Join(documents(spark, rows), Similarity())
+    pairs = join.central_pairs()
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        met = join.with_segments(pairs)
+    per_key, per_set = bag(met, "right", "fragment", "right_salt"), Counter()
+    for (right, fragment, _), count in per_key.items():
+        per_set[right, fragment] += count
+    assert max(per_set.values()) > len(rows) / 2
+    assert max(per_key.values()) < len(rows) / 8
+
+
+def test_a_large_group_of_near_copies_costs_about_one_pair_per_member(spark, monkeypatch):
+    rows = large_group()
     counted, count_overlaps = [], jaccard_join._Join.links
 
     def counting(join, pairs):
