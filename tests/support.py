@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 import os
+import re
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -97,6 +98,14 @@ def values(rows: DataFrame, *expressions: str | Column) -> list[tuple]:
     return sorted(tidy, key=lambda row: [(value is None, value) for value in row])
 
 
+def shuffled_rows(rows: DataFrame) -> list[float]:
+    """Compute the rows, and give the approximate number of rows in each shuffle that it took."""
+    rows.collect()
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    final_plan = explain(rows._jdf.queryExecution(), "formatted").partition("Initial Plan")[0]
+    return list(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", final_plan)))
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column types and rows that DuckDB gives over the tables in a folder."""
     with duckdb.connect() as connection:

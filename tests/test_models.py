@@ -22,7 +22,7 @@ from shiftledger.plans import predictions
 from shiftledger.rules import BREAKDOWN, REASONS
 from shiftledger.schema import FACT, MACHINE, RECORDS, SIGNALS
 from shiftledger.sources.tables import read_star
-from tests.support import frame, given_tables, records, sql_rows, values
+from tests.support import frame, given_tables, records, shuffled_rows, sql_rows, values
 
 
 def with_changed_facts(star, **changed):
@@ -328,6 +328,26 @@ def test_a_single_hour_shows_its_peak_and_names_its_baseline(spark, namespace):
     ]
 
 
+def test_signals_are_shuffled_once_to_drop_redeliveries_and_sum_up_hours(spark):
+    # This clock time falls in the daylight-saving gap of the session's zone.
+    hour = datetime.datetime(2024, 3, 31, 2)
+    signals = [
+        {
+            "signal_id": minute,
+            "machine_id": "M1",
+            "event_time": hour.replace(minute=minute),
+            "run_state": "RUNNING",
+            "good_units": 10,
+            "sensors": {"temperature_c": temperature},
+        }
+        for minute, temperature in enumerate([70.0, 40.0, None, 60.0, 50.0, 50.0, 80.0])
+    ]
+    feed = frame(spark, SIGNALS, signals + [signals[0], signals[2]] * 3)
+    hours = sensor_anomalies.running_hours(feed, frame(spark, MACHINE, []))
+    assert values(hours) == [("M1", hour, 7, 70.0, 50.0, 80.0, None, None, "(unknown)")]
+    assert len(shuffled_rows(hours)) == 1
+
+
 def test_warnings_are_rare_and_double_the_odds_of_a_breakdown_in_held_out_hours(spark, namespace):
     predictions.signal_anomaly_model(spark, given_tables("sf0.1"), namespace)
     held_out = namespace.read("signal_warning_quality").where("period = 'held_out'")
