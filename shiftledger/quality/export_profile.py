@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.columns import as_rows, or_zero
-from shiftledger.functions.csv_fields import HEADERS, typed_value
+from shiftledger.functions.columns import all_of, as_rows, named
+from shiftledger.functions.csv_fields import HEADERS, split_fields, typed_value
 from shiftledger.operators.frames import union
-from shiftledger.operators.joins import with_group_values
+from shiftledger.operators.joins import broadcast_if_small, with_group_values
 from shiftledger.operators.staging import materialize
 from shiftledger.quality.profiling import WHOLE_TABLE, profile_report, with_passed
 from shiftledger.rules import PLAUSIBLE_RANGES
 from shiftledger.schema import CORE_FIELDS
-from shiftledger.sources.exports import delivery_lines
+from shiftledger.sources.exports import LINES_PER_CHUNK, delivery_chunks
 
 ALL_DELIVERIES = "(all)"
 
+_COUNTS = ("records", "null_values", "distinct_values", "out_of_range")
 _NUMBER_HEADERS = [HEADERS[name] for name, sql_type in CORE_FIELDS.items() if sql_type == "INT"]
 
 
@@ -38,37 +39,69 @@ def profile_staged(records: DataFrame) -> DataFrame:
     return with_passed(checks.agg(F.sum("n").alias("n"), F.max("date_value").alias("date_value")))
 
 
-def column_profile(deliveries: DataFrame) -> DataFrame:
+def column_profile(deliveries: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """Nulls, distinct values and implausible numbers in each column that a header names.
 
     There is a row per delivery and column, even without records, and one per column for
     ``ALL_DELIVERIES``. Integer fields are compared as numbers, and anything else in them is null.
+
+    Each chunk of lines is profiled within its own row. Values are compared between chunks only for
+    ``ALL_DELIVERIES`` and for the deliveries that have several chunks.
     """
-    name, field = F.col("column_name"), F.get("fields", F.col("position"))
-    value = F.when(name.isin(_NUMBER_HEADERS), typed_value(field, "INT").cast("string"))
-    cells = delivery_lines(deliveries).select(
-        "*", F.posexplode("header").alias("position", "column_name")
-    )
-    alone_and_pooled = F.array(F.col("file_id").cast("string"), F.lit(ALL_DELIVERIES))
-    per_value = (
-        cells.withColumn("value", value.otherwise(typed_value(field, "STRING")))
-        .groupBy("file_id", name, "value")
-        .agg(F.count("row_no").alias("n"))
-        .withColumn("delivery", F.explode(alone_and_pooled))
-        .groupBy("delivery", name, "value")
-        .agg(F.sum("n").alias("n"))
-    )
-    number = F.col("value").try_cast("int")
+    key = ("delivery", "column_name")
+    parts = materialize(_chunk_profiles(delivery_chunks(deliveries, lines_per_chunk)))
+    sums = {name: F.sum(name) for name in _COUNTS}
+    summed = parts.groupBy(*key).agg(*named(sums), (F.count("*") > 1).alias("is_divided"))
+    summed = materialize(summed)
+
+    divided = materialize(summed.where("is_divided").select(*key))
+    same_key = all_of(parts[name].eqNullSafe(divided[name]) for name in key)
+    to_compare = union([_pooled(parts), parts.join(broadcast_if_small(divided), same_key, "semi")])
+    different = to_compare.select(*key, F.explode("values")).distinct()
+    recounted = different.groupBy(*key).agg(F.count("*").alias("distinct_values"))
+    additive = union([_pooled(summed), summed.where("is_divided")])
+    additive = additive.withColumn("distinct_values", F.lit(0))
+    merged = union([additive, recounted]).groupBy(*key).agg(*named(sums))
+
+    columns = union([summed.where("NOT is_divided").drop("is_divided"), materialize(merged)])
+    shaped = with_group_values(columns, ["delivery"], width=F.count("*"))
+    width = F.col("width").cast("int").alias("header_columns")
+    return shaped.select(*columns.columns[:3], width, *columns.columns[3:])
+
+
+def _chunk_profiles(chunks: DataFrame) -> DataFrame:
+    """The counts and the different ``values`` of each column in each chunk."""
+
+    def column(name: Column, position: Column) -> Column:
+        def typed(sql_type: str) -> Column:
+            return F.transform("rows", lambda row: typed_value(F.get(row, position), sql_type))
+
+        numbers = F.when(name.isin(_NUMBER_HEADERS), typed("INT").cast("array<string>"))
+        filled = F.array_compact(numbers.otherwise(typed("STRING")))
+        return F.struct(*named({"column_name": name, "records": F.size("rows"), "filled": filled}))
+
+    def outside(bounds: tuple[int, int]) -> Column:
+        return F.size(F.filter("filled", lambda value: ~value.try_cast("int").between(*bounds)))
+
     implausible = (
-        F.when(name == HEADERS[column], or_zero(F.when(~number.between(*bounds), F.col("n"))))
-        for column, bounds in PLAUSIBLE_RANGES.items()
+        F.when(F.col("column_name") == HEADERS[field], outside(bounds))
+        for field, bounds in PLAUSIBLE_RANGES.items()
     )
-    columns = per_value.groupBy("delivery", name).agg(
-        F.sum("n").alias("records"),
-        or_zero(F.sum(F.when(F.isnull("value"), F.col("n")))).alias("null_values"),
-        F.count("value").alias("distinct_values"),
-        F.sum(F.coalesce(*implausible)).alias("out_of_range"),
+    counts = {
+        "records": F.col("records"),
+        "null_values": F.col("records") - F.size("filled"),
+        "distinct_values": F.size("values"),
+        "out_of_range": F.coalesce(*implausible),
+    }
+    split = chunks.select("file_id", "header", F.transform("chunk", split_fields).alias("rows"))
+    columns = split.select("file_id", F.inline(F.transform("header", column)))
+    return columns.withColumn("values", F.array_distinct("filled")).select(
+        F.col("file_id").cast("string").alias("delivery"),
+        "column_name",
+        "values",
+        *(count.cast("bigint").alias(name) for name, count in counts.items()),
     )
-    shaped = with_group_values(materialize(columns), ["delivery"], width=F.count("*"))
-    width = F.col("width").cast("int").alias("header_columns")
-    return shaped.select(*columns.columns[:3], width, *columns.columns[3:])
+
+
+def _pooled(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("delivery", F.lit(ALL_DELIVERIES))

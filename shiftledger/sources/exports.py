@@ -30,11 +30,11 @@ def read_exports(spark: SparkSession, location: str) -> DataFrame:
     return csv_scan(spark, location)
 
 
-def delivery_lines(deliveries: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """The ``row_no`` and ``fields`` of each record in a table of deliveries, with its ``header``.
+def delivery_chunks(deliveries: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Each ``chunk`` of record lines in a table of deliveries, with ``chunk_no`` and ``header``.
 
-    A delivery without records has one row, whose ``row_no`` is null. Short files are parsed where
-    they are read. Only long ones are shuffled, in chunks of lines, so that none holds up a task.
+    A short file is one chunk, even without records, and stays where it is read. Only long ones are
+    cut and shuffled, so that none holds up a task.
     """
     is_long = is_true(F.octet_length("csv_text") > lines_per_chunk * _USUAL_LINE_BYTES)
     short, long = _with_lines(deliveries.where(~is_long)), _with_lines(deliveries.where(is_long))
@@ -43,8 +43,15 @@ def delivery_lines(deliveries: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK
     starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(lines_per_chunk))
     cut = F.transform(starts, lambda start: F.slice("lines", start, lines_per_chunk))
     chunked = long.select("*", F.posexplode(cut).alias("chunk_no", "chunk"))
-    chunks = whole.drop("lines").union(chunked.drop("lines").repartition("file_id", "chunk_no"))
+    return whole.drop("lines").union(chunked.drop("lines").repartition("file_id", "chunk_no"))
 
+
+def delivery_lines(deliveries: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """The ``row_no`` and ``fields`` of each record in a table of deliveries, with its ``header``.
+
+    A delivery without records has one row, whose ``row_no`` is null.
+    """
+    chunks = delivery_chunks(deliveries, lines_per_chunk)
     lines = chunks.select("*", F.posexplode_outer("chunk").alias("line_no", "line"))
     row_no = F.col("chunk_no").cast("bigint") * lines_per_chunk + F.col("line_no") + 1
     return _with_fields(lines.withColumn("row_no", row_no).drop("chunk", "chunk_no", "line_no"))

@@ -6,13 +6,14 @@ import re
 import pytest
 
 from shiftledger.functions.csv_fields import HEADERS, NULL_MARKERS
+from shiftledger.operators.staging import materialize
 from shiftledger.quality.export_profile import column_profile, profile_staged
 from shiftledger.schema import CORE_FIELDS, EXPORTS
 from shiftledger.session import changed_settings
 from shiftledger.sources.exports import csv_scan, parse_deliveries
 from shiftledger.sources.tables import read_table
 from tests.awkward_plant import awkward_tables
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame, shuffled_rows, values
 
 
 def typed(cell, sql_type):
@@ -99,3 +100,37 @@ def test_profiles_cover_the_columns_that_a_load_drops(spark):
         ("1", "Planned_Time_Min", 2, 21, 0, 1, 2),
         ("2", "Crew", 0, 2, 0, 0, None),
     ]
+
+
+def test_the_values_of_short_files_are_not_grouped_per_file(spark, monkeypatch):
+    shuffles = []
+
+    def watched(rows):
+        shuffles.extend(shuffled_rows(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("shiftledger.quality.export_profile.materialize", watched)
+    text = "\n".join(["Good_Units", *map(str, range(600))])
+    files = frame(spark, EXPORTS, [{"file_id": n, "csv_text": text} for n in range(100)])
+    profile = column_profile(files)
+    assert set(values(profile, "records", "distinct_values", "out_of_range")) == {
+        (600, 600, 99),
+        (60_000, 600, 9_900),
+    }
+    assert 0 < max(shuffles) < 30_000
+
+
+@pytest.mark.parametrize("lines_per_chunk", [2, 2_000])
+def test_a_value_counts_once_across_the_chunks_and_copies_of_a_delivery(spark, lines_per_chunk):
+    text = "\n".join(["Good_Units,Crew", *["7,", "7.0,NA", "501", "x,"] * 50])
+    files = [{"file_id": file_id, "csv_text": text} for file_id in (1, 2, 2, None, None)]
+    assert values(column_profile(frame(spark, EXPORTS, files), lines_per_chunk)) == [
+        ("(all)", "Crew", 1_000, 2, 1_000, 0, None),
+        ("(all)", "Good_Units", 1_000, 2, 250, 2, 250),
+        ("1", "Crew", 200, 2, 200, 0, None),
+        ("1", "Good_Units", 200, 2, 50, 2, 50),
+        ("2", "Crew", 400, 2, 400, 0, None),
+        ("2", "Good_Units", 400, 2, 100, 2, 100),
+        (None, "Crew", 400, None, 400, 0, None),
+        (None, "Good_Units", 400, None, 100, 2, 100),
+    ]
