@@ -1,5 +1,6 @@
 """What a single task has to hold when the input is large."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +9,8 @@ from shiftledger.operators.staging import materialize
 from shiftledger.schema import DATE, FACT, MACHINE, MEASURES, REASON, SHIFT
 from shiftledger.session import changed_settings
 from shiftledger.star import MONTH, WIDE_TABLE, Star, wide_facts
-from tests.support import frame, values
+from shiftledger.warehouse.store import Warehouse
+from tests.support import data_files, frame, values
 
 FACTS = 100_000
 
@@ -32,10 +34,10 @@ def most_rows_in_a_file(stored):
     return files.agg(F.max("count")).first()[0]
 
 
-def one_day_star(spark, labels, fact_sk="id"):
+def one_day_star(spark, labels):
     """A star whose facts lie in one file and one month, a tenth of them on one machine."""
     facts = spark.range(0, FACTS, 1, 1).selectExpr(
-        f"{fact_sk} AS fact_sk",
+        "id AS fact_sk",
         "20240101L AS date_key",
         "if(id % 10 = 0, 0, id % 500) AS machine_sk",
         "1L AS shift_sk",
@@ -54,3 +56,13 @@ def test_no_task_sorts_a_whole_input_split_of_the_wide_table(spark, labels, name
     assert most_rows_in_a_file(stored) < FACTS / 3
     digest = F.count("*"), F.sum(F.hash(*wide.columns))
     assert stored.columns == wide.columns and values(stored, *digest) == values(wide, *digest)
+
+
+@pytest.mark.parametrize("write", [Warehouse.copy_from, Warehouse.write_version])
+def test_no_task_sorts_a_whole_input_split_of_the_facts(spark, labels, namespace, write):
+    write(Warehouse(namespace), one_day_star(spark, labels))
+    paths = [path for path in data_files(namespace.location) if FACT.name in path.parts]
+    files = [pq.ParquetFile(path).read(["fact_sk", "machine_sk"]).to_pydict() for path in paths]
+    assert max(len(file["fact_sk"]) for file in files) < FACTS / 3
+    assert sorted(key for file in files for key in file["fact_sk"]) == list(range(FACTS))
+    assert all(file["machine_sk"] == sorted(file["machine_sk"]) for file in files)
