@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shiftledger.analytics.schedule import Rota
 from shiftledger.functions.columns import all_present, any_of, as_rows, named, or_zero
 from shiftledger.functions.records import within_limits
+from shiftledger.operators.balancing import rebalanced
 from shiftledger.operators.concurrency import concurrently
 from shiftledger.operators.frames import constant_table, few_rows, union
 from shiftledger.operators.joins import broadcast_if_small, lookup
@@ -22,6 +23,8 @@ Expectations = Mapping[str, int | Column | None]
 
 FAULTS = ("null_rows", "too_long_rows", "surplus_rows", "orphan_rows")
 
+_KEY_PIECES = 4096
+
 # A check's name, its table, what is found and what is expected.
 _Finding = tuple[str, Table, Column, int | Column | None]
 
@@ -104,32 +107,23 @@ def validation_report(star: Star, expected: Expectations) -> DataFrame:
 def declaration_faults(star: Star) -> list[Row]:
     """Each table's ``row_count`` and ``FAULTS``: the rows that break a declaration of the star."""
 
-    def flagged(table: Table) -> DataFrame:
-        flags = {
-            "key": F.col(table.primary_key),
-            "has_null": ~all_present(table.columns),
-            "too_long": ~within_limits(table.text_limits),
+    def counted(table: Table) -> DataFrame:
+        counts = {
+            "row_count": F.count("*"),
+            "null_rows": F.count_if(~all_present(table.columns)),
+            "too_long_rows": F.count_if(~within_limits(table.text_limits)),
         }
-        return star[table].select(_name_of(table), *named(flags))
+        return star[table].select(_name_of(table), *named(counts))
 
-    counts = {
-        "row_count": F.count("*"),
-        "null_rows": F.count_if("has_null"),
-        "too_long_rows": F.count_if("too_long"),
-        "surplus_rows": F.count("*") - 1,
-    }
-    per_key = union(map(flagged, STAR_TABLES)).groupBy("table_name", "key").agg(*named(counts))
-    totals, (orphans,) = concurrently(
-        per_key.sparkSession,
-        lambda: few_rows(per_key.groupBy("table_name").sum(*counts)),
+    totals, keys, (orphans,) = concurrently(
+        star.facts.sparkSession,
+        lambda: few_rows(union(map(counted, STAR_TABLES))),
+        lambda: dict(few_rows(_distinct_keys(star))),
         lambda: _fact_totals(star).select("orphan_rows").first(),
     )
-    found = {name: sums for name, *sums in totals}
-    faults, empty = Row("table_name", "row_count", *FAULTS), [0] * len(counts)
-    return [
-        faults(table.name, *found.get(table.name, empty), orphans if table is FACT else 0)
-        for table in STAR_TABLES
-    ]
+    found = {row.table_name: (*row, row.row_count - keys.get(row.table_name, 0)) for row in totals}
+    faults = Row("table_name", "row_count", *FAULTS)
+    return [faults(*found[table.name], orphans if table is FACT else 0) for table in STAR_TABLES]
 
 
 def with_verdict(report: DataFrame) -> DataFrame:
@@ -144,6 +138,23 @@ def with_verdict(report: DataFrame) -> DataFrame:
     return _judged(labelled, F.col("check_name"), "found", F.col("wanted"))
 
 
+def _distinct_keys(star: Star) -> DataFrame:
+    """The exact number of different primary keys in each table that has rows; null is one of them.
+
+    A key is one bit in a word of 64, so neighbouring keys share an entry of the aggregation.
+    """
+    key = F.col("key")
+    keys = union(
+        star[table].select(_name_of(table), F.col(table.primary_key).cast("bigint").alias("key"))
+        for table in STAR_TABLES
+    )
+    dealt = rebalanced(keys, F.pmod(F.hash(F.shiftright(key, 6)), F.lit(_KEY_PIECES)))
+    words = dealt.groupBy("table_name", F.shiftright(key, 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(key & 63))")).alias("bits")
+    )
+    return words.groupBy("table_name").agg(F.sum(F.coalesce(F.bit_count("bits"), F.lit(1))))
+
+
 def _row_count_findings(star: Star, expected: Expectations) -> list[_Finding]:
     sizes = {**{table: _size_of(star, table) for table in DIMENSIONS}, FACT: F.col("facts")}
     return [("row_count", table, size, expected.get(table.name)) for table, size in sizes.items()]

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shiftledger.operators.staging import scratch_path
+from shiftledger.quality import validation
 from shiftledger.quality.gates import CheckFailed
 from shiftledger.schema import FACT, MACHINE, RECORDS, STAR_TABLES
 from shiftledger.sources.namespace import Namespace
@@ -16,7 +17,7 @@ from shiftledger.star import Star, star_join
 from shiftledger.warehouse import merge, reload, repair, summary
 from shiftledger.warehouse.build import build_star
 from shiftledger.warehouse.store import LoadFailed, LoadRefused, Warehouse
-from tests.support import data_files, frame, records, values
+from tests.support import data_files, frame, records, shuffled_rows, values
 
 STORED = records(
     {"machine_id": "M2"},
@@ -303,3 +304,29 @@ def test_the_summary_remembers_earlier_refreshes_until_it_is_rebuilt(
 def test_publishing_replaces_the_last_table(spark, namespace):
     namespace.publish("report", spark.range(5))
     assert values(namespace.publish("report", spark.range(1).toDF("other"))) == [(0,)]
+
+
+def test_the_key_check_of_a_load_keeps_no_entry_per_fact(spark, stored_star, monkeypatch):
+    shuffles = []
+
+    def watched(rows):
+        shuffles.extend(shuffled_rows(rows))
+        return rows.collect()
+
+    monkeypatch.setattr(validation, "few_rows", watched)
+    fields = {name: F.lit(value) for name, value in stored_star.facts.first().asDict().items()}
+    facts = spark.range(64_000).withColumns({**fields, "fact_sk": F.col("id") % 63_990})
+    faults = validation.declaration_faults(stored_star.replacing(FACT, facts))
+    assert tuple(faults[-1]) == (FACT.name, 64_000, 0, 0, 10, 0)
+    assert 0 < max(shuffles) < 2_000
+
+
+@pytest.mark.parametrize("session", ["spark", "as_if_large"])
+def test_the_key_check_of_a_load_is_exact_for_any_keys(spark, stored_star, request, session):
+    request.getfixturevalue(session)
+    keys = [None, -(2**63), 2**63 - 1, 2**32, 2**32 + 31, *range(-130, 130)]
+    facts = frame(spark, FACT, [{"fact_sk": key} for key in keys + keys[:7] + [None]])
+    star = stored_star.replacing(FACT, facts).replacing(MACHINE, frame(spark, MACHINE, []))
+    faults = validation.declaration_faults(star)
+    assert tuple(faults[0]) == (MACHINE.name, 0, 0, 0, 0, 0)
+    assert tuple(faults[-1]) == (FACT.name, 273, 273, 0, 8, 273)
